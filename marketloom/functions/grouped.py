@@ -12,10 +12,10 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from marketloom.functions.rolling import Family, Rolling
+from marketloom.functions.vectors import as_lists
 from marketloom.settings import Period
 
 
@@ -46,16 +46,19 @@ def per_ticker(
         columns = {name: history[name] for name in keep}
         with np.errstate(all="ignore"):
             for family in families:
-                columns |= {name: pa.array(x, from_pandas=True) for name, x in family(History(history)).items()}
+                columns |= {name: _as_column(values) for name, values in family(History(history)).items()}
         result = pa.table(columns)
         return result.filter(only.holds(history["date"].to_numpy())) if only else result
 
-    given = bars.schema
-    names = compute(to_arrow_schema(given).empty_table()).column_names
-    schema = StructType([given[name] if name in keep else StructField(name, DoubleType()) for name in names])
+    schema = from_arrow_schema(compute(to_arrow_schema(bars.schema).empty_table()).schema)
     return bars.groupBy("ticker").applyInArrow(compute, schema)
 
 
+def _as_column(values: np.ndarray) -> pa.Array:
+    """A formula may give a whole row of numbers per bar, which becomes one array column."""
+    return as_lists(values) if values.ndim == 2 else pa.array(values, from_pandas=True)
+
+
 class History(Rolling):
     """One ticker's bars as arrays, with NaN for a missing value."""
 
@@ -103,6 +106,12 @@ class History(Rolling):
     ) -> np.ndarray:
         return np.where(condition, then, np.nan if otherwise is None else otherwise)
 
+    def abs(self, x: np.ndarray) -> np.ndarray:
+        return np.abs(x)
+
+    def at_least(self, x: np.ndarray, floor: float) -> np.ndarray:
+        return np.fmax(x, floor)
+
     def sqrt(self, x: np.ndarray) -> np.ndarray:
         return np.sqrt(x)
 

@@ -64,6 +64,13 @@ class Rolling(ABC):
     def where(self, condition: Series, then: Series | float, otherwise: Series | float | None = None) -> Series:
         """`then` where the condition is known to hold."""
 
+    @abstractmethod
+    def abs(self, x: Series) -> Series: ...
+
+    @abstractmethod
+    def at_least(self, x: Series, floor: float) -> Series:
+        """The larger of the two; `floor` where the value is missing."""
+
     @abstractmethod
     def sqrt(self, x: Series) -> Series: ...
 
@@ -71,9 +78,6 @@ class Rolling(ABC):
     def log(self, x: Series) -> Series:
         """The natural logarithm, missing unless the value is positive."""
 
-    def abs(self, x: Series) -> Series:
-        return self.where(x < 0, -x, x)
-
     def change(self, x: Series, n: int, back: int = 0) -> Series:
         """The relative change over the n bars that ended `back` bars ago, gaps filled forward."""
         return self.ratio(self.filled(x, back), self.filled(x, back + n)) - 1
@@ -99,9 +103,9 @@ class Rolling(ABC):
         return (self.sum(x * y, n) - self.sum(x, n) * self.sum(y, n) / n) / (n - 1)
 
     def correlation(self, x: Series, y: Series, n: int) -> Series:
-        """Pearson's correlation; missing if either side doesn't vary."""
+        """Pearson's correlation, kept within ±1 against rounding; missing if either side doesn't vary."""
         value = self.ratio(self.covariance(x, y, n), self.deviation(x, n) * self.deviation(y, n))
-        return self.where(value > 1, 1.0, self.where(value < -1, -1.0, value))
+        return value / self.at_least(self.abs(value), 1.0)
 
     def slope(self, x: Series, n: int) -> Series:
         """The slope of the least-squares line through the last n values, per bar."""

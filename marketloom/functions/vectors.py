@@ -19,6 +19,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None, dty
 
 
 def as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
-    """One list per row of the matrix; null where `missing`."""
+    """One list per row of the matrix, with NaN as null; the list itself is null where `missing`."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
+    values = pa.array(matrix.ravel(), from_pandas=True)
+    return pa.ListArray.from_arrays(offsets, values, mask=None if missing is None else pa.array(missing))

@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import named
 from marketloom.functions.numbers import finite
 from marketloom.functions.rolling import Family, Rolling
 
 _BY_TICKER = "PARTITION BY ticker ORDER BY date"
 _IN_ORDER = f"OVER ({_BY_TICKER})"
 _TILE = 21
-# Helper columns carry the number of the first projection that may use them.
-_HELPER_NAME = re.compile(r"\b_(?:input|window)(\d+)_\d+\b")
+_ABSURD = "1e15"
 
 
 def _until(back: int) -> str:
@@ -30,8 +30,9 @@ def _last(n: int) -> str:
     return f"OVER ({_BY_TICKER} ROWS {n - 1} PRECEDING)"
 
 
-def _when_whole(statistic: str, x: str, n: int) -> str:
-    return f"if(count({x}) {_until(0)} - count({x}) {_until(n)} = {n}, {statistic}, NULL)"
+def _last_layer(text: str) -> int:
+    """The highest layer among the helper columns that an expression uses."""
+    return max(map(int, re.findall(r"\b_layer(\d+)_", text)), default=0)
 
 
 def over_windows(bars: DataFrame, *families: Family, keep: Sequence[str] = ("ticker", "date")) -> DataFrame:
@@ -46,45 +47,51 @@ def over_windows(bars: DataFrame, *families: Family, keep: Sequence[str] = ("tic
 
 
 class _Windows(Rolling):
-    """Names each distinct window expression as a helper column, so that it is computed once."""
+    """Names each distinct expression as a helper column, so that it is computed once.
+
+    Helpers come in layers: the inputs of some windows, those windows, and what is made of them.
+    """
 
     def __init__(self) -> None:
         self._names: dict[str, str] = {}
-        self._inputs: dict[int, dict[str, Column]] = defaultdict(dict)
-        self._windows: dict[int, list[str]] = defaultdict(list)
         self._columns: dict[str, Column] = {}
+        self._inputs: dict[int, dict[str, Column]] = defaultdict(dict)
+        self._windows: dict[int, dict[str, str]] = defaultdict(dict)
+        self._results: dict[int, dict[str, str]] = defaultdict(dict)
 
     def add_helpers(self, bars: DataFrame) -> DataFrame:
-        for depth in sorted(self._windows):
-            bars = bars.withColumns(self._inputs[depth]).selectExpr("*", *self._windows[depth])
+        for layer in sorted(self._windows):
+            bars = bars.withColumns(self._inputs[layer - 1]).selectExpr("*", *named(self._windows[layer]))
+            bars = bars.selectExpr("*", *named(self._results[layer]))
         return bars
 
     def __getitem__(self, column: str) -> Column:
         return self._column(f"double({column})")
 
     def position(self) -> Column:
-        return self._window(f"row_number() {_IN_ORDER}")
+        return self._column(self._window(f"row_number() {_IN_ORDER}"))
 
     def back(self, x: Column, n: int) -> Column:
-        return self._window(f"{'lag' if n >= 0 else 'lead'}({self._input(x)}, {abs(n)}) {_IN_ORDER}")
+        return self._column(self._window(f"{'lag' if n >= 0 else 'lead'}({self._input(x)}, {abs(n)}) {_IN_ORDER}"))
 
     def filled(self, x: Column, back: int = 0) -> Column:
-        return self._window(f"last({self._input(x)}, true) {_until(back)}")
+        return self._column(self._window(f"last({self._input(x)}, true) {_until(back)}"))
 
     def running_sum(self, x: Column) -> Column:
-        return self._window(f"coalesce(sum({self._input(x)}) {_until(0)}, 0D)")
+        return self._column(self._growing_sum(self._input(x), 0))
 
     def sum(self, x: Column, n: int) -> Column:
-        # The digits that each addition to the growing sum loses are recovered exactly (Knuth's
-        # two-sum) and summed beside it, so an outlier leaves no trace once it is out of the window.
-        value = finite(self._input(x))
-        before = self._name_window(f"coalesce(sum({value}) {_until(1)}, 0D)")
-        after = f"({before} + {value})"
+        # An outlier must leave no trace once it is out of the window. So absurd values get a sum of
+        # their own, and for the others the digits that each addition loses are recovered exactly
+        # (Knuth's two-sum) and summed as well.
+        value = self._input(x)
+        ordinary = f"if(abs({value}) < {_ABSURD}, {value}, 0D)"
+        absurd = f"if(abs({value}) < {_ABSURD}, 0D, {finite(value)})"
+        before, after = self._growing_sum(ordinary, 1), self._growing_sum(ordinary, 0)
         absorbed = f"({after} - {before})"
-        lost = f"sum(({before} - ({after} - {absorbed})) + ({value} - {absorbed}))"
-        kept_digits = f"{after} - coalesce(sum({value}) {_until(n)}, 0D)"
-        lost_digits = f"{lost} {_until(0)} - coalesce({lost} {_until(n)}, 0D)"
-        return self._window(_when_whole(f"({kept_digits}) + ({lost_digits})", value, n))
+        lost = f"({before} - ({after} - {absorbed})) + ({ordinary} - {absorbed})"
+        parts = (f"({self._growing_sum(term, 0)} - {self._growing_sum(term, n)})" for term in (ordinary, lost, absurd))
+        return self._when_whole(" + ".join(parts), finite(value), n)
 
     def min(self, x: Column, n: int) -> Column:
         return self._extreme("min", "least", self._input(x), n)
@@ -94,7 +101,7 @@ class _Windows(Rolling):
 
     def level_deviation(self, x: Column, n: int, sample: bool = True) -> Column:
         value = self._input(x)
-        return self._window(_when_whole(f"stddev_{'samp' if sample else 'pop'}({value}) {_last(n)}", value, n))
+        return self._when_whole(self._window(f"stddev_{'samp' if sample else 'pop'}({value}) {_last(n)}"), value, n)
 
     def ratio(self, numerator: Column, divisor: Column) -> Column:
         return F.try_divide(numerator, divisor)
@@ -105,43 +112,47 @@ class _Windows(Rolling):
     def where(self, condition: Column, then: Column | float, otherwise: Column | float | None = None) -> Column:
         return F.when(condition, then).otherwise(otherwise)
 
+    def abs(self, x: Column) -> Column:
+        return F.abs(x)
+
+    def at_least(self, x: Column, floor: float) -> Column:
+        return F.greatest(x, F.lit(floor))
+
     def sqrt(self, x: Column) -> Column:
         return F.sqrt(x)
 
     def log(self, x: Column) -> Column:
         return F.ln(x)
 
+    def _growing_sum(self, term: str, back: int) -> str:
+        return self._window(f"coalesce(sum({term}) {_until(back)}, 0D)")
+
     def _extreme(self, function: str, combine: str, value: str, n: int) -> Column:
+        tile = self._window(f"{function}({value}) {_last(min(n, _TILE))}")
         if n <= _TILE:
-            return self._window(_when_whole(f"{function}({value}) {_last(n)}", value, n))
-        tile = self._name_window(f"{function}({value}) {_last(_TILE)}")
+            return self._when_whole(tile, value, n)
         offsets = [*range(_TILE, n - _TILE, _TILE), n - _TILE]
         earlier = ", ".join(f"lag({tile}, {offset}) {_IN_ORDER}" for offset in offsets)
-        return self._window(_when_whole(f"{combine}({tile}, {earlier})", value, n))
+        return self._when_whole(self._window(f"{combine}({tile}, {earlier})"), value, n)
+
+    def _when_whole(self, statistic: str, value: str, n: int) -> Column:
+        seen_now, seen_before = (self._window(f"count({value}) {_until(back)}") for back in (0, n))
+        sql = f"if({seen_now} - {seen_before} = {n}, {statistic}, NULL)"
+        return self._column(self._name(sql, sql, self._results, _last_layer(sql)))
 
     def _input(self, x: Column) -> str:
         text = repr(x)
-        if text not in self._names:
-            depth = self._depth(text)
-            self._names[text] = f"_input{depth}_{len(self._names)}"
-            self._inputs[depth][self._names[text]] = x
-        return self._names[text]
-
-    def _name_window(self, sql: str) -> str:
-        if sql not in self._names:
-            depth = self._depth(sql)
-            self._names[sql] = f"_window{depth + 1}_{len(self._names)}"
-            self._windows[depth].append(f"{sql} AS {self._names[sql]}")
-        return self._names[sql]
-
-    def _window(self, sql: str) -> Column:
-        return self._column(self._name_window(sql))
+        return self._name(text, x, self._inputs, _last_layer(text))
+
+    def _window(self, sql: str) -> str:
+        return self._name(sql, sql, self._windows, _last_layer(sql) + 1)
+
+    def _name(self, text: str, expression: Column | str, helpers: dict[int, dict], layer: int) -> str:
+        name = self._names.setdefault(text, f"_layer{layer}_{len(self._names)}")
+        helpers[layer][name] = expression
+        return name
 
     def _column(self, sql: str) -> Column:
         if sql not in self._columns:
             self._columns[sql] = F.expr(sql)
         return self._columns[sql]
-
-    @staticmethod
-    def _depth(text: str) -> int:
-        return max(map(int, _HELPER_NAME.findall(text)), default=0)

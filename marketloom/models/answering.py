@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.numbers import parse_integer
 from marketloom.operators.matching import SHARES
-from marketloom.operators.resolution import LOOKUP, SHARE_MENTION, read_answers
+from marketloom.operators.resolution import LOOKUP, SHARE_MENTION, Resolver, read_answers, write_questions
+from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store, Table
 
 _INSTRUCTION = "Reply with a single integer and nothing else."
@@ -35,13 +36,23 @@ class LanguageModel:
     prompts_per_slice: int = 100_000
 
 
-def with_prompts(questions: DataFrame, model: LanguageModel) -> DataFrame:
+def model_resolver(model: LanguageModel, store: Store) -> Resolver:
+    """A resolver that asks the model, and keeps its replies in the store."""
+
+    def resolve(candidates: DataFrame) -> DataFrame:
+        prompts = materialize(_with_prompts(write_questions(candidates), model).drop("question", "context"))
+        return _read_replies(prompts, _ask_unanswered(prompts, model, store.table("model_replies")))
+
+    return resolve
+
+
+def _with_prompts(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the `prompt`, and the `prompt_id` under which this model's reply to it is kept."""
     prompts = questions.selectExpr("*", rf"concat_ws('\n', '{_INSTRUCTION}', question, context) AS prompt")
     return prompts.selectExpr("*", f"sha2(concat('{model.name.encode().hex()} ', prompt), 256) AS prompt_id")
 
 
-def ask_unanswered(prompts: DataFrame, model: LanguageModel, replies: Table) -> DataFrame:
+def _ask_unanswered(prompts: DataFrame, model: LanguageModel, replies: Table) -> DataFrame:
     """Ask what `replies` doesn't answer yet, and return all stored replies as (prompt_id, reply)."""
     spark = prompts.sparkSession
 
@@ -74,7 +85,7 @@ def ask_unanswered(prompts: DataFrame, model: LanguageModel, replies: Table) ->
     return answered()
 
 
-def read_replies(prompts: DataFrame, replies: DataFrame) -> DataFrame:
+def _read_replies(prompts: DataFrame, replies: DataFrame) -> DataFrame:
     """Lookups from the replies. A reply names an offered line, or for shares is the count itself."""
     replied = prompts.join(replies, "prompt_id", "left").selectExpr(
         *LOOKUP, "offered", r"regexp_replace(reply, r'^\s+|\s+$', '') AS reply"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.vectors import as_lists
+from marketloom.operators.embeddings import Encoder, distinct_text_encoder
 
 # Turns texts into a matrix with one row each.
 SentenceModel = Callable[[Sequence[str]], np.ndarray]
@@ -28,6 +29,11 @@ def encode_texts(texts: DataFrame, load_model: SentenceModelLoader, batch_size:
     return texts.withColumn("vector", vector("text"))
 
 
+def sentence_encoder(load_model: SentenceModelLoader) -> Encoder:
+    """An encoder for line matching that runs the model once per distinct text."""
+    return distinct_text_encoder(lambda texts: encode_texts(texts, load_model))
+
+
 def pretrained_transformer(name_or_path: str) -> SentenceModelLoader:
     """A model of the sentence-transformers package, which must be installed on the executors."""
 

@@ -56,6 +56,16 @@ def stored_vector_encoder(embeddings: DataFrame) -> Encoder:
     return encode
 
 
+def distinct_text_encoder(embed: Callable[[DataFrame], DataFrame]) -> Encoder:
+    """Encode each distinct text once with `embed`, which adds a `vector` to a column `text`."""
+
+    def encode(rows: DataFrame, column: str) -> DataFrame:
+        texts = rows.selectExpr(f"{column} AS text").where("text IS NOT NULL").distinct()
+        return stored_vector_encoder(materialize(embed(texts)))(rows, column)
+
+    return encode
+
+
 def word_vector_encoder(
     word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE, broadcast_words: int = _BROADCAST_WORDS
 ) -> Encoder:
@@ -65,13 +75,8 @@ def word_vector_encoder(
     larger one is joined to the distinct texts instead.
     """
     vocabulary = fetch_if_small(_vocabulary(word_vectors, size), broadcast_words)
-
-    def encode_by_join(rows: DataFrame, column: str) -> DataFrame:
-        texts = rows.selectExpr(f"{column} AS text").distinct()
-        return stored_vector_encoder(materialize(average_word_vectors(texts, word_vectors, size)))(rows, column)
-
     if vocabulary is None:
-        return encode_by_join
+        return distinct_text_encoder(lambda texts: average_word_vectors(texts, word_vectors, size))
     shared = word_vectors.sparkSession.sparkContext.broadcast(
         (vocabulary["token"].combine_chunks(), as_matrix(vocabulary["vector"], size))
     )

@@ -5,13 +5,14 @@ A panel is a table of bars with `sp500_close`, `sp500_return` and the raw `risk_
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import Excerpt, History, per_ticker
 from marketloom.functions.rolling import Formulas
 from marketloom.operators import indicators
-from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY
+from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, PRICES
 
 # The model's inputs, in the order that saved networks expect them.
 FEATURES = tuple(
@@ -29,6 +30,9 @@ FEATURES = tuple(
 FEATURE_ARRAY = f"array({', '.join(FEATURES)})"
 FEATURE_NAMES = f"array({', '.join(map(repr, FEATURES))})"
 
+# What a test row carries, unscaled, so that a trade on it can be judged.
+TRADE_COLUMNS = tuple("open high low close return adj_close sp500_close sp500_return risk_free_rate return3d".split())
+
 
 def _finite(w: History, formulas: Formulas) -> Formulas:
     return {name: w.where(w.known(values), values) for name, values in formulas.items()}
@@ -55,17 +59,36 @@ def model_features(w: History, rate_periods: int = 1) -> Formulas:
     return {name: w.filled(values) for name, values in _unfilled_features(w, rate_periods).items()}
 
 
+def feature_vector(w: History) -> Formulas:
+    """The features as one column, which keeps the plans that follow narrow enough to compile well."""
+    return {"features": np.column_stack(list(model_features(w).values()))}
+
+
 def _returns_and_rate(w: History) -> Formulas:
     return _finite(w, indicators.carried_rate(w) | indicators.own_returns(w) | indicators.other_targets(w))
 
 
-def build_indicator_table(panel: DataFrame, rate_periods: int = 1, only: Excerpt | None = None) -> DataFrame:
-    """The panel with its returns and features, and the sector-relative columns if it has `sector_close`."""
-    families = [_returns_and_rate, lambda w: model_features(w, rate_periods)]
-    if "sector_close" in panel.columns:
-        families.append(lambda w: _finite(w, indicators.sector_relative(w)))
-    benchmarks = [name for name in ("sector", "sector_close", "sp500_close", "sp500_return") if name in panel.columns]
-    return per_ticker(panel, *families, keep=[*BAR_COLUMNS, *benchmarks], only=only)
+def build_indicator_table(panel: DataFrame, rate_periods: int = 1) -> DataFrame:
+    """A panel that also has `sector` and `sector_close`, with every return and indicator as a column."""
+    return per_ticker(
+        panel,
+        _returns_and_rate,
+        lambda w: model_features(w, rate_periods),
+        lambda w: _finite(w, indicators.sector_relative(w)),
+        keep=[*BAR_COLUMNS, "sector", "sector_close", "sp500_close", "sp500_return"],
+    )
+
+
+def build_model_rows(panel: DataFrame, only: Excerpt) -> DataFrame:
+    """Per bar what datasets are made of: the trade columns, the forward return and `features`."""
+    keep = [*BAR_KEY, *PRICES, "sp500_close", "sp500_return"]
+    rows = per_ticker(panel, _returns_and_rate, feature_vector, keep=keep, only=only)
+    return rows.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "future_3d_return", "features")
+
+
+def as_model_rows(indicator_table: DataFrame) -> DataFrame:
+    """The same from rows of the indicator table."""
+    return indicator_table.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "future_3d_return", f"{FEATURE_ARRAY} AS features")
 
 
 def holds_no_null(vector: str) -> str:
@@ -79,27 +102,26 @@ def holds_no_null(vector: str) -> str:
 
 def assemble_features(panel: DataFrame) -> DataFrame:
     """(ticker, date, features, complete), with the features as 32-bit floats."""
-    table = per_ticker(panel, model_features)
-    vectors = table.selectExpr(*BAR_KEY, f"CAST({FEATURE_ARRAY} AS ARRAY<FLOAT>) AS features")
+    vectors = per_ticker(panel, feature_vector).selectExpr(*BAR_KEY, "CAST(features AS ARRAY<FLOAT>) AS features")
     return vectors.selectExpr("*", f"{holds_no_null('features')} AS complete")
 
 
 def _feature_ages(w: History) -> Formulas:
     """Per feature, the bars since it was last computed; -1 marks its first value."""
     position = w.position()
-    ages = {"position": position, "bars": w.where(position > 0, float(len(position)))}
-    for name, values in _unfilled_features(w).items():
+
+    def age(values: np.ndarray) -> np.ndarray:
         computed_at = w.where(w.known(values), position)
         is_first = w.known(values) & ~w.known(w.filled(computed_at, back=1))
-        ages[name] = w.where(is_first, -1.0, position - w.filled(computed_at))
-    return ages
+        return w.where(is_first, -1.0, position - w.filled(computed_at))
+
+    ages = np.column_stack([age(values) for values in _unfilled_features(w).values()])
+    return {"position": position, "bars": np.full_like(position, len(position)), "ages": ages}
 
 
 def measure_completeness(panel: DataFrame) -> DataFrame:
     """Per ticker and feature: when it starts, and how much of it the forward fill has to supply."""
-    ages = per_ticker(panel, _feature_ages).selectExpr(
-        *BAR_KEY, "position", "bars", f"posexplode({FEATURE_ARRAY}) AS (feature_no, age)"
-    )
+    ages = per_ticker(panel, _feature_ages).selectExpr("* EXCEPT (ages)", "posexplode(ages) AS (feature_no, age)")
     summary = aggregate(
         ages.where("age != 0 OR position = 1"),
         ["ticker", "feature_no"],
@@ -112,25 +134,24 @@ def measure_completeness(panel: DataFrame) -> DataFrame:
     return summary.selectExpr("ticker", f"{FEATURE_NAMES}[feature_no] AS feature", "* EXCEPT (ticker, feature_no)")
 
 
-def profile_features(table: DataFrame, features: Sequence[str] = FEATURES, accuracy: int = 1000) -> DataFrame:
-    """Per year and feature: exact counts, and quantiles within 1/`accuracy` in rank.
+def profile_features(table: DataFrame, features: Sequence[str] = FEATURES, sketch_size: int = 4096) -> DataFrame:
+    """Per year and feature: exact counts, and quantiles within about 3/`sketch_size` in rank.
 
-    Each task sends one mergeable sketch per year and feature, so no value is shuffled.
+    Each task sends one KLL sketch (Karnin, Lang and Liberty, 2016) per year and feature, so no
+    value is shuffled.
     """
     profiles = ", ".join(
-        f"""named_struct('feature', '{name}', 'value_count', count({name}),
-                         'quantiles', percentile_approx({name}, array(0.01, 0.5, 0.99), {accuracy}))"""
-        for name in features
+        f"struct('{name}' AS feature, kll_sketch_agg_double({name}, {sketch_size}) AS sketch)" for name in features
     )
     years = aggregate(
         table.selectExpr("year(date) AS year", *features), ["year"], bars="count(*)", profiles=f"array({profiles})"
     )
-    return years.selectExpr("year", "bars", "inline(profiles)").selectExpr(
-        "year",
-        "feature",
-        "value_count",
-        "bars - value_count AS null_count",
-        "quantiles[0] AS p01",
-        "quantiles[1] AS p50",
-        "quantiles[2] AS p99",
+    quantiles = (
+        f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, 0.{percent}D), NULL) AS p{percent}"
+        for percent in ("01", "50", "99")
+    )
+    return (
+        years.selectExpr("year", "bars", "inline(profiles)")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS value_count")
+        .selectExpr("year", "feature", "value_count", "bars - value_count AS null_count", *quantiles)
     )

@@ -216,7 +216,7 @@ def relative_strength(w: History) -> Formulas:
     change = price - w.back(price, 1)
 
     def index(n: int) -> np.ndarray:
-        gain, loss = (w.smoothed(w.where(move > 0, move, 0.0), 1 / n, n) for move in (change, -change))
+        gain, loss = (w.smoothed(w.at_least(move, 0.0), 1 / n, n) for move in (change, -change))
         return w.where(loss == 0, 100.0, 100 - 100 / (1 + gain / loss))
 
     return {"rsi_14": index(14), "rsi_26w": index(182)}

@@ -1,7 +1,7 @@
 """Finding, in each statement, the lines that may hold a concept, however the company words them.
 
-Every step is keyed by filing and statement, so one shuffle serves them all, and no group is larger
-than a single delivered row.
+Every step is keyed by filing, so no group is larger than a single delivered row, however common a
+wording or a ticker is.
 """
 
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.embeddings import Encoder, encode_phrases, similarities
-from marketloom.operators.statements import FILING, STATEMENT_KEY, STATEMENTS, split_statements
+from marketloom.operators.statements import FILING, STATEMENT_KEY, STATEMENTS, explode_headings, split_statements
 from marketloom.settings import FILINGS_SINCE
 from marketloom.sources.scratch import fetch_if_small
 
@@ -42,9 +42,8 @@ class LineMatcher:
 
     def description_columns(self, filings: DataFrame) -> DataFrame:
         """Per statement with headings, the one most like a description; the earliest of equals."""
-        statements = split_statements(filings, self._since)
-        headings = statements.selectExpr(*STATEMENT_KEY, "posexplode(headings) AS (column_no, heading)")
-        scored = self._encoder(headings, "heading").withColumn("similarity", similarities(self._description_vector)[0])
+        headings = self._encoder(explode_headings(filings, self._since), "heading")
+        scored = headings.withColumn("similarity", similarities(self._description_vector)[0])
         place = f"row_number() OVER (PARTITION BY filing_id, statement ORDER BY {_MOST_SIMILAR_FIRST}, column_no)"
         placed = scored.selectExpr(*STATEMENT_KEY, "column_no", "heading", "similarity", f"{place} AS place")
         return placed.where("place = 1").drop("place")
@@ -75,7 +74,8 @@ class LineMatcher:
         """
         encoded = self._encoder(self.described_lines(filings), "line_text")
         lines = encoded.withColumn("similarities", similarities(self._concept_vectors)).drop("vector")
-        pairs = lines.join(F.broadcast(self._concepts), "statement").selectExpr(
+        # Lines are shuffled once each, before they are paired with concepts; all later steps reuse that.
+        pairs = lines.repartition("filing_id").join(F.broadcast(self._concepts), "statement").selectExpr(
             "* EXCEPT (similarities, concept_no)", "similarities[concept_no] AS similarity"
         )
         group = "PARTITION BY filing_id, statement, concept"

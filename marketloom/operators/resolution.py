@@ -4,6 +4,8 @@ A lookup has the filing, `concept`, `line_no`, `status`, and its result as `amou
 share count as `shares`. A failed lookup gives 0 and says why; it never stops other filings.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from marketloom.operators.embeddings import ascii_lower
 from marketloom.operators.matching import SHARES, shortlisted
 from marketloom.operators.statements import FILING
 
-# The statement adds nothing to this key, but lets Spark reuse the candidates' partitioning.
+# Turns candidates into lookups.
+Resolver = Callable[[DataFrame], DataFrame]
+
 LOOKUP = ["filing_id", "statement", "concept", "ticker", "filing_date"]
 SUCCESSES = ("ok", "label", "cell")
 

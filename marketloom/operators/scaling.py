@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
-from marketloom.operators.features import FEATURE_ARRAY, FEATURE_NAMES, FEATURES
+from marketloom.operators.features import FEATURE_NAMES
 from marketloom.operators.folds import TRAIN, Folds
 
 
-def fit_scalers(table: DataFrame, folds: Folds) -> DataFrame:
+def fit_scalers(rows: DataFrame, folds: Folds) -> DataFrame:
     """Per fold and feature: the count, mean and population deviation, or 1 if the values are equal.
 
     Train ranges overlap almost entirely. So each row is aggregated once, into the stretch between
@@ -19,11 +19,8 @@ def fit_scalers(table: DataFrame, folds: Folds) -> DataFrame:
     train = folds.only(splits=[TRAIN])
     cuts = {day for period in train.periods for day in (period.start, period.end + timedelta(days=1))}
     stretch = "".join(f", if(date >= DATE '{cut}', DATE '{cut}', NULL)" for cut in sorted(cuts, reverse=True))
-    values = (
-        table.where(train.span.holds())
-        .selectExpr(f"coalesce(date(NULL){stretch}) AS date", f"{FEATURE_ARRAY} AS features")
-        .selectExpr("date", "posexplode(features) AS (feature_no, x)")
-    )
+    placed = rows.where(train.span.holds()).selectExpr(f"coalesce(date(NULL){stretch}) AS date", "features")
+    values = placed.selectExpr("date", "posexplode(features) AS (feature_no, x)")
     stretches = aggregate(
         values, ["date", "feature_no"], n="count(x)", mean="avg(x)", variance="var_pop(x)", low="min(x)", high="max(x)"
     )
@@ -45,15 +42,16 @@ def fit_scalers(table: DataFrame, folds: Folds) -> DataFrame:
 
 
 def apply_scalers(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Replace the feature columns of rows that know their `fold` by one standardised `features` array."""
+    """Standardise the `features` of rows that know their `fold`, and narrow them to 32-bit floats."""
     by_name = aggregate(scalers, ["fold"], by_name="map_from_entries(collect_list((feature, (mean, scale))))")
     in_order = by_name.selectExpr(
         "fold",
         f"transform({FEATURE_NAMES}, name -> by_name[name].mean) AS means",
-        f"transform({FEATURE_NAMES}, name -> by_name[name].scale) AS scales",
+        f"transform({FEATURE_NAMES}, name -> nullif(by_name[name].scale, 0)) AS scales",
     )
-    others = [f"`{name}`" for name in rows.columns if name not in FEATURES]
-    scaled = "transform(raw, (x, i) -> float(try_divide(x - means[i], scales[i]))) AS features"
+    # Sixty spelt-out quotients would make one generated method too long for the JVM to compile.
+    centred = "zip_with(features, means, (x, mean) -> x - mean)"
+    scaled = f"CAST(zip_with({centred}, scales, (x, scale) -> x / scale) AS ARRAY<FLOAT>)"
     # One row per fold of a year.
-    joined = rows.selectExpr(*others, f"{FEATURE_ARRAY} AS raw").join(F.broadcast(in_order), "fold", "left")
-    return joined.selectExpr(*others, scaled)
+    joined = rows.join(F.broadcast(in_order), "fold", "left")
+    return joined.withColumn("features", F.expr(scaled)).drop("means", "scales")

@@ -2,19 +2,19 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import aggregate
+from marketloom.functions.columns import aggregate, named
 from marketloom.settings import FILINGS_SINCE, QUARTERLY_FORM
 
 STATEMENTS = ("balance_sheet", "income_statement")
 STATEMENT_KEY = ["filing_id", "statement"]
 FILING = ["filing_id", "ticker", "filing_date"]
 
-_IS_READABLE = " AND ".join(f"{statement} IS NOT NULL" for statement in STATEMENTS)
+# Mentioning the headings lets the scan tell a null statement from them alone, without reading its lines.
+_IS_READABLE = " AND ".join(f"({name}.headings IS NOT NULL OR {name} IS NOT NULL)" for name in STATEMENTS)
 
 
 def _quarterly(filings: DataFrame, since: date) -> DataFrame:
@@ -30,19 +30,26 @@ def unreadable_filings(filings: DataFrame, since: date = FILINGS_SINCE) -> DataF
     return list_filings(filings, since).where("NOT is_readable").drop("is_readable")
 
 
+def _by_statement(filings: DataFrame, since: date, names: Iterable[str], *fields: str) -> DataFrame:
+    def statement(name: str) -> Column:
+        content = named({field: f"{name}.{field}" if name in STATEMENTS else "NULL" for field in fields})
+        return F.struct(F.lit(name).alias("statement"), *map(F.expr, content))
+
+    return _quarterly(filings, since).where(_IS_READABLE).select(*FILING, F.inline(F.array(*map(statement, names))))
+
+
 def split_statements(filings: DataFrame, since: date = FILINGS_SINCE, names: Iterable[str] = STATEMENTS) -> DataFrame:
     """One row per readable quarterly filing and statement, with its `headings` and `lines`.
 
     Copies of a filing collapse before the shuffle. A statement that filings don't have is null.
     """
-    readable = _quarterly(filings, since).where(_IS_READABLE)
+    return _by_statement(filings, since, names, "headings", "lines").dropDuplicates(STATEMENT_KEY)
 
-    def statement(name: str) -> DataFrame:
-        content = [f"{name}.headings", f"{name}.lines"] if name in STATEMENTS else []
-        return readable.selectExpr(*FILING, *content).withColumn("statement", F.lit(name))
 
-    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(statement, names))
-    return every.dropDuplicates(STATEMENT_KEY)
+def explode_headings(filings: DataFrame, since: date = FILINGS_SINCE) -> DataFrame:
+    """The numbered headings of those statements, once per copy of a filing. No line is read."""
+    statements = _by_statement(filings, since, STATEMENTS, "headings")
+    return statements.selectExpr(*STATEMENT_KEY, "posexplode(headings) AS (column_no, heading)")
 
 
 def explode_lines(statements: DataFrame) -> DataFrame:

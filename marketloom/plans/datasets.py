@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.grouped import Excerpt
 from marketloom.operators import coverage, sequences
-from marketloom.operators.bars import BAR_KEY
-from marketloom.operators.features import FEATURES, build_indicator_table
+from marketloom.operators.features import TRADE_COLUMNS, as_model_rows, build_model_rows
 from marketloom.operators.folds import (
     SPLITS,
     TEST,
@@ -31,20 +30,6 @@ from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store, Table
 
-# What a test row carries, unscaled, so that a trade on it can be judged.
-TRADE_COLUMNS = (
-    "open",
-    "high",
-    "low",
-    "close",
-    "return",
-    "adj_close",
-    "sp500_close",
-    "sp500_return",
-    "risk_free_rate",
-    "return3d",
-)
-
 
 class Universe:
     """The accepted tickers of a folder of deliveries, screened once for all that follows from them."""
@@ -71,10 +56,9 @@ class Universe:
     def panel(self) -> DataFrame:
         return technicals.accepted_panel(self.inputs, self.tickers())
 
-    def indicators(self, folds: Folds, and_last: int = 0) -> DataFrame:
-        """The rows and columns of the indicator table that the folds' datasets are made of."""
-        table = build_indicator_table(self.panel(), only=Excerpt(folds.span, and_last))
-        return table.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "future_3d_return", *FEATURES)
+    def model_rows(self, folds: Folds, and_last: int = 0) -> DataFrame:
+        """The model rows of the folds' dates, and of each ticker's last few bars."""
+        return build_model_rows(self.panel(), Excerpt(folds.span, and_last))
 
 
 def scalers_table(store: Store, year: int) -> Table:
@@ -85,18 +69,17 @@ def rows_table(store: Store, year: int) -> Table:
     return store.table(f"{year}/fold_rows", part_by="concat(fold, '-', split)")
 
 
-def scaled_rows(table: DataFrame, folds: Folds, scalers: DataFrame) -> DataFrame:
-    """The rows of a stored indicator table in each of their folds: labelled once, then repeated and scaled."""
-    labelled = label_by_median(table.where(folds.span.holds()))
-    rows = labelled.selectExpr(*BAR_KEY, "label", *TRADE_COLUMNS, *FEATURES)
+def scaled_rows(model_rows: DataFrame, folds: Folds, scalers: DataFrame) -> DataFrame:
+    """Stored model rows in each of their folds: labelled once, then repeated and scaled."""
+    labelled = label_by_median(model_rows.where(folds.span.holds()))
     trade = (f"if(split = '{TEST}', `{name}`, NULL) AS `{name}`" for name in TRADE_COLUMNS)
-    return apply_scalers(folds.assign(rows), scalers).selectExpr(*SAMPLE_KEY, "features", "label", *trade)
+    return apply_scalers(folds.assign(labelled), scalers).selectExpr(*SAMPLE_KEY, "features", "label", *trade)
 
 
 def derive_scaled_rows(universe: Universe, folds: Folds, splits: Collection[str] = SPLITS) -> DataFrame:
     """The scaled rows of some splits, straight from the deliveries."""
-    table = materialize(universe.indicators(folds))
-    return scaled_rows(table, folds.only(splits=splits), fit_scalers(table, folds))
+    model_rows = materialize(universe.model_rows(folds))
+    return scaled_rows(model_rows, folds.only(splits=splits), fit_scalers(model_rows, folds))
 
 
 def fitting_rows(universe: Universe, year: int, fold: int) -> DataFrame:
@@ -104,18 +87,18 @@ def fitting_rows(universe: Universe, year: int, fold: int) -> DataFrame:
     return derive_scaled_rows(universe, universe.folds(year).only([fold], (TRAIN, VALIDATION))).drop(*TRADE_COLUMNS)
 
 
-def store_scalers(store: Store, table: DataFrame, folds: Folds, year: int) -> DataFrame:
+def store_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int) -> DataFrame:
     """Fit and store the scalers of some folds, keep those of the others, and return them all."""
-    scalers, stored = fit_scalers(table, folds), scalers_table(store, year)
+    scalers, stored = fit_scalers(model_rows, folds), scalers_table(store, year)
     if stored.exists():
         others = stored.read()
         scalers = scalers.unionByName(others.where(~others.fold.isin(folds.numbers)))
     return stored.replace(scalers)
 
 
-def store_datasets(store: Store, table: DataFrame, folds: Folds, year: int, splits: Collection[str] = SPLITS) -> None:
+def store_datasets(store: Store, model_rows: DataFrame, folds: Folds, year: int, splits: Collection[str] = SPLITS) -> None:
     """Store some folds' scalers and scaled rows. All their splits change at once, or none does."""
-    rows = scaled_rows(table, folds.only(splits=splits), store_scalers(store, table, folds, year))
+    rows = scaled_rows(model_rows, folds.only(splits=splits), store_scalers(store, model_rows, folds, year))
     rows_table(store, year).replace_parts(rows, _parts(folds.numbers, splits))
 
 
@@ -123,8 +106,9 @@ def build_datasets(store: Store, walk: WalkForward, stamp: str | None = None) ->
     """The dataset stage: cut the stored indicator table into folds that replace all those of the year."""
     table = store.table(technicals.INDICATORS).read()
     folds = Folds.cut(table.select("date").distinct(), walk)
-    scalers = scalers_table(store, walk.year).replace(fit_scalers(table, folds))
-    rows_table(store, walk.year).replace(scaled_rows(table, folds, scalers), stamp)
+    model_rows = materialize(as_model_rows(table.where(folds.span.holds())))
+    scalers = scalers_table(store, walk.year).replace(fit_scalers(model_rows, folds))
+    rows_table(store, walk.year).replace(scaled_rows(model_rows, folds, scalers), stamp)
 
 
 def _parts(folds: Collection[int], splits: Collection[str]) -> list[str]:
@@ -181,7 +165,7 @@ def scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, y
     """Learn and store each feature's mean and scale from every fold's train rows."""
     universe = Universe(spark, data_dir)
     train = universe.folds(year).only(splits=[TRAIN])
-    return store_scalers(Store(spark, out_dir), universe.indicators(train), train, year)
+    return store_scalers(Store(spark, out_dir), universe.model_rows(train), train, year)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
@@ -223,6 +207,6 @@ def training_batch_tensors(
 def fold_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:
     """Store the indicator table and from it a year's folds; return a summary of what reads back."""
     store = Store(spark, out_dir)
-    technicals.indicator_table(spark, data_dir, store.folder.path)
+    technicals.indicator_table(spark, data_dir, store.path)
     build_datasets(store, WalkForward(year))
     return sequences.summarize_records(rows_table(store, year).read())

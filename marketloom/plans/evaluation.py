@@ -39,9 +39,13 @@ def _scores_with_labels(inputs: Inputs) -> DataFrame:
     return valid_scores(inputs["model_scores"]).join(_label_scored_dates(_returns(inputs), inputs), BAR_KEY)
 
 
+def labelled_bars(inputs: Inputs, drop_unlabelled: bool = False) -> DataFrame:
+    return label_by_median(materialize(_returns(inputs).drop("return3d")), drop_unlabelled)
+
+
 def median_labels(spark: SparkSession, data_dir: str, drop_unlabelled: bool = False) -> DataFrame:
     """Label every bar by whether its next three-bar return beats the median of all tickers that day."""
-    return label_by_median(materialize(_returns(Inputs(spark, data_dir)).drop("return3d")), drop_unlabelled)
+    return labelled_bars(Inputs(spark, data_dir), drop_unlabelled)
 
 
 def approx_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:

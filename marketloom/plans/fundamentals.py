@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.columns import aggregate
 from marketloom.operators import coverage, measures, resolution, statements
 from marketloom.operators.bars import BAR_KEY, latest_bars
-from marketloom.operators.embeddings import average_word_vectors, word_vector_encoder
+from marketloom.operators.embeddings import Encoder, average_word_vectors, word_vector_encoder
 from marketloom.operators.matching import SHARES, LineMatcher, shortlisted
+from marketloom.operators.resolution import Resolver
 from marketloom.operators.statements import STATEMENT_KEY
 from marketloom.plans import prices
+from marketloom.session import concurrently
 from marketloom.settings import FILINGS_SINCE, FUNDAMENTAL_DAYS, Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
@@ -22,18 +24,18 @@ FAILED_LOOKUPS = "failed_lookups"
 UNREADABLE_FILINGS = "unreadable_filings"
 
 
-def line_matcher(inputs: Inputs, since: date = FILINGS_SINCE) -> LineMatcher:
-    """A matcher for the delivered concepts that uses the delivered word vectors."""
-    return LineMatcher(inputs["concepts"], word_vector_encoder(inputs["word_vectors"]), since)
+def line_matcher(inputs: Inputs, since: date = FILINGS_SINCE, encoder: Encoder | None = None) -> LineMatcher:
+    """A matcher for the delivered concepts; without an `encoder` it uses the delivered word vectors."""
+    return LineMatcher(inputs["concepts"], encoder or word_vector_encoder(inputs["word_vectors"]), since)
 
 
-def candidates(inputs: Inputs) -> DataFrame:
-    return line_matcher(inputs).candidates(inputs["filings"])
+def candidates(inputs: Inputs, encoder: Encoder | None = None) -> DataFrame:
+    return line_matcher(inputs, encoder=encoder).candidates(inputs["filings"])
 
 
-def look_up(matcher: LineMatcher, filings: DataFrame) -> DataFrame:
+def look_up(matcher: LineMatcher, filings: DataFrame, resolver: Resolver = resolution.resolve_by_rule) -> DataFrame:
     """Every concept's lookup in every filing, computed once."""
-    return materialize(resolution.resolve_by_rule(matcher.candidates(filings)).drop("label", "reviewed"))
+    return materialize(resolver(matcher.candidates(filings)).drop("label", "reviewed"))
 
 
 def filing_measures(filings: DataFrame, lookups: DataFrame, since: date = FILINGS_SINCE) -> DataFrame:
@@ -82,9 +84,9 @@ def line_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(*STATEMENT_KEY, "line_no", "line_text", "value_text")
 
 
-def concept_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_shortlist(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Shortlist, per filing and concept, the three lines most similar to the concept's phrase."""
-    shortlist = shortlisted(candidates(Inputs(spark, data_dir)))
+    shortlist = shortlisted(candidates(Inputs(spark, data_dir), encoder))
     return shortlist.selectExpr("filing_id", "concept", "place", "line_no", "similarity")
 
 
@@ -121,9 +123,13 @@ def store_filing_measures(
     store: Store, filings: DataFrame, lookups: DataFrame, since: date = FILINGS_SINCE
 ) -> DataFrame:
     """Store the measures that follow from any resolver's stored lookups, and what went wrong."""
-    store.table(UNREADABLE_FILINGS).replace(statements.unreadable_filings(filings, since))
-    store.table(FAILED_LOOKUPS).replace(resolution.failed_lookups(lookups))
-    return store.table(FILING_MEASURES).replace(filing_measures(filings, lookups, since))
+    stored, *_ = concurrently(
+        store.spark,
+        lambda: store.table(FILING_MEASURES).replace(filing_measures(filings, lookups, since)),
+        lambda: store.table(UNREADABLE_FILINGS).replace(statements.unreadable_filings(filings, since)),
+        lambda: store.table(FAILED_LOOKUPS).replace(resolution.failed_lookups(lookups)),
+    )
+    return stored
 
 
 def filing_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,19 +147,22 @@ def daily_fundamentals(
     days: Period = FUNDAMENTAL_DAYS,
     since: date = FILINGS_SINCE,
     backfill: bool = True,
+    encoder: Encoder | None = None,
+    resolver: Resolver = resolution.resolve_by_rule,
 ) -> DataFrame:
     """Store the measures of `tickers`, by default those with enough price history, for every day.
 
     With `backfill`, days before a measure's first value take a later filing's; turn it off for
     values that were known at the time. Unreadable filings, failed lookups and measures without a
-    value are stored beside the result.
+    value are stored beside the result. Lines are matched with the delivered word vectors and chosen
+    by rule, unless a sentence model is given as `encoder` or a language model as `resolver`.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     if tickers is None:
         tickers = materialize(coverage.accepted_tickers(prices.screened_tickers(inputs)))
     filings = inputs["filings"].join(tickers, "ticker", "left_semi")
-    per_filing = store_filing_measures(store, filings, look_up(line_matcher(inputs, since), filings), since)
-    stretches = measures.measure_stretches(per_filing, days, backfill)
+    lookups = look_up(line_matcher(inputs, since, encoder), filings, resolver)
+    stretches = measures.measure_stretches(store_filing_measures(store, filings, lookups, since), days, backfill)
     store.table("measures_without_value").replace(measures.measures_without_value(stretches))
     return store.table("daily_fundamentals").replace(measures.spread_over_days(stretches))
 

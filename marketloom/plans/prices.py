@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.operators import benchmarks, coverage, keys
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, latest_bars
 from marketloom.operators.membership import members_as_of
+from marketloom.session import concurrently
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, Period
 from marketloom.sources.inputs import REQUIRED_KEYS, Inputs
 from marketloom.sources.member_pages import parse_member_pages
@@ -68,11 +69,19 @@ def store_prices(
     stamp: str | None = None,
 ) -> None:
     """The price stage. The bars are written last, so their `stamp` vouches for all its tables."""
-    accepted = coverage.accepted_tickers(_store_coverage(inputs, store, history, missing_day_limit))
-    write_ticker_list(store, accepted)
-    _store_market_index(inputs, store, history)
-    _store_sector_indices(inputs, store, history)
-    _store_risk_free_rates(inputs, store, history)
+
+    def store_universe() -> DataFrame:
+        tickers = coverage.accepted_tickers(_store_coverage(inputs, store, history, missing_day_limit))
+        write_ticker_list(store, tickers)
+        return tickers
+
+    accepted, *_ = concurrently(
+        store.spark,
+        store_universe,
+        lambda: _store_market_index(inputs, store, history),
+        lambda: _store_sector_indices(inputs, store, history),
+        lambda: _store_risk_free_rates(inputs, store, history),
+    )
     bars = daily_bars(inputs, accepted, history).sortWithinPartitions(*BAR_KEY)
     store.table(DAILY_BARS).replace(bars, stamp)
 

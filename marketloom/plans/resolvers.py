@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.columns import aggregate
 from marketloom.models import answering, line_ranker, sentences
 from marketloom.operators import resolution
-from marketloom.operators.embeddings import stored_vector_encoder
+from marketloom.operators.embeddings import Encoder, stored_vector_encoder
 from marketloom.operators.matching import DESCRIPTION_PHRASE, LineMatcher, shortlisted
 from marketloom.operators.statements import STATEMENTS, split_statements
 from marketloom.plans.fundamentals import candidates, line_matcher
@@ -30,11 +30,11 @@ def concept_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.with_concept_shares(materialize(resolution.count_wordings(lookups)))
 
 
-def resolver_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolver_accuracy(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Measure on hand-marked filings how often the top match, the shortlist and the rule are right."""
     inputs = Inputs(spark, data_dir)
     filings = _marked_filings(inputs)
-    shortlist = materialize(line_matcher(inputs).candidates(filings).drop("line_text", "phrase"))
+    shortlist = materialize(line_matcher(inputs, encoder=encoder).candidates(filings).drop("line_text", "phrase"))
     cases = resolution.marked_cases(split_statements(filings))
     return resolution.measure_accuracy(cases, shortlist, resolution.resolve_by_rule(shortlist), inputs["concepts"])
 
@@ -67,10 +67,8 @@ def language_model_resolve(
     off the shortlist give 0, with the reason as `status`.
     """
     store = Store(spark, out_dir)
-    questions = resolution.write_questions(candidates(Inputs(spark, data_dir)))
-    prompts = materialize(answering.with_prompts(questions, model).drop("question", "context"))
-    replies = answering.ask_unanswered(prompts, model, store.table("model_replies"))
-    lookups = store.table("model_lookups").replace(answering.read_replies(prompts, replies))
+    resolve = answering.model_resolver(model, store)
+    lookups = store.table("model_lookups").replace(resolve(candidates(Inputs(spark, data_dir))))
     store.report("model_lookups", aggregate(lookups, ["status"], lookups="count(*)"))
     return lookups.selectExpr("filing_id", "concept", "line_no", "amount", "shares", "status")
 

@@ -1,5 +1,10 @@
 """A Spark session with settings that suit the jobs. Any other session gives the same results."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -10,6 +15,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A century of one ticker's daily bars then stays in the window operator's plain buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+    # The JVM never compiles a longer method, so wide stages run faster when they aren't fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each window frame generates classes of its own; the default cache holds too few to reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -17,3 +26,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("marketloom").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent Spark actions, submitted together so that small ones fill idle cores."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -36,102 +36,101 @@ class _Versions:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
 
-    def latest(self) -> tuple[int, dict | None]:
+    def latest(self) -> dict:
+        """Empty if nothing has been published."""
         name = self._folder.last_name("*.json")
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), json.loads((self._folder / name).read_text())
+        return json.loads((self._folder / name).read_text()) if name else {}
 
-    def publish(self, number: int, document: dict) -> None:
-        """Fails if another writer has published that number in the meantime."""
-        (self._folder / f"{number:010d}.json").publish_text(json.dumps(document, default=str))
+    def publish(self, base: dict, content: dict) -> dict:
+        """Add the document that follows `base`. Fails if another writer has done so in the meantime."""
+        document = {"number": base.get("number", 0) + 1} | content
+        (self._folder / f"{document['number']:010d}.json").publish_text(json.dumps(document, default=str))
+        return document
 
 
 class Table:
     """A stored table, optionally split into parts that can be read and replaced on their own.
 
     `part_by` is SQL that gives each row's part as a plain, non-null name with few distinct values,
-    such as a year. Only the first write needs it; the table remembers it.
+    such as a year. Readers and partial writes don't need it; the table remembers it.
     """
 
     def __init__(self, folder: Location, part_by: str | None = None, file_format: str = "parquet") -> None:
+        self.spark = folder.spark
         self._folder = folder
         self._part_by = part_by
         self._format = file_format
         self._versions = _Versions(folder / "versions")
 
     def exists(self) -> bool:
-        return self._versions.latest()[1] is not None
+        return bool(self._versions.latest())
 
     def stamp(self) -> str | None:
         """The text that the last write left to say what it was made from."""
-        return (self._versions.latest()[1] or {}).get("stamp")
+        return self._versions.latest().get("stamp")
 
     def parts(self) -> list[str]:
-        return sorted((self._versions.latest()[1] or {}).get("parts", {}))
+        return sorted(self._versions.latest().get("parts", {}))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts into which `rows` fall."""
+        part_by = self._versions.latest().get("part_by", self._part_by)
+        if part_by is None:
+            return [_WHOLE]
+        return sorted(str(row[0]) for row in rows.selectExpr(part_by).distinct().collect())
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some parts without opening the others."""
-        current = self._versions.latest()[1]
-        if current is None:
-            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
-        wanted = current["parts"] if parts is None else dict.fromkeys(map(str, parts))
-        paths = [f"{self._folder.path}/{path}" for part in wanted for path in current["parts"].get(part, [])]
-        reader = self._folder.spark.read.schema(StructType.fromJson(current["schema"]))
-        return reader.load(paths, format=current["format"])
+        return self._read(self._versions.latest(), parts)
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        number, _ = self._versions.latest()
-        self._publish(number + 1, rows, self._part_by, {}, stamp)
-        return self.read()
+        return self._read(self._publish({"number": self._versions.latest().get("number", 0)}, rows, [], stamp))
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[object], stamp: str | None = None) -> None:
         """Make `rows` the whole content of the named parts, and leave the other parts alone."""
-        number, current = self._versions.latest()
-        if current is None:
-            self._publish(1, rows, self._part_by, {}, stamp)
-            return
-        replaced = set(map(str, parts))
-        kept = {part: paths for part, paths in current["parts"].items() if part not in replaced}
-        rows = conform(rows, StructType.fromJson(current["schema"]), self._folder.path)
-        self._publish(number + 1, rows, current["part_by"], kept, stamp)
+        self._publish(self._versions.latest(), rows, parts, stamp)
 
     def append(self, rows: DataFrame) -> None:
         self.replace_parts(rows, [])
 
     def append_new(self, rows: DataFrame, key: Sequence[str], parts: Iterable[object] | None = None) -> None:
         """Append the rows whose key isn't yet in the table, or in the `parts` that could hold it."""
-        if self.exists():
-            rows = rows.join(self.read(parts), list(key), "left_anti")
-        self.append(rows)
+        if base := self._versions.latest():
+            rows = rows.join(self._read(base, parts), list(key), "left_anti")
+        self._publish(base, rows, [])
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite only the parts that `changes` touch, and return their names.
 
         `resolve` gets those parts' stored rows together with the changes, and says what remains.
         """
-        parts = self.parts_of(changes)
-        rows = self.read(parts).unionByName(changes) if self.exists() else changes
-        self.replace_parts(resolve(rows), parts)
+        parts, base = self.parts_of(changes), self._versions.latest()
+        self._publish(base, resolve(self._read(base, parts).unionByName(changes) if base else changes), parts)
         return parts
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts into which `rows` fall."""
-        current = self._versions.latest()[1]
-        part_by = self._part_by if current is None else current["part_by"]
-        if part_by is None:
-            return [_WHOLE]
-        return sorted(str(row[0]) for row in rows.selectExpr(part_by).distinct().collect())
+    def unused_folders(self) -> list[str]:
+        """What superseded and unfinished writes have left behind, for a retention job to clear."""
+        used = {path.split("/")[1] for paths in self._versions.latest().get("parts", {}).values() for path in paths}
+        return [f"{self._folder.path}/data/{name}" for name in (self._folder / "data").names("*") if name not in used]
 
-    def _publish(
-        self, number: int, rows: DataFrame, part_by: str | None, kept: dict[str, list[str]], stamp: str | None
-    ) -> None:
-        parts = dict(kept)
+    def _read(self, version: dict, parts: Iterable[object] | None = None) -> DataFrame:
+        if not version:
+            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
+        wanted = version["parts"] if parts is None else dict.fromkeys(map(str, parts))
+        paths = [f"{self._folder.path}/{path}" for part in wanted for path in version["parts"].get(part, [])]
+        return self.spark.read.load(paths, version["format"], StructType.fromJson(version["schema"]))
+
+    def _publish(self, base: dict, rows: DataFrame, replaced: Iterable[object], stamp: str | None = None) -> dict:
+        """Write the version that follows `base`: its parts less those `replaced`, plus `rows`."""
+        if "schema" in base:
+            rows = conform(rows, StructType.fromJson(base["schema"]), self._folder.path)
+        part_by, replaced = base.get("part_by", self._part_by), set(map(str, replaced))
+        parts = {part: paths for part, paths in base.get("parts", {}).items() if part not in replaced}
         for part, path in self._write(rows, part_by).items():
             parts[part] = [*parts.get(part, []), path]
-        description = {"format": self._format, "schema": rows.schema.jsonValue(), "part_by": part_by}
-        self._versions.publish(number, description | {"parts": parts, "stamp": stamp})
+        layout = {"format": self._format, "schema": rows.schema.jsonValue(), "part_by": part_by}
+        return self._versions.publish(base, layout | {"parts": parts, "stamp": stamp})
 
     def _write(self, rows: DataFrame, part_by: str | None) -> dict[str, str]:
         path = f"data/{uuid4().hex}"
@@ -165,6 +164,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, path or scratch_path(spark))
+        self.path = self.folder.path
 
     def table(self, name: str, part_by: str | None = None, file_format: str = "parquet") -> Table:
         return Table(self.folder / name, part_by, file_format)
@@ -174,10 +174,10 @@ class Store:
         rows = figures if isinstance(figures, list) else [row.asDict() for row in figures.collect()]
         log.info("%s: %s", name, rows)
         versions = _Versions(self.folder / f"reports/{name}")
-        versions.publish(versions.latest()[0] + 1, {"rows": rows})
+        versions.publish(versions.latest(), {"rows": rows})
 
     def last_report(self, name: str) -> list[dict]:
-        document = _Versions(self.folder / f"reports/{name}").latest()[1]
-        if document is None:
+        document = _Versions(self.folder / f"reports/{name}").latest()
+        if not document:
             raise FileNotFoundError(f"no report '{name}' has been stored at {self.folder.path}")
         return document["rows"]

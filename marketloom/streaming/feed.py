@@ -38,7 +38,7 @@ def follow(
     progress_dir: str,
     files_per_batch: int = 1000,
     interval: str | None = None,
-) -> DataFrame:
+) -> None:
     """Apply the files that have landed since the last call with this `progress_dir`.
 
     With an `interval`, such as '1 minute', keep watching. There is no watermark: the state lies in
@@ -48,7 +48,6 @@ def follow(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = batches.parquet(landing_dir).writeStream.foreachBatch(lambda batch, _: job.update(batch))
     writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
-    return job.result()
 
 
 def replay(job: LiveJob, inputs: Inputs, batches: int = 3) -> DataFrame:
@@ -61,4 +60,5 @@ def replay(job: LiveJob, inputs: Inputs, batches: int = 3) -> DataFrame:
         landed = rows.where(f"{arrival} > double('{after}') AND {arrival} <= double('{until}')")
         landed.write.parquet(landing_dir, "append")
     files = Location(spark, landing_dir).count("*.parquet")
-    return follow(spark, job, landing_dir, scratch_path(spark), math.ceil(files / batches))
+    follow(spark, job, landing_dir, scratch_path(spark), math.ceil(files / batches))
+    return job.result()

@@ -10,7 +10,7 @@ from marketloom.functions.columns import aggregate
 from marketloom.operators.metrics import monthly_accuracy
 from marketloom.operators.scores import IS_VALID, latest_scores
 from marketloom.operators.strategy import of_pick
-from marketloom.plans.evaluation import median_labels
+from marketloom.plans.evaluation import labelled_bars
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.tables import BY_MONTH, BY_YEAR, Store
 from marketloom.streaming.feed import replay
@@ -64,4 +64,5 @@ def stream_top_picks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the delivered scores into each model's monthly accuracy, to see when it needs retraining."""
-    return replay(LiveAccuracy(Store(spark, out_dir), median_labels(spark, data_dir)), Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return replay(LiveAccuracy(Store(spark, out_dir), labelled_bars(inputs)), inputs)

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from marketloom.sources.inputs import SCHEMAS
 
@@ -43,3 +44,9 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         found, wanted = actual.drop_null().to_numpy(), expected.drop_null().to_numpy()
         absolute = max(share * np.median(np.abs(wanted)), 1e-12 * min(np.abs(wanted).max() or 1, 1))
         np.testing.assert_allclose(found, wanted, relative, absolute, equal_nan=False, err_msg=name)
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
