@@ -53,7 +53,7 @@ class LineMatcher:
 
         A statement without lines gives one row whose `line_no` is null, so that no filing is lost.
         """
-        columns = self.description_columns(filings).select(*STATEMENT_KEY, "column_no").hint("shuffle_hash")
+        columns = self.description_columns(filings).select(*STATEMENT_KEY, "column_no").hint("merge")
         statements = split_statements(filings, self._since, self._statements).join(columns, STATEMENT_KEY, "left")
         lines = statements.selectExpr(*FILING, "statement", "column_no", "posexplode_outer(lines) AS (line_no, line)")
         return lines.selectExpr(

@@ -24,15 +24,18 @@ def _returns(inputs: Inputs) -> DataFrame:
     return over_windows(latest_bars(inputs["daily_quotes"]), indicators.own_returns).drop("return")
 
 
-def _label_scored_dates(bars: DataFrame, inputs: Inputs) -> DataFrame:
-    """Label all tickers' bars, but only on the dates that have a score."""
+def _on_scored_dates(bars: DataFrame, inputs: Inputs) -> DataFrame:
+    """All tickers' bars, since all count towards the median, but only on the dates that have a score."""
     # Distinct dates, so the calendar bounds the broadcast.
-    dates = F.broadcast(inputs["model_scores"].select("date").distinct())
-    return label_by_median(materialize(bars.join(dates, "date", "left_semi")))
+    return bars.join(F.broadcast(inputs["model_scores"].select("date").distinct()), "date", "left_semi")
+
+
+def _label_scored_dates(bars: DataFrame, inputs: Inputs) -> DataFrame:
+    return label_by_median(materialize(_on_scored_dates(bars, inputs)))
 
 
 def _scores_with_returns(inputs: Inputs) -> DataFrame:
-    return valid_scores(inputs["model_scores"]).hint("shuffle_hash").join(_returns(inputs), BAR_KEY)
+    return valid_scores(inputs["model_scores"]).join(_on_scored_dates(_returns(inputs), inputs), BAR_KEY)
 
 
 def _scores_with_labels(inputs: Inputs) -> DataFrame:

@@ -11,7 +11,7 @@ from marketloom.operators import benchmarks, coverage, keys
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, latest_bars
 from marketloom.operators.membership import members_as_of
 from marketloom.session import concurrently
-from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, Period
+from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, WATCHED_TICKER, Period
 from marketloom.sources.inputs import REQUIRED_KEYS, Inputs
 from marketloom.sources.member_pages import parse_member_pages
 from marketloom.sources.scratch import materialize
@@ -155,7 +155,7 @@ def _store_risk_free_rates(inputs: Inputs, store: Store, history: Period) -> Dat
     return store.table(RISK_FREE_RATE).replace(benchmarks.risk_free_rates(inputs["treasury_yields"], history))
 
 
-def ticker_history(spark: SparkSession, data_dir: str, ticker: str = "ZUVEXA") -> DataFrame:
+def ticker_history(spark: SparkSession, data_dir: str, ticker: str = WATCHED_TICKER) -> DataFrame:
     """Fetch one ticker's bars in date order, numbered from 0. The filter reaches the scan."""
     quotes = Inputs(spark, data_dir)["daily_quotes"].where(F.col("ticker") == ticker)
     bar_no = "row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS bar_no"

@@ -33,6 +33,8 @@ class Period:
 
 PRICE_HISTORY = Period(date(2005, 1, 1), date(2024, 12, 31))
 MARKET_SYMBOL = "^BROAD"
+# The ticker whose history is fetched when none is named.
+WATCHED_TICKER = "ZUVEXA"
 # A ticker is accepted when it lacks fewer weekdays than this. Holidays count as lacking, so the
 # limit has to be chosen together with the price history.
 MISSING_DAY_LIMIT = 190

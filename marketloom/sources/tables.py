@@ -24,6 +24,8 @@ BY_MONTH = "trunc(date, 'month')"
 BY_DAY = "date"
 
 _WHOLE = "all"
+# A part that a stream has appended to this often is gathered into one folder again.
+_MOST_FOLDERS_PER_PART = 32
 
 
 class SchemaMismatch(ValueError):
@@ -96,9 +98,11 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str], parts: Iterable[object] | None = None) -> None:
         """Append the rows whose key isn't yet in the table, or in the `parts` that could hold it."""
-        if base := self._versions.latest():
+        base = self._versions.latest()
+        scattered = [part for part, paths in base.get("parts", {}).items() if len(paths) >= _MOST_FOLDERS_PER_PART]
+        if base:
             rows = rows.join(self._read(base, parts), list(key), "left_anti")
-        self._publish(base, rows, [])
+        self._publish(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite only the parts that `changes` touch, and return their names.

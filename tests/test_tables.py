@@ -53,6 +53,15 @@ def test_of_two_overlapping_writers_the_later_one_fails(frame, store):
     assert rows(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_repeated_appends_add_each_key_once_and_gather_scattered_folders(frame, store, monkeypatch):
+    monkeypatch.setattr("marketloom.sources.tables._MOST_FOLDERS_PER_PART", 2)
+    table = store.table("t")
+    for last in range(3):
+        table.append_new(frame([(k, f"first seen in {last}") for k in range(last + 1)], PAIRS), ["k"])
+    assert rows(table.read()) == [(k, f"first seen in {k}") for k in range(3)]
+    assert len(table.unused_folders()) == 2
+
+
 @pytest.mark.parametrize("schema", ["k bigint, v string", "k int, w string", "k int, v string, extra int"])
 def test_rows_that_do_not_fit_are_refused(frame, store, schema):
     store.table("t").replace(frame([], PAIRS))
