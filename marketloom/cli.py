@@ -30,7 +30,7 @@ from marketloom.plans import (
 from marketloom.session import get_session
 from marketloom.settings import Period
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import Store
+from marketloom.sources.tables import BY_DAY, BY_MONTH, BY_YEAR, Store
 from marketloom.sources.ticker_list import read_ticker_file, read_ticker_list
 from marketloom.streaming import bars, feed, filings, indicators, scores
 
@@ -41,15 +41,18 @@ _QUERY_MODULES = (
     *(bars, indicators, filings, scores),
 )
 
-_LIVE_JOBS: dict[str, Callable[[Store, Inputs], feed.LiveJob]] = {
-    "bars": lambda store, _: bars.LiveBars(store),
-    "quote-files": lambda store, _: bars.LiveQuoteFiles(store),
-    "coverage": lambda store, inputs: bars.LiveCoverage(store, inputs["constituents"]),
-    "rolling-indicators": lambda store, _: indicators.LiveRollingIndicators(store),
-    "recursive-indicators": lambda store, _: indicators.LiveRecursiveIndicators(store),
-    "fundamentals": lambda store, inputs: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs)),
-    "top-picks": lambda store, _: scores.LiveTopPicks(store),
-    "accuracy": lambda store, inputs: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
+_PERIODS = {"day": BY_DAY, "month": BY_MONTH, "year": BY_YEAR}
+
+# Each is made from the store, the static tables and the period.
+_LIVE_JOBS: dict[str, Callable[[Store, Inputs, str], feed.LiveJob]] = {
+    "bars": lambda store, _, period: bars.LiveBars(store, period),
+    "quote-files": lambda store, _, period: bars.LiveQuoteFiles(store, period),
+    "coverage": lambda store, inputs, _: bars.LiveCoverage(store, inputs["constituents"]),
+    "rolling-indicators": lambda store, *_: indicators.LiveRollingIndicators(store),
+    "recursive-indicators": lambda store, *_: indicators.LiveRecursiveIndicators(store),
+    "fundamentals": lambda store, inputs, _: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs)),
+    "top-picks": lambda store, _, period: scores.LiveTopPicks(store, period),
+    "accuracy": lambda store, inputs, _: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
 }
 
 
@@ -121,7 +124,7 @@ def _walk_forward(spark: SparkSession, args: Arguments) -> DataFrame:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from Parquet files that land in a folder."""
     store = Store(spark, args.store)
-    job = _LIVE_JOBS[args.job](store, Inputs(spark, args.data))
+    job = _LIVE_JOBS[args.job](store, Inputs(spark, args.data), _PERIODS[args.period])
     progress = store.folder / f"progress/{args.job}"
     feed.follow(spark, job, args.landing, progress.path, args.files_per_batch, args.every)
 
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     train, evaluate, signals = command("train", _train), command("evaluate", _evaluate), command("signals", _signals)
     study, follow, query = command("walk-forward", _walk_forward), command("follow", _follow), command("query", _query)
 
-    for options in (price, fundamental, study, follow, query):
+    for options in (price, fundamental, study, query):
         options.add_argument("--data", required=True, help="folder of delivered tables")
     for options in (price, fundamental, indicator, dataset, train, evaluate, signals, study, follow):
         options.add_argument("--store", required=True, help="folder in which the jobs keep their tables")
@@ -200,12 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     indicator.add_argument("--rate-periods", type=int, default=1, help="252 makes the annual risk-free rate daily")
 
     _add_period(fundamental, settings.FUNDAMENTAL_DAYS)
-    fundamental.add_argument("--since", type=date.fromisoformat, default=settings.FILINGS_SINCE, help="first filing day")
+    fundamental.add_argument("--since", type=date.fromisoformat, default=settings.FILINGS_SINCE, help="oldest filing")
     fundamental.add_argument("--tickers", help="file with a JSON list of tickers, if not the accepted ones")
     fundamental.add_argument("--point-in-time", action="store_true", help="never fill a day from a later filing")
 
     follow.add_argument("job", choices=_LIVE_JOBS)
     follow.add_argument("--landing", required=True, help="folder in which the files land")
+    follow.add_argument("--data", default=".", help="folder of the static tables that some jobs need")
+    follow.add_argument("--period", choices=_PERIODS, default="month", help="unit in which a new table is rewritten")
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")
 

@@ -1,7 +1,7 @@
 """Rolling statistics in one vectorised pass over each ticker's bars.
 
-This is for what windows can't do, which is feed on their own last value, or do too slowly: the
-hundreds of stacked frames of the full indicator table cost over ten times as much as this pass.
+This is for what windows can't do, which is feed on their own last value, or do too slowly: a family
+of many long sums costs three times as much in stacked windows, and the full table ten times.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,22 +36,24 @@ def per_ticker(
 ) -> DataFrame:
     """The `keep` columns of every bar and the columns of the families.
 
-    The bars must hold one row per ticker and date, so that the calendar bounds a group. Spark can
-    push neither projections nor filters through this step: pass just the columns that are needed,
-    and `only` to get fewer rows, which are still computed from the whole history.
+    The bars must hold one row per ticker and date, so that the calendar bounds a group. Spark can't
+    push a filter through this step; pass `only` to get fewer rows, which are still computed from
+    the whole history.
     """
 
-    def compute(history: pa.Table) -> pa.Table:
-        history = history.sort_by("date")
-        columns = {name: history[name] for name in keep}
+    def compute(history: History) -> pa.Table:
+        columns = {name: history.bars[name] for name in keep}
         with np.errstate(all="ignore"):
             for family in families:
-                columns |= {name: _as_column(values) for name, values in family(History(history)).items()}
+                columns |= {name: _as_column(values) for name, values in family(history).items()}
         result = pa.table(columns)
-        return result.filter(only.holds(history["date"].to_numpy())) if only else result
+        return result.filter(only.holds(history.bars["date"].to_numpy())) if only else result
 
-    schema = from_arrow_schema(compute(to_arrow_schema(bars.schema).empty_table()).schema)
-    return bars.groupBy("ticker").applyInArrow(compute, schema)
+    # A run over no bars shows which columns the formulas give, and which need to be sent to them.
+    trial = History(to_arrow_schema(bars.schema).empty_table())
+    schema = from_arrow_schema(compute(trial).schema)
+    needed = bars.selectExpr(*dict.fromkeys(["ticker", "date", *keep, *sorted(trial.columns_read)]))
+    return needed.groupBy("ticker").applyInArrow(lambda group: compute(History(group.sort_by("date"))), schema)
 
 
 def _as_column(values: np.ndarray) -> pa.Array:
@@ -63,13 +65,15 @@ class History(Rolling):
     """One ticker's bars as arrays, with NaN for a missing value."""
 
     def __init__(self, bars: pa.Table) -> None:
-        self._bars = bars
+        self.bars = bars
+        self.columns_read: set[str] = set()
 
     def __getitem__(self, column: str) -> np.ndarray:
-        return self._bars[column].to_numpy().astype(float, copy=False)
+        self.columns_read.add(column)
+        return self.bars[column].to_numpy().astype(float, copy=False)
 
     def position(self) -> np.ndarray:
-        return np.arange(1.0, self._bars.num_rows + 1)
+        return np.arange(1.0, self.bars.num_rows + 1)
 
     def back(self, x: np.ndarray, n: int) -> np.ndarray:
         gap = np.full(abs(n), np.nan)

@@ -4,6 +4,8 @@ A ticker's days are kept as bit masks, one per block of nine weeks. Masks combin
 deliveries vanish before the shuffle, which carries a forty-fifth of the distinct ticker-days.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,12 @@ from marketloom.functions.columns import aggregate
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, Period
 
 _BLOCK_DAYS = 63
-_A_MONDAY = "DATE '2001-01-01'"
+_A_MONDAY = date(2001, 1, 1)
 _WEEKDAYS = sum(1 << day for day in range(_BLOCK_DAYS) if day % 7 < 5)
 
 
 def _masks(dated: DataFrame, keys: list[str]) -> DataFrame:
-    day = f"pmod(datediff(date, {_A_MONDAY}), {_BLOCK_DAYS})"
+    day = f"pmod(datediff(date, DATE '{_A_MONDAY}'), {_BLOCK_DAYS})"
     bits = dated.selectExpr(*keys, f"date_sub(date, {day}) AS block", f"shiftleft(1L, {day}) AS days")
     return aggregate(bits, [*keys, "block"], days="bit_or(days)")
 
@@ -87,7 +89,7 @@ def find_missing_weekdays(masks: DataFrame, constituents: DataFrame, history: Pe
     required = _masks(every_day.where("weekday(date) < 5"), []).withColumnRenamed("days", "required")
     market = required.join(aggregate(masks, ["block"], traded="bit_or(days)"), "block", "left")
 
-    first_block = f"date_sub(DATE '{history.start}', pmod(datediff(DATE '{history.start}', {_A_MONDAY}), {_BLOCK_DAYS}))"
+    first_block = history.start - timedelta(days=(history.start - _A_MONDAY).days % _BLOCK_DAYS)
     tickers = aggregate(
         masks.join(constituents, "ticker", "left_semi"),
         ["ticker"],
@@ -97,7 +99,7 @@ def find_missing_weekdays(masks: DataFrame, constituents: DataFrame, history: Pe
     )
     blocks = tickers.selectExpr(
         "* EXCEPT (quoted)",
-        f"""inline(transform(sequence({first_block}, DATE '{history.end}', INTERVAL {_BLOCK_DAYS} DAYS),
+        f"""inline(transform(sequence(DATE '{first_block}', DATE '{history.end}', INTERVAL {_BLOCK_DAYS} DAYS),
                             start -> named_struct('block', start, 'days', coalesce(quoted[start], 0))))""",
     )
     # The market side has one row per block of the period.

@@ -40,7 +40,8 @@ def _vocabulary(word_vectors: DataFrame, size: int) -> DataFrame:
 def average_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
     """Add `known_tokens` and their mean `vector` to rows with distinct `text`, for any size of vocabulary."""
     exploded = texts.selectExpr("*", f"explode_outer({words('text')}) AS word")
-    known = exploded.selectExpr("*", f"{ascii_lower('word')} AS token").join(_vocabulary(word_vectors, size), "token", "left")
+    tokens = exploded.selectExpr("*", f"{ascii_lower('word')} AS token")
+    known = tokens.join(_vocabulary(word_vectors, size), "token", "left")
     mean = f"array({', '.join(f'avg(vector[{i}])' for i in range(size))})"
     return aggregate(
         known, texts.columns, known_tokens="int(count(vector))", vector=f"if(count(vector) > 0, {mean}, NULL)"

@@ -38,7 +38,8 @@ class LineMatcher:
         self._since = since
         self._description_vector, self._concept_vectors = vectors[:1], vectors[1:]
         self._statements = list(dict.fromkeys([*STATEMENTS, *listed["statement"].to_pylist()]))
-        self._concepts = spark.createDataFrame(listed.append_column("concept_no", pa.array(range(len(listed)), pa.int32())))
+        numbers = pa.array(range(len(listed)), pa.int32())
+        self._concepts = spark.createDataFrame(listed.append_column("concept_no", numbers))
 
     def description_columns(self, filings: DataFrame) -> DataFrame:
         """Per statement with headings, the one most like a description; the earliest of equals."""

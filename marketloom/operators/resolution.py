@@ -69,12 +69,12 @@ def failed_lookups(lookups: DataFrame) -> DataFrame:
 def write_questions(candidates: DataFrame) -> DataFrame:
     """Per filing and concept: the `question`, the `context` to answer it from, and the `offered` lines."""
     is_shares = f"concept = '{SHARES}'"
+    index = f"if({is_shares}, '', concat('index = ', line_no, ' -> '))"
+    text = f"concat({index}, 'description = ', line_text, '; Value = ', coalesce(value_text, ''), '.')"
     entries = shortlisted(candidates).selectExpr(
         *LOOKUP,
         f"concat(if({is_shares}, 'What is the ', 'What is the index of the '), phrase, '?') AS question",
-        f"""struct(place, line_no, value_text,
-                   concat(if({is_shares}, '', concat('index = ', line_no, ' -> ')),
-                          'description = ', line_text, '; Value = ', coalesce(value_text, ''), '.') AS text) AS entry""",
+        f"struct(place, line_no, value_text, {text} AS text) AS entry",
     )
     questions = aggregate(entries, [*LOOKUP, "question"], entries="sort_array(collect_list(entry))")
     return questions.selectExpr(

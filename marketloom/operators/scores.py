@@ -11,9 +11,8 @@ PREDICTED_CLASS = "int(pred_prob > 0.5)"
 
 def latest_scores(deliveries: DataFrame) -> DataFrame:
     """The score delivered last per model, ticker and date, valid or not, reduced before the shuffle."""
-    return aggregate(
-        deliveries, ["model_name", "ticker", "date"], pred_prob="max_by(pred_prob, scored_at)", scored_at="max(scored_at)"
-    )
+    key = ["model_name", "ticker", "date"]
+    return aggregate(deliveries, key, pred_prob="max_by(pred_prob, scored_at)", scored_at="max(scored_at)")
 
 
 def valid_scores(deliveries: DataFrame) -> DataFrame:

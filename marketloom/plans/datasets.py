@@ -96,7 +96,9 @@ def store_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int)
     return stored.replace(scalers)
 
 
-def store_datasets(store: Store, model_rows: DataFrame, folds: Folds, year: int, splits: Collection[str] = SPLITS) -> None:
+def store_datasets(
+    store: Store, model_rows: DataFrame, folds: Folds, year: int, splits: Collection[str] = SPLITS
+) -> None:
     """Store some folds' scalers and scaled rows. All their splits change at once, or none does."""
     rows = scaled_rows(model_rows, folds.only(splits=splits), store_scalers(store, model_rows, folds, year))
     rows_table(store, year).replace_parts(rows, _parts(folds.numbers, splits))

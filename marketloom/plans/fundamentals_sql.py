@@ -60,7 +60,8 @@ description_columns AS MATERIALIZED (
     QUALIFY row_number() OVER (PARTITION BY filing_id, statement ORDER BY round(similarity, 9) DESC, column_no) = 1),
 described AS MATERIALIZED (
     SELECT filing_id, statement, line_no, line.label, line.reviewed,
-           concat('(index=', line_no, ', label=', line.label, '); Description=', line.cells[column_no + 1]) AS line_text,
+           concat('(index=', line_no, ', label=', line.label,
+                  '); Description=', line.cells[column_no + 1]) AS line_text,
            CASE WHEN len(headings) > 0 THEN line.cells[1] END AS value_text
     FROM numbered LEFT JOIN description_columns USING (filing_id, statement)),
 shortlist AS MATERIALIZED (
@@ -143,7 +144,8 @@ SELECT concept,
        trim(regexp_replace(translate(coalesce(label, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                            '[\s\v\x{{A0}}]+', ' ', 'g'), ' ') AS wording,
        count(*) AS filing_count, count(DISTINCT ticker) AS ticker_count,
-       count(*) FILTER (status = 'bad_value') AS bad_values, count(*) / sum(count(*)) OVER (PARTITION BY concept) AS share
+       count(*) FILTER (status = 'bad_value') AS bad_values,
+       count(*) / sum(count(*)) OVER (PARTITION BY concept) AS share
 FROM amounts WHERE line_no IS NOT NULL GROUP BY concept, wording
 """
 
@@ -152,7 +154,8 @@ SELECT *, resolved_right / nullif(cases, 0) AS accuracy FROM (
     SELECT concept,
            (SELECT count(DISTINCT filing_id) FROM numbered
             WHERE statement = c.statement AND line.reviewed = c.concept) AS cases,
-           (SELECT count(*) FROM shortlist WHERE concept = c.concept AND reviewed = concept AND place = 1) AS first_right,
+           (SELECT count(*) FROM shortlist
+            WHERE concept = c.concept AND reviewed = concept AND place = 1) AS first_right,
            (SELECT count(DISTINCT filing_id) FROM shortlist
             WHERE concept = c.concept AND reviewed = concept) AS shortlist_right,
            (SELECT count(*) FROM lookups WHERE concept = c.concept AND reviewed = concept) AS resolved_right

@@ -93,6 +93,6 @@ def sentence_model_embeddings(
     ]
     first = materialize(sentences.encode_texts(reduce(DataFrame.union, short_texts).distinct(), load_model))
     lines = LineMatcher(concepts, stored_vector_encoder(first)).described_lines(filings)
-    texts = lines.where("line_no IS NOT NULL").selectExpr("line_text AS text").distinct().join(first, "text", "left_anti")
-    embeddings = first.unionByName(sentences.encode_texts(texts, load_model))
+    texts = lines.where("line_no IS NOT NULL").selectExpr("line_text AS text").distinct()
+    embeddings = first.unionByName(sentences.encode_texts(texts.join(first, "text", "left_anti"), load_model))
     return Store(spark, out_dir).table("sentence_embeddings").replace(embeddings)

@@ -1,4 +1,8 @@
-"""Technical indicators: one family at a time over all quoted tickers, or the whole stored table."""
+"""Technical indicators: one family at a time over all quoted tickers, or the whole stored table.
+
+A family runs as Spark windows unless it is recursive or stacks so many long sums that the per-ticker
+pass is several times faster. Both give the same values.
+"""
 
 from functools import partial
 
@@ -58,7 +62,7 @@ def returns_and_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much daily returns swing, over a week to two years."""
-    return over_windows(_bars(spark, data_dir), indicators.volatility)
+    return per_ticker(_bars(spark, data_dir), indicators.volatility)
 
 
 def stochastic_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,42 +97,41 @@ def liquidity_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the relative strength index over 14 and 182 bars."""
-    return per_ticker(_bars(spark, data_dir).selectExpr(*BAR_KEY, "adj_close"), indicators.relative_strength)
+    return per_ticker(_bars(spark, data_dir), indicators.relative_strength)
 
 
 def macd_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gap between the 10- and 26-bar exponential averages, and its signal line."""
-    return per_ticker(_bars(spark, data_dir).selectExpr(*BAR_KEY, "adj_close"), indicators.convergence)
+    return per_ticker(_bars(spark, data_dir), indicators.convergence)
 
 
 def adx_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the strength of the trend with the 14-bar average directional index."""
-    bars = _bars(spark, data_dir).selectExpr(*BAR_KEY, "high", "low", "close")
-    return per_ticker(bars, indicators.directional_index)
+    return per_ticker(_bars(spark, data_dir), indicators.directional_index)
 
 
 def sector_relative_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each ticker's momentum, volatility and best day with those of its sector."""
-    return over_windows(_sector_panel(Inputs(spark, data_dir)), indicators.sector_relative)
+    return per_ticker(_sector_panel(Inputs(spark, data_dir)), indicators.sector_relative)
 
 
 def market_beta_alpha(spark: SparkSession, data_dir: str, rate_periods: int = 1) -> DataFrame:
     """Compute five-year beta and alpha against the market, and how alpha has changed."""
     inputs = Inputs(spark, data_dir)
     family = partial(indicators.beta_alpha, rate_periods=rate_periods)
-    return over_windows(with_rate(_market_panel(inputs), inputs), family)
+    return per_ticker(with_rate(_market_panel(inputs), inputs), family)
 
 
 def excess_return_ratios(spark: SparkSession, data_dir: str, rate_periods: int = 1) -> DataFrame:
     """Compute returns above the risk-free rate, the Sharpe ratio and strength against the market."""
     inputs = Inputs(spark, data_dir)
     family = partial(indicators.excess_returns, rate_periods=rate_periods)
-    return over_windows(with_rate(_market_panel(inputs), inputs), family)
+    return per_ticker(with_rate(_market_panel(inputs), inputs), family)
 
 
 def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how closely each ticker's returns follow the market's, over one and five years."""
-    return over_windows(_market_panel(Inputs(spark, data_dir)), indicators.correlations)
+    return per_ticker(_market_panel(Inputs(spark, data_dir)), indicators.correlations)
 
 
 def accepted_panel(inputs: Inputs, accepted: DataFrame | None = None) -> DataFrame:

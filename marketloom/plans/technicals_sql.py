@@ -173,7 +173,9 @@ _BETA_ALPHA = _columns(
     market_variance="var",
     beta_60m="beta",
     alpha_60m="alpha",
-    **{f"alpha_{m}m_6mchg": f"{_back('alpha', n)} - {_back('alpha', 126)}" for m, n in ((12, 252), (18, 378), (36, 756))},
+    alpha_12m_6mchg=f"{_back('alpha', 252)} - {_back('alpha', 126)}",
+    alpha_18m_6mchg=f"{_back('alpha', 378)} - {_back('alpha', 126)}",
+    alpha_36m_6mchg=f"{_back('alpha', 756)} - {_back('alpha', 126)}",
 )
 
 _EXCESS_RETURNS = _columns(
@@ -228,7 +230,8 @@ def _with_ema(source: str, x: str, span: int) -> str:
     """
 
 
-_TWO_AVERAGES = _with_ema(_with_ema("SELECT ticker, date, bar_no, adj_close FROM panel", "adj_close", 10), "adj_close", 26)
+_FAST_AVERAGE = _with_ema("SELECT ticker, date, bar_no, adj_close FROM panel", "adj_close", 10)
+_TWO_AVERAGES = _with_ema(_FAST_AVERAGE, "adj_close", 26)
 _CONVERGENCE = _columns(
     f"({_with_ema(_TWO_AVERAGES, 'ema10 - ema26', 9)})", d10_macd="ema10 - ema26", d10_macd_signal="ema9"
 )

@@ -7,6 +7,7 @@ from marketloom.operators.measures import latest_measures
 from marketloom.operators.resolution import failed_lookups
 from marketloom.operators.statements import unreadable_filings
 from marketloom.plans.fundamentals import filing_measures, line_matcher, look_up
+from marketloom.session import concurrently
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.tables import Store
 from marketloom.streaming.feed import replay
@@ -29,14 +30,23 @@ class LiveFundamentals:
 
     def update(self, filings: DataFrame) -> None:
         lookups = look_up(self._matcher, filings)
-        unreadable = unreadable_filings(filings).selectExpr("*", "'unreadable' AS reason")
-        self._problems.append_new(failed_lookups(lookups).unionByName(unreadable, allowMissingColumns=True), ["filing_id"])
+        concurrently(
+            filings.sparkSession,
+            lambda: self._store_measures(filings, lookups),
+            lambda: self._store_problems(filings, lookups),
+        )
+
+    def result(self) -> DataFrame:
+        return self._latest.read()
+
+    def _store_measures(self, filings: DataFrame, lookups: DataFrame) -> None:
         buckets = self._filings.parts_of(filings)
         self._filings.append_new(filing_measures(filings, lookups), ["filing_id"], buckets)
         self._latest.replace_parts(latest_measures(self._filings.read(buckets)), buckets)
 
-    def result(self) -> DataFrame:
-        return self._latest.read()
+    def _store_problems(self, filings: DataFrame, lookups: DataFrame) -> None:
+        unreadable = unreadable_filings(filings).selectExpr("*", "string(NULL) AS concept", "'unreadable' AS reason")
+        self._problems.append_new(failed_lookups(lookups).unionByName(unreadable), ["filing_id"])
 
 
 def stream_latest_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from marketloom.sources.inputs import Inputs
 from marketloom.sources.tables import BY_YEAR, Store
 from marketloom.streaming.feed import replay
 
-_SHORT = ("return", "pm_1m", "std_dev_20", "stochastic_k", "stochastic_d", "sma_10", "bollinger_upper", "bollinger_lower")
+_SHORT = "return pm_1m std_dev_20 stochastic_k stochastic_d sma_10 bollinger_upper bollinger_lower".split()
 _SHORT_FAMILIES = (
     indicators.own_returns,
     indicators.momentum,
@@ -87,7 +87,8 @@ class LiveRecursiveIndicators:
         if not self._year_ends.exists():
             self._year_ends.replace(quotes.sparkSession.createDataFrame(_YEAR_END.empty_table()))
         starts = _latest_per_ticker(self._year_ends.read(set(self._year_ends.parts()) - set(stale)))
-        histories = self._bars.read(stale).drop("open", "fetched_at").groupBy("ticker").cogroup(starts.groupBy("ticker"))
+        bars = self._bars.read(stale).drop("open", "fetched_at")
+        histories = bars.groupBy("ticker").cogroup(starts.groupBy("ticker"))
         self._year_ends.replace_parts(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END)), stale)
         self._latest.replace(_latest_per_ticker(self._year_ends.read().drop("memory")))
 
@@ -105,9 +106,9 @@ def _advance(bars: pa.Table, start: pa.Table) -> pa.Table:
     bars = bars.sort_by("date")
     years = pc.year(bars["date"]).to_numpy()
     for first, count in zip(*np.unique(years, return_index=True, return_counts=True)[1:]):
-        year = bars.slice(first, count)
-        history = ResumedHistory(year, states[-1]["memory"])
-        state = {"ticker": year["ticker"][0], "bar_count": states[-1]["bar_count"] + count, "last_date": year["date"][-1]}
+        year, before = bars.slice(first, count), states[-1]
+        history = ResumedHistory(year, before["memory"])
+        state = {"ticker": year["ticker"][0], "bar_count": before["bar_count"] + count, "last_date": year["date"][-1]}
         with np.errstate(all="ignore"):
             for family in (*indicators.RECURSIVE, indicators.on_balance_volume):
                 state |= {name: None if np.isnan(x[-1]) else x[-1] for name, x in family(history).items()}

@@ -49,9 +49,10 @@ def random_walk(ticker: str, days: list[date], seed: int, damage: float = 0.0) -
     """Quotes with a month of frozen prices, in which a share of the values is missing or absurd."""
     random = np.random.default_rng(seed)
     close = 50 * np.exp(np.cumsum(random.normal(0, 0.015, len(days))))
-    spread = random.uniform(0, 0.02, (3, len(days)))
-    prices = (close * [1 + spread[0] - 0.01, 1 + spread[1], 1 - spread[2], spread[0] * 0 + 1, spread[0] * 0 + 0.9]).T
-    values = [[*row, int(volume)] for row, volume in zip(prices.round(2).tolist(), random.integers(1, 10**6, len(days)))]
+    gap, above, below = random.uniform(0, 0.02, (3, len(days)))
+    prices = np.column_stack([close * (0.99 + gap), close * (1 + above), close * (1 - below), close, close * 0.9])
+    volumes = random.integers(1, 10**6, len(days))
+    values = [[*row, volume] for row, volume in zip(prices.round(2).tolist(), volumes.tolist())]
     frozen = len(days) * 4 // 5
     for row in range(frozen, min(frozen + 25, len(days))):
         values[row] = [values[frozen][3]] * 5 + [1000]
@@ -106,6 +107,7 @@ def odd_filings() -> list[tuple]:
         )
 
     income = statement(("Operating income", ["100", ""]), ("Tax", ["(56)", "zero"]), headings=[None, "zero"])
+    overlong = statement(("Total assets " * 500, ["1e999"]), ("Common shares", ["+7"]))
     nothing = {"headings": None, "lines": None}
     mentions = "Common: 5  shares outstanding, ,1,234,567 SHARES Issued and Outstanding, 9 shares outstanding"
     filings = [
@@ -115,7 +117,7 @@ def odd_filings() -> list[tuple]:
         filing(4, "ABLE", date(2020, 3, 2), balance("1,234", "Common 99999999999999999999 shares outstanding"), income),
         filing(5, "ABLE", date(2020, 3, 3), balance("NaN"), statement(headings=[])),
         filing(6, "ABLE", date(2025, 2, 1), balance("900"), income),
-        filing(7, "BAKER", date(2021, 6, 1), statement(("Total assets " * 500, ["1e999"]), ("Common shares", ["+7"])), income),
+        filing(7, "BAKER", date(2021, 6, 1), overlong, income),
         filing(8, "BAKER", date(2022, 6, 1), None, income),
         filing(9, "CAST", date(2023, 6, 1), nothing, nothing),
         filing(10, "CAST", date(2023, 9, 1), statement(("Total assets", ["5"]), ("", ["6"]), headings=None), income),

@@ -14,6 +14,7 @@ from tests.comparing import connect, rows
 from tests.made_up import day
 
 SMALL = Network(features=1, units=2, dense_units=3)
+SMALL_WEIGHTS = np.linspace(-1, 1, SMALL.size, dtype=np.float32)
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +59,11 @@ def test_fold_figures_follow_from_the_scores(spark, small_market, expected, stor
         fold = expected[expected.fold == row.fold]
         classes = fold.pred_prob > 0.5
         excess = sum(day.return3d[day.pred_prob.idxmax()] - day.return3d.mean() for _, day in fold.groupby("date"))
-        assert (row.samples, row.accuracy, row.recall, row.mcc, row.excess_return_pct) == pytest.approx(
-            (len(fold), (classes == fold.label).mean(), classes[fold.label == 1].mean(), classes.corr(fold.label), 100 * excess)
-        )
+        assert row.samples == len(fold)
+        assert row.accuracy == pytest.approx((classes == fold.label).mean())
+        assert row.recall == pytest.approx(classes[fold.label == 1].mean())
+        assert row.mcc == pytest.approx(classes.corr(fold.label))
+        assert row.excess_return_pct == pytest.approx(100 * excess)
     assert store.table("2022/daily_picks").read().count() == 5 + 19
     assert max(rows(store.table("2022/roc_points").read(), "fpr", "tpr")) == (1, 1)
 
@@ -82,12 +85,12 @@ def test_signals_rank_each_tickers_last_bars_with_the_newest_fold(spark, small_m
 
 @pytest.fixture
 def saved(spark):
-    return weights_as_rows(spark, SMALL, {1: np.linspace(-1, 1, SMALL.size, dtype=np.float32)})
+    return weights_as_rows(spark, SMALL, {1: SMALL_WEIGHTS})
 
 
 def test_weights_survive_the_round_trip(saved):
     assert saved_network(saved).units == SMALL.units
-    np.testing.assert_array_equal(load_weights(saved, [1, 2], SMALL)[1], np.linspace(-1, 1, SMALL.size, dtype=np.float32))
+    np.testing.assert_array_equal(load_weights(saved, [1, 2], SMALL)[1], SMALL_WEIGHTS)
 
 
 @pytest.mark.parametrize(

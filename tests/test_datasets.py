@@ -59,9 +59,8 @@ def test_scalers_see_train_rows_only_and_leave_a_constant_unscaled(frame, calend
     )
     scalers = fit_scalers(table, folds)
     fitted = {row.feature: row[2:] for row in scalers.collect()}
-    assert [fitted[name] for name in FEATURES[:4]] == [
-        pytest.approx(expected) for expected in [(3, 2, 0.8164966), (3, 0.1, 1), (0, None, None), (3, 1e9 + 2, 0.8164966)]
-    ]
+    expected = [(3, 2, 0.8164966), (3, 0.1, 1), (0, None, None), (3, 1e9 + 2, 0.8164966)]
+    assert [fitted[name] for name in FEATURES[:4]] == list(map(pytest.approx, expected))
     tested = apply_scalers(folds.assign(table).where("split = 'test'"), scalers).first()
     assert tested.features[:4] == pytest.approx([2.4494897, 0, None, 2.4494897])
 
@@ -69,7 +68,7 @@ def test_scalers_see_train_rows_only_and_leave_a_constant_unscaled(frame, calend
 def test_a_sample_has_the_rows_before_it_and_its_own_label(frame):
     features = [0.0, None, 2.0, 3.0, 4.0, 5.0]
     scaled = [(1, "train", "A", day(i * i), [x], i % 2) for i, x in enumerate(features)]
-    others = [(1, split, ticker, day(i), [9.0], 1) for split, ticker in [("test", "A"), ("train", "B")] for i in range(3)]
+    others = [(1, *key, day(i), [9.0], 1) for key in [("test", "A"), ("train", "B")] for i in range(3)]
     samples = sequences.build_sequences(frame(scaled + others, SCALED), length=3)
     assert rows(samples, "date", "x", "label", "is_whole") == [
         (day(9), [[0], [None], [2]], 1, False),
@@ -80,7 +79,8 @@ def test_a_sample_has_the_rows_before_it_and_its_own_label(frame):
 
 @pytest.fixture(scope="module")
 def long_rows(frame):
-    sizes = {("train", "A"): 3000, ("train", "B"): 500, ("train", "C"): 15, ("validation", "B"): 99, ("validation", "A"): 40}
+    sizes = {("train", "A"): 3000, ("train", "B"): 500, ("train", "C"): 15}
+    sizes |= {("validation", "B"): 99, ("validation", "A"): 40}
     return frame([(1, *key, day(i), [float(i)], i % 2) for key, size in sizes.items() for i in range(size)], SCALED)
 
 

@@ -101,7 +101,8 @@ def test_ties_go_to_the_lowest_ticker_and_an_unknown_return_adds_nothing(frame):
         ("B", pytest.approx(-2)),
         ("A", pytest.approx(-2)),
     ]
-    assert rows(strategy.top_k(scored, ["model"], 5).where(f"date = '{day(1)}'"), "place", "ticker") == [(1, "B"), (2, "a")]
+    tied = strategy.top_k(scored, ["model"], 5).where(f"date = '{day(1)}'")
+    assert rows(tied, "place", "ticker") == [(1, "B"), (2, "a")]
 
 
 def test_scores_that_are_voided_or_have_no_bar_are_counted(spark, deliver, store):

@@ -154,7 +154,8 @@ def test_the_learnt_ranker_beats_first_place_on_later_filings_and_ignores_their_
     spark, small_market, store, deliver
 ):
     chosen = resolvers.concept_resolver_fit(spark, small_market, store.path)
-    tables = {name: pq.read_table(f"{small_market}/{name}.parquet").to_pylist() for name in ("filings", "concepts", "word_vectors")}
+    names = ("filings", "concepts", "word_vectors")
+    tables = {name: pq.read_table(f"{small_market}/{name}.parquet").to_pylist() for name in names}
     right_lines = set()
     for later in (filed for filed in tables["filings"] if filed["filing_date"] >= date(2023, 1, 1)):
         for sheet in filter(None, (later["balance_sheet"], later["income_statement"])):

@@ -8,8 +8,11 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose, assert_array_equal
 
 from marketloom.functions.grouped import History
+from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators
 from marketloom.operators.features import FEATURES, model_features, profile_features
+from marketloom.plans import technicals, technicals_sql
+from tests.comparing import assert_same_rows, connect
 from tests.made_up import NAN, arrow_table, day, random_walk, weekdays
 
 
@@ -79,6 +82,22 @@ def test_later_bars_never_change_a_feature_and_indices_stay_in_range(spark, seed
         assert 0 <= np.nanmin(whole[name]) <= np.nanmax(whole[name]) <= 100
 
 
+@pytest.mark.parametrize(
+    ("family", "sql"),
+    [
+        (indicators.volatility, technicals_sql.VOLATILITY),
+        (indicators.sector_relative, technicals_sql.SECTOR_RELATIVE),
+        (indicators.beta_alpha, technicals_sql.BETA_ALPHA),
+        (indicators.excess_returns, technicals_sql.EXCESS_RETURNS),
+        (indicators.correlations, technicals_sql.CORRELATIONS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_the_families_that_usually_run_per_ticker_give_the_same_values_as_windows(spark, odd_market, family, sql):
+    found = over_windows(technicals.benchmark_panel(spark, odd_market), family)
+    assert_same_rows(found.toArrow(), connect(odd_market).sql(sql).to_arrow_table(), 2)
+
+
 def test_feature_quantiles_are_close_in_rank_and_null_without_values(spark):
     count = 400_000
     table = spark.range(count, numPartitions=5).selectExpr(

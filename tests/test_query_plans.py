@@ -23,7 +23,6 @@ def plan_as_for_large_tables(configure):
 @pytest.mark.parametrize(
     "query",
     [
-        technicals.volatility_indicators,
         technicals.stochastic_oscillators,
         technicals.momentum_indicators,
         technicals.price_level_indicators,
@@ -43,7 +42,10 @@ def test_an_indicator_family_reduces_deliveries_first_and_then_sorts_once(spark,
 def test_scans_read_only_what_is_needed(spark, tiny_market):
     assert "EqualTo(ticker,ZUVEXA)" in plan(prices.ticker_history(spark, tiny_market))
     schema = "ReadSchema: struct<ticker:string,date:date,adj_close:double,fetched_at:timestamp>"
-    assert schema in plan(technicals.rsi_indicators(spark, tiny_market))
+    for query in (technicals.rsi_indicators, technicals.volatility_indicators):
+        text = plan(query(spark, tiny_market))
+        assert schema in text
+        assert (text.count("Exchange"), text.count("InArrow")) == (2, 1)
     assert "lines:" not in plan(fundamentals.description_column(spark, tiny_market))
 
 

@@ -35,7 +35,8 @@ def test_tables_may_be_delivered_as_csv_or_json(spark, tmp_path):
 
 def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
     pq.write_table(pa.table({"ticker": [1], "note": ["extra columns are fine"]}), tmp_path / "constituents.parquet")
-    with pytest.raises(SchemaMismatch, match="ticker is bigint but should be string; sector is missing but should be string$"):
+    complaint = "ticker is bigint but should be string; sector is missing but should be string$"
+    with pytest.raises(SchemaMismatch, match=complaint):
         Inputs(spark, str(tmp_path)).checked("constituents")
 
 

@@ -73,7 +73,10 @@ def test_null_and_repeated_keys_are_counted(frame):
     tables = {"bad": frame([(1, "a"), (1, "a"), (1, "A"), (None, "a"), (None, "a")], PAIRS), "empty": frame([], PAIRS)}
     offenders = find_offending_keys(tables, dict.fromkeys(tables, ["k", "v"]))
     assert rows(offenders, "key", "row_count") == [('{"k":1,"v":"a"}', 2), ('{"k":null,"v":"a"}', 2)]
-    assert rows(summarize_keys(tables, offenders)) == [("bad", 5, 2, 2, 1, 1, 2, False), ("empty", 0, 0, 0, 0, 0, 0, True)]
+    assert rows(summarize_keys(tables, offenders)) == [
+        ("bad", 5, 2, 2, 1, 1, 2, False),
+        ("empty", 0, 0, 0, 0, 0, 0, True),
+    ]
 
 
 def test_price_ingest_accepts_strictly_below_the_limit_and_can_be_rerun(spark, deliver, store):
