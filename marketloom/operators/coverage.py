@@ -76,8 +76,13 @@ def universe_counts(screened: DataFrame) -> DataFrame:
     return screened.selectExpr("count(*) AS listed", "count_if(status = 'accepted') AS accepted")
 
 
+def quoted_dates(masks: DataFrame) -> DataFrame:
+    """The dates on which some ticker has a quote."""
+    return _dates(aggregate(masks, ["block"], days="bit_or(days)"), "days").select("date")
+
+
 def tickers_per_date(masks: DataFrame) -> DataFrame:
-    """(date, ticker_count) for every date on which some ticker has a quote."""
+    """Those dates with their `ticker_count`."""
     return aggregate(_dates(masks, "days"), ["date"], ticker_count="count(*)")
 
 

@@ -42,13 +42,11 @@ class WalkForward:
 
 def number_dates(dates: DataFrame) -> DataFrame:
     """Add `day_index` and `next_date` to (date, ticker_count), which is as small as the calendar."""
-    return (
-        dates.selectExpr("sort_array(collect_list(struct(date, ticker_count))) AS days")
-        .selectExpr(
-            """inline(transform(days, (day, i) -> named_struct(
-                   'date', day.date, 'day_index', i,
-                   'ticker_count', day.ticker_count, 'next_date', get(days, i + 1).date)))"""
-        )
+    calendar = dates.selectExpr("sort_array(collect_list(struct(date, ticker_count))) AS days")
+    return calendar.selectExpr(
+        """inline(transform(days, (day, i) -> named_struct(
+               'date', day.date, 'day_index', i,
+               'ticker_count', day.ticker_count, 'next_date', get(days, i + 1).date)))"""
     )
 
 

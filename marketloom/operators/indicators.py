@@ -76,14 +76,19 @@ def volatility(w: Rolling) -> Formulas:
     }
 
 
+def _stochastic(w: Rolling, name: str, n: int) -> Formulas:
+    low, high = w.min(w["low"], n), w.max(w["high"], n)
+    line = w.ratio((w["close"] - low) * 100, high - low)
+    return {name.format("k"): line, name.format("d"): (w.back(line, 2) + w.back(line, 1) + line) / 3}
+
+
 def stochastics(w: Rolling) -> Formulas:
     """Where the close lies in its recent range, on unadjusted prices, and three-bar signal lines."""
-    formulas = {}
-    for name, n in (("stochastic_{}", 14), ("stochastic_{}_20", 20), ("adj_sto_6m_{}", HALF_YEAR)):
-        low, high = w.min(w["low"], n), w.max(w["high"], n)
-        line = w.ratio((w["close"] - low) * 100, high - low)
-        formulas |= {name.format("k"): line, name.format("d"): (w.back(line, 2) + w.back(line, 1) + line) / 3}
-    return formulas
+    return (
+        _stochastic(w, "stochastic_{}", 14)
+        | _stochastic(w, "stochastic_{}_20", 20)
+        | _stochastic(w, "adj_sto_6m_{}", HALF_YEAR)
+    )
 
 
 def momentum(w: Rolling) -> Formulas:
@@ -110,19 +115,33 @@ def price_levels(w: Rolling) -> Formulas:
     }
 
 
+def _bollinger_bands(w: Rolling) -> Formulas:
+    middle, band = w.mean(w["adj_close"], 20), w.level_deviation(w["adj_close"], 20, sample=False) * 2
+    return {"bollinger_upper": middle + band, "bollinger_middle": middle, "bollinger_lower": middle - band}
+
+
 def moving_averages(w: Rolling) -> Formulas:
-    price = w["adj_close"]
-    averages = {n: w.mean(price, n) for n in (10, 20, 50, 200, YEAR)}
-    band = w.level_deviation(price, 20, sample=False) * 2
+    averages = {n: w.mean(w["adj_close"], n) for n in (10, 20, 50, 200, YEAR)}
     return {
         "sma_10": averages[10],
         "sma_50": averages[50],
         "sma_200": averages[200],
         "ratio_50_to_200": w.ratio(averages[50], averages[200]),
         "osc_4to52w_prc": w.ratio(averages[20], averages[YEAR]),
-        "bollinger_upper": averages[20] + band,
-        "bollinger_middle": averages[20],
-        "bollinger_lower": averages[20] - band,
+    } | _bollinger_bands(w)
+
+
+def short_windows(w: Rolling) -> Formulas:
+    """A selection that looks back a month at most, and so is cheap to keep current."""
+    bands = _bollinger_bands(w)
+    return {
+        "return": _daily_return(w),
+        "pm_1m": w.change(w["adj_close"], MONTH),
+        "std_dev_20": w.deviation(_daily_return(w), 20),
+        **_stochastic(w, "stochastic_{}", 14),
+        "sma_10": w.mean(w["adj_close"], 10),
+        "bollinger_upper": bands["bollinger_upper"],
+        "bollinger_lower": bands["bollinger_lower"],
     }
 
 

@@ -85,6 +85,22 @@ def write_questions(candidates: DataFrame) -> DataFrame:
     )
 
 
+def measure_savings(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per concept, the characters of its shortlists against those of the whole statements they stand for."""
+    characters = "sum(length(line_text) + coalesce(length(value_text), 0))"
+    whole = aggregate(lines, ["statement"], statement_characters=characters)
+    sent = aggregate(
+        shortlisted(candidates), ["concept", "statement"], questions="count_if(place = 1)", characters=characters
+    )
+    return sent.join(whole, "statement").selectExpr(
+        "concept",
+        "questions",
+        "characters AS shortlist_characters",
+        "statement_characters",
+        "1 - characters / statement_characters AS saved_share",
+    )
+
+
 def count_wordings(lookups: DataFrame) -> DataFrame:
     """How often each tidied label was taken for each amount, and by how many tickers."""
     wording = rf"""trim(regexp_replace({ascii_lower("coalesce(label, '')")}, r'[\s\xA0]+', ' '))"""

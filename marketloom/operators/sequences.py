@@ -88,8 +88,9 @@ def _run(row_no: str, length: int) -> str:
 
 
 def _shard(shards: ShardCounts, seed: int) -> str:
+    """A ticker's runs go to consecutive shards from a random start, which keeps the shards even."""
     counts = "".join(f" WHEN fold = {fold} AND split = '{split}' THEN {n}" for (fold, split), n in shards.items())
-    return f"int(pmod(xxhash64({seed}L, ticker, run), CASE WHEN false THEN 1{counts} END)) AS shard"
+    return f"int(pmod(hash({seed}L, ticker) + run, CASE WHEN false THEN 1{counts} END)) AS shard"
 
 
 def deal_rows(marked: DataFrame, shards: ShardCounts, seed: int, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -44,8 +44,11 @@ class Universe:
     def tickers(self) -> DataFrame:
         return coverage.accepted_tickers(coverage.screen_coverage(self._masks, self.inputs["constituents"]))
 
+    def quoted_days(self) -> DataFrame:
+        return self._masks.join(self.tickers(), "ticker", "left_semi")
+
     def dates(self) -> DataFrame:
-        return coverage.tickers_per_date(self._masks.join(self.tickers(), "ticker", "left_semi"))
+        return coverage.quoted_dates(self.quoted_days())
 
     def folds(self, year: int) -> Folds:
         return Folds.cut(self.dates(), WalkForward(year))
@@ -142,7 +145,7 @@ def in_test_year(rows: DataFrame, year: int) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the dates on which any accepted ticker has a bar."""
-    return number_dates(Universe(spark, data_dir).dates())
+    return number_dates(coverage.tickers_per_date(Universe(spark, data_dir).quoted_days()))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:

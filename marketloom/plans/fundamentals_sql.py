@@ -149,6 +149,15 @@ SELECT concept,
 FROM amounts WHERE line_no IS NOT NULL GROUP BY concept, wording
 """
 
+SHORTLIST_SAVINGS = f"""{_STEPS}
+SELECT concept, count(DISTINCT filing_id) AS questions,
+       sum(length(concat(line_text, value_text)))::BIGINT AS shortlist_characters,
+       whole AS statement_characters, 1 - shortlist_characters / whole AS saved_share
+FROM shortlist JOIN (SELECT statement, sum(length(concat(line_text, value_text)))::BIGINT AS whole
+                     FROM described GROUP BY statement) USING (statement)
+GROUP BY concept, whole
+"""
+
 RESOLVER_ACCURACY = f"""{_STEPS}
 SELECT *, resolved_right / nullif(cases, 0) AS accuracy FROM (
     SELECT concept,

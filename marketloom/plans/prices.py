@@ -164,7 +164,7 @@ def ticker_history(spark: SparkSession, data_dir: str, ticker: str = WATCHED_TIC
 
 def constituents_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull tickers and sectors out of saved member lists, and record the pages that give none."""
-    pages = materialize(parse_member_pages(Inputs(spark, data_dir)["constituent_pages"]))
+    pages = materialize(parse_member_pages(Inputs(spark, data_dir).spread("constituent_pages")))
     Store(spark, out_dir).table("unusable_pages").replace(pages.where("reason IS NOT NULL").drop("members"))
     return pages.selectExpr("page_id", "inline(members)")
 
@@ -172,7 +172,7 @@ def constituents_extract(spark: SparkSession, data_dir: str, out_dir: str | None
 def universe_as_of(spark: SparkSession, data_dir: str, cutoff: date = date(TEST_YEAR, 1, 1)) -> DataFrame:
     """Recover each list's members before `cutoff`, to show the bias of testing on today's members."""
     inputs = Inputs(spark, data_dir)
-    return members_as_of(parse_member_pages(inputs["constituent_pages"]), inputs["constituents"], cutoff)
+    return members_as_of(parse_member_pages(inputs.spread("constituent_pages")), inputs["constituents"], cutoff)
 
 
 def table_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

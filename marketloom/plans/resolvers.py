@@ -30,6 +30,13 @@ def concept_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.with_concept_shares(materialize(resolution.count_wordings(lookups)))
 
 
+def shortlist_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size a language-model run: its questions, and how much text shortlisting spares it."""
+    inputs = Inputs(spark, data_dir)
+    matcher, filings = line_matcher(inputs), inputs["filings"]
+    return resolution.measure_savings(matcher.described_lines(filings), matcher.candidates(filings))
+
+
 def resolver_accuracy(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Measure on hand-marked filings how often the top match, the shortlist and the rule are right."""
     inputs = Inputs(spark, data_dir)

@@ -64,6 +64,11 @@ class Inputs:
         location, file_format = self._find(name)
         return self.spark.read.load(location.path, file_format, SCHEMAS[name], **_FORMATS[file_format])
 
+    def spread(self, name: str) -> DataFrame:
+        """The table over at least as many partitions as there are cores, for texts that are slow to parse."""
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
     def checked(self, name: str) -> DataFrame:
         """The table, after making sure that its files have every declared column and type.
 

@@ -13,21 +13,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketloom.functions.grouped import ResumedHistory
 from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators
-from marketloom.operators.bars import BAR_KEY, latest_bars, latest_rows
+from marketloom.operators.bars import BAR_VALUES, latest_bars, latest_rows
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.tables import BY_YEAR, Store
 from marketloom.streaming.feed import replay
 
-_SHORT = "return pm_1m std_dev_20 stochastic_k stochastic_d sma_10 bollinger_upper bollinger_lower".split()
-_SHORT_FAMILIES = (
-    indicators.own_returns,
-    indicators.momentum,
-    indicators.volatility,
-    indicators.stochastics,
-    indicators.moving_averages,
-)
-# How many bars back the longest of those indicators looks.
+# How many bars back the longest short-window indicator looks.
 _REACH = indicators.MONTH
+# The first year that an empty batch touches.
+_NEVER = 10_000
 
 _RECURSIVE = ("rsi_14", "rsi_26w", "d10_macd", "d10_macd_signal", "adx", "obv")
 _YEAR_END = pa.schema(
@@ -50,25 +44,24 @@ class LiveRollingIndicators:
         self._table = store.table("live_rolling_indicators", "concat(year(date), if(is_tail, '-tail', ''))")
 
     def update(self, quotes: DataFrame) -> None:
-        first_year = quotes.selectExpr("coalesce(min(year(date)), 10000)").first()[0]
+        first_year = quotes.selectExpr("min(year(date))").first()[0] or _NEVER
         stored = self._table.parts()
         stale = [part for part in stored if int(part.removesuffix("-tail")) >= first_year]
         if needed := [part for part in stored if part in stale or part.endswith("-tail")]:
             quotes = quotes.unionByName(self._table.read(needed).selectExpr(*quotes.columns))
-
-        rows = over_windows(latest_bars(quotes), *_SHORT_FAMILIES, keep=quotes.columns)
-        in_order = "PARTITION BY ticker ORDER BY date"
-        ends_year = f"NOT year(lead(date, {_REACH}) OVER ({in_order})) <=> year(date)"
-        last_price_before = "max(if(ends_year OR adj_close IS NULL, NULL, date)) OVER (PARTITION BY ticker, year(date))"
-        revised = (
-            rows.selectExpr(*quotes.columns, *_SHORT, f"{ends_year} AS ends_year")
-            .where(f"year(date) >= {first_year}")
-            .selectExpr("* EXCEPT (ends_year)", f"ends_year OR date <=> {last_price_before} AS is_tail")
-        )
-        self._table.replace_parts(revised, stale)
+        revised = over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns)
+        self._table.replace_parts(_mark_tails(revised.where(f"year(date) >= {first_year}")), stale)
 
     def result(self) -> DataFrame:
-        return self._table.read().selectExpr(*BAR_KEY, *_SHORT)
+        return self._table.read().drop(*BAR_VALUES, "fetched_at", "is_tail")
+
+
+def _mark_tails(bars: DataFrame) -> DataFrame:
+    in_order = "OVER (PARTITION BY ticker ORDER BY date)"
+    marked = bars.selectExpr("*", f"NOT year(lead(date, {_REACH}) {in_order}) <=> year(date) AS ends_year")
+    priced_year = "if(ends_year OR adj_close IS NULL, NULL, year(date))"
+    is_last_price = f"{priced_year} IS NOT NULL AND NOT lead({priced_year}) IGNORE NULLS {in_order} <=> year(date)"
+    return marked.selectExpr("* EXCEPT (ends_year)", f"ends_year OR ({is_last_price}) AS is_tail")
 
 
 class LiveRecursiveIndicators:
@@ -82,7 +75,7 @@ class LiveRecursiveIndicators:
         self._latest = store.table("live_recursive_indicators/latest")
 
     def update(self, quotes: DataFrame) -> None:
-        first_year = min(map(int, self._bars.merge(quotes, latest_bars)), default=10_000)
+        first_year = min(map(int, self._bars.merge(quotes, latest_bars)), default=_NEVER)
         stale = [year for year in self._bars.parts() if int(year) >= first_year]
         if not self._year_ends.exists():
             self._year_ends.replace(quotes.sparkSession.createDataFrame(_YEAR_END.empty_table()))
