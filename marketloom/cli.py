@@ -48,8 +48,8 @@ _LIVE_JOBS: dict[str, Callable[[Store, Inputs, str], feed.LiveJob]] = {
     "bars": lambda store, _, period: bars.LiveBars(store, period),
     "quote-files": lambda store, _, period: bars.LiveQuoteFiles(store, period),
     "coverage": lambda store, inputs, _: bars.LiveCoverage(store, inputs["constituents"]),
-    "rolling-indicators": lambda store, *_: indicators.LiveRollingIndicators(store),
-    "recursive-indicators": lambda store, *_: indicators.LiveRecursiveIndicators(store),
+    "rolling-indicators": lambda store, _, period: indicators.LiveRollingIndicators(store, period),
+    "recursive-indicators": lambda store, _, period: indicators.LiveRecursiveIndicators(store, period),
     "fundamentals": lambda store, inputs, _: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs)),
     "top-picks": lambda store, _, period: scores.LiveTopPicks(store, period),
     "accuracy": lambda store, inputs, _: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
@@ -93,14 +93,14 @@ def _datasets(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a network on each stored fold."""
     store = Store(spark, args.store)
-    folds = args.folds or datasets.stored_folds(store, args.year)
-    return modelling.train_folds(store, args.year, folds, _training(args)).orderBy("fold", "epoch", "split")
+    history = modelling.train_folds(store, args.year, _folds(store, args), _training(args))
+    return history.orderBy("fold", "epoch", "split")
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the stored test rows with saved networks, and judge the daily top pick."""
     store = Store(spark, args.store)
-    folds, saved = args.folds or datasets.stored_folds(store, args.year), _saved_weights(store, args)
+    folds, saved = _folds(store, args), _saved_weights(store, args)
     return backtest.evaluate_folds(store, args.year, folds, saved, saved_network(saved)).orderBy("fold")
 
 
@@ -144,6 +144,15 @@ def _training(args: Arguments) -> Training:
     return replace(args.training, network=network, epochs=args.epochs, shards=args.shards, seed=args.seed)
 
 
+def _folds(store: Store, args: Arguments) -> list[int]:
+    stored = datasets.stored_folds(store, args.year)
+    if not stored:
+        raise SystemExit(f"{store.path} has no folds for {args.year}; run the datasets command first")
+    if unknown := set(args.folds or []) - set(stored):
+        raise SystemExit(f"{args.year} has the folds {stored}, but not {sorted(unknown)}")
+    return args.folds or stored
+
+
 def _saved_weights(store: Store, args: Arguments) -> DataFrame:
     if args.weights_from:
         return Inputs(store.spark, args.weights_from)["model_weights"]

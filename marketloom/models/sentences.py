@@ -15,6 +15,9 @@ SentenceModel = Callable[[Sequence[str]], np.ndarray]
 # Runs on the executors, once per task, so the model itself is never serialised.
 SentenceModelLoader = Callable[[], SentenceModel]
 
+# The inputs that an exported transformer may ask for, and the tokenizer's names for them.
+_TOKEN_INPUTS = (("input_ids", "ids"), ("attention_mask", "attention_mask"), ("token_type_ids", "type_ids"))
+
 
 def encode_texts(texts: DataFrame, load_model: SentenceModelLoader, batch_size: int = 256) -> DataFrame:
     """Add a `vector` to rows with distinct, non-null `text`. Texts reach the model whole."""
@@ -34,15 +37,46 @@ def sentence_encoder(load_model: SentenceModelLoader) -> Encoder:
     return distinct_text_encoder(lambda texts: encode_texts(texts, load_model))
 
 
-def pretrained_transformer(name_or_path: str) -> SentenceModelLoader:
-    """A model of the sentence-transformers package, which must be installed on the executors."""
+def onnx_model(folder: str, window: int = 256) -> SentenceModelLoader:
+    """A transformer exported as `model.onnx` and `tokenizer.json`, in a folder on every executor.
+
+    A text's vector is the mean of its token vectors. One that is longer than the model's `window`
+    of tokens is encoded window by window, so nothing is cut off.
+    """
 
     def load() -> SentenceModel:
         try:
-            from sentence_transformers import SentenceTransformer
+            import onnxruntime
+            from tokenizers import Tokenizer
         except ImportError as error:
-            raise ImportError("install sentence-transformers on the executors to use this model") from error
-        return SentenceTransformer(name_or_path).encode
+            raise ImportError("install onnxruntime and tokenizers on the executors to use this model") from error
+
+        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        room = window - tokenizer.num_special_tokens_to_add(False)
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task on every core.
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+
+        def windows(text: str) -> list:
+            tokens = tokenizer.encode(text, add_special_tokens=False)
+            tokens.truncate(room)
+            return [tokenizer.post_process(piece) for piece in (tokens, *tokens.overflowing)]
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            owners, pieces = zip(*((i, piece) for i, text in enumerate(texts) for piece in windows(text)))
+            longest = max(1, *map(len, pieces))
+            for piece in pieces:
+                piece.pad(longest)
+            given = {name: np.array([getattr(piece, field) for piece in pieces]) for name, field in _TOKEN_INPUTS}
+            token_vectors = session.run(None, {entry.name: given[entry.name] for entry in session.get_inputs()})[0]
+            mask, firsts = given["attention_mask"][:, :, None], np.unique(owners, return_index=True)[1]
+            sums, counts = (np.add.reduceat(x.sum(axis=1), firsts) for x in (token_vectors * mask, mask))
+            return sums / np.maximum(counts, 1)
+
+        return encode
 
     return load
 

@@ -19,9 +19,10 @@ from marketloom.sources.scratch import parquet_writer, scratch_path
 
 log = logging.getLogger(__name__)
 
-BY_YEAR = "year(date)"
-BY_MONTH = "trunc(date, 'month')"
-BY_DAY = "date"
+# Parts by period are named by a prefix of their ISO dates, so their names sort in time order.
+BY_YEAR = "left(string(date), 4)"
+BY_MONTH = "left(string(date), 7)"
+BY_DAY = "string(date)"
 
 _WHOLE = "all"
 # A part that a stream has appended to this often is gathered into one folder again.

@@ -1,9 +1,11 @@
 """Keeping indicators current as bars arrive, late or corrected ones included.
 
-Neither job goes back over the whole history. Each keeps what it takes to start afresh at any New
-Year, and recomputes from the earliest year that a batch touches.
+Neither job goes back over the whole history. Each keeps what it takes to start afresh partway, and
+recomputes from the earliest period that a batch touches.
 """
 
+from datetime import date, timedelta
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,8 +22,11 @@ from marketloom.streaming.feed import replay
 
 # How many bars back the longest short-window indicator looks.
 _REACH = indicators.MONTH
-# The first year that an empty batch touches.
-_NEVER = 10_000
+# Without gaps, that many bars lie well within this many days.
+_LOOKBACK_DAYS = 60
+_CONTEXT = "context"
+# The first period that an empty batch touches.
+_NEVER = "9999"
 
 _RECURSIVE = ("rsi_14", "rsi_26w", "d10_macd", "d10_macd_signal", "adx", "obv")
 _YEAR_END = pa.schema(
@@ -34,34 +39,41 @@ _YEAR_END = pa.schema(
 class LiveRollingIndicators:
     """Every bar with its short-window indicators.
 
-    The bars of a year that later years can see are stored apart as its tail: the last month of
-    them, and the price before those that fills their gaps.
+    A batch reads the periods that it revises and the two months before them. The few bars that are
+    seen from further away, across a gap or because none follow yet, have copies in a context part.
     """
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store) -> None:
-        self._table = store.table("live_rolling_indicators", "concat(year(date), if(is_tail, '-tail', ''))")
+    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
+        self._table = store.table("live_rolling_indicators", f"if(is_context, '{_CONTEXT}', {period})")
 
     def update(self, quotes: DataFrame) -> None:
-        first_year = quotes.selectExpr("min(year(date))").first()[0] or _NEVER
-        stored = self._table.parts()
-        stale = [part for part in stored if int(part.removesuffix("-tail")) >= first_year]
-        if needed := [part for part in stored if part in stale or part.endswith("-tail")]:
-            quotes = quotes.unionByName(self._table.read(needed).selectExpr(*quotes.columns))
-        revised = over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns)
-        self._table.replace_parts(_mark_tails(revised.where(f"year(date) >= {first_year}")), stale)
+        first_period = min(self._table.parts_of(quotes.selectExpr("date", "false AS is_context")), default=_NEVER)
+        start = date.fromisoformat(f"{first_period}-01-01"[:10])
+        if self._table.exists():
+            stored = self._table.read(self._parts_from(start - timedelta(days=_LOOKBACK_DAYS)))
+            quotes = quotes.unionByName(stored.selectExpr(*quotes.columns))
+
+        bars = _mark_far_reaching(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))
+        roles = f"array(if(date >= DATE '{start}', false, NULL), if(reaches_far, true, NULL))"
+        copies = bars.selectExpr("* EXCEPT (reaches_far)", f"explode({roles}) AS is_context")
+        self._table.replace_parts(copies.where("is_context IS NOT NULL"), self._parts_from(start))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop(*BAR_VALUES, "fetched_at", "is_tail")
+        return self._table.read().where("NOT is_context").drop(*BAR_VALUES, "fetched_at", "is_context")
+
+    def _parts_from(self, day: date) -> list[str]:
+        return [part for part in self._table.parts() if part == _CONTEXT or part >= day.isoformat()[: len(part)]]
 
 
-def _mark_tails(bars: DataFrame) -> DataFrame:
-    in_order = "OVER (PARTITION BY ticker ORDER BY date)"
-    marked = bars.selectExpr("*", f"NOT year(lead(date, {_REACH}) {in_order}) <=> year(date) AS ends_year")
-    priced_year = "if(ends_year OR adj_close IS NULL, NULL, year(date))"
-    is_last_price = f"{priced_year} IS NOT NULL AND NOT lead({priced_year}) IGNORE NULLS {in_order} <=> year(date)"
-    return marked.selectExpr("* EXCEPT (ends_year)", f"ends_year OR ({is_last_price}) AS is_tail")
+def _mark_far_reaching(bars: DataFrame) -> DataFrame:
+    """A bar is seen by the next `_REACH` bars; its price, which fills gaps, for as long as the next price."""
+    in_order, forever = "OVER (PARTITION BY ticker ORDER BY date)", f"DATE '{date.max}'"
+    seen = bars.selectExpr("*", f"lead(date, {_REACH}, {forever}) {in_order} AS seen_until")
+    next_price_until = f"coalesce(lead(if(adj_close IS NULL, NULL, seen_until)) IGNORE NULLS {in_order}, {forever})"
+    last_use = f"if(adj_close IS NULL, seen_until, {next_price_until})"
+    return seen.selectExpr("* EXCEPT (seen_until)", f"datediff({last_use}, date) > {_LOOKBACK_DAYS} AS reaches_far")
 
 
 class LiveRecursiveIndicators:
@@ -69,20 +81,21 @@ class LiveRecursiveIndicators:
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store) -> None:
-        self._bars = store.table("live_recursive_indicators/bars", BY_YEAR)
-        self._year_ends = store.table("live_recursive_indicators/year_ends", "year(last_date)")
+    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
+        self._bars = store.table("live_recursive_indicators/bars", period)
+        self._year_ends = store.table("live_recursive_indicators/year_ends", "left(string(last_date), 4)")
         self._latest = store.table("live_recursive_indicators/latest")
 
     def update(self, quotes: DataFrame) -> None:
-        first_year = min(map(int, self._bars.merge(quotes, latest_bars)), default=_NEVER)
-        stale = [year for year in self._bars.parts() if int(year) >= first_year]
+        first_year = min(self._bars.merge(quotes, latest_bars), default=_NEVER)[:4]
         if not self._year_ends.exists():
             self._year_ends.replace(quotes.sparkSession.createDataFrame(_YEAR_END.empty_table()))
-        starts = _latest_per_ticker(self._year_ends.read(set(self._year_ends.parts()) - set(stale)))
-        bars = self._bars.read(stale).drop("open", "fetched_at")
+        years = self._year_ends.parts()
+        starts = _latest_per_ticker(self._year_ends.read(year for year in years if year < first_year))
+        bars = self._bars.read(part for part in self._bars.parts() if part >= first_year).drop("open", "fetched_at")
         histories = bars.groupBy("ticker").cogroup(starts.groupBy("ticker"))
-        self._year_ends.replace_parts(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END)), stale)
+        year_ends = histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))
+        self._year_ends.replace_parts(year_ends, (year for year in years if year >= first_year))
         self._latest.replace(_latest_per_ticker(self._year_ends.read().drop("memory")))
 
     def result(self) -> DataFrame:

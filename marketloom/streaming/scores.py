@@ -44,13 +44,13 @@ class LiveAccuracy:
 
     def __init__(self, store: Store, labels: DataFrame) -> None:
         self._scores = store.table("live_accuracy/scores", BY_MONTH)
-        self._months = store.table("live_accuracy/months", "month_start")
+        self._months = store.table("live_accuracy/months", "left(string(month_start), 7)")
         self._labels = Store(store.spark).table("labels", BY_YEAR)
         self._labels.replace(labels.where("future_3d_return IS NOT NULL").select("ticker", "date", "label"))
 
     def update(self, deliveries: DataFrame) -> None:
         months = self._scores.merge(deliveries, latest_scores)
-        labels = self._labels.read(int(month.partition("-")[0]) for month in months)
+        labels = self._labels.read(month[:4] for month in months)
         self._months.replace_parts(monthly_accuracy(self._scores.read(months).where(IS_VALID), labels), months)
 
     def result(self) -> DataFrame:

@@ -13,7 +13,13 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # On tables this small the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -21,6 +21,8 @@ def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, s
     cli.main(["train", *where, "--units", "4", "--dense-units", "3", "--epochs", "1"])
     cli.main(["evaluate", *where, "--folds", "2"])
     cli.main(["signals", *where])
+    with pytest.raises(SystemExit, match=r"has the folds \[1, 2\], but not \[9\]"):
+        cli.main(["train", *where, "--folds", "1", "9"])
 
     assert "excess_return_pct" in capsys.readouterr().out
     assert store.table("daily_fundamentals").read().count() == 2 * 31

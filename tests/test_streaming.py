@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketloom.plans import evaluation, fundamentals
 from marketloom.sources.inputs import SCHEMAS, Inputs
-from marketloom.sources.tables import Table
+from marketloom.sources.tables import BY_MONTH, Table
 from marketloom.streaming import bars, filings, final_states_sql, indicators, scores
 from marketloom.streaming.feed import follow
 from tests import made_up
@@ -75,8 +75,14 @@ def test_a_shuffled_feed_that_is_stopped_after_a_write_ends_in_the_batch_result(
         assert not log.exists() or 0 < log.read().count() == log.read().distinct().count()
 
 
-@pytest.mark.parametrize("name", ["rolling", "recursive"])
-def test_indicators_resume_across_thin_years_and_take_very_old_corrections(spark, frame, deliver, store, name):
+@pytest.mark.parametrize(
+    ("make_job", "sql"),
+    [
+        pytest.param(indicators.LiveRollingIndicators, final_states_sql.SHORT_WINDOW_INDICATORS, id="rolling"),
+        pytest.param(indicators.LiveRecursiveIndicators, final_states_sql.LATEST_RECURSIVE_INDICATORS, id="recursive"),
+    ],
+)
+def test_indicators_resume_across_long_gaps_and_take_very_old_corrections(frame, deliver, store, make_job, sql):
     def walk(start: str, stop: str, seed: int) -> list[tuple]:
         return made_up.random_walk("A", made_up.weekdays(start, stop), seed, damage=0.02)
 
@@ -85,16 +91,27 @@ def test_indicators_resume_across_thin_years_and_take_very_old_corrections(spark
         [*walk("2017-06-01", "2018-10-01", 1), *unpriced, quote("B", date(2017, 7, 3), 1.0)],
         [*walk("2021-03-01", "2021-06-01", 2), quote("B", date(2021, 3, 1), 2.0)],
         [],
-        [quote("A", date(2018, 9, 28), 99.0, hours=9999), quote("A", date(2018, 12, 29), None)],
+        [quote("A", date(2018, 9, 28), None, hours=9999), quote("A", date(2018, 12, 29), None)],
+        [quote("A", date(2020, 2, 3), 99.0)],
     ]
-    make_job, sql = JOBS[name]
-    job = make_job(store, None)
+    job = make_job(store, BY_MONTH)
     for count, batch in enumerate(batches, 1):
         job.update(frame(batch, SCHEMAS[job.source]))
         so_far = deliver(daily_quotes=sum(batches[:count], []))
         assert_same_rows(job.result().toArrow(), connect(so_far).sql(sql).to_arrow_table(), 2)
 
 
+def test_a_new_bar_reads_only_the_last_months_of_a_long_history(frame, store, monkeypatch):
+    job = indicators.LiveRollingIndicators(store, BY_MONTH)
+    job.update(frame(made_up.random_walk("A", made_up.weekdays("2020-01-01", "2021-01-01"), 0), SCHEMAS[job.source]))
+    assert store.table("live_rolling_indicators").read(["context"]).count() == 22
+
+    opened, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table, parts: opened.extend(parts) or read(table, parts))
+    job.update(frame([quote("A", day(0), 1.0)], SCHEMAS[job.source]))
+    assert opened == ["2020-11", "2020-12", "context"]
+
+
 def test_a_batch_leaves_the_files_of_other_years_alone(frame, store):
     job = bars.LiveBars(store)
     job.update(frame([quote("A", day(0), 1.0), quote("A", day(400), 1.0)], SCHEMAS[job.source]))
