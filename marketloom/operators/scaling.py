@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
-from marketloom.operators.features import FEATURE_NAMES
+from marketloom.operators.features import FEATURE_NAMES, FEATURES
 from marketloom.operators.folds import TRAIN, Folds
 
 
@@ -49,9 +49,10 @@ def apply_scalers(rows: DataFrame, scalers: DataFrame) -> DataFrame:
         f"transform({FEATURE_NAMES}, name -> by_name[name].mean) AS means",
         f"transform({FEATURE_NAMES}, name -> nullif(by_name[name].scale, 0)) AS scales",
     )
-    # Sixty spelt-out quotients would make one generated method too long for the JVM to compile.
-    centred = "zip_with(features, means, (x, mean) -> x - mean)"
-    scaled = f"CAST(zip_with({centred}, scales, (x, scale) -> x / scale) AS ARRAY<FLOAT>)"
+    quotients = (f"float((get(features, {i}) - get(means, {i})) / get(scales, {i}))" for i in range(len(FEATURES)))
+    # The lambda, for a fold without statistics, also stops Spark from fusing all the quotients into
+    # one generated method, which would be too long for the JVM to compile and ten times slower.
+    scaled = f"if(means IS NULL, transform(features, x -> float(NULL)), array({', '.join(quotients)}))"
     # One row per fold of a year.
     joined = rows.join(F.broadcast(in_order), "fold", "left")
     return joined.withColumn("features", F.expr(scaled)).drop("means", "scales")

@@ -69,7 +69,8 @@ def scalers_table(store: Store, year: int) -> Table:
 
 
 def rows_table(store: Store, year: int) -> Table:
-    return store.table(f"{year}/fold_rows", part_by="concat(fold, '-', split)")
+    # A row is in a dozen folds, so each task writes its own copies rather than shuffling them.
+    return store.table(f"{year}/fold_rows", part_by="concat(fold, '-', split)", rebalance=False)
 
 
 def scaled_rows(model_rows: DataFrame, folds: Folds, scalers: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def _lines(inputs: Inputs) -> DataFrame:
     return statements.explode_lines(statements.split_statements(inputs["filings"]))
 
 
+def _filings_of(inputs: Inputs, tickers: DataFrame) -> DataFrame:
+    """Spark broadcasts a stored list that it finds small; otherwise its skew join splits a hot ticker."""
+    return inputs["filings"].join(tickers, "ticker", "left_semi")
+
+
 def statements_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the numbered lines of readable quarterly filings, and record the unreadable ones."""
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
@@ -160,7 +165,7 @@ def daily_fundamentals(
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     if tickers is None:
         tickers = materialize(coverage.accepted_tickers(prices.screened_tickers(inputs)))
-    filings = inputs["filings"].join(tickers, "ticker", "left_semi")
+    filings = _filings_of(inputs, tickers)
     lookups = look_up(line_matcher(inputs, since, encoder), filings, resolver)
     stretches = measures.measure_stretches(store_filing_measures(store, filings, lookups, since), days, backfill)
     store.table("measures_without_value").replace(measures.measures_without_value(stretches))
@@ -178,7 +183,7 @@ def run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Store one table of rejected tickers, filings seen, failed lookups and measures without a value."""
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     screened = materialize(prices.screened_tickers(inputs))
-    filings = inputs["filings"].join(coverage.accepted_tickers(screened), "ticker", "left_semi")
+    filings = _filings_of(inputs, coverage.accepted_tickers(screened))
     lookups = look_up(line_matcher(inputs), filings)
     stretches = measures.measure_stretches(filing_measures(filings, lookups))
 

@@ -56,13 +56,19 @@ class Table:
 
     `part_by` is SQL that gives each row's part as a plain, non-null name with few distinct values,
     such as a year. Readers and partial writes don't need it; the table remembers it.
+
+    Writes shuffle rows by part, merging small parts into one task and splitting large ones over
+    many. Turn `rebalance` off where every task has enough rows of every part for a file of its own.
     """
 
-    def __init__(self, folder: Location, part_by: str | None = None, file_format: str = "parquet") -> None:
+    def __init__(
+        self, folder: Location, part_by: str | None = None, file_format: str = "parquet", rebalance: bool = True
+    ) -> None:
         self.spark = folder.spark
         self._folder = folder
         self._part_by = part_by
         self._format = file_format
+        self._rebalance = rebalance
         self._versions = _Versions(folder / "versions")
 
     def exists(self) -> bool:
@@ -143,8 +149,9 @@ class Table:
         if part_by is None:
             parquet_writer(rows).save(target.path, format=self._format)
             return {_WHOLE: path}
-        # Rebalancing merges small parts into one task and splits large ones over many.
-        rows = rows.selectExpr("*", f"{part_by} AS part").hint("rebalance", "part")
+        rows = rows.selectExpr("*", f"{part_by} AS part")
+        if self._rebalance:
+            rows = rows.hint("rebalance", "part")
         parquet_writer(rows).partitionBy("part").save(target.path, format=self._format)
         return {name.removeprefix("part="): f"{path}/{name}" for name in target.names("part=*")}
 
@@ -171,8 +178,8 @@ class Store:
         self.folder = Location(spark, path or scratch_path(spark))
         self.path = self.folder.path
 
-    def table(self, name: str, part_by: str | None = None, file_format: str = "parquet") -> Table:
-        return Table(self.folder / name, part_by, file_format)
+    def table(self, name: str, part_by: str | None = None, **options: str | bool) -> Table:
+        return Table(self.folder / name, part_by, **options)
 
     def report(self, name: str, figures: DataFrame | list[dict]) -> None:
         """Log and keep the few totals with which a job sums up its run."""
