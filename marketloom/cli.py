@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -10,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import settings
+from marketloom.models import answering, line_ranker, sentences
 from marketloom.models.lstm import Network
 from marketloom.models.scoring import saved_network
 from marketloom.models.training import Training
 from marketloom.operators.features import as_model_rows
 from marketloom.operators.folds import WalkForward
+from marketloom.operators.resolution import Resolver, resolve_by_rule
 from marketloom.plans import (
     backtest,
     datasets,
@@ -75,9 +78,13 @@ def _prices(spark: SparkSession, args: Arguments) -> None:
 
 def _fundamentals(spark: SparkSession, args: Arguments) -> None:
     """Store ten fundamental measures for every accepted ticker and calendar day."""
-    tickers = read_ticker_file(spark, args.tickers) if args.tickers else read_ticker_list(Store(spark, args.store))
+    store = Store(spark, args.store)
+    tickers = read_ticker_file(spark, args.tickers) if args.tickers else read_ticker_list(store)
     days = Period(args.start, args.end)
-    fundamentals.daily_fundamentals(spark, args.data, args.store, tickers, days, args.since, not args.point_in_time)
+    encoder = sentences.sentence_encoder(sentences.onnx_model(args.sentence_model)) if args.sentence_model else None
+    fundamentals.daily_fundamentals(
+        spark, args.data, args.store, tickers, days, args.since, not args.point_in_time, encoder, _resolver(store, args)
+    )
 
 
 def _indicators(spark: SparkSession, args: Arguments) -> None:
@@ -131,10 +138,18 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run one named query on the deliveries, and show its first rows or write them all."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    stores_tables = "out_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data, out_dir=args.store) if stores_tables else query(spark, args.data)
     return result.write.parquet(args.output) if args.output else result
 
 
+def _resolver(store: Store, args: Arguments) -> Resolver:
+    if args.language_model:
+        return answering.model_resolver(pkgutil.resolve_name(args.language_model), store)
+    return line_ranker.ranker_resolver(line_ranker.load_ranker(store)) if args.ranker else resolve_by_rule
+
+
 def _walk(args: Arguments) -> WalkForward:
     return WalkForward(args.year, args.train_dates, args.validation_dates, args.test_dates)
 
@@ -215,6 +230,10 @@ def _parser() -> argparse.ArgumentParser:
     fundamental.add_argument("--since", type=date.fromisoformat, default=settings.FILINGS_SINCE, help="oldest filing")
     fundamental.add_argument("--tickers", help="file with a JSON list of tickers, if not the accepted ones")
     fundamental.add_argument("--point-in-time", action="store_true", help="never fill a day from a later filing")
+    fundamental.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json, to match lines with")
+    chooser = fundamental.add_mutually_exclusive_group()
+    chooser.add_argument("--language-model", metavar="MODULE:NAME", help="a LanguageModel that chooses the lines")
+    chooser.add_argument("--ranker", action="store_true", help="choose the lines with the store's learnt ranker")
 
     follow.add_argument("job", choices=_LIVE_JOBS)
     follow.add_argument("--landing", required=True, help="folder in which the files land")
@@ -224,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")
 
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("--store", help="folder for the tables and models that the query stores, if any")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser
 

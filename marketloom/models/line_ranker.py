@@ -15,68 +15,65 @@ from marketloom.functions.columns import aggregate
 from marketloom.functions.numbers import ratio
 from marketloom.models.linear import count_labels
 from marketloom.operators.embeddings import ascii_lower, words
-from marketloom.operators.resolution import LOOKUP
+from marketloom.operators.resolution import LOOKUP, Resolver, resolve_by_rule
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store
 
+# None stands for a ranker that had nothing to learn from, and so takes first place.
+Ranker = LogisticRegressionModel | None
+
 _SLOTS = 2**15
 _NAME = "line_ranker"
 
 
-def _with_features(lines: DataFrame) -> DataFrame:
-    cued = lines.selectExpr(
+def _with_cues(candidates: DataFrame) -> DataFrame:
+    tokens = ascii_lower(f"concat_ws(' ', {words('line_text')})")
+    described = candidates.selectExpr(
         "*",
-        f"split({ascii_lower(f'''array_join({words('line_text')}, ' ')''')}, ' ') AS tokens",
+        f"array_distinct(split({tokens}, ' ')) AS tokens",
         """array(concat('#place', place), concat('#similarity', floor(similarity * 20)),
                  if(trim(value_text) != '', '#value', '#blank')) AS traits""",
-    ).selectExpr(
-        *lines.columns,
-        "concat(traits, transform(concat(array_distinct(tokens), traits), cue -> concat(concept, ' ', cue))) AS cues",
     )
-    return HashingTF(inputCol="cues", outputCol="features", numFeatures=_SLOTS).transform(cued).drop("cues")
+    paired = "transform(concat(tokens, traits), cue -> concat(concept, ' ', cue))"
+    return described.selectExpr(*candidates.columns, f"concat(traits, {paired}) AS cues")
+
+
+def _hashed(cued: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="cues", outputCol="features", numFeatures=_SLOTS).transform(cued)
 
 
-def fit_ranker(marked: DataFrame) -> LogisticRegressionModel | None:
-    """Fit on shortlisted lines whose `reviewed` is set; None unless there are right and wrong ones."""
+def fit_ranker(candidates: DataFrame) -> Ranker:
+    """Fit on the candidates whose `reviewed` is set; this takes both right and wrong ones."""
+    marked = _with_cues(candidates.where("reviewed IS NOT NULL")).selectExpr("cues", "int(reviewed = concept) AS label")
     # Companies repeat their wordings quarter after quarter, so equal cases become one weighted row.
-    cases = aggregate(
-        marked.selectExpr(
-            "concept",
-            "regexp_replace(line_text, '[^A-Za-z]+', ' ') AS line_text",
-            "place",
-            "(floor(similarity * 20) + 0.5D) / 20 AS similarity",
-            "if(trim(value_text) != '', 'some', '') AS value_text",
-            "int(reviewed = concept) AS label",
-        ),
-        ["concept", "line_text", "place", "similarity", "value_text", "label"],
-        copies="count(*)",
-    )
-    cases = materialize(cases)
+    cases = materialize(aggregate(marked, ["cues", "label"], copies="count(*)"))
     if not all(count_labels(cases)):
         return None
-    regression = LogisticRegression(weightCol="copies", regParam=1e-4, standardization=False, maxIter=30)
-    return regression.fit(_with_features(cases))
+    return LogisticRegression(weightCol="copies", regParam=1e-4, standardization=False, maxIter=30).fit(_hashed(cases))
 
 
-def choose_lines(shortlist: DataFrame, ranker: LogisticRegressionModel | None) -> DataFrame:
-    """Per filing and concept, the likeliest line with its `confidence`; without a ranker, first place."""
+def choose_lines(candidates: DataFrame, ranker: Ranker) -> DataFrame:
+    """Per filing and concept, the likeliest candidate with its `confidence`."""
     if ranker is None:
-        rated = shortlist.selectExpr("*", "if(place = 1, greatest(least(similarity, 1D), 0D), 0D) AS confidence")
+        rated = candidates.selectExpr("*", "if(place = 1, greatest(least(similarity, 1D), 0D), 0D) AS confidence")
     else:
-        scored = ranker.transform(_with_features(shortlist), {ranker.rawPredictionCol: "", ranker.predictionCol: ""})
+        scored = ranker.transform(_hashed(_with_cues(candidates))).withColumn("chances", vector_to_array("probability"))
         # Rounding hides the last digits, which depend on the order in which gradients were added.
-        rated = scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-            *shortlist.columns, "round(chances[1], 6) AS confidence"
-        )
+        rated = scored.selectExpr(*candidates.columns, "rint(chances[1] * 1e6) / 1e6 AS confidence")
     chosen = aggregate(
         rated,
         LOOKUP,
-        line="max_by(struct(line_no, confidence, value_text, reviewed), struct(confidence, -place))",
+        line="max_by(struct(line_no, place, confidence, label, value_text, reviewed), struct(confidence, -place))",
         first_is_right="bool_or(place = 1 AND reviewed <=> concept)",
     )
     return chosen.selectExpr(*LOOKUP, "line.*", "first_is_right")
 
 
+def ranker_resolver(ranker: Ranker) -> Resolver:
+    """A resolver that reads each number off the ranker's choice."""
+    return lambda candidates: resolve_by_rule(choose_lines(candidates, ranker))
+
+
 def measure_choices(chosen: DataFrame, cases: DataFrame) -> DataFrame:
     """How often the choice, and first place, is right among the (filing, concept) `cases`."""
     return chosen.join(cases, ["filing_id", "statement", "concept"], "left_semi").selectExpr(
@@ -86,14 +83,15 @@ def measure_choices(chosen: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def save_ranker(store: Store, ranker: LogisticRegressionModel | None) -> None:
+def save_ranker(store: Store, ranker: Ranker) -> None:
     """Write the ranker to a fresh folder, and only then name it as the current one."""
-    folder = ranker and f"{_NAME}/{uuid4().hex}"
-    if ranker:
-        ranker.save((store.folder / folder).path)
+    folder = None
+    if ranker is not None:
+        folder = f"{_NAME}/{uuid4().hex}"
+        ranker.save(f"{store.path}/{folder}")
     store.report(_NAME, [{"folder": folder}])
 
 
-def load_ranker(store: Store) -> LogisticRegressionModel | None:
+def load_ranker(store: Store) -> Ranker:
     folder = store.last_report(_NAME)[0]["folder"]
-    return folder and LogisticRegressionModel.load((store.folder / folder).path)
+    return None if folder is None else LogisticRegressionModel.load(f"{store.path}/{folder}")

@@ -31,7 +31,9 @@ FEATURE_ARRAY = f"array({', '.join(FEATURES)})"
 FEATURE_NAMES = f"array({', '.join(map(repr, FEATURES))})"
 
 # What a test row carries, unscaled, so that a trade on it can be judged.
-TRADE_COLUMNS = tuple("open high low close return adj_close sp500_close sp500_return risk_free_rate return3d".split())
+TRADE_COLUMNS = tuple(
+    "open high low close return adj_close sp500_close sp500_return risk_free_rate return3d future_3d_return".split()
+)
 
 
 def _finite(w: History, formulas: Formulas) -> Formulas:
@@ -80,15 +82,15 @@ def build_indicator_table(panel: DataFrame, rate_periods: int = 1) -> DataFrame:
 
 
 def build_model_rows(panel: DataFrame, only: Excerpt) -> DataFrame:
-    """Per bar what datasets are made of: the trade columns, the forward return and `features`."""
+    """Per bar what datasets are made of: the trade columns and `features`."""
     keep = [*BAR_KEY, *PRICES, "sp500_close", "sp500_return"]
     rows = per_ticker(panel, _returns_and_rate, feature_vector, keep=keep, only=only)
-    return rows.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "future_3d_return", "features")
+    return rows.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "features")
 
 
 def as_model_rows(indicator_table: DataFrame) -> DataFrame:
     """The same from rows of the indicator table."""
-    return indicator_table.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "future_3d_return", f"{FEATURE_ARRAY} AS features")
+    return indicator_table.selectExpr(*BAR_KEY, *TRADE_COLUMNS, f"{FEATURE_ARRAY} AS features")
 
 
 def holds_no_null(vector: str) -> str:

@@ -189,7 +189,7 @@ def test_sequences(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) ->
     """Build every fold's test samples, each with the prices, returns and rate of its own day."""
     universe = Universe(spark, data_dir)
     rows = derive_scaled_rows(universe, universe.folds(year), [TEST])
-    return _as_samples(in_test_year(rows, year)).drop("split")
+    return _as_samples(in_test_year(rows, year)).drop("split", "future_3d_return")
 
 
 def training_batches(

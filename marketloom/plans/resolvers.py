@@ -11,7 +11,7 @@ from marketloom.operators import resolution
 from marketloom.operators.embeddings import Encoder, stored_vector_encoder
 from marketloom.operators.matching import DESCRIPTION_PHRASE, LineMatcher, shortlisted
 from marketloom.operators.statements import STATEMENTS, split_statements
-from marketloom.plans.fundamentals import candidates, line_matcher
+from marketloom.plans.fundamentals import candidates, line_matcher, look_up, store_filing_measures
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store
@@ -55,8 +55,8 @@ def concept_resolver_fit(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     held_out = f"filing_date >= DATE '{held_out_since}'"
-    shortlist = materialize(shortlisted(candidates(inputs)).drop("label", "phrase"))
-    ranker = line_ranker.fit_ranker(shortlist.where(f"reviewed IS NOT NULL AND NOT {held_out}"))
+    shortlist = materialize(shortlisted(candidates(inputs)).drop("phrase"))
+    ranker = line_ranker.fit_ranker(shortlist.where(f"NOT {held_out}"))
     line_ranker.save_ranker(store, ranker)
 
     chosen = store.table("ranked_lines").replace(line_ranker.choose_lines(shortlist, ranker))
@@ -65,6 +65,18 @@ def concept_resolver_fit(
     return chosen.selectExpr("filing_id", "concept", "line_no", "confidence", f"{held_out} AS held_out")
 
 
+def learnt_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every filing's measures as read off the lines that a ranker chooses, rather than the rule.
+
+    The ranker learns from all hand-marked filings, and is saved for later runs.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    matcher, filings = line_matcher(inputs), inputs["filings"]
+    ranker = line_ranker.fit_ranker(matcher.candidates(_marked_filings(inputs)))
+    line_ranker.save_ranker(store, ranker)
+    return store_filing_measures(store, filings, look_up(matcher, filings, line_ranker.ranker_resolver(ranker)))
+
+
 def language_model_resolve(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: answering.LanguageModel = answering.DRY_RUN
 ) -> DataFrame:

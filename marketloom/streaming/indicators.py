@@ -4,7 +4,7 @@ Neither job goes back over the whole history. Each keeps what it takes to start
 recomputes from the earliest period that a batch touches.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ class LiveRollingIndicators:
         first_period = min(self._table.parts_of(quotes.selectExpr("date", "false AS is_context")), default=_NEVER)
         start = date.fromisoformat(f"{first_period}-01-01"[:10])
         if self._table.exists():
-            stored = self._table.read(self._parts_from(start - timedelta(days=_LOOKBACK_DAYS)))
+            stored = self._table.read(self._parts_from(date.fromordinal(max(start.toordinal() - _LOOKBACK_DAYS, 1))))
             quotes = quotes.unionByName(stored.selectExpr(*quotes.columns))
 
         bars = _mark_far_reaching(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))

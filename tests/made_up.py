@@ -188,6 +188,7 @@ def odd_market() -> dict[str, list[tuple]]:
         *random_walk("ÉLAN", history[4420:4460], 5),
         *(quote("VOID", when, None, volume=None) for when in history[4400:4440]),
         quote("ONCE", day(0), 1.0),
+        *(("EDGE", when, 1.0, 1.0, 1.0, 1.0, 1.0, 2**63 - 1, at(day(0))) for when in (date.min, date.max)),
         *(quote("ABLE", polled, 1.0 + poll, hours=poll / 1000) for poll in range(4000)),
     ]
     funds = [

@@ -9,10 +9,11 @@ import pytest
 from marketloom.models.lstm import Network
 from marketloom.models.scoring import BadNetwork, load_weights, saved_network, weights_as_rows
 from marketloom.operators.features import FEATURES
-from marketloom.plans import backtest, datasets_sql, technicals_sql
+from marketloom.plans import backtest, datasets, datasets_sql, technicals_sql
 from tests.comparing import connect, rows
 from tests.made_up import day
 
+SCALED = "fold int, split string, ticker string, date date, features array<float>, label int"
 SMALL = Network(features=1, units=2, dense_units=3)
 SMALL_WEIGHTS = np.linspace(-1, 1, SMALL.size, dtype=np.float32)
 
@@ -108,11 +109,22 @@ def test_a_damaged_tensor_is_named(saved, column, damage, message):
         load_weights(damaged, [1], SMALL)
 
 
+def test_the_pick_is_judged_on_both_its_trailing_and_its_forward_return(frame, saved, store):
+    returns = {"A": (0.03, -0.01), "B": (0.01, 0.05)}
+    test_rows = frame(
+        [(1, "test", ticker, day(400 + i), [0.5], 1, 0.0, *returns[ticker]) for ticker in returns for i in range(17)],
+        f"{SCALED}, risk_free_rate double, return3d double, future_3d_return double",
+    )
+    datasets.rows_table(store, 2022).replace(test_rows)
+    figures = backtest.evaluate_folds(store, 2022, [1], saved, SMALL).first()
+    assert (figures.excess_return_pct, figures.forward_excess_return_pct) == pytest.approx((2, -6))
+
+
 def test_samples_with_nulls_or_without_a_network_are_skipped_and_counted(frame, saved, store):
     test_rows = frame(
         [(fold, "test", "A", day(400 + i), [0.5 if i else None], 1) for fold in (1, 2) for i in range(18)],
-        "fold int, split string, ticker string, date date, features array<float>, label int",
-    ).selectExpr("*", "0D AS risk_free_rate", "0D AS return3d")
+        SCALED,
+    ).selectExpr("*", "0D AS risk_free_rate", "0D AS return3d", "0D AS future_3d_return")
     predictions = backtest.store_predictions(store, 2022, [1, 2], test_rows, saved, SMALL)
     assert rows(predictions, "fold", "date") == [(1, day(416)), (1, day(417))]
     assert sorted(tuple(row.values()) for row in store.last_report("2022/test_samples")) == [(1, 2, 1, 0), (2, 0, 1, 2)]

@@ -14,7 +14,8 @@ from tests.comparing import rows
 def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, store, capsys):
     data, where = ["--data", tiny_market], ["--store", store.path]
     cli.main(["prices", *data, *where])
-    cli.main(["fundamentals", *data, *where, "--start", "2020-01-01", "--end", "2020-01-31", "--point-in-time"])
+    january = ["--start", "2020-01-01", "--end", "2020-01-31", "--point-in-time"]
+    cli.main(["fundamentals", *data, *where, *january, "--language-model", "marketloom.models.answering:DRY_RUN"])
     cli.main(["indicators", *where])
     where += ["--year", "2023"]
     cli.main(["datasets", *where, "--train-dates", "100", "--test-dates", "130"])

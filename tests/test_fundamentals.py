@@ -175,6 +175,24 @@ def test_the_learnt_ranker_beats_first_place_on_later_filings_and_ignores_their_
     assert rows(resolvers.concept_resolver_fit(spark, remarked)) == rows(chosen)
 
 
+def test_learnt_measures_agree_with_the_hand_marked_lines_more_often_than_the_rules(spark, small_market):
+    duck = connect(small_market)
+    marked = duck.sql(
+        """SELECT DISTINCT filing_id, TRY_CAST(line.cells[1] AS DOUBLE) AS amount
+           FROM (SELECT filing_id, unnest(balance_sheet.lines) AS line FROM filings)
+           WHERE line.reviewed = 'total_assets' AND isfinite(amount)"""
+    )
+    right = dict(marked.fetchall())
+    by_rule = dict(duck.sql(f"SELECT filing_id, total_assets FROM ({fundamentals_sql.FILING_MEASURES})").fetchall())
+    learnt = dict(rows(resolvers.learnt_fundamentals(spark, small_market), "filing_id", "total_assets"))
+
+    def agreement(found: dict[int, float]) -> float:
+        return np.mean([amount == right[filing_id] for filing_id, amount in found.items() if filing_id in right])
+
+    assert learnt.keys() == by_rule.keys()
+    assert agreement(learnt) > max(0.98, agreement(by_rule))
+
+
 def test_without_marked_filings_the_ranker_takes_first_place(spark, odd_market):
     chosen = resolvers.concept_resolver_fit(spark, odd_market, held_out_since=date(2000, 1, 1))
     first = fundamentals.concept_shortlist(spark, odd_market).where("place = 1")
