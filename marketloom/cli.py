@@ -242,7 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")
 
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    summaries = (f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in named_queries().items())
+    query.epilog, query.formatter_class = "\n".join(["queries:", *summaries]), argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     query.add_argument("--store", help="folder for the tables and models that the query stores, if any")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

@@ -1,4 +1,4 @@
-"""Shorthands for projections and aggregates whose expressions are SQL text."""
+"""Shorthands for projections, aggregates and shuffles."""
 
 from collections.abc import Mapping, Sequence
 
@@ -14,3 +14,12 @@ def named(expressions: Mapping[str, str]) -> list[str]:
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by `keys` and compute one column per keyword, given as SQL."""
     return rows.groupBy(*keys).agg(*map(F.expr, named(measures)))
+
+
+def before_expanding(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key` into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their size in the shuffle, which leaves too few tasks
+    for rows that are about to be multiplied many times over.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

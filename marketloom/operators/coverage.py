@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import aggregate
+from marketloom.functions.columns import aggregate, before_expanding
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, Period
 
 _BLOCK_DAYS = 63
@@ -29,6 +29,11 @@ def _dates(masks: DataFrame, mask: str) -> DataFrame:
     return days.where(f"getbit({mask}, day) = 1").selectExpr("*", "date_add(block, day) AS date")
 
 
+def _of_tickers(masks: DataFrame, distinct_tickers: DataFrame) -> DataFrame:
+    """An inner merge join keeps the masks spread out; a semi-join or a broadcast of the masks would not."""
+    return before_expanding(masks, "ticker").join(distinct_tickers.select("ticker").hint("merge"), "ticker")
+
+
 def quoted_days(quotes: DataFrame, history: Period = PRICE_HISTORY) -> DataFrame:
     """(ticker, block, days): bit i of `days` says that the ticker has a quote i days after `block`."""
     return _masks(quotes.where(history.holds_quote()), ["ticker"])
@@ -76,6 +81,11 @@ def universe_counts(screened: DataFrame) -> DataFrame:
     return screened.selectExpr("count(*) AS listed", "count_if(status = 'accepted') AS accepted")
 
 
+def bar_keys(masks: DataFrame, tickers: DataFrame) -> DataFrame:
+    """(ticker, date) of every bar of some tickers, grouped by ticker. Only the masks are shuffled."""
+    return _dates(_of_tickers(masks, tickers), "days").select("ticker", "date")
+
+
 def quoted_dates(masks: DataFrame) -> DataFrame:
     """The dates on which some ticker has a quote."""
     return _dates(aggregate(masks, ["block"], days="bit_or(days)"), "days").select("date")
@@ -96,7 +106,7 @@ def find_missing_weekdays(masks: DataFrame, constituents: DataFrame, history: Pe
 
     first_block = history.start - timedelta(days=(history.start - _A_MONDAY).days % _BLOCK_DAYS)
     tickers = aggregate(
-        masks.join(constituents, "ticker", "left_semi"),
+        _of_tickers(masks, constituents),
         ["ticker"],
         quoted="map_from_entries(collect_list(struct(block, days)))",
         first_date="min(date_add(block, bit_count((days & -days) - 1)))",

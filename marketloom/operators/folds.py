@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import aggregate
+from marketloom.functions.columns import aggregate, before_expanding
 from marketloom.settings import LABEL_HORIZON, TEST_YEAR, Period
 
 TRAIN, VALIDATION, LOOKBACK, TEST = "train", "validation", "lookback", "test"
@@ -131,7 +131,7 @@ class Folds:
 def number_fold_rows(bars: DataFrame, folds: Folds) -> DataFrame:
     """The bars in each of their folds and splits, with `row_no` counting a ticker's rows there."""
     # Grouping by ticker before the rows are repeated keeps the shuffle to one copy of each.
-    assigned = folds.assign(bars.where(folds.span.holds()).repartition("ticker"))
+    assigned = folds.assign(before_expanding(bars.where(folds.span.holds()), "ticker"))
     return assigned.selectExpr("*", "row_number() OVER (PARTITION BY ticker, fold, split ORDER BY date) - 1 AS row_no")
 
 

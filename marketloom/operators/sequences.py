@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from marketloom.functions.columns import aggregate
-from marketloom.operators.features import holds_no_null
+from marketloom.operators.features import FEATURES, holds_no_null
 from marketloom.operators.folds import TEST, TRAIN
 from marketloom.settings import SEQUENCE_LENGTH
 
@@ -55,10 +55,11 @@ def summarize_records(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFra
 
     No sequence is built; a row's values are weighted by the number of samples that hold it.
     """
+    magnitudes = (f"coalesce(abs(double(get(features, {i}))), 0D)" for i in range(len(FEATURES)))
     sized = rows.selectExpr(
         *SAMPLE_KEY,
         "label",
-        "aggregate(features, 0D, (total, x) -> total + coalesce(abs(x), 0F)) AS magnitude",
+        f"{' + '.join(magnitudes)} AS magnitude",
         f"if({holds_no_null('features')}, size(features), size(array_compact(features))) AS known",
     )
     last_row_no = f"count(*) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) - 1"

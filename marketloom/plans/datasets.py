@@ -53,6 +53,9 @@ class Universe:
     def folds(self, year: int) -> Folds:
         return Folds.cut(self.dates(), WalkForward(year))
 
+    def bar_keys(self) -> DataFrame:
+        return coverage.bar_keys(self._masks, self.tickers())
+
     def bars(self) -> DataFrame:
         return prices.daily_bars(self.inputs, self.tickers())
 
@@ -164,7 +167,7 @@ def fold_rows(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> Data
 def label_leakage_check(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Count the train and validation rows whose label reaches into the next split."""
     universe = Universe(spark, data_dir)
-    return count_label_leaks(universe.bars(), universe.folds(year))
+    return count_label_leaks(universe.bar_keys(), universe.folds(year))
 
 
 def scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:
@@ -198,8 +201,7 @@ def training_batches(
     """Deal one fold's samples into shards and batches; `training_batch_tensors` adds their contents."""
     universe = Universe(spark, data_dir)
     folds = universe.folds(year).only([fold], (TRAIN, VALIDATION))
-    keys = folds.assign(universe.bars().where(folds.span.holds())).selectExpr(*SAMPLE_KEY)
-    return sequences.deal_batches(materialize(keys), seed)
+    return sequences.deal_batches(folds.assign(universe.bar_keys()), seed)
 
 
 def training_batch_tensors(

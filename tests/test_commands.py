@@ -66,3 +66,5 @@ def test_the_study_has_skill_out_of_sample_and_a_restart_redoes_only_the_unfinis
         "training: folds [2] are due",
     ]
     assert rows(second) == [pytest.approx(row) for row in rows(first)]
+    third = walk_forward.walk_forward_run(spark, small_market, store.path, walk)
+    assert sorted(third.inputFiles()) == sorted(second.inputFiles())

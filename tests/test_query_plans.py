@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marketloom.operators import strategy
-from marketloom.plans import evaluation, fundamentals, prices, technicals
+from marketloom.plans import datasets, evaluation, fundamentals, prices, technicals
 from marketloom.sources.inputs import Inputs
 
 
@@ -55,6 +55,13 @@ def test_matching_lines_shuffles_by_filing_only(spark, tiny_market):
     assert re.findall(r"\bExchange (\w+\(?\w*)", text) == ["hashpartitioning(filing_id"] * 3
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_day_masks_are_expanded_on_all_partitions_despite_a_tiny_shuffle(spark, tiny_market, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for expanded in (datasets.Universe(spark, tiny_market).bar_keys(), prices.missing_weekdays(spark, tiny_market)):
+        assert expanded.rdd.getNumPartitions() == 8
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, tiny_market):
     text = plan(strategy.top_k(Inputs(spark, tiny_market)["model_scores"], ["model_name"], 20))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", text)
