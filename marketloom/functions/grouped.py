@@ -1,7 +1,7 @@
 """Rolling statistics in one vectorised pass over each ticker's bars.
 
 This is for what windows can't do, which is feed on their own last value, or do too slowly: a family
-of many long sums costs three times as much in stacked windows, and the full table ten times.
+of many long sums takes two to four times as long in stacked windows, and the full table five times.
 """
 
 from collections.abc import Callable, Sequence
