@@ -33,6 +33,10 @@ class Location:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added, resized or rewritten."""
         summary = self._system.getContentSummary(self._hadoop_path)
