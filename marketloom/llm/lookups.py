@@ -1,0 +1,70 @@
+"""Joins with tables that grow with the corpus: broadcast after a size check, shuffled otherwise."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.sources.scratch import materialize
+
+BROADCAST_BYTES = 32 << 20
+# Rows of one key that one task of a shuffled join takes, and how many of them a sample is to show.
+ROWS_PER_SALT = 50_000
+_SAMPLED_PER_SALT = 50
+# Any key outside the most frequent ones holds less than one row in so many.
+_SALTED_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row for each value of its first column, and its measured size."""
+
+    table: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once, into shared storage."""
+        return cls.measure(materialize(rows))
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> "Lookup":
+        """Use rows that are stored already. Their size is about that of a hash table that holds them."""
+        size = F.lit(32 + 8 * len(stored.columns)).cast("long")
+        for name, kind in stored.dtypes:
+            if kind in ("string", "binary"):
+                size += F.zeroifnull(F.octet_length(name))
+            elif kind.startswith("array"):
+                size += 48 * F.zeroifnull(F.array_size(name)).cast("long")
+        return cls(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+
+    @property
+    def key(self) -> str:
+        return self.table.columns[0]
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
+    def named(self, *columns: str) -> "Lookup":
+        """The same table with other column names."""
+        return replace(self, table=self.table.toDF(*columns))
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows`, in which no key is frequent, joined with the table."""
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.key, how)
+
+    def join_skewed(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows` joined with the table. In a shuffle, the rows of frequent keys are salted over many tasks."""
+        if self.is_small:
+            return self.join(rows, how)
+        sampled = rows.select(self.key).sample(min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT), seed=0)
+        salts = sampled.groupBy(self.key).agg(F.ceil(F.count("*") / _SAMPLED_PER_SALT).alias("salts"))
+        frequent = F.broadcast(materialize(salts.where("salts > 1").orderBy(F.desc("salts")).limit(_SALTED_KEYS)))
+        count = F.coalesce("salts", F.lit(1))
+        salted = rows.join(frequent, self.key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), count))
+        copies = self.table.join(frequent, self.key, "left").select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("salt")
+        )
+        return salted.drop("salts").join(copies, [self.key, "salt"], how).drop("salt")
