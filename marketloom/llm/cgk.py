@@ -17,6 +17,8 @@ _COORDINATES = 4
 _STRETCH = 4
 _LEAST_WALKS = 4
 _TRIALS = 2000
+# Real texts repeat words and simulated ones don't, so the simulation may miss only this part of what is allowed.
+_SAFETY = 0.25
 _CELLS = 1 << 21
 
 
@@ -38,13 +40,14 @@ class WalkHasher:
 
     @classmethod
     def reaching(cls, recall: float, width: int, edits: int) -> "WalkHasher":
-        """A hasher with enough walks for that share of simulated windows, `edits` random edits apart, to collide."""
+        """A hasher with enough walks for at least that share of windows, `edits` random edits apart, to collide."""
         original, edited = _edited_pairs(width, edits)
         starts = width * np.arange(_TRIALS)
         hasher = cls(width, _LEAST_WALKS)
         while True:
             keys = hasher.keys(original, starts)
-            if ((keys == hasher.keys(edited, starts)) & (keys != 0)).any(axis=1).mean() >= recall:
+            collided = ((keys == hasher.keys(edited, starts)) & (keys != 0)).any(axis=1)
+            if 1 - collided.mean() <= _SAFETY * (1 - recall):
                 return hasher
             hasher = cls(width, hasher.walks * 3 // 2)
 

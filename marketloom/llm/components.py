@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.lookups import Lookup
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
 EDGES_PER_TASK = 500_000

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.lookups import Lookup
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.files import Location
 
 # A table of at most this size may be one Parquet row group, which only a single task can read.

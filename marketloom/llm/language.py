@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import texts
-from marketloom.llm.lookups import Lookup
 from marketloom.llm.text import BY_PUNCTUATION_LOWER, SPACE, bounds_of, chunks, joined, owners
 from marketloom.llm.tfidf import inverse_frequencies, term_counts, unit_rows, weighted
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
 UNDETERMINED = "und"

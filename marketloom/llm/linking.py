@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.components import connected_components, relabel
-from marketloom.llm.lookups import Lookup
 from marketloom.llm.minhash import MinHash
 from marketloom.llm.text import bounds_of, chunks
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
 # An item weighs its number of shingles plus a constant. A tile is two blocks: about a thousand

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import one_row_per_id, texts
 from marketloom.llm.linking import link_similar
-from marketloom.llm.lookups import Lookup
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.spans import replace_spans
 from marketloom.llm.text import Words, chunks, ranges
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
 _PLACE = "doc_id long, start int, end int"

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import texts
-from marketloom.llm.lookups import Lookup
 from marketloom.llm.text import BY_WHITESPACE, Words, chunks, mix, owners, slices
 from marketloom.llm.tfidf import inverse_frequencies, term_counts, unit_rows, weighted
+from marketloom.operators.lookups import Lookup
 
 # The classes of a word's first and last byte. ASCII characters that aren't listed are symbols.
 _CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "\"'()")
