@@ -15,7 +15,8 @@ KEYS_PER_WALK = 8
 # disagree for long runs, so nearby coordinates match together far more often than scattered ones.
 _COORDINATES = 4
 _STRETCH = 4
-_LEAST_WALKS = 4
+# With fewer walks the recall holds on average, but single items have a word that all their keys sample.
+_LEAST_WALKS = 12
 _TRIALS = 2000
 # Real texts repeat words and simulated ones don't, so the simulation may miss only this part of what is allowed.
 _SAFETY = 0.25

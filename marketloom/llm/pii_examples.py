@@ -27,6 +27,7 @@ _ACCOUNTS = ("###-##-####", "#### ###### #####", "#### #### #### ####", "####-##
 _BARE_NUMBERS = ("#" * 7, "#" * 9, "#" * 10, "#" * 11, "#" * 13, "#" * 15, "#" * 16, "###-####", "#### ######")
 _DATES = ("20##-0#-1#", "1#.0#.20##", "19##-20##", "19## 19## 20##", "0#-2#-19##", "20##-1#-0# 1#")
 _FIGURES = ("#.######", "##.#####", "# ### ###", "##.###.###", "978-#-###-#####-#", "#.##.####", "## ## ### #", "######.##")
+_TABLES = tuple(" ".join(["#" * width] * cells) for width, cells in ((1, 7), (1, 10), (1, 19), (2, 6), (2, 9), (3, 6)))
 _KEYS = ("AKIA" + "^" * 16, "^" * 24, "~~~_" + "*" * 36, "~~-" + "*" * 48, "*" * 24, "*" * 40)
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
 _NAMES = ("~~~~~~-~~~~-~~~~~-20##", "~~~/~~~~~~/~~~~~#", "~~~~~~~_~~~~~~_v#", "~~~~~~~~~~~~~~~~##", "IMG_20######_######")
@@ -42,7 +43,7 @@ _CASES = (
     (_BARE_NUMBERS, _BY_TRADE + _BY_UNIT + _ANYWHERE, False),
     (_PHONES + _ACCOUNTS, _BY_TRADE, False),
     (_DATES, _BY_TRADE + _BY_PHONE + _ANYWHERE, False),
-    (_FIGURES, _BY_UNIT + _ANYWHERE, False),
+    (_FIGURES + _TABLES, _BY_UNIT + _ANYWHERE, False),
     (_KEYS, _BY_SECRET + _ANYWHERE, True),
     (_DIGESTS, _BY_SECRET, True),
     (_DIGESTS, _BY_CHECKSUM + _ANYWHERE, False),
