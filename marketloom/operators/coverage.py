@@ -15,11 +15,12 @@ from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, Period
 _BLOCK_DAYS = 63
 _A_MONDAY = date(2001, 1, 1)
 _WEEKDAYS = sum(1 << day for day in range(_BLOCK_DAYS) if day % 7 < 5)
+_DAY = f"pmod(datediff(date, DATE '{_A_MONDAY}'), {_BLOCK_DAYS})"
+_BLOCK = f"date_sub(date, {_DAY}) AS block"
 
 
 def _masks(dated: DataFrame, keys: list[str]) -> DataFrame:
-    day = f"pmod(datediff(date, DATE '{_A_MONDAY}'), {_BLOCK_DAYS})"
-    bits = dated.selectExpr(*keys, f"date_sub(date, {day}) AS block", f"shiftleft(1L, {day}) AS days")
+    bits = dated.selectExpr(*keys, _BLOCK, f"shiftleft(1L, {_DAY}) AS days")
     return aggregate(bits, [*keys, "block"], days="bit_or(days)")
 
 
@@ -86,6 +87,17 @@ def bar_keys(masks: DataFrame, tickers: DataFrame) -> DataFrame:
     return _dates(_of_tickers(masks, tickers), "days").select("ticker", "date")
 
 
+def mark_known(bars: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add to bars whether the masks hold their ticker (`is_known_ticker`) and their day (`is_known_bar`)."""
+    tickers = masks.selectExpr("ticker", "true AS listed").distinct()
+    joined = bars.selectExpr("*", _BLOCK).join(tickers, "ticker", "left").join(masks, ["ticker", "block"], "left")
+    return joined.selectExpr(
+        "* EXCEPT (block, days, listed)",
+        "listed IS NOT NULL AS is_known_ticker",
+        f"getbit(coalesce(days, 0), {_DAY}) = 1 AS is_known_bar",
+    )
+
+
 def quoted_dates(masks: DataFrame) -> DataFrame:
     """The dates on which some ticker has a quote."""
     return _dates(aggregate(masks, ["block"], days="bit_or(days)"), "days").select("date")

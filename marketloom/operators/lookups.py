@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.sources.scratch import materialize
@@ -25,10 +25,9 @@ class Lookup:
 
     @classmethod
     def store(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once, into shared storage, and measure them as they are written."""
-        seen = Observation()
-        stored = materialize(rows.observe(seen, *_measures(rows)))
-        return cls(stored, **seen.get)
+        """Compute the rows once, into shared storage."""
+        # An `Observation` would save a job, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+        return cls.measure(materialize(rows))
 
     @classmethod
     def measure(cls, stored: DataFrame) -> "Lookup":
@@ -55,9 +54,7 @@ class Lookup:
         """`rows` joined with the table. In a shuffle, the rows of frequent keys are salted over many tasks."""
         if self.is_small:
             return self.join(rows, how)
-        sampled = rows.select(self.key).sample(min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT), seed=0)
-        salts = sampled.groupBy(self.key).agg(F.expr(f"ceil(count(*) / {_SAMPLED_PER_SALT}) AS salts"))
-        frequent = F.broadcast(materialize(salts.where("salts > 1").orderBy(F.desc("salts")).limit(_SALTED_KEYS)))
+        frequent = F.broadcast(materialize(_frequent_keys(rows, self.key)))
         salted = rows.selectExpr("*", "xxhash64(*) AS salt").join(frequent, self.key, "left")
         copies = self.table.join(frequent, self.key, "left").selectExpr(
             "* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
@@ -66,6 +63,29 @@ class Lookup:
         return dealt.join(copies, [self.key, "salt"], how).drop("salt")
 
 
+def with_group_range(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add to each row the `least` and `greatest` value of all rows with its key, which must not be null.
+
+    Rows are shuffled once, where an aggregate and a join would shuffle them twice. Those of frequent
+    keys, which a sample shows, aren't shuffled at all: their few ranges are broadcast to them.
+    """
+    frequent, whole_group = Lookup.store(_frequent_keys(rows, key).select(key)), Window.partitionBy(key)
+    extremes = {"least": F.min(value), "greatest": F.max(value)}
+    rare = frequent.join(rows, "anti") if frequent.count else rows
+    ranged = rare.withColumns({name: extreme.over(whole_group) for name, extreme in extremes.items()})
+    if not frequent.count:
+        return ranged
+    ranges = frequent.join(rows, "semi").groupBy(key).agg(*(extreme.alias(name) for name, extreme in extremes.items()))
+    return ranged.unionByName(rows.join(F.broadcast(ranges), key))
+
+
+def _frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A bounded number of keys, each with the `salts` that it takes to spread its rows."""
+    sampled = rows.select(key).sample(min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT), seed=0)
+    salts = sampled.groupBy(key).agg(F.expr(f"ceil(count(*) / {_SAMPLED_PER_SALT}) AS salts"))
+    return salts.where("salts > 1").orderBy(F.desc("salts")).limit(_SALTED_KEYS)
+
+
 def _measures(rows: DataFrame) -> list[Column]:
     """The number of rows, and roughly the bytes of a hash table that holds them."""
     sizes = [f"{32 + 8 * len(rows.columns)}L"]

@@ -7,12 +7,12 @@ from marketloom.functions.columns import aggregate
 # NaN fails this too, since Spark orders it above every number.
 IS_VALID = "coalesce(pred_prob BETWEEN 0 AND 1, false)"
 PREDICTED_CLASS = "int(pred_prob > 0.5)"
+SCORE_KEY = ["model_name", "ticker", "date"]
 
 
 def latest_scores(deliveries: DataFrame) -> DataFrame:
     """The score delivered last per model, ticker and date, valid or not, reduced before the shuffle."""
-    key = ["model_name", "ticker", "date"]
-    return aggregate(deliveries, key, pred_prob="max_by(pred_prob, scored_at)", scored_at="max(scored_at)")
+    return aggregate(deliveries, SCORE_KEY, pred_prob="max_by(pred_prob, scored_at)", scored_at="max(scored_at)")
 
 
 def valid_scores(deliveries: DataFrame) -> DataFrame:

@@ -7,15 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import aggregate
 from marketloom.operators import benchmarks, coverage, keys
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, latest_bars
+from marketloom.operators.lookups import Lookup
 from marketloom.operators.membership import members_as_of
 from marketloom.session import concurrently
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, WATCHED_TICKER, Period
-from marketloom.sources.inputs import REQUIRED_KEYS, Inputs
+from marketloom.sources.inputs import REQUIRED_KEYS, SCHEMAS, Inputs, required_columns
 from marketloom.sources.member_pages import parse_member_pages
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store
+from marketloom.sources.text_records import find_text_files, read_records
 from marketloom.sources.ticker_list import write_ticker_list
 
 DAILY_BARS = "daily_bars"
@@ -23,6 +26,7 @@ COVERAGE = "coverage"
 MARKET_INDEX = "market_index"
 SECTOR_INDEX = "sector_index"
 RISK_FREE_RATE = "risk_free_rate"
+BROKEN_RECORDS = "broken_records"
 
 
 def screened_tickers(
@@ -32,16 +36,22 @@ def screened_tickers(
     return coverage.screen_coverage(masks, inputs["constituents"], history, missing_day_limit)
 
 
-def daily_bars(inputs: Inputs, accepted: DataFrame | None = None, history: Period = PRICE_HISTORY) -> DataFrame:
-    """The bars of the accepted tickers, with their sector.
+def daily_bars(inputs: Inputs, accepted: Lookup | None = None, history: Period = PRICE_HISTORY) -> DataFrame:
+    """The bars of the accepted tickers, with their sector."""
+    if accepted is None:
+        accepted = Lookup.store(coverage.accepted_tickers(screened_tickers(inputs, history)))
+    return bars_of(inputs["daily_quotes"].where(history.holds_quote()), accepted)
+
+
+def bars_of(quotes: DataFrame, tickers: Lookup) -> DataFrame:
+    """The bars of the tickers in a (ticker, sector) table.
 
-    Deliveries are reduced to bars before they meet the ticker list, so the join has no hot key.
-    It leaves the bars grouped by ticker, which is how every next step wants them.
+    A list that is small enough to broadcast drops the other tickers' quotes at the scan. A larger one
+    is joined only after deliveries have been reduced to bars, so that the join has no hot key.
     """
-    if accepted is None:
-        accepted = coverage.accepted_tickers(screened_tickers(inputs, history))
-    bars = latest_bars(inputs["daily_quotes"].where(history.holds_quote()))
-    return bars.join(accepted.hint("merge"), "ticker").selectExpr(*BAR_COLUMNS, "sector")
+    if tickers.is_small:
+        quotes = tickers.join(quotes, "semi")
+    return tickers.join(latest_bars(quotes)).selectExpr(*BAR_COLUMNS, "sector")
 
 
 def price_ingest(
@@ -53,8 +63,9 @@ def price_ingest(
 ) -> DataFrame:
     """Store the bars of listed tickers with near-complete history, and return the stored bars.
 
-    Beside them go the accepted list, the verdict on every listed ticker and the three benchmark
-    tables. Each table is replaced whole, so a second run or a restart gives the same tables.
+    Beside them go the accepted list, the verdict on every listed ticker, the three benchmark tables
+    and any broken CSV or JSON records. Each table is replaced whole, so a second run or a restart
+    gives the same tables.
     """
     store = Store(spark, out_dir)
     store_prices(Inputs(spark, data_dir), store, history, missing_day_limit)
@@ -69,21 +80,50 @@ def store_prices(
     stamp: str | None = None,
 ) -> None:
     """The price stage. The bars are written last, so their `stamp` vouches for all its tables."""
-
-    def store_universe() -> DataFrame:
-        tickers = coverage.accepted_tickers(_store_coverage(inputs, store, history, missing_day_limit))
-        write_ticker_list(store, tickers)
-        return tickers
-
+    quotes = inputs["daily_quotes"]
     accepted, *_ = concurrently(
         store.spark,
-        store_universe,
+        lambda: _store_universe(quotes, inputs["constituents"], store, history, missing_day_limit),
         lambda: _store_market_index(inputs, store, history),
         lambda: _store_sector_indices(inputs, store, history),
         lambda: _store_risk_free_rates(inputs, store, history),
     )
-    bars = daily_bars(inputs, accepted, history).sortWithinPartitions(*BAR_KEY)
-    store.table(DAILY_BARS).replace(bars, stamp)
+    if (broken := inputs.broken_records()) is not None:
+        store.table(BROKEN_RECORDS).replace(broken)
+    _store_bars(quotes, accepted, store, history, stamp)
+
+
+def ingest_quote_feed(
+    feed_dir: str,
+    constituents: DataFrame,
+    store: Store,
+    history: Period = PRICE_HISTORY,
+    missing_day_limit: int = MISSING_DAY_LIMIT,
+) -> DataFrame:
+    """Store the daily table and the accepted list from a folder of CSV and JSON quote files.
+
+    Broken records are quarantined and count as never delivered. Returns each listed ticker's verdict
+    with a check of its stored bars, and the number of all quarantined records. Tables are replaced
+    whole, so a second run adds no copies.
+    """
+    files = find_text_files(store.spark, feed_dir)
+    quotes, broken = read_records(store.spark, files, SCHEMAS["daily_quotes"], required_columns("daily_quotes"))
+    quarantined = store.table(BROKEN_RECORDS).replace(broken).count()
+    bars = _store_bars(quotes, _store_universe(quotes, constituents, store, history, missing_day_limit), store, history)
+    stored = aggregate(bars, ["ticker"], stored_bars="count(*)", mean_adj_close="avg(adj_close)")
+    verdicts = store.table(COVERAGE).read().join(stored, "ticker", "left").fillna(0, "stored_bars")
+    return verdicts.selectExpr("* EXCEPT (sector, last_date)", f"{quarantined}L AS quarantined")
+
+
+def _store_universe(quotes: DataFrame, constituents: DataFrame, store: Store, history: Period, limit: int) -> Lookup:
+    tickers = coverage.accepted_tickers(_store_coverage(quotes, constituents, store, history, limit))
+    write_ticker_list(store, tickers)
+    return Lookup.measure(tickers)
+
+
+def _store_bars(quotes: DataFrame, accepted: Lookup, store: Store, history: Period, stamp: str | None = None) -> DataFrame:
+    bars = bars_of(quotes.where(history.holds_quote()), accepted)
+    return store.table(DAILY_BARS).replace(bars.sortWithinPartitions(*BAR_KEY), stamp)
 
 
 def coverage_screen(
@@ -94,12 +134,14 @@ def coverage_screen(
     missing_day_limit: int = MISSING_DAY_LIMIT,
 ) -> DataFrame:
     """Count each listed ticker's missing weekdays, and decide whether it has enough history."""
-    screened = _store_coverage(Inputs(spark, data_dir), Store(spark, out_dir), history, missing_day_limit)
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    screened = _store_coverage(inputs["daily_quotes"], inputs["constituents"], store, history, missing_day_limit)
     return screened.drop("last_date")
 
 
-def _store_coverage(inputs: Inputs, store: Store, history: Period, missing_day_limit: int) -> DataFrame:
-    screened = store.table(COVERAGE).replace(screened_tickers(inputs, history, missing_day_limit))
+def _store_coverage(quotes: DataFrame, constituents: DataFrame, store: Store, history: Period, limit: int) -> DataFrame:
+    masks = coverage.quoted_days(quotes, history)
+    screened = store.table(COVERAGE).replace(coverage.screen_coverage(masks, constituents, history, limit))
     store.report("universe", coverage.universe_counts(screened))
     return screened
 
@@ -172,7 +214,9 @@ def constituents_extract(spark: SparkSession, data_dir: str, out_dir: str | None
 def universe_as_of(spark: SparkSession, data_dir: str, cutoff: date = date(TEST_YEAR, 1, 1)) -> DataFrame:
     """Recover each list's members before `cutoff`, to show the bias of testing on today's members."""
     inputs = Inputs(spark, data_dir)
-    return members_as_of(parse_member_pages(inputs.spread("constituent_pages")), inputs["constituents"], cutoff)
+    # Stored, or Spark would parse each page again for the filter on whether it is usable.
+    pages = materialize(parse_member_pages(inputs.spread("constituent_pages").where(f"saved_on < DATE '{cutoff}'")))
+    return members_as_of(pages, inputs["constituents"], cutoff)
 
 
 def table_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,8 @@ class Period:
 
 
 PRICE_HISTORY = Period(date(2005, 1, 1), date(2024, 12, 31))
+# The last day for which quote files have landed since.
+LANDED_UNTIL = date(2025, 3, 31)
 MARKET_SYMBOL = "^BROAD"
 # The ticker whose history is fetched when none is named.
 WATCHED_TICKER = "ZUVEXA"

@@ -25,11 +25,6 @@ class Location:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The highest matching name, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
-
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 

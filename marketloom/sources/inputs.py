@@ -1,12 +1,15 @@
 """The delivered tables, with their declared schemas and the keys that their stored forms require."""
 
+import logging
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketloom.sources.files import Location
 from marketloom.sources.tables import conform
+from marketloom.sources.text_records import Records, read_records
 
 _QUOTE = (
     "date date, open double, high double, low double, close double, adj_close double, "
@@ -44,25 +47,47 @@ REQUIRED_KEYS = {
     "model_scores": ("model_name", "ticker", "date"),
 }
 
-# Accepted file formats, in order of preference, with their reader options.
-_FORMATS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"},
-}
+# Accepted file formats, in order of preference.
+_FORMATS = ("parquet", "json", "csv")
+# Besides its key, what a record must have for it to be told from other deliveries.
+_REQUIRED_TIMES = ("fetched_at", "scored_at")
+
+log = logging.getLogger(__name__)
+
+
+def required_columns(name: str) -> list[str]:
+    """The columns without which a record of the table is of no use."""
+    return [*REQUIRED_KEYS.get(name, ()), *(column for column in _REQUIRED_TIMES if column in SCHEMAS[name])]
 
 
 class Inputs:
-    """A folder in which each table is a file or folder named `<table>.parquet`, `.json` or `.csv`."""
+    """A folder in which each table is a file or folder named `<table>.parquet`, `.json` or `.csv`.
+
+    Text files are parsed once. A record that doesn't fit the table's schema counts as never
+    delivered, and is found among the `broken_records`.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._folder = Location(spark, data_dir)
+        self._parsed: dict[str, Records] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table, read with its declared schema."""
         location, file_format = self._find(name)
-        return self.spark.read.load(location.path, file_format, SCHEMAS[name], **_FORMATS[file_format])
+        if file_format == "parquet":
+            return self.spark.read.load(location.path, file_format, SCHEMAS[name])
+        if name not in self._parsed:
+            files = {file_format: location.path}
+            self._parsed[name] = read_records(self.spark, files, SCHEMAS[name], required_columns(name))
+            if broken := self._parsed[name].broken.count():
+                log.warning("%s: %d broken records are left out", name, broken)
+        return self._parsed[name].good
+
+    def broken_records(self) -> DataFrame | None:
+        """(file, raw_text, reason) for the text tables that have been read; None if there were none."""
+        tables = [records.broken for records in self._parsed.values()]
+        return reduce(DataFrame.union, tables) if tables else None
 
     def spread(self, name: str) -> DataFrame:
         """The table over at least as many partitions as there are cores, for texts that are slow to parse."""

@@ -1,9 +1,9 @@
 """Index members, read from the first table of saved web pages."""
 
 import html
-from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -15,6 +15,7 @@ SECTOR_HEADING = "GICS Sector"
 # The rest of an opening tag. A quoted attribute value may hold '>'.
 _ATTRIBUTES = r'(?:[^>=]++|=\s*+"[^"]*+"|=\s*+\x27[^\x27]*+\x27|=)*+>'
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}"
+_WHITE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]+"
 
 
 def _element(tag: str) -> str:
@@ -30,14 +31,19 @@ def _without_tags(cells: str) -> str:
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def _readable(cell_lists: pa.Array) -> pa.Array:
-    """Decode entities such as '&amp;' and tidy white space; an empty cell becomes null."""
+def _unescaped(cell_lists: pa.Array) -> pa.Array:
+    """Decode entities such as '&amp;'. Only the distinct cells that hold an ampersand leave Arrow."""
+    cells = cell_lists.values
+    escaped = cells.filter(pc.match_substring(cells, "&")).unique()
+    decoded = pa.array(map(html.unescape, escaped.to_pylist()), cells.type)
+    return pa.ListArray.from_arrays(cell_lists.offsets, pc.coalesce(decoded.take(pc.index_in(cells, escaped)), cells))
 
-    @lru_cache(maxsize=None)
-    def tidy(cell: str | None) -> str | None:
-        return " ".join(html.unescape(cell or "").split()) or None
 
-    return pa.array([list(map(tidy, cells or [])) for cells in cell_lists.to_pylist()], pa.list_(pa.string()))
+def _with_readable(rows: DataFrame, **cell_lists: str) -> DataFrame:
+    """Add lists of cells as plain text with tidy white space; an empty cell becomes null."""
+    tidy = rf"cell -> nullif(trim(regexp_replace(cell, r'{_WHITE_SPACE}', ' ')), '')"
+    decoded = rows.withColumns({name: _unescaped(F.expr(_without_tags(cells))) for name, cells in cell_lists.items()})
+    return decoded.withColumns({name: F.expr(f"transform({name}, {tidy})") for name in cell_lists})
 
 
 def parse_member_pages(pages: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def parse_member_pages(pages: DataFrame) -> DataFrame:
     rows = pages.selectExpr(
         *page, "html IS NULL AS no_html", f"regexp_extract_all({first_table}, {_element('tr')}) AS rows"
     )
-    located = rows.withColumn("headings", _readable(F.expr(_without_tags(_cells("get(rows, 0)"))))).selectExpr(
+    located = _with_readable(rows, headings=_cells("get(rows, 0)")).selectExpr(
         *page,
         "no_html",
         "size(rows) = 0 AS no_table",
@@ -55,11 +61,10 @@ def parse_member_pages(pages: DataFrame) -> DataFrame:
         f"int(array_position(headings, '{SECTOR_HEADING}')) - 1 AS sector_column",
         f"transform(slice(rows, 2, size(rows)), line -> {_cells('line')}) AS body",
     )
-    texts = located.withColumns(
-        {
-            f"{name}s": _readable(F.expr(_without_tags(f"transform(body, line -> get(line, {name}_column))")))
-            for name in ("ticker", "sector")
-        }
+    texts = _with_readable(
+        located,
+        tickers="transform(body, line -> get(line, ticker_column))",
+        sectors="transform(body, line -> get(line, sector_column))",
     )
     members = texts.selectExpr(
         "*",

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -50,6 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once for the block. Unlike `materialize`, this leaves nothing behind, which suits streams."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows, such as a model's weights or history, as a single partition."""
     declared = StructType.fromDDL(schema)

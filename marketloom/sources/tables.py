@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.sources.files import Location
-from marketloom.sources.scratch import parquet_writer, scratch_path
+from marketloom.sources.scratch import cached, parquet_writer, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,18 @@ BY_DAY = "string(date)"
 _WHOLE = "all"
 # A part that a stream has appended to this often is gathered into one folder again.
 _MOST_FOLDERS_PER_PART = 32
+# The keys of so many changed rows are sent to the stored rows, which then need no shuffle to be told apart.
+_BROADCAST_KEYS = 200_000
+
+
+def by_bucket(buckets: int, column: str = "ticker") -> str:
+    """Parts by a hash of the column, so that a change to a few of its values leaves most parts alone."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+def by_period_and_bucket(period: str, buckets: int) -> str:
+    """Parts named `<period>_<bucket>`: a day's deliveries touch one period, a ticker's corrections one bucket."""
+    return f"concat({period}, '_', {by_bucket(buckets)})"
 
 
 class SchemaMismatch(ValueError):
@@ -38,18 +51,26 @@ class _Versions:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
+        self._known: dict = {}
 
     def latest(self) -> dict:
-        """Empty if nothing has been published."""
-        name = self._folder.last_name("*.json")
-        return json.loads((self._folder / name).read_text()) if name else {}
+        """Empty if nothing has been published. Numbers have no gaps, so a few probes replace a listing."""
+        number, stride = self._known.get("number", 0), 1
+        while stride:
+            number, stride = (number + stride, 2 * stride) if self._file(number + stride).exists() else (number, stride // 2)
+        if number != self._known.get("number", 0):
+            self._known = json.loads(self._file(number).read_text())
+        return self._known
 
     def publish(self, base: dict, content: dict) -> dict:
         """Add the document that follows `base`. Fails if another writer has done so in the meantime."""
         document = {"number": base.get("number", 0) + 1} | content
-        (self._folder / f"{document['number']:010d}.json").publish_text(json.dumps(document, default=str))
+        self._file(document["number"]).publish_text(json.dumps(document, default=str))
         return document
 
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
 
 class Table:
     """A stored table, optionally split into parts that can be read and replaced on their own.
@@ -62,13 +83,19 @@ class Table:
     """
 
     def __init__(
-        self, folder: Location, part_by: str | None = None, file_format: str = "parquet", rebalance: bool = True
+        self,
+        folder: Location,
+        part_by: str | None = None,
+        file_format: str = "parquet",
+        rebalance: bool = True,
+        **writer_options: int | str,
     ) -> None:
         self.spark = folder.spark
         self._folder = folder
         self._part_by = part_by
         self._format = file_format
         self._rebalance = rebalance
+        self._writer_options = writer_options
         self._versions = _Versions(folder / "versions")
 
     def exists(self) -> bool:
@@ -83,10 +110,11 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts into which `rows` fall."""
-        part_by = self._versions.latest().get("part_by", self._part_by)
-        if part_by is None:
-            return [_WHOLE]
-        return sorted(str(row[0]) for row in rows.selectExpr(part_by).distinct().collect())
+        return [_WHOLE] if self._layout() is None else sorted(self._rows_per_part(rows))
+
+    def folders(self) -> list[str]:
+        """Where the files with the current rows lie."""
+        return self._folders(self._versions.latest())
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some parts without opening the others."""
@@ -111,26 +139,58 @@ class Table:
             rows = rows.join(self._read(base, parts), list(key), "left_anti")
         self._publish(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> list[str]:
         """Rewrite only the parts that `changes` touch, and return their names.
 
-        `resolve` gets those parts' stored rows together with the changes, and says what remains.
+        `resolve` gets those parts' stored rows together with the changes, and says what remains. If it
+        works per `key` and the changes are few, the stored rows of other keys are copied past it.
         """
-        parts, base = self.parts_of(changes), self._versions.latest()
-        self._publish(base, resolve(self._read(base, parts).unionByName(changes) if base else changes), parts)
+        sizes, base = self._rows_per_part(changes), self._versions.latest()
+        parts = sorted(sizes)
+        if not sizes.keys() & base.get("parts", {}).keys():
+            merged = resolve(changes)
+        elif key and sum(sizes.values()) <= _BROADCAST_KEYS:
+            touched, others = _split_by_key(self._read(base, parts), changes, key, few=True)
+            merged = resolve(touched.unionByName(changes)).unionByName(others)
+        else:
+            merged = resolve(self._read(base, parts).unionByName(changes))
+        self._publish(base, merged, parts)
         return parts
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store `rows` in place of all rows with the same `key`, given as SQL. A key must decide its part."""
+        base = self._versions.latest()
+        if not base:
+            self._publish(base, rows, [])
+            return
+        with cached(rows):
+            sizes = self._rows_per_part(rows)
+            _, others = _split_by_key(self._read(base, sizes), rows, key, few=sum(sizes.values()) <= _BROADCAST_KEYS)
+            self._publish(base, others.unionByName(rows), sizes)
+
     def unused_folders(self) -> list[str]:
-        """What superseded and unfinished writes have left behind, for a retention job to clear."""
-        used = {path.split("/")[1] for paths in self._versions.latest().get("parts", {}).values() for path in paths}
-        return [f"{self._folder.path}/data/{name}" for name in (self._folder / "data").names("*") if name not in used]
+        """What superseded and unfinished writes have left behind, part by part, for a retention job to clear."""
+        used = {path for paths in self._versions.latest().get("parts", {}).values() for path in paths}
+        writes = {f"data/{name}" for name in (self._folder / "data").names("*")}
+        partly_used = writes & {path.rpartition("/")[0] for path in used}
+        parts = {f"{write}/{name}" for write in partly_used for name in (self._folder / write).names("part=*")}
+        return [f"{self._folder.path}/{path}" for path in sorted((writes - partly_used | parts) - used)]
 
-    def _read(self, version: dict, parts: Iterable[object] | None = None) -> DataFrame:
+    def _layout(self) -> str | None:
+        return self._versions.latest().get("part_by", self._part_by)
+
+    def _rows_per_part(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.selectExpr(f"string({self._layout() or repr(_WHOLE)}) AS part").groupBy("part").count()
+        return dict(counts.collect())
+
+    def _folders(self, version: dict, parts: Iterable[object] | None = None) -> list[str]:
         if not version:
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
         wanted = version["parts"] if parts is None else dict.fromkeys(map(str, parts))
-        paths = [f"{self._folder.path}/{path}" for part in wanted for path in version["parts"].get(part, [])]
-        return self.spark.read.load(paths, version["format"], StructType.fromJson(version["schema"]))
+        return [f"{self._folder.path}/{path}" for part in wanted for path in version["parts"].get(part, [])]
+
+    def _read(self, version: dict, parts: Iterable[object] | None = None) -> DataFrame:
+        return self.spark.read.load(self._folders(version, parts), version["format"], StructType.fromJson(version["schema"]))
 
     def _publish(self, base: dict, rows: DataFrame, replaced: Iterable[object], stamp: str | None = None) -> dict:
         """Write the version that follows `base`: its parts less those `replaced`, plus `rows`."""
@@ -147,15 +207,23 @@ class Table:
         path = f"data/{uuid4().hex}"
         target = self._folder / path
         if part_by is None:
-            parquet_writer(rows).save(target.path, format=self._format)
+            parquet_writer(rows).save(target.path, self._format, **self._writer_options)
             return {_WHOLE: path}
         rows = rows.selectExpr("*", f"{part_by} AS part")
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
-        parquet_writer(rows).partitionBy("part").save(target.path, format=self._format)
+        parquet_writer(rows).partitionBy("part").save(target.path, self._format, **self._writer_options)
         return {name.removeprefix("part="): f"{path}/{name}" for name in target.names("part=*")}
 
 
+def _split_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str], few: bool) -> list[DataFrame]:
+    """The stored rows whose key the changes have, and the others."""
+    whole_key = f"struct({', '.join(key)})"
+    keys = changes.selectExpr(f"{whole_key} AS changed_key")
+    is_changed = F.expr(f"{whole_key} = changed_key")
+    return [stored.join(F.broadcast(keys) if few else keys, is_changed, how) for how in ("semi", "anti")]
+
+
 def conform(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """`rows` with their columns in the declared order; any other difference is an error."""
     declared = {field.name: field.dataType.simpleString() for field in schema}
@@ -178,7 +246,7 @@ class Store:
         self.folder = Location(spark, path or scratch_path(spark))
         self.path = self.folder.path
 
-    def table(self, name: str, part_by: str | None = None, **options: str | bool) -> Table:
+    def table(self, name: str, part_by: str | None = None, **options: int | str) -> Table:
         return Table(self.folder / name, part_by, **options)
 
     def report(self, name: str, figures: DataFrame | list[dict]) -> None:

@@ -21,7 +21,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, key_columns: int) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, key_columns: int, may_be_empty: bool = False) -> None:
+    assert expected.num_rows or may_be_empty, "two empty tables prove nothing"
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     order = [(name, "ascending") for name in actual.column_names[:key_columns]]

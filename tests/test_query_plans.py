@@ -62,6 +62,16 @@ def test_day_masks_are_expanded_on_all_partitions_despite_a_tiny_shuffle(spark,
         assert expanded.rdd.getNumPartitions() == 8
 
 
+def test_quotes_of_rejected_tickers_are_dropped_before_the_only_shuffle_of_bars(spark, tiny_market):
+    text = plan(prices.daily_bars(Inputs(spark, tiny_market)))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert re.search(r"(?s)Exchange hashpartitioning.*partial_max_by.*BroadcastHashJoin [^\n]*LeftSemi", text)
+
+
+def test_past_members_are_taken_from_pages_that_were_parsed_once(spark, tiny_market):
+    assert not re.search("regexp_extract|Python", plan(prices.universe_as_of(spark, tiny_market)))
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, tiny_market):
     text = plan(strategy.top_k(Inputs(spark, tiny_market)["model_scores"], ["model_name"], 20))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", text)

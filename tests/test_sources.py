@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.plans import landing, prices
+from marketloom.settings import Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.tables import SchemaMismatch
@@ -140,10 +141,38 @@ def test_a_ticker_list_is_a_json_array_and_survives_the_round_trip(spark, frame,
     assert json.loads(written.read_text()) == tickers
     assert rows(read_ticker_file(spark, str(written))) == rows(listed)
 
-    write_ticker_list(store, listed, per_line=2)
+    write_ticker_list(store, listed, per_file=2)
     assert rows(read_ticker_list(store)) == rows(listed)
 
 
+@pytest.mark.parametrize("count", [0, 250_000])
+def test_a_ticker_list_of_any_length_is_valid_json_files_that_both_readers_take_whole(spark, store, count):
+    write_ticker_list(store, spark.range(count).selectExpr("string(id) AS ticker"))
+    files = list(Path(store.path).rglob("part-*.txt"))
+    assert sorted(int(ticker) for path in files for ticker in json.loads(path.read_text())) == list(range(count))
+    assert read_ticker_list(store).count() == read_ticker_file(spark, str(files[0].parent)).count() == count
+
+
+def test_broken_quote_records_are_quarantined_and_cost_no_other(spark, deliver, store):
+    # The damage is made up for the test.
+    data_dir = Path(deliver(constituents=[("A", None), ("B", None)]))
+    (data_dir / "daily_quotes.parquet").unlink()
+    broken_csv = {"A,2021-01-04": "malformed", "A,2021-01-04,9,9,9,9,9,n/a,2021-01-09T00:00:00Z": "bad_value", '"A,': "malformed"}
+    good_csv = [f"A,2021-01-0{number},1,1,1,1,{number},,2021-01-08T00:00:00.000001Z" for number in (4, 5)]
+    header = "ticker,date,open,high,low,close,adj_close,volume,fetched_at"
+    (data_dir / "daily_quotes.csv").write_text("\n".join([header, good_csv[0], *broken_csv, good_csv[1]]))
+    history = Period(day(0), day(3))
+    assert rows(prices.price_ingest(spark, str(data_dir), store.path, history, 3), "adj_close") == [(4,), (5,)]
+    assert dict(rows(store.table(prices.BROKEN_RECORDS).read(), "raw_text", "reason")) == broken_csv
+
+    broken_json = {'{"ticker":"A","date":"2021-01-06"': "malformed", '{"volume":"n/a"}': "bad_value", '{"ticker":"A"}': "missing_key"}
+    good_json = '{"ticker":"A","date":"2021-01-06","adj_close":9,"fetched_at":"2021-01-08T00:00:00Z"}'
+    (data_dir / "later.jsonl").write_text("\n".join([*broken_json, good_json]))
+    verdicts = prices.ingest_quote_feed(str(data_dir), Inputs(spark, str(data_dir))["constituents"], store, history, 3)
+    assert rows(verdicts) == [("A", 3, 1, "accepted", 3, 6, 6), ("B", 0, 4, "no_data", 0, None, 6)]
+    assert dict(rows(store.table(prices.BROKEN_RECORDS).read(), "raw_text", "reason")) == broken_csv | broken_json
+
+
 def test_scratch_paths_lie_in_the_checkpoint_folder(spark):
     path = scratch_path(spark)
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

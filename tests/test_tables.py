@@ -40,6 +40,23 @@ def test_a_write_that_fails_halfway_leaves_the_stored_table(spark, frame, store)
     assert not any(leftover in path for path in table.read().inputFiles())
 
 
+def test_superseded_parts_are_listed_although_others_of_their_write_are_in_use(frame, store):
+    table = store.table("t", part_by="k % 3")
+    table.replace(frame([(k, "old") for k in range(6)], PAIRS))
+    table.upsert(frame([(1, "new"), (7, "new")], PAIRS), ["k"])
+    assert rows(table.read([1])) == [(1, "new"), (4, "old"), (7, "new")]
+    (dead,) = table.unused_folders()
+    assert dead.endswith("/part=1")
+    assert not any(dead in path for path in table.read().inputFiles())
+
+
+def test_a_merge_resolves_only_the_keys_that_change(frame, store):
+    table = store.table("t")
+    table.replace(frame([(1, "a"), (2, "b")], PAIRS))
+    table.merge(frame([(2, "c")], PAIRS), lambda merged: merged.selectExpr("max(k) AS k", "string(count(*)) AS v"), ["k"])
+    assert rows(table.read()) == [(1, "a"), (2, "2")]
+
+
 def test_of_two_overlapping_writers_the_later_one_fails(frame, store):
     table = store.table("t")
     table.replace(frame([(1, "a")], PAIRS))
