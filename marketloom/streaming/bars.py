@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import coverage
-from marketloom.operators.bars import BAR_COLUMNS, latest_bars, latest_landed_bars
+from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, latest_bars, latest_landed_bars
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.quote_files import good_lines, parse_quote_files, rejected_lines
-from marketloom.sources.scratch import materialize
-from marketloom.sources.tables import BY_YEAR, Store
-from marketloom.streaming.feed import replay
+from marketloom.sources.scratch import cached
+from marketloom.sources.tables import BY_YEAR, Store, by_bucket, by_period_and_bucket
+from marketloom.streaming.feed import BUCKETS, replay
 
 
 class LiveBars:
-    """The latest delivery per ticker and date. A batch rewrites only the periods that it touches."""
+    """The latest delivery per ticker and date. A batch rewrites only the periods and buckets that it touches."""
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
-        self._bars = store.table("live_bars", period)
+    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
+        self._bars = store.table("live_bars", by_period_and_bucket(period, buckets))
 
     def update(self, quotes: DataFrame) -> None:
-        self._bars.merge(quotes, latest_bars)
+        self._bars.merge(quotes, latest_bars, BAR_KEY)
 
     def result(self) -> DataFrame:
         return self._bars.read()
@@ -32,21 +32,25 @@ class LiveQuoteFiles:
 
     source = "quote_files"
 
-    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
-        self._bars = store.table("live_quote_files/bars", period)
-        self._quarantine = store.table("live_quote_files/quarantine")
+    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
+        self._bars = store.table("live_quote_files/bars", by_period_and_bucket(period, buckets))
+        self._quarantine = store.table("live_quote_files/quarantine", by_bucket(buckets, "file_id"))
 
     def update(self, files: DataFrame) -> None:
-        parsed = materialize(parse_quote_files(files))
-        self._quarantine.append_new(rejected_lines(parsed), ["file_id", "line_no"])
-        self._bars.merge(good_lines(parsed), latest_landed_bars)
+        with cached(parse_quote_files(files)) as parsed:
+            rejected = rejected_lines(parsed)
+            self._quarantine.append_new(rejected, ["file_id", "line_no"], self._quarantine.parts_of(rejected))
+            self._bars.merge(good_lines(parsed), latest_landed_bars, BAR_KEY)
 
     def result(self) -> DataFrame:
         return self._bars.read().selectExpr(*BAR_COLUMNS, "file_id")
 
 
 class LiveCoverage:
-    """Every listed ticker's day counts and status. The state is one bit per ticker and day."""
+    """Every listed ticker's day counts and status. The state is one bit per ticker and day.
+
+    A run's first batch screens all listed tickers, as the list may be new. Later ones screen only their own.
+    """
 
     source = "daily_quotes"
 
@@ -56,19 +60,32 @@ class LiveCoverage:
         constituents: DataFrame,
         history: Period = PRICE_HISTORY,
         missing_day_limit: int = MISSING_DAY_LIMIT,
+        buckets: int = BUCKETS,
     ) -> None:
         self._constituents, self._history, self._limit = constituents, history, missing_day_limit
-        self._masks = store.table("live_coverage/quoted_days")
-        self._counts = store.table("live_coverage/counts")
+        self._masks = store.table("live_coverage/quoted_days", by_period_and_bucket("year(block) DIV 5", buckets))
+        self._counts = store.table("live_coverage/counts", by_bucket(buckets))
+        self._has_screened_all = False
 
     def update(self, quotes: DataFrame) -> None:
-        self._masks.merge(coverage.quoted_days(quotes, self._history), coverage.merge_quoted_days)
-        screened = coverage.screen_coverage(self._masks.read(), self._constituents, self._history, self._limit)
-        self._counts.replace(screened.drop("sector"))
+        with cached(coverage.quoted_days(quotes, self._history)) as quoted:
+            touched = self._masks.merge(quoted, coverage.merge_quoted_days, ["ticker", "block"])
+            if self._has_screened_all:
+                buckets = {part.partition("_")[2] for part in touched}
+                masks = self._masks.read(part for part in self._masks.parts() if part.partition("_")[2] in buckets)
+                tickers = quoted.select("ticker").distinct()
+                own = (rows.join(tickers, "ticker", "semi") for rows in (masks, self._constituents))
+                self._counts.upsert(self._screen(*own), ["ticker"])
+            else:
+                self._counts.replace(self._screen(self._masks.read(), self._constituents))
+                self._has_screened_all = True
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _screen(self, masks: DataFrame, constituents: DataFrame) -> DataFrame:
+        return coverage.screen_coverage(masks, constituents, self._history, self._limit).drop("sector")
+
 
 def stream_bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the delivered polls, closing bars and corrections into a table of current bars."""

@@ -1,14 +1,15 @@
 """Following a folder in which deliveries land as Parquet files, or replaying a stored table as one."""
 
-import math
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
-from marketloom.sources.scratch import scratch_path
+from marketloom.sources.scratch import parquet_writer, scratch_path
+
+# Hash buckets of a live table's tickers. A few thousand tickers to a bucket keep its parts cheap to rewrite.
+BUCKETS = 8
 
 # The column that says when a row of each table was delivered.
 _ARRIVAL = {
@@ -51,14 +52,16 @@ def follow(
 
 
 def replay(job: LiveJob, inputs: Inputs, batches: int = 3) -> DataFrame:
-    """Backfill a job by streaming all of its delivered table through it, in order of arrival."""
+    """Backfill a job by streaming all of its delivered table through it, in slices by time of arrival."""
     spark, rows = inputs.spark, inputs[job.source]
-    landing_dir, arrival = scratch_path(spark), f"unix_micros({_ARRIVAL[job.source]})"
+    landing, arrival = Location(spark, scratch_path(spark)), f"unix_micros({_ARRIVAL[job.source]})"
     levels = [step / batches for step in range(1, batches)]
     cuts = rows.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", levels, 0.01)
-    for after, until in pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
-        landed = rows.where(f"{arrival} > double('{after}') AND {arrival} <= double('{until}')")
-        landed.write.parquet(landing_dir, "append")
-    files = Location(spark, landing_dir).count("*.parquet")
-    follow(spark, job, landing_dir, scratch_path(spark), math.ceil(files / batches))
+    cuts_passed = " + ".join(["0", *(f"int({arrival} > {cut!r}D)" for cut in cuts)])
+    parquet_writer(rows.selectExpr("*", f"{cuts_passed} AS slice")).partitionBy("slice").save(landing.path)
+    slices = [folder for number in range(batches) if (folder := landing / f"slice={number}").exists()]
+    for folder in slices:
+        follow(spark, job, folder.path, scratch_path(spark), folder.count("*.parquet"))
+    if not slices:
+        job.update(rows)
     return job.result()

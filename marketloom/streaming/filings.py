@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.matching import LineMatcher
 from marketloom.operators.measures import latest_measures
-from marketloom.operators.resolution import failed_lookups
+from marketloom.operators.resolution import failed_lookups, resolve_by_rule
 from marketloom.operators.statements import unreadable_filings
-from marketloom.plans.fundamentals import filing_measures, line_matcher, look_up
+from marketloom.plans.fundamentals import filing_measures, line_matcher
 from marketloom.session import concurrently
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import Store
+from marketloom.sources.scratch import cached
+from marketloom.sources.tables import Store, by_bucket
 from marketloom.streaming.feed import replay
 
 
@@ -21,20 +22,20 @@ class LiveFundamentals:
 
     source = "filings"
 
-    def __init__(self, store: Store, matcher: LineMatcher, buckets: int = 8) -> None:
-        by_ticker = f"pmod(xxhash64(ticker), {buckets})"
+    def __init__(self, store: Store, matcher: LineMatcher, buckets: int = 128) -> None:
+        by_ticker = by_bucket(buckets)
         self._matcher = matcher
-        self._problems = store.table("live_fundamentals/problems")
+        self._problems = store.table("live_fundamentals/problems", by_ticker)
         self._filings = store.table("live_fundamentals/filings", by_ticker)
         self._latest = store.table("live_fundamentals/latest", by_ticker)
 
     def update(self, filings: DataFrame) -> None:
-        lookups = look_up(self._matcher, filings)
-        concurrently(
-            filings.sparkSession,
-            lambda: self._store_measures(filings, lookups),
-            lambda: self._store_problems(filings, lookups),
-        )
+        with cached(resolve_by_rule(self._matcher.candidates(filings))) as lookups:
+            concurrently(
+                filings.sparkSession,
+                lambda: self._store_measures(filings, lookups),
+                lambda: self._store_problems(filings, lookups),
+            )
 
     def result(self) -> DataFrame:
         return self._latest.read()
@@ -46,7 +47,8 @@ class LiveFundamentals:
 
     def _store_problems(self, filings: DataFrame, lookups: DataFrame) -> None:
         unreadable = unreadable_filings(filings).selectExpr("*", "string(NULL) AS concept", "'unreadable' AS reason")
-        self._problems.append_new(failed_lookups(lookups).unionByName(unreadable), ["filing_id"])
+        problems = failed_lookups(lookups).unionByName(unreadable)
+        self._problems.append_new(problems, ["filing_id"], self._problems.parts_of(problems))
 
 
 def stream_latest_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

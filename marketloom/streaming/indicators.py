@@ -1,9 +1,10 @@
 """Keeping indicators current as bars arrive, late or corrected ones included.
 
-Neither job goes back over the whole history. Each keeps what it takes to start afresh partway, and
-recomputes from the earliest period that a batch touches.
+A batch costs what it changes. Each job keeps what it takes to start afresh partway, and recomputes
+only the batch's tickers, each from its own earliest changed bar.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 import numpy as np
@@ -12,21 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import ResumedHistory
 from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators
-from marketloom.operators.bars import BAR_VALUES, latest_bars, latest_rows
+from marketloom.operators.bars import BAR_KEY, BAR_VALUES, latest_bars, latest_rows
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import BY_YEAR, Store
-from marketloom.streaming.feed import replay
+from marketloom.sources.scratch import cached
+from marketloom.sources.tables import BY_YEAR, Store, Table, by_bucket, by_period_and_bucket
+from marketloom.streaming.feed import BUCKETS, replay
 
 # How many bars back the longest short-window indicator looks.
 _REACH = indicators.MONTH
 # Without gaps, that many bars lie well within this many days.
 _LOOKBACK_DAYS = 60
 _CONTEXT = "context"
-# The first period that an empty batch touches.
-_NEVER = "9999"
 
 _RECURSIVE = ("rsi_14", "rsi_26w", "d10_macd", "d10_macd_signal", "adx", "obv")
 _YEAR_END = pa.schema(
@@ -36,44 +37,67 @@ _YEAR_END = pa.schema(
 )
 
 
+def _first_days(touched_parts: Iterable[str]) -> dict[str, date]:
+    """For each bucket that a batch touches, the first day of the earliest period that it touches there."""
+    periods = (part.split("_") for part in sorted(touched_parts, reverse=True))
+    return {bucket: date.fromisoformat(f"{period}-01-01"[:10]) for period, bucket in periods}
+
+
+def _parts_from(table: Table, first_days: dict[str, date]) -> list[str]:
+    """The parts of some buckets, each from a day on. The context sorts after every period."""
+    parts = ((part, *part.split("_")) for part in table.parts())
+    return [
+        part
+        for part, period, bucket in parts
+        if bucket in first_days and period >= first_days[bucket].isoformat()[: len(period)]
+    ]
+
+
 class LiveRollingIndicators:
     """Every bar with its short-window indicators.
 
-    A batch reads the periods that it revises and the two months before them. The few bars that are
-    seen from further away, across a gap or because none follow yet, have copies in a context part.
+    A batch reads its tickers' bars from two months before it, and rewrites the rows that can see one
+    of its bars. The few bars that are seen from further away, across a gap or because none follow
+    yet, have copies in a context part.
     """
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
-        self._table = store.table("live_rolling_indicators", f"if(is_context, '{_CONTEXT}', {period})")
+    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
+        layout = by_period_and_bucket(f"if(is_context, '{_CONTEXT}', {period})", buckets)
+        self._table = store.table("live_rolling_indicators", layout)
 
     def update(self, quotes: DataFrame) -> None:
-        first_period = min(self._table.parts_of(quotes.selectExpr("date", "false AS is_context")), default=_NEVER)
-        start = date.fromisoformat(f"{first_period}-01-01"[:10])
+        changes = aggregate(quotes, ["ticker"], first_change="min(date)", last_change="max(date)")
         if self._table.exists():
-            stored = self._table.read(self._parts_from(date.fromordinal(max(start.toordinal() - _LOOKBACK_DAYS, 1))))
+            touched = _first_days(self._table.parts_of(quotes.selectExpr(*BAR_KEY, "false AS is_context")))
+            since = {bucket: date.fromordinal(max(day.toordinal() - _LOOKBACK_DAYS, 1)) for bucket, day in touched.items()}
+            stored = self._table.read(_parts_from(self._table, since)).join(changes, "ticker", "semi")
             quotes = quotes.unionByName(stored.selectExpr(*quotes.columns))
 
-        bars = _mark_far_reaching(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))
-        roles = f"array(if(date >= DATE '{start}', false, NULL), if(reaches_far, true, NULL))"
-        copies = bars.selectExpr("* EXCEPT (reaches_far)", f"explode({roles}) AS is_context")
-        self._table.replace_parts(copies.where("is_context IS NOT NULL"), self._parts_from(start))
+        bars = _with_reach(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))
+        revised_until = "max(if(date = last_change, matters_until, NULL)) OVER (PARTITION BY ticker)"
+        marked = bars.join(changes, "ticker").selectExpr("*", f"date BETWEEN first_change AND {revised_until} AS is_revised")
+        roles = "explode(array(if(is_revised, false, NULL), if(reaches_far, true, NULL))) AS is_context"
+        copies = marked.selectExpr("* EXCEPT (reaches_far, matters_until, first_change, last_change, is_revised)", roles)
+        self._table.upsert(copies.where("is_context IS NOT NULL"), ["ticker", "if(is_context, '', string(date))"])
 
     def result(self) -> DataFrame:
         return self._table.read().where("NOT is_context").drop(*BAR_VALUES, "fetched_at", "is_context")
 
-    def _parts_from(self, day: date) -> list[str]:
-        return [part for part in self._table.parts() if part == _CONTEXT or part >= day.isoformat()[: len(part)]]
 
+def _with_reach(bars: DataFrame) -> DataFrame:
+    """A bar is seen by the next `_REACH` bars; its price, which fills gaps, for as long as the next price.
 
-def _mark_far_reaching(bars: DataFrame) -> DataFrame:
-    """A bar is seen by the next `_REACH` bars; its price, which fills gaps, for as long as the next price."""
+    `matters_until` is the last date that a change to the bar can affect, whether or not it has a price.
+    """
     in_order, forever = "OVER (PARTITION BY ticker ORDER BY date)", f"DATE '{date.max}'"
     seen = bars.selectExpr("*", f"lead(date, {_REACH}, {forever}) {in_order} AS seen_until")
     next_price_until = f"coalesce(lead(if(adj_close IS NULL, NULL, seen_until)) IGNORE NULLS {in_order}, {forever})"
-    last_use = f"if(adj_close IS NULL, seen_until, {next_price_until})"
-    return seen.selectExpr("* EXCEPT (seen_until)", f"datediff({last_use}, date) > {_LOOKBACK_DAYS} AS reaches_far")
+    return seen.selectExpr("*", f"{next_price_until} AS matters_until").selectExpr(
+        "* EXCEPT (seen_until)",
+        f"datediff(if(adj_close IS NULL, seen_until, matters_until), date) > {_LOOKBACK_DAYS} AS reaches_far",
+    )
 
 
 class LiveRecursiveIndicators:
@@ -81,26 +105,32 @@ class LiveRecursiveIndicators:
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR) -> None:
-        self._bars = store.table("live_recursive_indicators/bars", period)
-        self._year_ends = store.table("live_recursive_indicators/year_ends", "left(string(last_date), 4)")
-        self._latest = store.table("live_recursive_indicators/latest")
+    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
+        by_year = by_period_and_bucket("left(string(last_date), 4)", buckets)
+        self._bars = store.table("live_recursive_indicators/bars", by_period_and_bucket(period, buckets))
+        self._year_ends = store.table("live_recursive_indicators/year_ends", by_year)
+        self._latest = store.table("live_recursive_indicators/latest", by_bucket(buckets))
 
     def update(self, quotes: DataFrame) -> None:
-        first_year = min(self._bars.merge(quotes, latest_bars), default=_NEVER)[:4]
-        if not self._year_ends.exists():
-            self._year_ends.replace(quotes.sparkSession.createDataFrame(_YEAR_END.empty_table()))
-        years = self._year_ends.parts()
-        starts = _latest_per_ticker(self._year_ends.read(year for year in years if year < first_year))
-        bars = self._bars.read(part for part in self._bars.parts() if part >= first_year).drop("open", "fetched_at")
-        histories = bars.groupBy("ticker").cogroup(starts.groupBy("ticker"))
-        year_ends = histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))
-        self._year_ends.replace_parts(year_ends, (year for year in years if year >= first_year))
-        self._latest.replace(_latest_per_ticker(self._year_ends.read().drop("memory")))
+        touched = _first_days(self._bars.merge(quotes, latest_bars, BAR_KEY))
+        changes = aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")
+        stored = self._bars.read(_parts_from(self._bars, {bucket: date(day.year, 1, 1) for bucket, day in touched.items()}))
+        bars = stored.join(changes, "ticker").where("date >= since").drop("open", "fetched_at", "since")
+        histories = bars.groupBy("ticker").cogroup(self._states_before(changes, touched).groupBy("ticker"))
+        with cached(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))) as year_ends:
+            self._latest.upsert(_latest_per_ticker(year_ends.drop("memory")), ["ticker"])
+            self._year_ends.upsert(year_ends, ["ticker", "year(last_date)"])
 
     def result(self) -> DataFrame:
         return self._latest.read()
 
+    def _states_before(self, changes: DataFrame, buckets: Iterable[str]) -> DataFrame:
+        """Each changed ticker's last state that the changes leave as it is."""
+        if not self._year_ends.exists():
+            return changes.sparkSession.createDataFrame(_YEAR_END.empty_table())
+        states = self._year_ends.read(_parts_from(self._year_ends, dict.fromkeys(buckets, date.min)))
+        return _latest_per_ticker(states.join(changes, "ticker").where("last_date < since").drop("since"))
+
 
 def _latest_per_ticker(year_ends: DataFrame) -> DataFrame:
     return latest_rows(year_ends, ["ticker"], ["last_date"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.columns import aggregate
 from marketloom.operators.metrics import monthly_accuracy
-from marketloom.operators.scores import IS_VALID, latest_scores
+from marketloom.operators.scores import IS_VALID, SCORE_KEY, latest_scores
 from marketloom.operators.strategy import of_pick
 from marketloom.plans.evaluation import labelled_bars
 from marketloom.sources.inputs import Inputs
@@ -26,7 +26,7 @@ class LiveTopPicks:
         self._picks = store.table("live_top_picks/picks", period)
 
     def update(self, deliveries: DataFrame) -> None:
-        periods = self._scores.merge(deliveries, latest_scores)
+        periods = self._scores.merge(deliveries, latest_scores, SCORE_KEY)
         scores = self._scores.read(periods).where(IS_VALID)
         picks = aggregate(
             scores, ["model_name", "date"], candidates="count(*)", ticker=of_pick("ticker"), pred_prob="max(pred_prob)"
@@ -49,7 +49,7 @@ class LiveAccuracy:
         self._labels.replace(labels.where("future_3d_return IS NOT NULL").select("ticker", "date", "label"))
 
     def update(self, deliveries: DataFrame) -> None:
-        months = self._scores.merge(deliveries, latest_scores)
+        months = self._scores.merge(deliveries, latest_scores, SCORE_KEY)
         labels = self._labels.read(month[:4] for month in months)
         self._months.replace_parts(monthly_accuracy(self._scores.read(months).where(IS_VALID), labels), months)
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketloom.plans import evaluation, fundamentals
+from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
+from marketloom.sources.scratch import scratch_path
 from marketloom.sources.tables import BY_MONTH, Table
 from marketloom.streaming import bars, filings, final_states_sql, indicators, scores
 from marketloom.streaming.feed import follow
@@ -102,14 +104,14 @@ def test_indicators_resume_across_long_gaps_and_take_very_old_corrections(frame,
 
 
 def test_a_new_bar_reads_only_the_last_months_of_a_long_history(frame, store, monkeypatch):
-    job = indicators.LiveRollingIndicators(store, BY_MONTH)
+    job = indicators.LiveRollingIndicators(store, BY_MONTH, buckets=1)
     job.update(frame(made_up.random_walk("A", made_up.weekdays("2020-01-01", "2021-01-01"), 0), SCHEMAS[job.source]))
-    assert store.table("live_rolling_indicators").read(["context"]).count() == 22
+    assert store.table("live_rolling_indicators").read(["context_0"]).count() == 22
 
     opened, read = [], Table.read
     monkeypatch.setattr(Table, "read", lambda table, parts: opened.extend(parts) or read(table, parts))
     job.update(frame([quote("A", day(0), 1.0)], SCHEMAS[job.source]))
-    assert opened == ["2020-11", "2020-12", "context"]
+    assert opened == ["2020-11_0", "2020-12_0", "context_0"]
 
 
 def test_a_batch_leaves_the_files_of_other_years_alone(frame, store):
@@ -121,6 +123,42 @@ def test_a_batch_leaves_the_files_of_other_years_alone(frame, store):
     assert "part=2021" in untouched
 
 
+@pytest.mark.parametrize(
+    ("make_job", "sql", "revised"),
+    [
+        pytest.param(indicators.LiveRollingIndicators, final_states_sql.SHORT_WINDOW_INDICATORS, [23 + 22], id="rolling"),
+        pytest.param(indicators.LiveRecursiveIndicators, final_states_sql.LATEST_RECURSIVE_INDICATORS, [1, 3], id="recursive"),
+    ],
+)
+def test_one_old_correction_revises_one_ticker_and_leaves_other_buckets_alone(
+    frame, deliver, store, monkeypatch, make_job, sql, revised
+):
+    days = made_up.weekdays("2019-01-01", "2021-06-01")
+    quotes = [row for seed, ticker in enumerate("ABCDEF") for row in made_up.random_walk(ticker, days, seed)]
+    correction = quote("A", days[30], 1.0, hours=9999)
+    job = make_job(store, buckets=3)
+    job.update(frame(quotes, SCHEMAS[job.source]))
+    before = set(job.result().inputFiles())
+
+    written, upsert = [], Table.upsert
+    monkeypatch.setattr(Table, "upsert", lambda table, new, key: written.append(rows(new, "ticker")) or upsert(table, new, key))
+    job.update(frame([correction], SCHEMAS[job.source]))
+    assert written == [[("A",)] * count for count in revised]
+    rewritten = {path.split("part=")[1].split("/")[0] for path in before - set(job.result().inputFiles())}
+    assert len({part[-1] for part in rewritten}) == 1
+    assert not any(part.startswith(("2020", "2021")) for part in rewritten)
+    assert_same_rows(job.result().toArrow(), connect(deliver(daily_quotes=[*quotes, correction])).sql(sql).to_arrow_table(), 2)
+
+
+@pytest.mark.parametrize("name", ["quote_files", "coverage", "fundamentals"])
+def test_a_batch_leaves_nothing_in_scratch_space_or_the_cache(spark, frame, deliveries, odd_market, store, name):
+    job = JOBS[name][0](store, Inputs(spark, odd_market))
+    scratch = Location(spark, scratch_path(spark).rpartition("/")[0])
+    before = scratch.count("*"), spark.sparkContext._jsc.getPersistentRDDs().size()
+    job.update(frame(deliveries[job.source][:20], SCHEMAS[job.source]))
+    assert (scratch.count("*"), spark.sparkContext._jsc.getPersistentRDDs().size()) == before
+
+
 def test_a_re_score_hands_the_pick_on_and_a_fully_voided_date_disappears(frame, store):
     job = scores.LiveTopPicks(store)
 
