@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.numbers import parse_integer
 from marketloom.operators.matching import SHARES
-from marketloom.operators.resolution import LOOKUP, SHARE_MENTION, Resolver, read_answers, write_questions
+from marketloom.operators.resolution import (
+    LOOKUP,
+    SHARE_MENTION,
+    Resolver,
+    read_answers,
+    resolve_by_rule,
+    write_questions,
+)
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store, Table
 
@@ -37,11 +44,13 @@ class LanguageModel:
 
 
 def model_resolver(model: LanguageModel, store: Store) -> Resolver:
-    """A resolver that asks the model, and keeps its replies in the store."""
+    """A resolver that asks the model, and keeps its replies in the store. A concept without lines isn't asked about."""
 
     def resolve(candidates: DataFrame) -> DataFrame:
+        candidates = materialize(candidates)
         prompts = materialize(_with_prompts(write_questions(candidates), model).drop("question", "context"))
-        return _read_replies(prompts, _ask_unanswered(prompts, model, store.table("model_replies")))
+        answered = _read_replies(prompts, _ask_unanswered(prompts, model, store.table("model_replies")))
+        return answered.unionByName(resolve_by_rule(candidates.where("line_no IS NULL")).select(answered.columns))
 
     return resolve
 

@@ -42,14 +42,15 @@ def _hashed(cued: DataFrame) -> DataFrame:
     return HashingTF(inputCol="cues", outputCol="features", numFeatures=_SLOTS).transform(cued)
 
 
-def fit_ranker(candidates: DataFrame) -> Ranker:
+def fit_ranker(candidates: DataFrame, max_iterations: int = 30) -> Ranker:
     """Fit on the candidates whose `reviewed` is set; this takes both right and wrong ones."""
     marked = _with_cues(candidates.where("reviewed IS NOT NULL")).selectExpr("cues", "int(reviewed = concept) AS label")
     # Companies repeat their wordings quarter after quarter, so equal cases become one weighted row.
     cases = materialize(aggregate(marked, ["cues", "label"], copies="count(*)"))
     if not all(count_labels(cases)):
         return None
-    return LogisticRegression(weightCol="copies", regParam=1e-4, standardization=False, maxIter=30).fit(_hashed(cases))
+    regression = LogisticRegression(weightCol="copies", regParam=1e-4, standardization=False, maxIter=max_iterations)
+    return regression.fit(_hashed(cases))
 
 
 def choose_lines(candidates: DataFrame, ranker: Ranker) -> DataFrame:
@@ -84,12 +85,18 @@ def measure_choices(chosen: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def save_ranker(store: Store, ranker: Ranker) -> None:
-    """Write the ranker to a fresh folder, and only then name it as the current one."""
-    folder = None
+    """Write a newly fitted ranker to a fresh folder, then name it as the current one and say if it converged."""
+    record = {"folder": None}
     if ranker is not None:
-        folder = f"{_NAME}/{uuid4().hex}"
-        ranker.save(f"{store.path}/{folder}")
-    store.report(_NAME, [{"folder": folder}])
+        iterations, losses = ranker.summary.totalIterations, ranker.summary.objectiveHistory
+        record = {
+            "folder": f"{_NAME}/{uuid4().hex}",
+            "converged": iterations < ranker.getMaxIter(),
+            "iterations": iterations,
+            "last_losses": losses[-2:],
+        }
+        ranker.save(f"{store.path}/{record['folder']}")
+    store.report(_NAME, [record])
 
 
 def load_ranker(store: Store) -> Ranker:

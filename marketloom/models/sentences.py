@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +85,14 @@ def onnx_model(folder: str, window: int = 256) -> SentenceModelLoader:
 def letter_trigrams(size: int = 128) -> SentenceModel:
     """A model that needs no weights: hashed counts of three-letter runs, which survive misspelling."""
 
-    def encode(text: str) -> np.ndarray:
-        codes = np.frombuffer(f"  {text.lower()} ".encode(), np.uint8).astype(np.uint64)
+    def encode(texts: Sequence[str]) -> np.ndarray:
+        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(pa.array(texts, pa.string())), " ", "")
+        owners = np.repeat(np.arange(len(texts)), pc.binary_length(padded).to_numpy())
+        codes = np.frombuffer(padded.buffers()[2], np.uint8, len(owners)).astype(np.int64)
         codes[(codes < ord("a")) | ((codes > ord("z")) & (codes < 128))] = 0
-        trigrams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:])[codes[1:-1] > 0]
-        counts = np.bincount(((trigrams * 2_654_435_761 >> 20) % size).astype(int), minlength=size)
-        return counts / max(np.linalg.norm(counts), 1)
+        slots = ((codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * 2_654_435_761 >> 20) % size
+        cells = (owners[1:-1] * size + slots)[codes[1:-1] > 0]
+        counts = np.bincount(cells, minlength=len(texts) * size).reshape(-1, size)
+        return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
 
-    return lambda texts: np.array([encode(text) for text in texts])
+    return encode

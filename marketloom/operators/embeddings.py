@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import aggregate
 from marketloom.functions.numbers import finite
 from marketloom.functions.vectors import as_lists, as_matrix
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import fetch_if_small, materialize
 
 # Adds to the rows a `vector` for the named text column; null if the text can't be encoded.
@@ -41,7 +42,7 @@ def average_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int =
     """Add `known_tokens` and their mean `vector` to rows with distinct `text`, for any size of vocabulary."""
     exploded = texts.selectExpr("*", f"explode_outer({words('text')}) AS word")
     tokens = exploded.selectExpr("*", f"{ascii_lower('word')} AS token")
-    known = tokens.join(_vocabulary(word_vectors, size), "token", "left")
+    known = Lookup.measure(_vocabulary(word_vectors, size)).join_skewed(tokens, "left")
     mean = f"array({', '.join(f'avg(vector[{i}])' for i in range(size))})"
     return aggregate(
         known, texts.columns, known_tokens="int(count(vector))", vector=f"if(count(vector) > 0, {mean}, NULL)"
@@ -49,10 +50,13 @@ def average_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int =
 
 
 def stored_vector_encoder(embeddings: DataFrame) -> Encoder:
-    """Look texts up in a stored (text, vector) table. Spark splits a hot text as any skewed join key."""
+    """Look texts up in a stored (text, vector) table. A text that it doesn't hold is an error."""
+    stored = Lookup.measure(embeddings.selectExpr("text", "vector", "true AS is_held"))
 
     def encode(rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(embeddings.selectExpr(f"text AS {column}", "vector"), column, "left")
+        found = stored.named(column, "vector", "is_held").join_skewed(rows, "left")
+        complaint = f"raise_error(concat('no vector is stored for the text: ', {column}))"
+        return found.selectExpr("* EXCEPT (vector, is_held)", f"if(is_held OR {column} IS NULL, vector, {complaint}) AS vector")
 
     return encode
 
@@ -70,29 +74,51 @@ def distinct_text_encoder(embed: Callable[[DataFrame], DataFrame]) -> Encoder:
 def word_vector_encoder(
     word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE, broadcast_words: int = _BROADCAST_WORDS
 ) -> Encoder:
-    """Encode a text as the mean vector of its known words.
+    """Encode a text as the sum of its known words' vectors, which points the same way as their mean.
 
     A vocabulary of up to `broadcast_words` is sent to the texts, which then need no shuffle. A
     larger one is joined to the distinct texts instead.
     """
     vocabulary = fetch_if_small(_vocabulary(word_vectors, size), broadcast_words)
     if vocabulary is None:
-        return distinct_text_encoder(lambda texts: average_word_vectors(texts, word_vectors, size))
+        return distinct_text_encoder(lambda texts: _as_sums(average_word_vectors(texts, word_vectors, size), "text"))
     shared = word_vectors.sparkSession.sparkContext.broadcast(
         (vocabulary["token"].combine_chunks(), as_matrix(vocabulary["vector"], size))
     )
 
     @F.arrow_udf("array<double>")
-    def mean_vector(word_lists: pa.Array) -> pa.Array:
+    def summed_vector(word_lists: pa.Array) -> pa.Array:
         tokens, vectors = shared.value
         found = pc.index_in(pc.ascii_lower(word_lists.flatten()), tokens)
         texts = pc.list_parent_indices(word_lists).filter(found.is_valid()).to_numpy()
         found = found.drop_null().to_numpy()
-        counts = np.bincount(texts, minlength=len(word_lists))
         sums = np.column_stack([np.bincount(texts, component[found], len(word_lists)) for component in vectors.T])
-        return as_lists(sums / np.maximum(counts, 1)[:, None], missing=counts == 0)
+        return as_lists(sums.astype(float), missing=np.bincount(texts, minlength=len(word_lists)) == 0)
 
-    return lambda rows, column: rows.withColumn("vector", mean_vector(F.expr(words(column))))
+    return lambda rows, column: rows.withColumn("vector", summed_vector(F.expr(words(column))))
+
+
+def label_reusing_encoder(label_embeddings: DataFrame, word_vectors: DataFrame) -> Encoder:
+    """`word_vector_encoder`, except that a line's label is taken from a (label, known_tokens, vector) table.
+
+    The words of the rest of the line are added to it. A label that the table lacks is encoded afresh.
+    """
+    afresh, labels = word_vector_encoder(word_vectors), Lookup.measure(_as_sums(label_embeddings, "label"))
+
+    def encode(rows: DataFrame, column: str) -> DataFrame:
+        if column != "line_text":
+            return afresh(rows, column)
+        found = labels.named("label", "label_vector").join_skewed(rows, "left")
+        without_label = "overlay(line_text, '', instr(line_text, 'label=') + length('label='), length(label))"
+        encoded = afresh(found.selectExpr("*", f"if(label_vector IS NULL, line_text, {without_label}) AS rest"), "rest")
+        total = "coalesce(zip_with(vector, label_vector, (a, b) -> a + b), vector, label_vector)"
+        return encoded.selectExpr("* EXCEPT (rest, vector, label_vector)", f"{total} AS vector")
+
+    return encode
+
+
+def _as_sums(means: DataFrame, key: str) -> DataFrame:
+    return means.selectExpr(key, "transform(vector, x -> x * known_tokens) AS vector")
 
 
 def encode_phrases(spark: SparkSession, phrases: Sequence[str], encoder: Encoder) -> np.ndarray:

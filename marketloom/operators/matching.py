@@ -5,7 +5,9 @@ wording or a ticker is.
 """
 
 from datetime import date
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +15,33 @@ from pyspark.sql import functions as F
 from marketloom.operators.embeddings import Encoder, encode_phrases, similarities
 from marketloom.operators.statements import FILING, STATEMENT_KEY, STATEMENTS, explode_headings, split_statements
 from marketloom.settings import FILINGS_SINCE
-from marketloom.sources.scratch import fetch_if_small
+from marketloom.sources.scratch import fetch_if_small, materialize
 
 # What the heading of the column that describes a statement's lines is compared with.
 DESCRIPTION_PHRASE = "concept or details or description"
 SHARES = "shares_outstanding"
 SHORTLIST_SIZE = 3
 
-_MOST_CONCEPTS = 1000
+_CONCEPTS_PER_BLOCK = 1000
 # Similarities that agree to nine decimals tie.
 _MOST_SIMILAR_FIRST = "rint(similarity * 1e9) DESC"
 
 
 class LineMatcher:
-    """Matches statement lines to the concepts of a (concept, statement, phrase) table."""
+    """Matches statement lines to the concepts of a (concept, statement, phrase) table, block by block."""
 
     def __init__(self, concepts: DataFrame, encoder: Encoder, since: date = FILINGS_SINCE) -> None:
-        listed = fetch_if_small(concepts.select("concept", "statement", "phrase"), _MOST_CONCEPTS)
-        if listed is None:
-            raise ValueError(f"each line is compared with every concept; match at most {_MOST_CONCEPTS} at a time")
         spark = concepts.sparkSession
-        vectors = encode_phrases(spark, [DESCRIPTION_PHRASE, *listed["phrase"].to_pylist()], encoder)
         self._encoder = encoder
         self._since = since
-        self._description_vector, self._concept_vectors = vectors[:1], vectors[1:]
-        self._statements = list(dict.fromkeys([*STATEMENTS, *listed["statement"].to_pylist()]))
-        numbers = pa.array(range(len(listed)), pa.int32())
-        self._concepts = spark.createDataFrame(listed.append_column("concept_no", numbers))
+        self._statements = list(STATEMENTS)
+        self._blocks: list[tuple[DataFrame, np.ndarray]] = []
+        for block in _in_blocks(concepts.select("concept", "statement", "phrase")):
+            vectors = encode_phrases(spark, [DESCRIPTION_PHRASE, *block["phrase"].to_pylist()], encoder)
+            numbers = pa.array(range(len(block)), pa.int32())
+            self._description_vector = vectors[:1]
+            self._statements = list(dict.fromkeys([*self._statements, *block["statement"].to_pylist()]))
+            self._blocks.append((spark.createDataFrame(block.append_column("concept_no", numbers)), vectors[1:]))
 
     def description_columns(self, filings: DataFrame) -> DataFrame:
         """Per statement with headings, the one most like a description; the earliest of equals."""
@@ -74,14 +76,28 @@ class LineMatcher:
         A pair without any line keeps one row whose `line_no` is null.
         """
         encoded = self._encoder(self.described_lines(filings), "line_text")
-        lines = encoded.withColumn("similarities", similarities(self._concept_vectors)).drop("vector")
-        # Lines are shuffled once each, before they are paired with concepts; all later steps reuse that.
-        pairs = lines.repartition("filing_id").join(F.broadcast(self._concepts), "statement").selectExpr(
-            "* EXCEPT (similarities, concept_no)", "similarities[concept_no] AS similarity"
-        )
-        group = "PARTITION BY filing_id, statement, concept"
-        placed = pairs.selectExpr("*", f"row_number() OVER ({group} ORDER BY {_MOST_SIMILAR_FIRST}, line_no) AS place")
-        return placed.where(f"place <= {size}")
+        if len(self._blocks) > 1:
+            encoded = materialize(encoded)
+        return reduce(DataFrame.union, (_best_lines(encoded, *block, size) for block in self._blocks))
+
+
+def _in_blocks(concepts: DataFrame) -> list[pa.Table]:
+    """The concepts in blocks that are small enough to broadcast, and to compare with a line at once."""
+    if (listed := fetch_if_small(concepts, _CONCEPTS_PER_BLOCK)) is not None:
+        return [listed]
+    blocks = concepts.count() // _CONCEPTS_PER_BLOCK + 1
+    return [concepts.where(f"pmod(xxhash64(concept), {blocks}) = {block}").toArrow() for block in range(blocks)]
+
+
+def _best_lines(encoded: DataFrame, concepts: DataFrame, vectors: np.ndarray, size: int) -> DataFrame:
+    lines = encoded.withColumn("similarities", similarities(vectors)).drop("vector")
+    # Lines are shuffled once each, before they are paired with concepts; all later steps reuse that.
+    pairs = lines.repartition("filing_id").join(F.broadcast(concepts), "statement").selectExpr(
+        "* EXCEPT (similarities, concept_no)", "similarities[concept_no] AS similarity"
+    )
+    group = "PARTITION BY filing_id, statement, concept"
+    placed = pairs.selectExpr("*", f"row_number() OVER ({group} ORDER BY {_MOST_SIMILAR_FIRST}, line_no) AS place")
+    return placed.where(f"place <= {size}")
 
 
 def shortlisted(candidates: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ share count as `shares`. A failed lookup gives 0 and says why; it never stops ot
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
 from marketloom.functions.numbers import parse_decimal, parse_integer, ratio
 from marketloom.operators.embeddings import ascii_lower
+from marketloom.operators.lookups import Lookup
 from marketloom.operators.matching import SHARES, shortlisted
 from marketloom.operators.statements import FILING
 
@@ -116,9 +116,8 @@ def count_wordings(lookups: DataFrame) -> DataFrame:
 
 def with_concept_shares(wordings: DataFrame) -> DataFrame:
     """Add each wording's `share` of its concept's filings. Reads `wordings` twice."""
-    # One total per concept, and the matcher bounds their number.
-    totals = F.broadcast(aggregate(wordings, ["concept"], total="sum(filing_count)"))
-    return wordings.join(totals, "concept").selectExpr(*wordings.columns, "filing_count / total AS share")
+    totals = Lookup.store(aggregate(wordings, ["concept"], total="sum(filing_count)"))
+    return totals.join_skewed(wordings).selectExpr(*wordings.columns, "filing_count / total AS share")
 
 
 def marked_cases(statements: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.columns import aggregate
 from marketloom.operators import coverage, measures, resolution, statements
 from marketloom.operators.bars import BAR_KEY, latest_bars
-from marketloom.operators.embeddings import Encoder, average_word_vectors, word_vector_encoder
+from marketloom.operators.embeddings import Encoder, average_word_vectors, label_reusing_encoder, word_vector_encoder
+from marketloom.operators.lookups import Lookup
 from marketloom.operators.matching import SHARES, LineMatcher, shortlisted
 from marketloom.operators.resolution import Resolver
 from marketloom.operators.statements import STATEMENT_KEY
@@ -22,6 +23,7 @@ from marketloom.sources.tables import Store
 FILING_MEASURES = "filing_measures"
 FAILED_LOOKUPS = "failed_lookups"
 UNREADABLE_FILINGS = "unreadable_filings"
+LABEL_EMBEDDINGS = "label_embeddings"
 
 
 def line_matcher(inputs: Inputs, since: date = FILINGS_SINCE, encoder: Encoder | None = None) -> LineMatcher:
@@ -52,8 +54,7 @@ def _lines(inputs: Inputs) -> DataFrame:
 
 
 def _filings_of(inputs: Inputs, tickers: DataFrame) -> DataFrame:
-    """Spark broadcasts a stored list that it finds small; otherwise its skew join splits a hot ticker."""
-    return inputs["filings"].join(tickers, "ticker", "left_semi")
+    return Lookup.measure(tickers.select("ticker")).join_skewed(inputs["filings"], "semi")
 
 
 def statements_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,11 +70,14 @@ def approx_label_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a vector for every distinct statement label: the mean of its known words' vectors."""
+    """Store a vector for every distinct statement label: the mean of its known words' vectors.
+
+    `concept_shortlist` reuses them from the same `out_dir`, as does any job given `label_reusing_encoder`.
+    """
     inputs = Inputs(spark, data_dir)
     labels = _lines(inputs).where("label IS NOT NULL").selectExpr("label AS text")
     vectors = average_word_vectors(aggregate(labels, ["text"], line_count="count(*)"), inputs["word_vectors"])
-    return Store(spark, out_dir).table("label_embeddings").replace(vectors).withColumnRenamed("text", "label")
+    return Store(spark, out_dir).table(LABEL_EMBEDDINGS).replace(vectors.withColumnRenamed("text", "label"))
 
 
 def description_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +93,17 @@ def line_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(*STATEMENT_KEY, "line_no", "line_text", "value_text")
 
 
-def concept_shortlist(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
-    """Shortlist, per filing and concept, the three lines most similar to the concept's phrase."""
-    shortlist = shortlisted(candidates(Inputs(spark, data_dir), encoder))
+def concept_shortlist(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Shortlist, per filing and concept, the three lines most similar to the concept's phrase.
+
+    Without an `encoder`, label vectors that are stored in `out_dir` are reused.
+    """
+    inputs = Inputs(spark, data_dir)
+    if encoder is None and out_dir and (labels := Store(spark, out_dir).table(LABEL_EMBEDDINGS)).exists():
+        encoder = label_reusing_encoder(labels.read(), inputs["word_vectors"])
+    shortlist = shortlisted(candidates(inputs, encoder))
     return shortlist.selectExpr("filing_id", "concept", "place", "line_no", "similarity")
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from marketloom.models import answering, line_ranker, sentences
 from marketloom.operators import measures
@@ -68,6 +69,34 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_shortlist(spark, odd
     assert_same_rows(fundamentals.concept_shortlist(spark, odd_market, encoder).toArrow(), expected, 3)
 
 
+@pytest.mark.parametrize("market", ["tiny_market", "odd_market"])
+def test_stored_label_vectors_give_the_same_shortlist_and_missing_ones_are_encoded(request, spark, store, market):
+    data_dir = request.getfixturevalue(market)
+    labels = fundamentals.label_embeddings(spark, data_dir, store.path)
+    store.table(fundamentals.LABEL_EMBEDDINGS).replace(labels.where("pmod(hash(label), 4) > 0"))
+    shortlist = fundamentals.concept_shortlist(spark, data_dir, out_dir=store.path)
+    assert any(fundamentals.LABEL_EMBEDDINGS in path for path in shortlist.inputFiles())
+    assert_same_rows(shortlist.toArrow(), connect(data_dir).sql(fundamentals_sql.CONCEPT_SHORTLIST).to_arrow_table(), 3)
+
+
+def test_a_text_without_a_stored_vector_is_an_error(frame):
+    encoder = stored_vector_encoder(frame([("seen", [1.0])], "text string, vector array<double>"))
+    assert rows(encoder(frame([("seen",), (None,)], "heading string"), "heading")) == [(None, None), ("seen", [1])]
+    with pytest.raises(PySparkException, match="no vector is stored for the text: unseen"):
+        encoder(frame([("unseen",)], "heading string"), "heading").collect()
+
+
+def test_more_concepts_than_fit_a_block_are_all_matched(spark, deliver):
+    sheet = statement(("Total assets", ["1", ""]), ("Debt", ["2", ""]))
+    data_dir = deliver(
+        filings=[filing(1, "A", day(0), sheet, statement())],
+        concepts=[(f"{number:04}", "balance_sheet", ["total assets", "debt"][number % 2]) for number in range(1001)],
+        word_vectors=made_up.word_vectors(),
+    )
+    amounts = rows(fundamentals.concept_resolve(spark, data_dir), "concept", "amount")
+    assert amounts == [(f"{number:04}", 1 + number % 2) for number in range(1001)]
+
+
 @pytest.mark.parametrize("market", ["small_market", "odd_market"])
 def test_label_variety_is_close_to_the_exact_counts(request, spark, market):
     data_dir = request.getfixturevalue(market)
@@ -129,17 +158,18 @@ def test_model_replies_are_checked_kept_and_only_failed_calls_are_repeated(spark
 
         model = answering.LanguageModel("scripted", lambda: reply_to, tasks=2, calls_per_task=2, prompts_per_slice=5)
         lookups = resolvers.language_model_resolve(spark, data_dir, store.path, model)
-        return rows(lookups.where("filing_id = 2 AND status != 'no_line'").drop("filing_id"))
+        return rows(lookups.where("filing_id = 2").drop("filing_id"))
 
     answered = [
+        *((concept, None, 0, 0, "no_line") for concept in ("cash", "income_tax", "operating_income", "pretax_income")),
         ("shares_outstanding", None, 0, 4200, "ok"),
         ("total_assets", 0, 100, 0, "ok"),
         ("total_equity", None, 0, 0, "bad_reply"),
         ("total_liabilities", None, 0, 0, "off_list"),
     ]
-    assert run(tmp_path / "first", None) == [("long_term_debt", None, 0, 0, "call_failed"), *answered]
+    assert run(tmp_path / "first", None) == sorted([("long_term_debt", None, 0, 0, "call_failed"), *answered])
     assert set(Counter((tmp_path / "first").read_text().splitlines()).values()) == {1}
-    assert run(tmp_path / "second", "3") == [("long_term_debt", 3, 103, 0, "ok"), *answered]
+    assert run(tmp_path / "second", "3") == sorted([("long_term_debt", 3, 103, 0, "ok"), *answered])
     assert (tmp_path / "second").read_text() == "What is the index of the debt?\n"
 
 
