@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.columns import aggregate
+from marketloom.functions.columns import aggregate, before_expanding
 from marketloom.operators.features import FEATURES, holds_no_null
 from marketloom.operators.folds import TEST, TRAIN
 from marketloom.settings import SEQUENCE_LENGTH
@@ -36,14 +36,38 @@ def mark_samples(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     return numbered.selectExpr("*", f"row_no >= {length} AS is_sample")
 
 
+def _steps(in_order: str, oldest: int, newest: int) -> str:
+    """SQL for the features of the rows so many back, oldest first."""
+    return f"array({', '.join(f'lag(features, {back}) OVER ({in_order})' for back in range(oldest, newest - 1, -1))})"
+
+
 def build_sequences(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The samples: `x`, oldest step first, takes the place of `features`, and `is_whole` is added."""
-    steps = ", ".join(f"lag(features, {back}) OVER ({_IN_ORDER})" for back in range(length, 0, -1))
     columns = ["x" if name == "features" else f"`{name}`" for name in rows.columns]
-    samples = mark_samples(rows, length).selectExpr("*", f"array({steps}) AS x").where("is_sample")
+    samples = mark_samples(rows, length).selectExpr("*", f"{_steps(_IN_ORDER, length, 1)} AS x").where("is_sample")
     return samples.selectExpr(*columns, "is_whole")
 
 
+def sequences_up_to(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The same for the day after each row of one fold, which has no row yet: `x` ends with the row itself."""
+    in_order = "PARTITION BY ticker ORDER BY date"
+    whole_steps = f"count_if({holds_no_null('features')}) OVER ({in_order} ROWS {length - 1} PRECEDING)"
+    sequences = rows.selectExpr(
+        "* EXCEPT (features)",
+        f"{_steps(in_order, length - 1, 0)} AS x",
+        f"{whole_steps} = {length} AS is_whole",
+        f"row_number() OVER ({in_order}) AS rows_so_far",
+    )
+    return sequences.where(f"rows_so_far >= {length}").drop("rows_so_far")
+
+
+def summarize_steps(samples: DataFrame) -> DataFrame:
+    """Replace each sample's `x` by a `summary`: its last step, and then every feature's mean over all steps."""
+    totals = "aggregate(x, array_repeat(0D, size(x[0])), (sums, step) -> zip_with(sums, step, (a, b) -> a + b))"
+    summary = f"concat(CAST(element_at(x, -1) AS ARRAY<DOUBLE>), transform({totals}, total -> total / size(x)))"
+    return samples.selectExpr("* EXCEPT (x)", f"{summary} AS summary")
+
+
 def last_steps(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The samples with only their most recent step, as `last_step`, and `is_whole`."""
     marked = mark_samples(rows, length).selectExpr("*", f"lag(features) OVER ({_IN_ORDER}) AS last_step")
@@ -115,21 +139,32 @@ def deal_batches(rows: DataFrame, seed: int = 0, batch_size: int = 64, length: i
     Shards multiply with the samples, so none outgrows a task. Train samples are ordered by a seeded
     hash of their key, which is the same on every retry; the others by ticker and date.
     """
-    sizes = aggregate(rows, ["fold", "split", "ticker"], samples=f"greatest(count(*) - {length}, 0)")
-    totals = aggregate(sizes, ["fold", "split"], samples="sum(samples)").collect()
-    shards = {(total.fold, total.split): count_shards(total.samples) for total in totals}
-
     samples = rows.selectExpr(*SAMPLE_KEY, _ROW_NO).where(f"row_no >= {length}")
-    dealt = samples.selectExpr("*", f"{_run('row_no', length)} AS run").selectExpr(*SAMPLE_KEY, _shard(shards, seed))
-    order = f"if(split = '{TRAIN}', xxhash64({seed}L, ticker, date), 0), ticker, date"
-    placed = dealt.selectExpr("*", f"row_number() OVER (PARTITION BY fold, split, shard ORDER BY {order}) - 1 AS place")
-    return placed.selectExpr(
-        *SAMPLE_KEY, "shard", f"int(place DIV {batch_size}) AS batch_no", f"place % {batch_size} AS slot"
-    )
+    runs = samples.selectExpr("*", f"{_run('row_no', length)} AS run")
+    return _into_batches(runs.selectExpr(*SAMPLE_KEY, _shard(_shard_counts(rows, length), seed)), seed, batch_size)
+
 
+def fill_batches(rows: DataFrame, seed: int = 0, batch_size: int = 64, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """One row per batch of `deal_batches`, with its samples' inputs `x` and `labels` in slot order.
 
-def fill_batches(dealt: DataFrame, sequences: DataFrame) -> DataFrame:
-    """One row per dealt batch, with its samples' inputs `x` and `labels` in slot order."""
+    The rows reach their shard flat. Sequences are built there, and never shuffled.
+    """
+    dealt = deal_rows(mark_samples(rows, length), _shard_counts(rows, length), seed, length)
+    steps = _steps("PARTITION BY fold, split, shard, ticker, run ORDER BY row_no", length, 1)
+    shards = before_expanding(dealt, "fold", "split", "shard")
+    samples = shards.selectExpr(*SAMPLE_KEY, "shard", "label", "is_sample", f"{steps} AS x").where("is_sample")
     batch = ["fold", "split", "shard", "batch_no"]
-    batches = aggregate(dealt.join(sequences, SAMPLE_KEY), batch, samples="sort_array(collect_list((slot, x, label)))")
-    return batches.selectExpr(*batch, "samples.x AS x", "samples.label AS labels")
+    batches = aggregate(_into_batches(samples, seed, batch_size), batch, samples="sort_array(collect_list((slot, x, label)))")
+    return batches.selectExpr(*batch, "samples.x AS x", "CAST(samples.label AS ARRAY<TINYINT>) AS labels")
+
+
+def _shard_counts(rows: DataFrame, length: int) -> ShardCounts:
+    sizes = aggregate(rows, ["fold", "split", "ticker"], samples=f"greatest(count(*) - {length}, 0)")
+    totals = aggregate(sizes, ["fold", "split"], samples="sum(samples)").collect()
+    return {(total.fold, total.split): count_shards(total.samples) for total in totals}
+
+
+def _into_batches(samples: DataFrame, seed: int, batch_size: int) -> DataFrame:
+    order = f"if(split = '{TRAIN}', xxhash64({seed}L, ticker, date), 0), ticker, date"
+    placed = samples.selectExpr("*", f"row_number() OVER (PARTITION BY fold, split, shard ORDER BY {order}) - 1 AS place")
+    return placed.selectExpr("* EXCEPT (place)", f"int(place DIV {batch_size}) AS batch_no", f"place % {batch_size} AS slot")
