@@ -5,7 +5,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +14,18 @@ from marketloom.models import answering, line_ranker, sentences
 from marketloom.models.lstm import Network
 from marketloom.models.scoring import saved_network
 from marketloom.models.training import Training
-from marketloom.operators.features import as_model_rows
 from marketloom.operators.folds import WalkForward
 from marketloom.operators.resolution import Resolver, resolve_by_rule
 from marketloom.plans import (
     backtest,
     datasets,
     evaluation,
+    factors,
     fundamentals,
     landing,
     modelling,
     prices,
+    refresh,
     resolvers,
     technicals,
     walk_forward,
@@ -41,21 +41,21 @@ Arguments = argparse.Namespace
 
 _QUERY_MODULES = (
     *(prices, landing, technicals, fundamentals, resolvers, datasets, modelling, backtest, walk_forward, evaluation),
-    *(bars, indicators, filings, scores),
+    *(refresh, factors, bars, indicators, filings, scores),
 )
 
 _PERIODS = {"day": BY_DAY, "month": BY_MONTH, "year": BY_YEAR}
 
-# Each is made from the store, the static tables and the period.
-_LIVE_JOBS: dict[str, Callable[[Store, Inputs, str], feed.LiveJob]] = {
-    "bars": lambda store, _, period: bars.LiveBars(store, period),
-    "quote-files": lambda store, _, period: bars.LiveQuoteFiles(store, period),
-    "coverage": lambda store, inputs, _: bars.LiveCoverage(store, inputs["constituents"]),
-    "rolling-indicators": lambda store, _, period: indicators.LiveRollingIndicators(store, period),
-    "recursive-indicators": lambda store, _, period: indicators.LiveRecursiveIndicators(store, period),
-    "fundamentals": lambda store, inputs, _: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs)),
-    "top-picks": lambda store, _, period: scores.LiveTopPicks(store, period),
-    "accuracy": lambda store, inputs, _: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
+# Each is made from the store, the static tables, the period and the number of buckets.
+_LIVE_JOBS: dict[str, Callable[[Store, Inputs, str, int], feed.LiveJob]] = {
+    "bars": lambda store, _, *layout: bars.LiveBars(store, *layout),
+    "quote-files": lambda store, _, *layout: bars.LiveQuoteFiles(store, *layout),
+    "coverage": lambda store, inputs, _, buckets: bars.LiveCoverage(store, inputs["constituents"], buckets=buckets),
+    "rolling-indicators": lambda store, _, *layout: indicators.LiveRollingIndicators(store, *layout),
+    "recursive-indicators": lambda store, _, *layout: indicators.LiveRecursiveIndicators(store, *layout),
+    "fundamentals": lambda store, inputs, _, n: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs), n),
+    "top-picks": lambda store, _, period, __: scores.LiveTopPicks(store, period),
+    "accuracy": lambda store, inputs, *_: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
 }
 
 
@@ -76,6 +76,12 @@ def _prices(spark: SparkSession, args: Arguments) -> None:
     prices.price_ingest(spark, args.data, args.store, Period(args.start, args.end), args.missing_day_limit)
 
 
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store bars and the accepted list from CSV and JSON quote files, quarantining broken records."""
+    listed, history = Inputs(spark, args.data)["constituents"], Period(args.start, args.end)
+    return prices.ingest_quote_feed(args.files, listed, Store(spark, args.store), history, args.missing_day_limit)
+
+
 def _fundamentals(spark: SparkSession, args: Arguments) -> None:
     """Store ten fundamental measures for every accepted ticker and calendar day."""
     store = Store(spark, args.store)
@@ -105,18 +111,39 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score the stored test rows with saved networks, and judge the daily top pick."""
+    """Score the stored test rows with saved networks, and judge the daily top picks."""
+    store = Store(spark, args.store)
+    folds, saved = _folds(store, args), _saved_weights(store, args)
+    return backtest.evaluate_folds(store, args.year, folds, saved, saved_network(saved), args.top).orderBy("fold")
+
+
+def _portfolios(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Backtest portfolios of the best-scored tickers through the stored folds, day by day."""
     store = Store(spark, args.store)
     folds, saved = _folds(store, args), _saved_weights(store, args)
-    return backtest.evaluate_folds(store, args.year, folds, saved, saved_network(saved)).orderBy("fold")
+    days = backtest.backtest_folds(store, args.year, folds, saved, saved_network(saved), args.sizes)
+    return days.orderBy("k", "date")
 
 
 def _signals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank the current tickers for the next trading day with the newest saved network."""
     store = Store(spark, args.store)
-    table, scalers = store.table(technicals.INDICATORS).read(), datasets.scalers_table(store, args.year).read()
     saved = _saved_weights(store, args)
-    return backtest.rank_tickers(store, as_model_rows(table), scalers, saved, saved_network(saved)).orderBy("place")
+    return backtest.rank_tickers(store, args.year, saved, saved_network(saved)).orderBy("place")
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored indicators up to date with landed quote files and newly admitted tickers."""
+    inputs = Inputs(spark, args.data)
+    listed = read_ticker_file(spark, args.tickers).distinct() if args.tickers else None
+    tickers = None if listed is None else listed.join(inputs["constituents"], "ticker", "left")
+    refresh.refresh_indicators(inputs, Store(spark, args.store), args.end, tickers)
+
+
+def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take in landed quote files, refresh the indicators, and rank the tickers of each new day."""
+    signals = refresh.daily_signal_run(spark, args.data, args.store, Period(args.start, args.end), args.year)
+    return signals.orderBy(signals.as_of.desc(), "place")
 
 
 def _walk_forward(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -131,7 +158,7 @@ def _walk_forward(spark: SparkSession, args: Arguments) -> DataFrame:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from Parquet files that land in a folder."""
     store = Store(spark, args.store)
-    job = _LIVE_JOBS[args.job](store, Inputs(spark, args.data), _PERIODS[args.period])
+    job = _LIVE_JOBS[args.job](store, Inputs(spark, args.data), _PERIODS[args.period], args.buckets)
     progress = store.folder / f"progress/{args.job}"
     feed.follow(spark, job, args.landing, progress.path, args.files_per_batch, args.every)
 
@@ -156,7 +183,7 @@ def _walk(args: Arguments) -> WalkForward:
 
 def _training(args: Arguments) -> Training:
     network = Network(units=args.units, dense_units=args.dense_units)
-    return replace(args.training, network=network, epochs=args.epochs, shards=args.shards, seed=args.seed)
+    return Training(network, args.epochs, workers=args.workers, batches_per_round=args.batches_per_round, seed=args.seed)
 
 
 def _folds(store: Store, args: Arguments) -> list[int]:
@@ -179,12 +206,13 @@ def _add_period(parser: argparse.ArgumentParser, default: Period) -> None:
     parser.add_argument("--end", type=date.fromisoformat, default=default.end, help="last day")
 
 
-def _add_training(parser: argparse.ArgumentParser, default: Training) -> None:
-    parser.set_defaults(training=default)
+def _add_training(parser: argparse.ArgumentParser) -> None:
+    default = Training()
     parser.add_argument("--units", type=int, default=default.network.units, help="LSTM units")
     parser.add_argument("--dense-units", type=int, default=default.network.dense_units, help="ReLU units")
     parser.add_argument("--epochs", type=int, default=default.epochs, help="most epochs per fold")
-    parser.add_argument("--shards", type=int, default=default.shards, help="tasks per fold; large folds get more")
+    parser.add_argument("--workers", type=int, default=default.workers, help="tasks that train a fold side by side")
+    parser.add_argument("--batches-per-round", type=int, default=default.batches_per_round, help="between averagings")
     parser.add_argument("--seed", type=int, default=default.seed, help="for initial weights, shuffling and dropout")
 
 
@@ -203,27 +231,35 @@ def _parser() -> argparse.ArgumentParser:
     indicator, dataset = command("indicators", _indicators), command("datasets", _datasets)
     train, evaluate, signals = command("train", _train), command("evaluate", _evaluate), command("signals", _signals)
     study, follow, query = command("walk-forward", _walk_forward), command("follow", _follow), command("query", _query)
+    text_feed, portfolios = command("feed", _feed), command("portfolios", _portfolios)
+    update, daily = command("refresh", _refresh), command("daily", _daily)
 
-    for options in (price, fundamental, study, query):
+    for options in (price, fundamental, study, query, text_feed, update, daily):
         options.add_argument("--data", required=True, help="folder of delivered tables")
-    for options in (price, fundamental, indicator, dataset, train, evaluate, signals, study, follow):
+    for options in set(commands.choices.values()) - {query}:
         options.add_argument("--store", required=True, help="folder in which the jobs keep their tables")
-    for options in (price, study):
+    for options in (price, study, text_feed):
         _add_period(options, settings.PRICE_HISTORY)
         options.add_argument(
             "--missing-day-limit", type=int, default=settings.MISSING_DAY_LIMIT, help="missing weekdays that reject"
         )
-    for options in (dataset, train, evaluate, signals, study):
+    for options in (dataset, train, evaluate, signals, study, portfolios, daily):
         options.add_argument("--year", type=int, default=settings.TEST_YEAR, help="year to test on")
     for options in (dataset, study):
         for split in ("train", "validation", "test"):
             options.add_argument(f"--{split}-dates", type=int, default=getattr(WalkForward, split), help="per fold")
-    for options in (train, evaluate):
+    for options in (train, evaluate, portfolios):
         options.add_argument("--folds", type=int, nargs="+", help="fold numbers, if not all")
-    for options in (evaluate, signals):
+    for options in (evaluate, signals, portfolios):
         options.add_argument("--weights-from", help="folder with a model_weights table, if not the trained ones")
-    _add_training(train, Training())
-    _add_training(study, walk_forward.QUICK_TRAINING)
+    for options in (train, study):
+        _add_training(options)
+    evaluate.add_argument("--top", type=int, default=1, help="tickers picked each day")
+    portfolios.add_argument("--sizes", type=int, nargs="+", default=[1, 3, 10], help="tickers in each portfolio")
+    text_feed.add_argument("--files", required=True, help="folder of files or folders named *.csv or *.json")
+    update.add_argument("--end", type=date.fromisoformat, default=settings.LANDED_UNTIL, help="last day")
+    update.add_argument("--tickers", help="JSON list of the tickers to hold, if not all constituents")
+    _add_period(daily, Period(settings.PRICE_HISTORY.end, settings.LANDED_UNTIL))
     indicator.add_argument("--rate-periods", type=int, default=1, help="252 makes the annual risk-free rate daily")
 
     _add_period(fundamental, settings.FUNDAMENTAL_DAYS)
@@ -239,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder in which the files land")
     follow.add_argument("--data", default=".", help="folder of the static tables that some jobs need")
     follow.add_argument("--period", choices=_PERIODS, default="month", help="unit in which a new table is rewritten")
+    follow.add_argument("--buckets", type=int, default=64, help="hash buckets of a new table's tickers")
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")
 

@@ -1,8 +1,10 @@
 """Walk-forward datasets: folds, scaled and labelled rows, and the sequences that models read."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ from marketloom.operators.folds import (
     number_fold_rows,
 )
 from marketloom.operators.labels import label_by_median
+from marketloom.operators.lookups import Lookup
 from marketloom.operators.scaling import apply_scalers, fit_scalers
 from marketloom.operators.sequences import SAMPLE_KEY
 from marketloom.plans import prices, technicals
@@ -30,12 +33,23 @@ from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store, Table
 
+# The fewest trading dates that a whole year is expected to have.
+_DATES_PER_YEAR = 240
+
+
+class StaleScalers(RuntimeError):
+    """The stored scalers aren't those with which the stored folds were scaled."""
+
 
 class Universe:
-    """The accepted tickers of a folder of deliveries, screened once for all that follows from them."""
+    """The accepted tickers of a folder of deliveries, screened once for all that follows from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.inputs = Inputs(spark, data_dir)
+    If `out_dir` holds an indicator table, the dates and model rows are read from it instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+        self.inputs, self.store = Inputs(spark, data_dir), Store(spark, out_dir)
+        self.has_indicators = out_dir is not None and technicals.indicators_table(self.store).exists()
 
     @cached_property
     def _masks(self) -> DataFrame:
@@ -48,23 +62,38 @@ class Universe:
         return self._masks.join(self.tickers(), "ticker", "left_semi")
 
     def dates(self) -> DataFrame:
+        if self.has_indicators:
+            return technicals.indicators_table(self.store).read().select("date").distinct()
         return coverage.quoted_dates(self.quoted_days())
 
     def folds(self, year: int) -> Folds:
-        return Folds.cut(self.dates(), WalkForward(year))
+        walk = WalkForward(year)
+        return cut_stored_folds(self.store, walk) if self.has_indicators else Folds.cut(self.dates(), walk)
 
     def bar_keys(self) -> DataFrame:
         return coverage.bar_keys(self._masks, self.tickers())
 
     def bars(self) -> DataFrame:
-        return prices.daily_bars(self.inputs, self.tickers())
-
-    def panel(self) -> DataFrame:
-        return technicals.accepted_panel(self.inputs, self.tickers())
+        return prices.daily_bars(self.inputs, Lookup.store(self.tickers()))
 
     def model_rows(self, folds: Folds, and_last: int = 0) -> DataFrame:
-        """The model rows of the folds' dates, and of each ticker's last few bars."""
-        return build_model_rows(self.panel(), Excerpt(folds.span, and_last))
+        """The model rows of the folds' dates. Where they are computed, each ticker's last few can come along."""
+        if self.has_indicators:
+            return as_model_rows(technicals.read_indicators(self.store, folds.span))
+        panel = technicals.accepted_panel(self.inputs, Lookup.store(self.tickers()))
+        return build_model_rows(panel, Excerpt(folds.span, and_last))
+
+
+def cut_stored_folds(store: Store, walk: WalkForward) -> Folds:
+    """The folds on the calendar of the stored indicator table, from no more of its years than they reach into."""
+    table, offsets = technicals.indicators_table(store), walk.offsets()
+    before, after = -min(first for first, _ in offsets.values()), walk.test + 1
+    near = range(walk.year - math.ceil(before / _DATES_PER_YEAR), walk.year + math.ceil(after / _DATES_PER_YEAR) + 1)
+    dates = table.read(near).select("date").distinct().toArrow()
+    years = [day.year for day in dates["date"].to_pylist()]
+    if sum(year < walk.year for year in years) < before or sum(year > walk.year for year in years) < after:
+        dates = table.read().select("date").distinct().toArrow()
+    return Folds.cut(store.spark.createDataFrame(dates), walk)
 
 
 def scalers_table(store: Store, year: int) -> Table:
@@ -94,29 +123,52 @@ def fitting_rows(universe: Universe, year: int, fold: int) -> DataFrame:
     return derive_scaled_rows(universe, universe.folds(year).only([fold], (TRAIN, VALIDATION))).drop(*TRADE_COLUMNS)
 
 
-def store_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int) -> DataFrame:
-    """Fit and store the scalers of some folds, keep those of the others, and return them all."""
-    scalers, stored = fit_scalers(model_rows, folds), scalers_table(store, year)
-    if stored.exists():
-        others = stored.read()
-        scalers = scalers.unionByName(others.where(~others.fold.isin(folds.numbers)))
-    return stored.replace(scalers)
+def load_scalers(store: Store, year: int) -> DataFrame:
+    """The year's stored scalers, which are those of its stored folds."""
+    _check_stamps(store, year)
+    return scalers_table(store, year).read()
+
+
+def _check_stamps(store: Store, year: int) -> None:
+    """Scalers and rows are written one after the other, with the same stamp; a stop in between shows here."""
+    scalers, rows = scalers_table(store, year), rows_table(store, year)
+    if scalers.exists() and rows.exists() and scalers.stamp() != rows.stamp():
+        raise StaleScalers(f"the scalers and folds of {year} in {store.path} come from different runs; build the datasets again")
 
 
-def store_datasets(
-    store: Store, model_rows: DataFrame, folds: Folds, year: int, splits: Collection[str] = SPLITS
-) -> None:
-    """Store some folds' scalers and scaled rows. All their splits change at once, or none does."""
-    rows = scaled_rows(model_rows, folds.only(splits=splits), store_scalers(store, model_rows, folds, year))
-    rows_table(store, year).replace_parts(rows, _parts(folds.numbers, splits))
+def ensure_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int) -> DataFrame:
+    """The year's scalers, after fitting those of the folds that have none. Stored ones never change."""
+    table = scalers_table(store, year)
+    if not table.exists():
+        return table.replace(fit_scalers(model_rows, folds), uuid4().hex)
+    stored = load_scalers(store, year)
+    missing = folds.only(set(folds.numbers) - {fold for (fold,) in stored.select("fold").distinct().collect()})
+    return table.replace(stored.unionByName(fit_scalers(model_rows, missing)), table.stamp()) if missing.numbers else stored
+
+
+def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, splits: Collection[str]) -> list[int]:
+    """Those of the folds whose splits are stored, after building the ones that aren't. Stored rows never change.
+
+    Without `folds`, it is all that are stored, or if none is, all of the year.
+    """
+    store, table = universe.store, rows_table(universe.store, year)
+    parts = set(table.parts())
+    present = {fold for fold in stored_folds(store, year) if parts.intersection(_parts([fold], splits))}
+    if present and (folds is None or present.issuperset(folds)):
+        return sorted(present if folds is None else folds)
+    wanted = universe.folds(year).only(folds)
+    missing = wanted.only(set(wanted.numbers) - present)
+    model_rows = materialize(universe.model_rows(missing))
+    rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, model_rows, missing, year))
+    table.replace_parts(rows, [], scalers_table(store, year).stamp())
+    return wanted.numbers
 
 
 def build_datasets(store: Store, walk: WalkForward, stamp: str | None = None) -> None:
     """The dataset stage: cut the stored indicator table into folds that replace all those of the year."""
-    table = store.table(technicals.INDICATORS).read()
-    folds = Folds.cut(table.select("date").distinct(), walk)
-    model_rows = materialize(as_model_rows(table.where(folds.span.holds())))
-    scalers = scalers_table(store, walk.year).replace(fit_scalers(model_rows, folds))
+    folds, stamp = cut_stored_folds(store, walk), stamp or uuid4().hex
+    model_rows = materialize(as_model_rows(technicals.read_indicators(store, folds.span)))
+    scalers = scalers_table(store, walk.year).replace(fit_scalers(model_rows, folds), stamp)
     rows_table(store, walk.year).replace(scaled_rows(model_rows, folds, scalers), stamp)
 
 
@@ -130,6 +182,7 @@ def stored_folds(store: Store, year: int) -> list[int]:
 
 def load_rows(store: Store, year: int, folds: Collection[int], splits: Collection[str]) -> DataFrame:
     """The stored rows of some folds and splits; the files of the others aren't opened."""
+    _check_stamps(store, year)
     return rows_table(store, year).read(_parts(folds, splits))
 
 
@@ -171,26 +224,31 @@ def label_leakage_check(spark: SparkSession, data_dir: str, year: int = TEST_YEA
 
 
 def scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:
-    """Learn and store each feature's mean and scale from every fold's train rows."""
-    universe = Universe(spark, data_dir)
+    """Learn and store each feature's mean and scale from every fold's train rows.
+
+    Folds whose statistics are stored keep them, as networks may depend on them; `fold_datasets` starts afresh.
+    """
+    universe = Universe(spark, data_dir, out_dir)
     train = universe.folds(year).only(splits=[TRAIN])
-    return store_scalers(Store(spark, out_dir), universe.model_rows(train), train, year)
+    return ensure_scalers(universe.store, universe.model_rows(train), train, year)
 
 
-def scaled_features(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:
     """Standardise and label the rows of every fold and split with that fold's train statistics."""
-    universe = Universe(spark, data_dir)
+    universe = Universe(spark, data_dir, out_dir)
     return derive_scaled_rows(universe, universe.folds(year)).drop(*TRADE_COLUMNS)
 
 
-def training_sequences(spark: SparkSession, data_dir: str, year: int = TEST_YEAR, fold: int = 1) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR, fold: int = 1
+) -> DataFrame:
     """Build one fold's 15-step train and validation samples."""
-    return _as_samples(fitting_rows(Universe(spark, data_dir), year, fold))
+    return _as_samples(fitting_rows(Universe(spark, data_dir, out_dir), year, fold))
 
 
-def test_sequences(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
+def test_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:
     """Build every fold's test samples, each with the prices, returns and rate of its own day."""
-    universe = Universe(spark, data_dir)
+    universe = Universe(spark, data_dir, out_dir)
     rows = derive_scaled_rows(universe, universe.folds(year), [TEST])
     return _as_samples(in_test_year(rows, year)).drop("split", "future_3d_return")
 
@@ -205,11 +263,10 @@ def training_batches(
 
 
 def training_batch_tensors(
-    spark: SparkSession, data_dir: str, year: int = TEST_YEAR, fold: int = 1, seed: int = 0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR, fold: int = 1, seed: int = 0
 ) -> DataFrame:
     """Deliver each of one fold's batches as a row, with its samples' inputs and labels."""
-    rows = materialize(fitting_rows(Universe(spark, data_dir), year, fold))
-    return sequences.fill_batches(sequences.deal_batches(rows, seed), _as_samples(rows))
+    return sequences.fill_batches(materialize(fitting_rows(Universe(spark, data_dir, out_dir), year, fold)), seed)
 
 
 def fold_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR) -> DataFrame:

@@ -4,21 +4,27 @@ A family runs as Spark windows unless it is recursive or stacks so many long sum
 pass is several times faster. Both give the same values.
 """
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import per_ticker
 from marketloom.functions.windows import over_windows
 from marketloom.operators import benchmarks, features, indicators
 from marketloom.operators.bars import BAR_KEY, latest_bars
 from marketloom.operators.benchmarks import join_daily_series, join_sector_index
+from marketloom.operators.lookups import Lookup
 from marketloom.plans import prices
+from marketloom.settings import SEQUENCE_LENGTH, Period
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import Store
+from marketloom.sources.tables import BY_YEAR, Store, Table
 from marketloom.sources.ticker_list import read_ticker_list
 
 INDICATORS = "indicators"
+# The stamp of an indicator table that has been revised since it was built.
+REFRESHED = "refreshed"
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,18 +140,56 @@ def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker(_market_panel(Inputs(spark, data_dir)), indicators.correlations)
 
 
-def accepted_panel(inputs: Inputs, accepted: DataFrame | None = None) -> DataFrame:
+def accepted_panel(inputs: Inputs, accepted: Lookup | None = None) -> DataFrame:
     """The accepted tickers' bars with all that the model's features are computed from."""
     return with_rate(with_market(prices.daily_bars(inputs, accepted).drop("sector"), inputs), inputs)
 
 
+def indicators_table(store: Store) -> Table:
+    # Every task holds all years of its tickers, so it writes their files itself rather than shuffling 87 columns.
+    return store.table(INDICATORS, BY_YEAR, rebalance=False)
+
+
 def indicator_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rate_periods: int = 1
 ) -> DataFrame:
-    """Store the accepted tickers' bars with their benchmarks, five returns and 69 indicators."""
-    inputs = Inputs(spark, data_dir)
+    """Store the accepted tickers' bars with their benchmarks, five returns and 69 indicators, by year."""
+    return indicators_table(Store(spark, out_dir)).replace(_delivered_indicators(Inputs(spark, data_dir), rate_periods))
+
+
+def _delivered_indicators(inputs: Inputs, rate_periods: int = 1) -> DataFrame:
     panel = with_rate(with_market(_with_sector_index(prices.daily_bars(inputs), inputs), inputs), inputs)
-    return Store(spark, out_dir).table(INDICATORS).replace(features.build_indicator_table(panel, rate_periods))
+    return features.build_indicator_table(panel, rate_periods)
+
+
+def ensure_indicators(inputs: Inputs, store: Store) -> Table:
+    """The store's indicator table, which is built from the deliveries only if it is absent."""
+    table = indicators_table(store)
+    if not table.exists():
+        table.replace(_delivered_indicators(inputs))
+    return table
+
+
+def read_indicators(store: Store, period: Period) -> DataFrame:
+    """The stored rows of a period; the files of other years aren't opened."""
+    table = indicators_table(store)
+    return table.read(year for year in table.parts() if period.start.year <= int(year) <= period.end.year).where(period.holds())
+
+
+def read_model_rows_from(store: Store, first_day: date, earlier: int = SEQUENCE_LENGTH - 1) -> DataFrame:
+    """The stored model rows from a day on, and at least so many `earlier` rows of their tickers, where they have them.
+
+    Older years are opened only if some ticker has too few rows in the weeks before, as after a long gap.
+    """
+    recently = first_day - timedelta(days=3 * earlier)
+    rows = read_indicators(store, Period(recently, date.max))
+    counts = aggregate(rows, ["ticker"], before=f"count_if(date < DATE '{first_day}')", last_date="max(date)")
+    short = Lookup.store(counts.where(f"before < {earlier} AND last_date >= DATE '{first_day}'").select("ticker"))
+    if short.count:
+        older = short.join(read_indicators(store, Period(date.min, recently - timedelta(days=1))), "semi")
+        aged = older.selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS age")
+        rows = rows.unionByName(aged.where(f"age <= {earlier}").drop("age"))
+    return features.as_model_rows(rows)
 
 
 def store_indicators(store: Store, rate_periods: int = 1, stamp: str | None = None) -> DataFrame:
@@ -154,7 +198,7 @@ def store_indicators(store: Store, rate_periods: int = 1, stamp: str | None = No
     panel = join_sector_index(panel, store.table(prices.SECTOR_INDEX).read())
     for series in (prices.MARKET_INDEX, prices.RISK_FREE_RATE):
         panel = join_daily_series(panel, store.table(series).read())
-    return store.table(INDICATORS).replace(features.build_indicator_table(panel, rate_periods), stamp)
+    return indicators_table(store).replace(features.build_indicator_table(panel, rate_periods), stamp)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 
 from marketloom.models.lstm import Network
 from marketloom.models.scoring import BadNetwork, load_weights, saved_network, weights_as_rows
-from marketloom.operators.features import FEATURES
-from marketloom.plans import backtest, datasets, datasets_sql, technicals_sql
+from marketloom.operators.features import FEATURES, TRADE_COLUMNS
+from marketloom.plans import backtest, datasets, datasets_sql, technicals, technicals_sql
 from tests.comparing import connect, rows
 from tests.made_up import day
 
@@ -84,6 +84,42 @@ def test_signals_rank_each_tickers_last_bars_with_the_newest_fold(spark, small_m
     ]
 
 
+def test_portfolios_hold_each_days_best_scores(spark, small_market, expected):
+    days = expected.sort_values("pred_prob", ascending=False).groupby("date")
+    found = backtest.portfolio_backtest(spark, small_market).where("k = 3").orderBy("date").collect()
+    assert [row.holdings for row in found] == [list(candidates.ticker[:3]) for _, candidates in days]
+    excess = [candidates.return3d[:3].mean() - candidates.return3d.mean() for _, candidates in days]
+    assert [row.cumulative_excess_pct for row in found] == pytest.approx(100 * np.cumsum(excess))
+
+
+def test_scoring_leaves_stored_folds_and_scalers_alone_and_refuses_mismatched_ones(spark, tiny_market, small_market, store):
+    datasets.fold_datasets(spark, tiny_market, store.path)
+    scalers, folds = datasets.scalers_table(store, 2022), datasets.rows_table(store, 2022)
+    before = scalers.folders(), folds.folders()
+    # The newer deliveries have many more tickers than the two that are stored.
+    assert rows(backtest.strategy_evaluation(spark, small_market, store.path, folds=[2]), "samples") == [(2 * 19,)]
+    assert backtest.latest_signals(spark, small_market, store.path).count() == 2
+    assert (scalers.folders(), folds.folders()) == before
+
+    scalers.replace(scalers.read(), "of a run that stopped before its rows were written")
+    for query in (backtest.strategy_evaluation, backtest.latest_signals):
+        with pytest.raises(datasets.StaleScalers, match="different runs"):
+            query(spark, tiny_market, store.path)
+
+
+def test_signals_open_old_years_only_to_find_a_tickers_rows_across_a_long_gap(frame, store):
+    dates = {"A": [day(i) for i in range(-1200, 1)], "B": [*(day(i) for i in range(-1200, -1100)), day(0)]}
+    columns = [f"0D AS `{name}`" for name in (*TRADE_COLUMNS, *FEATURES)]
+    table = frame([(ticker, when) for ticker in dates for when in dates[ticker]], "ticker string, date date")
+    technicals.indicators_table(store).replace(table.selectExpr("*", *columns))
+    resumed = technicals.read_model_rows_from(store, day(0)).where("ticker = 'B'")
+    assert rows(resumed, "date") == [(when,) for when in dates["B"][-15:]]
+
+    technicals.indicators_table(store).replace(table.where("ticker = 'A'").selectExpr("*", *columns))
+    opened = technicals.read_model_rows_from(store, day(0)).inputFiles()
+    assert {path.split("part=")[1][:4] for path in opened} == {"2020", "2021"}
+
+
 @pytest.fixture
 def saved(spark):
     return weights_as_rows(spark, SMALL, {1: SMALL_WEIGHTS})
@@ -109,15 +145,17 @@ def test_a_damaged_tensor_is_named(saved, column, damage, message):
         load_weights(damaged, [1], SMALL)
 
 
-def test_the_pick_is_judged_on_both_its_trailing_and_its_forward_return(frame, saved, store):
-    returns = {"A": (0.03, -0.01), "B": (0.01, 0.05)}
+@pytest.mark.parametrize(("k", "excess"), [(1, (2, -6)), (3, (-2, 2))])
+def test_the_picks_are_judged_on_both_their_trailing_and_their_forward_return(frame, saved, store, k, excess):
+    # Scores tie, so the lowest tickers are picked on both days. Holding all earns 2 percent on either basis.
+    returns = {"A": (0.03, -0.01), "B": (0.01, 0.05), "C": (-0.01, 0.05), "D": (0.05, -0.01)}
     test_rows = frame(
         [(1, "test", ticker, day(400 + i), [0.5], 1, 0.0, *returns[ticker]) for ticker in returns for i in range(17)],
         f"{SCALED}, risk_free_rate double, return3d double, future_3d_return double",
     )
     datasets.rows_table(store, 2022).replace(test_rows)
-    figures = backtest.evaluate_folds(store, 2022, [1], saved, SMALL).first()
-    assert (figures.excess_return_pct, figures.forward_excess_return_pct) == pytest.approx((2, -6))
+    figures = backtest.evaluate_folds(store, 2022, [1], saved, SMALL, k).first()
+    assert (figures.excess_return_pct, figures.forward_excess_return_pct) == pytest.approx(excess)
 
 
 def test_samples_with_nulls_or_without_a_network_are_skipped_and_counted(frame, saved, store):

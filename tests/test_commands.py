@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom import cli
+from marketloom.models.lstm import Network
+from marketloom.models.training import Training
 from marketloom.operators.folds import WalkForward
 from marketloom.plans import modelling, walk_forward
 from tests.comparing import rows
@@ -21,6 +23,7 @@ def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, s
     cli.main(["datasets", *where, "--train-dates", "100", "--test-dates", "130"])
     cli.main(["train", *where, "--units", "4", "--dense-units", "3", "--epochs", "1"])
     cli.main(["evaluate", *where, "--folds", "2"])
+    cli.main(["portfolios", *where, "--folds", "2", "--sizes", "1", "2"])
     cli.main(["signals", *where])
     with pytest.raises(SystemExit, match=r"has the folds \[1, 2\], but not \[9\]"):
         cli.main(["train", *where, "--folds", "1", "9"])
@@ -29,9 +32,14 @@ def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, s
     assert store.table("daily_fundamentals").read().count() == 2 * 31
     assert len(store.table("indicators").read().columns) == 87
     assert store.table("2023/predictions").parts() == ["2"]
+    assert sorted(total["k"] for total in store.last_report("2023/portfolios")) == [1, 2]
     assert rows(store.table("latest_signals").read(), "place", "fold") == [(1, 2), (2, 2)]
 
 
+def test_the_study_trains_the_full_network_by_default():
+    assert cli._training(cli._parser().parse_args(["walk-forward", "--data", "in", "--store", "out"])) == Training()
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, tiny_market, tmp_path):
     cli.main(["query", "coverage_screen", "--data", tiny_market, "--output", str(tmp_path / "result")])
     assert pq.read_table(tmp_path / "result").num_rows == 3
@@ -47,8 +55,8 @@ def test_a_landing_folder_is_followed(spark, tiny_market, store, tmp_path):
 def test_the_study_has_skill_out_of_sample_and_a_restart_redoes_only_the_unfinished_fold(
     spark, small_market, store, caplog
 ):
-    walk = WalkForward(test=90)
-    first = walk_forward.walk_forward_run(spark, small_market, store.path, walk)
+    walk, training = WalkForward(test=90), Training(Network(units=32, dense_units=16), epochs=2, workers=1)
+    first = walk_forward.walk_forward_run(spark, small_market, store.path, walk, training)
     assert rows(first, "fold") == [(1,), (2,), (3,)]
     assert first.selectExpr("avg(score_auc)").first()[0] > 0.52
     predictions = store.table("2022/predictions").read().groupBy("fold").count()
@@ -58,7 +66,7 @@ def test_the_study_has_skill_out_of_sample_and_a_restart_redoes_only_the_unfinis
     history.replace_parts(history.read([]), [2], history.stamp())
     with caplog.at_level(logging.INFO, "marketloom.plans.walk_forward"):
         caplog.clear()
-        second = walk_forward.walk_forward_run(spark, small_market, store.path, walk)
+        second = walk_forward.walk_forward_run(spark, small_market, store.path, walk, training)
     assert [record.message for record in caplog.records if record.name == walk_forward.__name__] == [
         "prices: already done",
         "indicators: already done",
@@ -66,5 +74,5 @@ def test_the_study_has_skill_out_of_sample_and_a_restart_redoes_only_the_unfinis
         "training: folds [2] are due",
     ]
     assert rows(second) == [pytest.approx(row) for row in rows(first)]
-    third = walk_forward.walk_forward_run(spark, small_market, store.path, walk)
+    third = walk_forward.walk_forward_run(spark, small_market, store.path, walk, training)
     assert sorted(third.inputFiles()) == sorted(second.inputFiles())

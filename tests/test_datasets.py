@@ -11,6 +11,7 @@ from marketloom.operators.features import FEATURES
 from marketloom.operators.folds import Folds, WalkForward, count_label_leaks, cut_folds
 from marketloom.operators.scaling import apply_scalers, fit_scalers
 from marketloom.plans import datasets
+from marketloom.sources.tables import Table
 from tests.comparing import assert_same_rows, rows
 from tests.made_up import day
 
@@ -103,13 +104,18 @@ def test_batches_are_full_gapless_shuffled_for_training_and_repeatable(long_rows
 
 def test_a_filled_batch_holds_its_samples_in_slot_order(long_rows):
     dealt = sequences.deal_batches(long_rows)
-    batches = {row[1:4]: row for row in sequences.fill_batches(dealt, sequences.build_sequences(long_rows)).collect()}
+    batches = {row[1:4]: row for row in sequences.fill_batches(long_rows).collect()}
     for sample in dealt.collect():
         batch, number = batches[sample.split, sample.shard, sample.batch_no], (sample.date - day(0)).days
         assert batch.x[sample.slot] == [[i] for i in range(number - 15, number)]
         assert batch.labels[sample.slot] == number % 2
 
 
+def test_sequences_are_built_inside_their_shard_and_never_shuffled(long_rows):
+    plan = sequences.fill_batches(long_rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("lag(features") < plan.index("Exchange")
+
+
 def test_rows_dealt_for_training_hold_each_sample_once_with_its_inputs(long_rows):
     shards = {(1, "train"): 3, (1, "validation"): 1}
     dealt = sequences.deal_rows(sequences.mark_samples(long_rows), shards, seed=0)
@@ -124,8 +130,14 @@ def test_shards_multiply_with_the_samples():
     assert [sequences.count_shards(samples) for samples in (0, 3000, 100_000, 2**35)] == [1, 2, 8, 2**20]
 
 
-def test_stored_folds_load_one_at_a_time_as_the_same_samples(spark, tiny_market, store):
-    datasets.fold_datasets(spark, tiny_market, store.path)
+def test_stored_folds_come_from_their_own_years_and_load_as_the_same_samples(spark, tiny_market, store, monkeypatch):
+    opened, read = [], Table.read
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+        datasets.fold_datasets(spark, tiny_market, store.path)
+    years = {path.split("part=")[1][:4] for table in opened for path in table.inputFiles() if "/indicators/" in path}
+    assert (min(years), max(years)) == ("2017", "2023")
+
     loaded = datasets.load_samples(store, 2022, 2, "validation")
     assert all("part=2-validation" in path for path in loaded.inputFiles())
     direct = datasets.training_sequences(spark, tiny_market, fold=2)
@@ -133,3 +145,10 @@ def test_stored_folds_load_one_at_a_time_as_the_same_samples(spark, tiny_market,
     assert rows(datasets.training_batches(spark, tiny_market, fold=2), *sequences.SAMPLE_KEY) == rows(
         direct, *sequences.SAMPLE_KEY
     )
+
+    tensors = datasets.training_batch_tensors(spark, tiny_market, store.path, fold=2)
+    slots = tensors.selectExpr("*", "posexplode(arrays_zip(x, labels)) AS (slot, sample)")
+    place = ["split", "shard", "batch_no", "slot"]
+    expected = datasets.training_batches(spark, tiny_market, fold=2).join(direct, sequences.SAMPLE_KEY)
+    found = slots.selectExpr(*place, "sample.x", "sample.labels AS label")
+    assert_same_rows(found.toArrow(), expected.select(*place, "x", "label").toArrow(), 4)
