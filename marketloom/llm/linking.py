@@ -23,6 +23,7 @@ from marketloom.llm.components import connected_components, relabel
 from marketloom.llm.minhash import MinHash
 from marketloom.llm.text import bounds_of, chunks
 from marketloom.operators.lookups import Lookup
+from marketloom.session import concurrently
 from marketloom.sources.scratch import materialize
 
 # An item weighs its number of shingles plus a constant. A tile is two blocks: about a thousand
@@ -31,11 +32,11 @@ BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
 
 
-def link_similar(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], scheme: MinHash) -> DataFrame:
+def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], scheme: MinHash) -> DataFrame:
     """`items` without their hashes, and with the smallest item that each is linked to as `component`.
 
     `items` is a stored table with a unique integer `item` and the columns of `minhash.SIGNATURE`.
-    `texts_of` adds the column `text` to some of its rows. Empty sets are linked to nothing.
+    `texts_of` gives (item, text) for a list of items. Empty sets are linked to nothing.
     """
     filled = items.where("size > 0")
     copies = Lookup.store(_followers(filled.select("item", F.col("fingerprint").alias("bucket"))))
@@ -43,9 +44,12 @@ def link_similar(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], s
     followers = materialize(_followers(entries).distinct())
     stars = followers.union(followers.select("pivot", "pivot").distinct())
 
-    candidates = materialize(texts_of(Lookup.store(stars.select("item").distinct()).join(items, "semi")))
-    sketches = Lookup.measure(candidates.select("item", "size", "sketch"))
-    texts = Lookup.measure(candidates.select("item", "text"))
+    candidates = Lookup.store(stars.select("item").distinct())
+    sketches, texts = concurrently(
+        items.sparkSession,
+        lambda: Lookup.store(candidates.join(items, "semi").select("item", "size", "sketch")),
+        lambda: Lookup.store(texts_of(candidates)),
+    )
 
     def connect(members: DataFrame) -> Lookup:
         tiles = _by_tile(_tiles(sketches.join(members)))

@@ -35,8 +35,7 @@ def drop_near_copies(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
     items = docs.withColumnRenamed("doc_id", "item")
     signatures = materialize(items.mapInArrow(partial(_sign, scheme), f"item long, {SIGNATURE}"))
-    linked = link_similar(signatures, lambda some: Lookup.store(some.select("item", "size", "sketch")).join(items), scheme)
-    return linked.select(
+    return link_similar(signatures, lambda wanted: wanted.join(items, "semi"), scheme).select(
         F.col("item").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.corpus import one_row_per_id, texts
 from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
-from marketloom.llm.spans import replace_spans
+from marketloom.llm.spans import excerpts, replace_spans
 from marketloom.llm.text import Words, chunks, ranges
 from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
@@ -64,19 +64,15 @@ def remove_shared_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
 def _paragraph_groups(docs: DataFrame, passages: Passages) -> DataFrame:
     signed = docs.mapInArrow(partial(_sign_paragraphs, passages), f"{_PLACE}, {SIGNATURE}")
+    paragraphs = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
 
-    def with_texts(paragraphs: DataFrame) -> DataFrame:
-        wanted = paragraphs.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "end")).alias("wanted"))
-        text = F.col("text")
-        cut = F.transform(
-            "wanted",
-            lambda span: F.struct(span["item"].alias("item"), text.substr(span.start + 1, span.end - span.start).alias("text")),
-        )
-        excerpts = Lookup.store(wanted).join(docs).select(F.inline(cut))
-        return Lookup.store(paragraphs.select("item", "size", "sketch")).join(excerpts)
+    def texts_of(wanted: Lookup) -> DataFrame:
+        spans = F.collect_list(F.struct("item", "start", "end")).alias("spans")
+        holders = Lookup.store(wanted.join(paragraphs, "semi").groupBy("doc_id").agg(spans)).join(docs)
+        cut = holders.select("spans.item", excerpts(F.col("text"), F.col("spans")).alias("text"))
+        return cut.selectExpr("inline(arrays_zip(item, text))")
 
-    paragraphs = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
-    return link_similar(paragraphs, with_texts, passages.similarity).select("component", "doc_id", "start", "end")
+    return link_similar(paragraphs, texts_of, passages.similarity).select("component", "doc_id", "start", "end")
 
 
 def _across_documents(spans: DataFrame) -> DataFrame:

@@ -28,26 +28,35 @@ def reach_before(spans: Column) -> Column:
     return F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
 
 
+def excerpts(text: Column, spans: Column) -> Column:
+    """The text of each span."""
+    return let(_widened(text), lambda wide: F.transform(spans, lambda span: _cut(wide, span["start"], span["end"])))
+
+
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """The text with its spans, in order of start, replaced. Spans that overlap are replaced as one, by the first."""
 
     def rewrite(held: Column) -> Column:
         ordered, reach, wide = held["spans"], held["reach"], held["wide"]
 
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
-
         def up_to(span: Column, i: Column) -> Column:
-            return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), replacement(span)))
+            return F.when(span["start"] >= reach[i], F.concat(_cut(wide, reach[i], span["start"]), replacement(span)))
 
-        rest = between(F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
+        rest = _cut(wide, F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def replaced(ordered: Column) -> Column:
-        # With four bytes to every character, a piece is found without walking the text from its start.
-        wide = F.encode(F.make_valid_utf8(text), "UTF-32")
-        held = F.struct(ordered.alias("spans"), reach_before(ordered).alias("reach"), wide.alias("wide"))
+        held = F.struct(ordered.alias("spans"), reach_before(ordered).alias("reach"), _widened(text).alias("wide"))
         return F.when(F.array_size(ordered) > 0, let(held, rewrite)).otherwise(text)
 
     return let(spans, replaced)
+
+
+def _widened(text: Column) -> Column:
+    """With four bytes to every character, a piece is found without walking the text from its start."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _cut(wide: Column, start: Column, end: Column) -> Column:
+    # The decoder swallows one leading mark, which must not be one of the text's own.
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
