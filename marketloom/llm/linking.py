@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.components import connected_components, relabel
 from marketloom.llm.minhash import MinHash
 from marketloom.llm.text import bounds_of, chunks
-from marketloom.operators.lookups import Lookup
+from marketloom.operators.lookups import Lookup, with_group_range
 from marketloom.session import concurrently
 from marketloom.sources.scratch import materialize
 
@@ -30,6 +30,8 @@ from marketloom.sources.scratch import materialize
 # short texts, or half a million words.
 BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
+# Among so many components, counting who shares each shingle is cheaper than copying sketches to tiles.
+CROWD_COMPONENTS = 10_000
 
 
 def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], scheme: MinHash) -> DataFrame:
@@ -59,7 +61,7 @@ def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], sche
 
     first = connect(stars.withColumns({"component": F.col("item"), "side": F.col("item") == F.col("pivot")}))
     regrouped = relabel(followers.withColumn("component", F.col("item")), first)
-    second = connect(regrouped.withColumn("side", F.col("component")))
+    second = connect(_without_loners(regrouped, texts, scheme).withColumn("side", F.col("component")))
     alone = items.drop("fingerprint", "bands", "sketch").withColumn("component", F.col("item"))
     return relabel(alone, copies, first, second)
 
@@ -71,6 +73,32 @@ def _followers(entries: DataFrame) -> DataFrame:
     return pivots.join_skewed(entries).where("item != pivot").select("item", "pivot")
 
 
+def _without_loners(followers: DataFrame, texts: Lookup, scheme: MinHash) -> DataFrame:
+    """The followers, less those in a crowd who share too few shingles with all its other components together.
+
+    A passage that many texts have fills buckets with texts that are otherwise unrelated. Their own
+    shingles rule them out exactly, for work in proportion to their size.
+    """
+    components = followers.groupBy("pivot").agg(F.count_distinct("component").alias("components"))
+    crowded = Lookup.store(components.where(F.col("components") > CROWD_COMPONENTS).select("pivot"))
+    if not crowded.count:
+        return followers
+    crowd = materialize(crowded.join_skewed(followers, "semi"))
+    members = texts.join(crowd.select("item", "component").distinct())
+    shingles = materialize(members.mapInArrow(partial(_list_shingles, scheme), "item long, component long, shingle long"))
+    ranged = with_group_range(shingles, "shingle", "component")
+    shares = ranged.groupBy("item").agg(F.expr("count_if(least < greatest) / count(*) AS shared"))
+    sociable = Lookup.store(shares.where(F.col("shared") >= scheme.threshold - 1e-6).select("item"))
+    return crowded.join_skewed(followers, "anti").unionByName(sociable.join(crowd, "semi"))
+
+
+def _list_shingles(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        sets = scheme.shingle_sets(chunk["text"])
+        holders = chunk.select(["item", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+        yield holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Copies of a pivot's members in tiles, such that any two of different `side` meet in one.
 

@@ -19,7 +19,7 @@ def awkward_texts() -> dict[int, str | None]:
     """A crowd around the threshold, a chain, a shared passage, ties at the threshold, and odd texts."""
     crowd = [edited(prose(120, 1), 1 + seed % 5, seed) for seed in range(70)]
     chain = [" ".join(words(300, 2)[start : start + 100]) for start in range(0, 60, 10)]
-    sharing = [f"{prose(60, 3)} {prose(15, seed)}" for seed in range(10, 30)]
+    sharing = [f"{prose(60, 3)} {prose(own, 10 + own)}" for own in range(4, 50)]
     ties = [" ".join(words(44, seed)[:count]) for seed, counts in ((4, (44, 34)), (5, (44, 33))) for count in counts]
     long = prose(150_000, 6)
     odd = [None, "", " \n", "Two words", "two\tWORDS ", "two", "É a", "é a", long, edited(long, 50, 0)]
@@ -27,8 +27,9 @@ def awkward_texts() -> dict[int, str | None]:
     return dict(enumerate(random.Random(0).sample(texts, len(texts)), -5))
 
 
-def test_groups_are_those_of_all_pairs_even_if_buckets_span_many_tiles(corpus, monkeypatch):
+def test_groups_are_those_of_all_pairs_even_if_buckets_are_crowded_and_span_many_tiles(corpus, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_WEIGHT", 5000)
+    monkeypatch.setattr(linking, "CROWD_COMPONENTS", 10)
     texts = awkward_texts()
     groups = groups_by_all_pairs(texts)
     repeats = [(0, texts[0]), (1, None), (None, texts[2])]
