@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _RIDGE = 1.0
+_LEAST_GAIN = 1e-3
 _NEWTON_STEPS = 25
 
 
@@ -75,13 +76,19 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _gain(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Twice what a leaf with these sums takes off the loss."""
+    return residual**2 / (weight + _RIDGE)
+
+
 def _grow(levels: list, rows: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int, rate: float) -> Tree:
     """The tree for some rows. `levels` has each feature's distinct values and every row's index into them."""
     residual, weight = residuals[rows].sum(), weights[rows].sum()
-    best_gain, best = residual**2 / (weight + _RIDGE) + 1e-3, None
+    best_gain, best = _gain(residual, weight) + _LEAST_GAIN, None
     for feature, (values, codes) in enumerate(levels if depth and len(rows) else []):
-        low_residual, low_weight = (np.bincount(codes[rows], part[rows], len(values)).cumsum() for part in (residuals, weights))
-        gains = low_residual**2 / (low_weight + _RIDGE) + (residual - low_residual) ** 2 / (weight - low_weight + _RIDGE)
+        low_residual = np.bincount(codes[rows], residuals[rows], len(values)).cumsum()
+        low_weight = np.bincount(codes[rows], weights[rows], len(values)).cumsum()
+        gains = _gain(low_residual, low_weight) + _gain(residual - low_residual, weight - low_weight)
         if gains.max() > best_gain:
             best_gain, best = gains.max(), (feature, int(gains.argmax()))
     if best is None:

@@ -70,7 +70,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 
 def closest_runs(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row: the least edit distance from the item's first `length` symbols to a run of the region, and its end."""
+    """Row by row: the least edit distance from the item, cut to its length, to a run of the region, and its end."""
     columns = np.arange(regions.shape[1] + 1, dtype=np.int32)
     distances = np.zeros((len(items), len(columns)), np.int32)
     final = distances.copy()
@@ -124,8 +124,8 @@ class _LengthClass:
         low = np.searchsorted(self.keys, keys.ravel())
         hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys.ravel())
         counts = np.searchsorted(self.keys, keys.ravel()[hits], "right") - low[hits]
-        pairs = np.repeat(starts[hits // keys.shape[1]], counts) * len(self.members) + self.key_items[ranges(low[hits], counts)]
-        start, item = np.divmod(np.unique(pairs), len(self.members))
+        start, item = np.repeat(starts[hits // keys.shape[1]], counts), self.key_items[ranges(low[hits], counts)]
+        start, item = np.divmod(np.unique(start * len(self.members) + item), len(self.members))
         return np.unique(np.stack([words.text_of(start), item, start // self.reach], axis=1), axis=0)
 
     def _verified(self, words: Words, text: np.ndarray, item: np.ndarray, cell: np.ndarray) -> np.ndarray:

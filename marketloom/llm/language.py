@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 _TERM_BITS = 12
 TERMS = 1 << _TERM_BITS
 _LETTERS_ONLY = BY_PUNCTUATION_LOWER.translate(bytes.maketrans(b"0123456789", b" " * 10))
+# 2^32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = 0x9E3779B1
+_SPARSE = "doc_id long, lang string, terms array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def fit_languages(
     ids = Lookup.store(chosen.orderBy("rank", "lang").limit(max_examples).select("doc_id", "lang"))
     rows = ids.join(texts(examples)).groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
     lettered = rows.where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(lettered.mapInArrow(_sparse_counts, "doc_id long, lang string, terms array<int>, counts array<int>"))
+    sample = materialize(lettered.mapInArrow(_sparse_counts, _SPARSE))
 
     holding = np.zeros(TERMS)
     for term, count in sample.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
@@ -101,9 +103,8 @@ def count_terms(column: pa.Array) -> np.ndarray:
     # Only triples with a letter in the middle count, so none reaches from one word or text into the next.
     triples = np.ndarray(len(raw), "<u4", data, strides=(1,))[is_letter] & 0xFFFFFF
     text = owners(bounds_of(np.add.reduceat(is_letter, bounds[:-1], dtype=np.int64)))
-    return sum(
-        term_counts(text, (grams * _GOLDEN) >> (32 - _TERM_BITS), (len(column), TERMS)) for grams in (triples, triples >> 8)
-    )
+    hashed = ((grams * _GOLDEN) >> (32 - _TERM_BITS) for grams in (triples, triples >> 8))
+    return sum(term_counts(text, terms, (len(column), TERMS)) for terms in hashed)
 
 
 def _thinned(known: DataFrame, per_language: int) -> DataFrame:

@@ -48,6 +48,12 @@ class Notice:
         cuts = np.linspace(0, len(self.phrase), self.max_edits + 2).round().astype(int).tolist()
         return ((self.phrase[low:high], high) for low, high in pairwise(cuts))
 
+    def patterns(self) -> list[regex.Pattern]:
+        """The phrase between spaces with at most 0, 1, ... edits; the first that matches has the fewest."""
+        return [
+            regex.compile(f" (?:{regex.escape(self.phrase)}){{e<={edits}}} ") for edits in range(self.max_edits + 1)
+        ]
+
 
 CORE_NOTICES = (
     Notice("gpl", "gnu general public license"),
@@ -103,10 +109,7 @@ class _Scanner:
             for seed, end in notice.seeds():
                 self.seeds.add_word(seed, [*self.seeds.get(seed, []), (number, end)])
         self.seeds.make_automaton()
-        self.patterns = [
-            [regex.compile(f" (?:{regex.escape(notice.phrase)}){{e<={edits}}} ") for edits in range(notice.max_edits + 1)]
-            for notice in notices
-        ]
+        self.patterns = [notice.patterns() for notice in notices]
 
     def finds(self, words: Words) -> list[_Find]:
         """The notices among the words, in order."""

@@ -85,7 +85,9 @@ def _without_loners(followers: DataFrame, texts: Lookup, scheme: MinHash) -> Dat
         return followers
     crowd = materialize(crowded.join_skewed(followers, "semi"))
     members = texts.join(crowd.select("item", "component").distinct())
-    shingles = materialize(members.mapInArrow(partial(_list_shingles, scheme), "item long, component long, shingle long"))
+    shingles = materialize(
+        members.mapInArrow(partial(_list_shingles, scheme), "item long, component long, shingle long")
+    )
     ranged = with_group_range(shingles, "shingle", "component")
     shares = ranged.groupBy("item").agg(F.expr("count_if(least < greatest) / count(*) AS shared"))
     sociable = Lookup.store(shares.where(F.col("shared") >= scheme.threshold - 1e-6).select("item"))

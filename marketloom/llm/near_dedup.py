@@ -11,7 +11,6 @@ from marketloom.llm.corpus import one_row_per_id, texts, without
 from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.text import Words, chunks
-from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
 

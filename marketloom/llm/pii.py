@@ -45,7 +45,9 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15"),
     Generator("number", r"[(0-9](?<![\w+].)(?:[ ().-]{0,2}[0-9]){6,18}(?!\w)"),
     Generator("secret", r"(?<![\w/+-])(?=[\w/+-]{16})(?=[A-Za-z_/+-]*+[0-9])[\w/+-]++"),
-    Generator("mailbox", r"(?<![\w.+-])[\w.+-]++ ?[(\[](?i:at)[)\]] ?[\w-]++(?:(?:\.| ?[(\[](?i:dot)[)\]] ?)[\w-]++)++"),
+    Generator(
+        "mailbox", r"(?<![\w.+-])[\w.+-]++ ?[(\[](?i:at)[)\]] ?[\w-]++(?:(?:\.| ?[(\[](?i:dot)[)\]] ?)[\w-]++)++"
+    ),
     Generator("device", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
 )
 KINDS = tuple(generator.kind for generator in GENERATORS)
@@ -56,7 +58,9 @@ _PERSONAL_CUES = "call|phone|tel|fax|mobile|cell|ssn|social|card|account|iban|co
 _SECRET_CUES = "key|token|secret|passw|bearer|auth|credential"
 _HARMLESS_CUES = "order|invoice|isbn|serial|version|build|commit|sha|md5|checksum|total|page|ref|ticket"
 
-_COUNTED = {"digits": "[0-9]", "upper": "[A-Z]", "lower": "[a-z]", "dashes": "-", "dots": "[.]", "spaces": " ", "colons": ":"}
+_COUNTED = {
+    "digits": "[0-9]", "upper": "[A-Z]", "lower": "[a-z]", "dashes": "-", "dots": "[.]", "spaces": " ", "colons": ":"
+}
 FEATURES = {
     **{f"is_{kind}": f"c.kind = '{kind}'" for kind in KINDS if kind not in RULED_KINDS},
     "length": "length(c.value)",
@@ -122,7 +126,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     rules = " ".join(f"WHEN '{each.kind}' THEN double({each.rule})" for each in GENERATORS if each.rule)
     judged = f"transform(array({_features()}), x -> {model.ensemble.sql('x')})[0]"
     limits = " ".join(f"WHEN '{kind}' THEN {limit!r}D" for kind, limit in model.thresholds.items())
-    scored = f"transform(candidates, c -> struct(c.start, c.end, c.kind, CASE c.kind {rules} ELSE {judged} END AS probability))"
+    probability = f"CASE c.kind {rules} ELSE {judged} END"
+    scored = f"transform(candidates, c -> struct(c.start, c.end, c.kind, {probability} AS probability))"
     chosen = F.expr(f"filter({scored}, s -> s.probability >= CASE s.kind {limits} ELSE 1 END)")
     proposed = texts(docs).withColumn("candidates", _candidates(F.col("text")))
     found = proposed.select("doc_id", "text", _outermost(chosen).alias("spans"))
@@ -171,7 +176,9 @@ def _outermost(spans: Column) -> Column:
         return span["kind"].isin(*RULED_KINDS)
 
     def uncovered(ordered: Column) -> Column:
-        return let(reach_before(ordered), lambda reach: F.filter(ordered, lambda s, i: is_ruled(s) | (s["end"] > reach[i])))
+        return let(
+            reach_before(ordered), lambda reach: F.filter(ordered, lambda s, i: is_ruled(s) | (s["end"] > reach[i]))
+        )
 
     keyed = F.transform(spans, lambda s: F.struct(s["start"], -s["end"], ~is_ruled(s), s.alias("span")))
     return let(F.sort_array(keyed)["span"], uncovered)

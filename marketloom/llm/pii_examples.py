@@ -26,12 +26,18 @@ _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0
 _ACCOUNTS = ("###-##-####", "#### ###### #####", "#### #### #### ####", "####-####-####-####")
 _BARE_NUMBERS = ("#" * 7, "#" * 9, "#" * 10, "#" * 11, "#" * 13, "#" * 15, "#" * 16, "###-####", "#### ######")
 _DATES = ("20##-0#-1#", "1#.0#.20##", "19##-20##", "19## 19## 20##", "0#-2#-19##", "20##-1#-0# 1#")
-_FIGURES = ("#.######", "##.#####", "# ### ###", "##.###.###", "978-#-###-#####-#", "#.##.####", "## ## ### #", "######.##")
+_FIGURES = (
+    "#.######", "##.#####", "# ### ###", "##.###.###", "978-#-###-#####-#", "#.##.####", "## ## ### #", "######.##"
+)
 _TABLES = tuple(" ".join(["#" * width] * cells) for width, cells in ((1, 7), (1, 10), (1, 19), (2, 6), (2, 9), (3, 6)))
 _KEYS = ("AKIA" + "^" * 16, "^" * 24, "~~~_" + "*" * 36, "~~-" + "*" * 48, "*" * 24, "*" * 40)
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
-_NAMES = ("~~~~~~-~~~~-~~~~~-20##", "~~~/~~~~~~/~~~~~#", "~~~~~~~_~~~~~~_v#", "~~~~~~~~~~~~~~~~##", "IMG_20######_######")
-_MAILBOXES = ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~", "~~~~~~##[at]~~~~[dot]~~~", "~~~~ (AT) ~~~~~ (DOT) ~~")
+_NAMES = (
+    "~~~~~~-~~~~-~~~~~-20##", "~~~/~~~~~~/~~~~~#", "~~~~~~~_~~~~~~_v#", "~~~~~~~~~~~~~~~~##", "IMG_20######_######"
+)
+_MAILBOXES = (
+    "~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~", "~~~~~~##[at]~~~~[dot]~~~", "~~~~ (AT) ~~~~~ (DOT) ~~"
+)
 _DEVICES = ("%%:%%:%%:%%:%%:%%", "2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%%:%%%")
 _TIMES = ("1#:##:##", "#:##:##", "#:#:#", "0#:##:##:###")
 
@@ -55,12 +61,12 @@ _CASES = (
 
 def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` rows of a `text` with one random value in it, and its `spans`: that value's if it is personal."""
-    cases = F.array(
-        *(
-            F.struct(_pick(formats, seed, 1).alias("format"), _pick(sentences, seed, 2).alias("sentence"), F.lit(personal).alias("personal"))
-            for formats, sentences, personal in _CASES
-        )
-    )
+
+    def case(formats: tuple[str, ...], sentences: tuple[str, ...], personal: bool) -> Column:
+        fields = {"format": _pick(formats, seed, 1), "sentence": _pick(sentences, seed, 2), "personal": F.lit(personal)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    cases = F.array(*(case(*options) for options in _CASES))
     drawn = spark.range(count).select("id", F.inline(F.slice(cases, _draw(len(_CASES), F.lit(seed)) + 1, 1)))
 
     def filled(character: Column, position: Column) -> Column:

@@ -4,9 +4,9 @@ A text's terms are its words, the shapes of its words, and how much it repeats i
 vectors are projected onto the leading singular directions of the labelled examples.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import texts
-from marketloom.llm.text import BY_WHITESPACE, Words, chunks, mix, owners, slices
+from marketloom.llm.text import BY_WHITESPACE, Words, chunks, owners, slices
 from marketloom.llm.tfidf import inverse_frequencies, term_counts, unit_rows, weighted
 from marketloom.operators.lookups import Lookup
 
-# The classes of a word's first and last byte. ASCII characters that aren't listed are symbols.
-_CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "\"'()")
-_CLASS_OF_BYTE = np.array(
-    [next((i for i, members in enumerate(_CHARACTER_CLASSES) if chr(byte) in members), 6 * (byte < 128)) for byte in range(256)]
-)
-_CLASSES = len(_CHARACTER_CLASSES) + 1
+# The classes of a word's first and last byte; bytes beyond ASCII count as lower case, and all others are symbols.
+_BYTE_CLASSES = (rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[\"'()]", rb"(?s).")
+_CLASS_OF_BYTE = np.argmax([[bool(re.match(kind, bytes([byte]))) for kind in _BYTE_CLASSES] for byte in range(256)], 1)
+_CLASSES = len(_BYTE_CLASSES)
 _WORD_LENGTHS = np.searchsorted([1, 3, 6, 12, 20], np.arange(22))
 _WORD_TERMS = 512
 # A shape is two classes, one of six lengths, and one of three degrees of repeating the words before.

@@ -53,7 +53,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(kinds: tuple[str, ...]) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        )
 
     return found.select(
         "doc_id",

@@ -73,13 +73,13 @@ def _stitch(scanned: DataFrame, block_tokens: int) -> DataFrame:
     """Each block reports the documents that end in it; the blocks before it say where the first one began."""
     before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     last_separator = F.try_element_at("separators", F.lit(-1))
-    closes_file = F.col("first") + block_tokens >= F.col("file_tokens")
+    closes_file = f"first + {block_tokens} >= file_tokens"
     carried = scanned.select(
         "path",
         "file_tokens",
         F.zeroifnull(F.sum(F.array_size("separators")).over(before)).alias("documents_before"),
         F.zeroifnull(F.max(last_separator).over(before) + 1).alias("open_since"),
-        F.when(closes_file, F.array_append("separators", F.col("file_tokens"))).otherwise(F.col("separators")).alias("ends"),
+        F.expr(f"if({closes_file}, array_append(separators, file_tokens), separators) AS ends"),
     )
     documents = F.expr(
         "transform(ends, (e, i) -> struct("

@@ -41,4 +41,6 @@ def smallest_reachable(nodes: list[int], links: list[tuple[int, int]]) -> dict[i
 def groups_by_all_pairs(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     pairs = combinations(sets.items(), 2)
-    return smallest_reachable(list(sets), [(i, j) for (i, a), (j, b) in pairs if a and 4 * len(a & b) >= 3 * len(a | b)])
+    return smallest_reachable(
+        list(sets), [(i, j) for (i, a), (j, b) in pairs if a and 4 * len(a & b) >= 3 * len(a | b)]
+    )

@@ -47,7 +47,19 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(corpus, benchmark):
     loud, long = f"😀 {ITEMS[2].replace('ßu', 'ẞU').upper().replace(' ', ',\n')}", f"{prose(200_000, 1)} {ITEMS[4]}"
     halves = " ".join(ITEMS[5].split()[:20]), " ".join(ITEMS[5].split()[20:])
     twice = f"{ITEMS[3]} {ITEMS[3]}"
-    docs = corpus([(1, loud), (2, long), (3, None), (4, ""), (5, halves[0]), (6, halves[1]), (7, twice), (7, twice), (None, ITEMS[0])])
+    docs = corpus(
+        [
+            (1, loud),
+            (2, long),
+            (3, None),
+            (4, ""),
+            (5, halves[0]),
+            (6, halves[1]),
+            (7, twice),
+            (7, twice),
+            (None, ITEMS[0]),
+        ]
+    )
     docs = docs.coalesce(1).sortWithinPartitions("doc_id")
     assert rows(find_leaks(docs, benchmark, LeakSearch(block_bytes=1500))) == [
         (None, 0, 0, len(ITEMS[0])),

@@ -37,7 +37,9 @@ def test_a_text_with_half_of_all_rows_is_spread_over_ranges_and_still_forms_one_
     stored, materialize = [], exact_dedup.materialize
     monkeypatch.setattr(exact_dedup, "materialize", lambda runs: stored.append(materialize(runs)) or stored[0])
     found = find_exact_copies(corpus((i, "hot" if i % 2 else f"text {i}") for i in range(2000)), "largest")
-    assert rows(found.drop("text_sha256")) == [(i, 1999, 1000, i == 1999) if i % 2 else (i, i, 1, True) for i in range(2000)]
+    assert rows(found.drop("text_sha256")) == [
+        (i, 1999, 1000, i == 1999) if i % 2 else (i, i, 1, True) for i in range(2000)
+    ]
     assert max(rows(stored[0], "run_size")) < (400,)
 
 

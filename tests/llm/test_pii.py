@@ -20,7 +20,9 @@ def digits(match: str) -> list[int]:
 
 
 def passes_luhn(match: str) -> bool:
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits(match)))) % 10 == 0
+    return sum(
+        sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits(match)))
+    ) % 10 == 0
 
 
 RULES = {
@@ -38,7 +40,23 @@ def model(spark):
 
 def test_ruled_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["a.b@c.de", "@", "_", "x", ".", " ", "-", "😀", "\x01", "1", "0255", "256", "10.0.0.1", "+1 (555) 010-9999", "4111 1111 1111 1111"]
+    parts = [
+        "a.b@c.de",
+        "@",
+        "_",
+        "x",
+        ".",
+        " ",
+        "-",
+        "😀",
+        "\x01",
+        "1",
+        "0255",
+        "256",
+        "10.0.0.1",
+        "+1 (555) 010-9999",
+        "4111 1111 1111 1111",
+    ]
     texts = [None, "", "a@b.c_d@e.f", *("".join(draw.choices(parts, k=i % 25)) for i in range(600))]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
 
@@ -46,7 +64,9 @@ def test_ruled_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", found._jdf.queryExecution().executedPlan().toString())
     for row in found.collect():
         spans = {
-            kind: [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, texts[row.doc_id] or "") if is_valid(m[0])]
+            kind: [
+                f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, texts[row.doc_id] or "") if is_valid(m[0])
+            ]
             for kind, (pattern, is_valid) in RULES.items()
         }
         listed = ",".join(sum(spans.values(), []))
@@ -64,7 +84,9 @@ def test_the_trees_are_right_on_examples_they_have_not_seen(spark, model):
 
 def test_context_decides_what_is_redacted_and_odd_rows_come_through(corpus, model):
     digest, long = "9f2c4e6a8b0d1f3e5a7c9b1d2f4a6c8e0b2d4f61", prose(200_000, 1)
-    untouched = [f"commit {digest} of 2021-03-14 at 12:30:45", "order 5550104477", "a" * 200_000 + " 1", "1 " * 100_000, ""]
+    untouched = [
+        f"commit {digest} of 2021-03-14 at 12:30:45", "order 5550104477", "a" * 200_000 + " 1", "1 " * 100_000, ""
+    ]
     redactions = {
         f'😀 token = "{digest}"': '😀 token = "[secret]"',
         "Please call 5550104477 or +1 (555) 010-9999.": "Please call [number] or [phone].",
@@ -78,5 +100,7 @@ def test_context_decides_what_is_redacted_and_odd_rows_come_through(corpus, mode
 
 def test_without_examples_only_rules_redact_and_an_empty_table_gives_no_rows(spark, corpus):
     untaught = fit_span_model(invented_examples(spark, 0))
-    assert rows(find_personal_data(corpus([(1, "call 5550104477, a@b.c")]), untaught), "redacted") == [("call 5550104477, [email]",)]
+    assert rows(find_personal_data(corpus([(1, "call 5550104477, a@b.c")]), untaught), "redacted") == [
+        ("call 5550104477, [email]",)
+    ]
     assert find_personal_data(corpus([]), untaught).isEmpty()

@@ -28,7 +28,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, write_corpu
     clean = {i: prose(200, i) for i in range(40)} | {40: prose(60_000, 40)}
     # Deliberately corrupted text, made up for the test.
     junk = {i: prose(80, i).replace(" ", "$$$ ") for i in range(100, 130)}
-    planted = {200: clean[0].replace("k", "K"), 201: edited(clean[1], 2, 0), 202: f"{prose(150, 202)} {edited(ITEM, 2, 0)}"}
+    planted = {
+        200: clean[0].replace("k", "K"), 201: edited(clean[1], 2, 0), 202: f"{prose(150, 202)} {edited(ITEM, 2, 0)}"
+    }
     texts = clean | junk | planted | {300: None, 301: ""}
     labels = dict.fromkeys([*range(5, 40), 300, 301], 1) | dict.fromkeys(range(105, 130), 0) | {2: None}
     data_dir = write_corpus([*texts.items(), (2, texts[2]), (None, prose(200, 999))], labels, [ITEM, None])

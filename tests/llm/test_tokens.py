@@ -17,7 +17,9 @@ from marketloom.llm.tokens import Vocabulary
 from tests.comparing import rows
 from tests.llm.prose import prose
 
-ODD_TEXTS = [None, "", " \n ", "It's 12 o'clock!!\xa0ΟΔΟΣ é ́x\x1c😀\x00", "a<|endoftext|>b <|startoftext|>", "w" * 3000]
+ODD_TEXTS = [
+    None, "", " \n ", "It's 12 o'clock!!\xa0ΟΔΟΣ é ́x\x1c😀\x00", "a<|endoftext|>b <|startoftext|>", "w" * 3000
+]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -62,7 +64,9 @@ def test_sequences_are_tight_and_give_every_document_back(corpus):
         assert start == piece * capacity == len(restored[doc_id])
         assert checksum == zlib.crc32(np.array(ids, "<u4"))
         restored[doc_id] += ids
-    assert restored == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in texts.items()}
+    assert restored == {
+        i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in texts.items()
+    }
     total = sum(map(len, restored.values()))
     assert max(map(len, sequences.values())) == capacity
     assert sum(map(len, sequences.values())) == total > 0.98 * capacity * len(sequences)
@@ -79,7 +83,9 @@ def test_documents_are_counted_across_blocks(spark, tmp_path, dtype, block_token
     for name, counts in sorted(lengths.items()):
         is_closed = name == "a b.bin"
         stream = [token for count in counts for token in [*range(1000, 1000 + count), 9]]
-        (tmp_path / name).write_bytes(np.array(stream if is_closed else stream[:-1], dtype).tobytes() + b"\x09" * is_closed)
+        (tmp_path / name).write_bytes(
+            np.array(stream if is_closed else stream[:-1], dtype).tobytes() + b"\x09" * is_closed
+        )
         for ordinal, count in enumerate(counts):
             start, is_last = sum(counts[:ordinal]) + ordinal, ordinal == len(counts) - 1
             expected.append((name.replace(" ", "%20"), ordinal, start, count, is_closed or not is_last))
@@ -91,6 +97,8 @@ def test_documents_are_counted_across_blocks(spark, tmp_path, dtype, block_token
 def test_odd_listings_count_each_file_once(frame, tmp_path):
     path = tmp_path / "tokens.bin"
     np.array([4, 4, 9], "<u2").tofile(path)
-    listing = frame([(str(path), 6, 1), (str(path), 6, 2), (None, 6, 3), ("lost", None, 4)], "path string, length long, first int")
+    listing = frame(
+        [(str(path), 6, 1), (str(path), 6, 2), (None, 6, 3), ("lost", None, 4)], "path string, length long, first int"
+    )
     assert rows(count_tokens(listing, 9)) == [(str(path), 0, 0, 2, True)]
     assert count_tokens(listing.limit(0), 9).isEmpty()
