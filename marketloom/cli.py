@@ -183,7 +183,9 @@ def _walk(args: Arguments) -> WalkForward:
 
 def _training(args: Arguments) -> Training:
     network = Network(units=args.units, dense_units=args.dense_units)
-    return Training(network, args.epochs, workers=args.workers, batches_per_round=args.batches_per_round, seed=args.seed)
+    return Training(
+        network, args.epochs, workers=args.workers, batches_per_round=args.batches_per_round, seed=args.seed
+    )
 
 
 def _folds(store: Store, args: Arguments) -> list[int]:

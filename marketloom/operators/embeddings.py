@@ -56,7 +56,8 @@ def stored_vector_encoder(embeddings: DataFrame) -> Encoder:
     def encode(rows: DataFrame, column: str) -> DataFrame:
         found = stored.named(column, "vector", "is_held").join_skewed(rows, "left")
         complaint = f"raise_error(concat('no vector is stored for the text: ', {column}))"
-        return found.selectExpr("* EXCEPT (vector, is_held)", f"if(is_held OR {column} IS NULL, vector, {complaint}) AS vector")
+        vector = f"if(is_held OR {column} IS NULL, vector, {complaint}) AS vector"
+        return found.selectExpr("* EXCEPT (vector, is_held)", vector)
 
     return encode
 

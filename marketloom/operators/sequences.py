@@ -154,7 +154,8 @@ def fill_batches(rows: DataFrame, seed: int = 0, batch_size: int = 64, length: i
     shards = before_expanding(dealt, "fold", "split", "shard")
     samples = shards.selectExpr(*SAMPLE_KEY, "shard", "label", "is_sample", f"{steps} AS x").where("is_sample")
     batch = ["fold", "split", "shard", "batch_no"]
-    batches = aggregate(_into_batches(samples, seed, batch_size), batch, samples="sort_array(collect_list((slot, x, label)))")
+    placed = _into_batches(samples, seed, batch_size)
+    batches = aggregate(placed, batch, samples="sort_array(collect_list((slot, x, label)))")
     return batches.selectExpr(*batch, "samples.x AS x", "CAST(samples.label AS ARRAY<TINYINT>) AS labels")
 
 
@@ -166,5 +167,9 @@ def _shard_counts(rows: DataFrame, length: int) -> ShardCounts:
 
 def _into_batches(samples: DataFrame, seed: int, batch_size: int) -> DataFrame:
     order = f"if(split = '{TRAIN}', xxhash64({seed}L, ticker, date), 0), ticker, date"
-    placed = samples.selectExpr("*", f"row_number() OVER (PARTITION BY fold, split, shard ORDER BY {order}) - 1 AS place")
-    return placed.selectExpr("* EXCEPT (place)", f"int(place DIV {batch_size}) AS batch_no", f"place % {batch_size} AS slot")
+    placed = samples.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY fold, split, shard ORDER BY {order}) - 1 AS place"
+    )
+    return placed.selectExpr(
+        "* EXCEPT (place)", f"int(place DIV {batch_size}) AS batch_no", f"place % {batch_size} AS slot"
+    )

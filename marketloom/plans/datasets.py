@@ -133,7 +133,9 @@ def _check_stamps(store: Store, year: int) -> None:
     """Scalers and rows are written one after the other, with the same stamp; a stop in between shows here."""
     scalers, rows = scalers_table(store, year), rows_table(store, year)
     if scalers.exists() and rows.exists() and scalers.stamp() != rows.stamp():
-        raise StaleScalers(f"the scalers and folds of {year} in {store.path} come from different runs; build the datasets again")
+        raise StaleScalers(
+            f"the scalers and folds of {year} in {store.path} come from different runs; build the datasets again"
+        )
 
 
 def ensure_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int) -> DataFrame:
@@ -143,7 +145,9 @@ def ensure_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int)
         return table.replace(fit_scalers(model_rows, folds), uuid4().hex)
     stored = load_scalers(store, year)
     missing = folds.only(set(folds.numbers) - {fold for (fold,) in stored.select("fold").distinct().collect()})
-    return table.replace(stored.unionByName(fit_scalers(model_rows, missing)), table.stamp()) if missing.numbers else stored
+    if not missing.numbers:
+        return stored
+    return table.replace(stored.unionByName(fit_scalers(model_rows, missing)), table.stamp())
 
 
 def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, splits: Collection[str]) -> list[int]:

@@ -121,7 +121,9 @@ def _store_universe(quotes: DataFrame, constituents: DataFrame, store: Store, hi
     return Lookup.measure(tickers)
 
 
-def _store_bars(quotes: DataFrame, accepted: Lookup, store: Store, history: Period, stamp: str | None = None) -> DataFrame:
+def _store_bars(
+    quotes: DataFrame, accepted: Lookup, store: Store, history: Period, stamp: str | None = None
+) -> DataFrame:
     bars = bars_of(quotes.where(history.holds_quote()), accepted)
     return store.table(DAILY_BARS).replace(bars.sortWithinPartitions(*BAR_KEY), stamp)
 

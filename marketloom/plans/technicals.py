@@ -173,7 +173,8 @@ def ensure_indicators(inputs: Inputs, store: Store) -> Table:
 def read_indicators(store: Store, period: Period) -> DataFrame:
     """The stored rows of a period; the files of other years aren't opened."""
     table = indicators_table(store)
-    return table.read(year for year in table.parts() if period.start.year <= int(year) <= period.end.year).where(period.holds())
+    years = [year for year in table.parts() if period.start.year <= int(year) <= period.end.year]
+    return table.read(years).where(period.holds())
 
 
 def read_model_rows_from(store: Store, first_day: date, earlier: int = SEQUENCE_LENGTH - 1) -> DataFrame:

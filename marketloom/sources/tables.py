@@ -57,7 +57,10 @@ class _Versions:
         """Empty if nothing has been published. Numbers have no gaps, so a few probes replace a listing."""
         number, stride = self._known.get("number", 0), 1
         while stride:
-            number, stride = (number + stride, 2 * stride) if self._file(number + stride).exists() else (number, stride // 2)
+            if self._file(number + stride).exists():
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
         if number != self._known.get("number", 0):
             self._known = json.loads(self._file(number).read_text())
         return self._known
@@ -139,7 +142,9 @@ class Table:
             rows = rows.join(self._read(base, parts), list(key), "left_anti")
         self._publish(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> list[str]:
+    def merge(
+        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()
+    ) -> list[str]:
         """Rewrite only the parts that `changes` touch, and return their names.
 
         `resolve` gets those parts' stored rows together with the changes, and says what remains. If it
@@ -190,7 +195,8 @@ class Table:
         return [f"{self._folder.path}/{path}" for part in wanted for path in version["parts"].get(part, [])]
 
     def _read(self, version: dict, parts: Iterable[object] | None = None) -> DataFrame:
-        return self.spark.read.load(self._folders(version, parts), version["format"], StructType.fromJson(version["schema"]))
+        folders = self._folders(version, parts)
+        return self.spark.read.load(folders, version["format"], StructType.fromJson(version["schema"]))
 
     def _publish(self, base: dict, rows: DataFrame, replaced: Iterable[object], stamp: str | None = None) -> dict:
         """Write the version that follows `base`: its parts less those `replaced`, plus `rows`."""

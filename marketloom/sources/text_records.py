@@ -22,7 +22,9 @@ class Records(NamedTuple):
 def find_text_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """Per format, a pattern for the folder's files and subfolders that are named for it, such as `a.csv.gz`."""
     patterns = {file_format: f"*.{file_format}*" for file_format in _READER_OPTIONS}
-    found = {name: f"{folder}/{pattern}" for name, pattern in patterns.items() if Location(spark, folder).count(pattern)}
+    found = {
+        name: f"{folder}/{pattern}" for name, pattern in patterns.items() if Location(spark, folder).count(pattern)
+    }
     if not found:
         raise FileNotFoundError(f"{folder} holds no CSV or JSON files")
     return found

@@ -71,15 +71,21 @@ class LiveRollingIndicators:
         changes = aggregate(quotes, ["ticker"], first_change="min(date)", last_change="max(date)")
         if self._table.exists():
             touched = _first_days(self._table.parts_of(quotes.selectExpr(*BAR_KEY, "false AS is_context")))
-            since = {bucket: date.fromordinal(max(day.toordinal() - _LOOKBACK_DAYS, 1)) for bucket, day in touched.items()}
+            since = {
+                bucket: date.fromordinal(max(day.toordinal() - _LOOKBACK_DAYS, 1)) for bucket, day in touched.items()
+            }
             stored = self._table.read(_parts_from(self._table, since)).join(changes, "ticker", "semi")
             quotes = quotes.unionByName(stored.selectExpr(*quotes.columns))
 
         bars = _with_reach(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))
         revised_until = "max(if(date = last_change, matters_until, NULL)) OVER (PARTITION BY ticker)"
-        marked = bars.join(changes, "ticker").selectExpr("*", f"date BETWEEN first_change AND {revised_until} AS is_revised")
+        marked = bars.join(changes, "ticker").selectExpr(
+            "*", f"date BETWEEN first_change AND {revised_until} AS is_revised"
+        )
         roles = "explode(array(if(is_revised, false, NULL), if(reaches_far, true, NULL))) AS is_context"
-        copies = marked.selectExpr("* EXCEPT (reaches_far, matters_until, first_change, last_change, is_revised)", roles)
+        copies = marked.selectExpr(
+            "* EXCEPT (reaches_far, matters_until, first_change, last_change, is_revised)", roles
+        )
         self._table.upsert(copies.where("is_context IS NOT NULL"), ["ticker", "if(is_context, '', string(date))"])
 
     def result(self) -> DataFrame:
@@ -114,7 +120,8 @@ class LiveRecursiveIndicators:
     def update(self, quotes: DataFrame) -> None:
         touched = _first_days(self._bars.merge(quotes, latest_bars, BAR_KEY))
         changes = aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")
-        stored = self._bars.read(_parts_from(self._bars, {bucket: date(day.year, 1, 1) for bucket, day in touched.items()}))
+        year_starts = {bucket: date(day.year, 1, 1) for bucket, day in touched.items()}
+        stored = self._bars.read(_parts_from(self._bars, year_starts))
         bars = stored.join(changes, "ticker").where("date >= since").drop("open", "fetched_at", "since")
         histories = bars.groupBy("ticker").cogroup(self._states_before(changes, touched).groupBy("ticker"))
         with cached(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))) as year_ends:

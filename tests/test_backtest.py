@@ -92,7 +92,9 @@ def test_portfolios_hold_each_days_best_scores(spark, small_market, expected):
     assert [row.cumulative_excess_pct for row in found] == pytest.approx(100 * np.cumsum(excess))
 
 
-def test_scoring_leaves_stored_folds_and_scalers_alone_and_refuses_mismatched_ones(spark, tiny_market, small_market, store):
+def test_scoring_leaves_stored_folds_and_scalers_alone_and_refuses_mismatched_ones(
+    spark, tiny_market, small_market, store
+):
     datasets.fold_datasets(spark, tiny_market, store.path)
     scalers, folds = datasets.scalers_table(store, 2022), datasets.rows_table(store, 2022)
     before = scalers.folders(), folds.folders()

@@ -30,7 +30,8 @@ def test_feature_quantiles(spark, small_market):
 
 
 def test_daily_medians(spark, small_market):
-    by_date = f"SELECT date, list(future_3d_return) FROM ({evaluation_sql.MEDIAN_LABELS}) WHERE future_3d_return IS NOT NULL GROUP BY date"
+    by_date = f"""SELECT date, list(future_3d_return) FROM ({evaluation_sql.MEDIAN_LABELS})
+                  WHERE future_3d_return IS NOT NULL GROUP BY date"""
     returns = dict(connect(small_market).sql(by_date).fetchall())
     estimates = rows(evaluation.approx_daily_median(spark, small_market), "date", "value_count", "approx_median")
     assert len(estimates) == len(returns) > 0
@@ -40,6 +41,8 @@ def test_daily_medians(spark, small_market):
 
 
 def test_score_auc(spark, small_market):
-    exact = connect(small_market).sql(f"SELECT model_name, tp + fn, fp + tn, score_auc FROM ({evaluation_sql.CLASSIFICATION_METRICS})")
+    exact = connect(small_market).sql(
+        f"SELECT model_name, tp + fn, fp + tn, score_auc FROM ({evaluation_sql.CLASSIFICATION_METRICS})"
+    )
     expected = [(*counts, pytest.approx(area, abs=0.002)) for *counts, area in sorted(exact.fetchall())]
     assert rows(evaluation.approx_score_auc(spark, small_market)) == expected != []

@@ -29,7 +29,9 @@ def test_new_tickers_bars_and_corrections_revise_only_the_years_that_depend_on_t
     before = set(technicals.indicator_table(spark, data_dir, store.path).inputFiles())
 
     result = refresh.indicator_refresh(spark, data_dir, store.path)
-    assert rows(result.groupBy("ticker", "origin").count()) == [("A", "new_date", 1), ("A", "stored", 5216), ("B", "new_ticker", 43)]
+    assert rows(result.groupBy("ticker", "origin").count()) == [
+        ("A", "new_date", 1), ("A", "stored", 5216), ("B", "new_ticker", 43)
+    ]
     stored = technicals.indicators_table(store).read()
     afresh = build_indicator_table(stored.select(stored.columns[:13]))
     assert_same_rows(stored.toArrow(), afresh.toArrow(), 2)
@@ -50,27 +52,46 @@ def test_the_daily_run_ranks_every_new_day_with_the_statistics_from_before_the_r
 
 
 def test_fifths_and_rank_correlations_of_a_worked_example(frame):
-    values = {"A": (3.0, 0.1), "B": (3.0, 0.3), "C": (1.0, None), "D": (None, 0.5), "E": (2.0, 0.2), "F": (-1.0, 0.2), "G": (0.0, 0.0)}
-    bars = frame([(ticker, day(0), *pair, 1.0) for ticker, pair in values.items()], "ticker string, date date, x double, future_3d_return double, flat double")
+    values = {
+        "A": (3.0, 0.1),
+        "B": (3.0, 0.3),
+        "C": (1.0, None),
+        "D": (None, 0.5),
+        "E": (2.0, 0.2),
+        "F": (-1.0, 0.2),
+        "G": (0.0, 0.0),
+    }
+    bars = frame(
+        [(ticker, day(0), *pair, 1.0) for ticker, pair in values.items()],
+        "ticker string, date date, x double, future_3d_return double, flat double",
+    )
     fifths = ranking.quantile_returns(bars, {"x": "x"}, groups=5)
     assert rows(fifths.drop("factor", "date")) == [
         pytest.approx((*fifth, 0.16)) for fifth in [(1, 2, 0.2), (2, 1, 0.2), (3, 1, None), (4, 1, 0.0), (5, 1, 0.2)]
     ]
     spearman = np.corrcoef([4.5, 4.5, 3, 1, 2], [2, 5, 3.5, 3.5, 1])[0, 1]
-    assert rows(ranking.daily_rank_correlations(bars, ["x", "flat"]).drop("date")) == [("flat", 6, None), ("x", 5, pytest.approx(spearman))]
+    assert rows(ranking.daily_rank_correlations(bars, ["x", "flat"]).drop("date")) == [
+        ("flat", 6, None), ("x", 5, pytest.approx(spearman))
+    ]
 
 
 def test_factor_fifths_and_predictive_power_follow_from_one_stored_indicator_table(spark, small_market, store, deliver):
     duck = connect(small_market)
     table = duck.sql(technicals_sql.INDICATOR_TABLE).df()
     known = table.merge(duck.sql(fundamentals_sql.BARS_WITH_MEASURES).df(), on=["ticker", "date"])
-    known = known.assign(value=(known.eps_diluted / known.close.replace(0, np.nan)).astype("float32")).dropna(subset="value")
+    known = known.assign(
+        value=(known.eps_diluted / known.close.replace(0, np.nan)).astype("float32")
+    ).dropna(subset="value")
     by_date = (known := known.sort_values(["value", "ticker"], ascending=[False, True])).groupby("date")
-    fifths = known.groupby(["date", 1 + 5 * by_date.cumcount() // by_date.value.transform("size")]).future_3d_return.mean()
+    fifths = known.groupby(
+        ["date", 1 + 5 * by_date.cumcount() // by_date.value.transform("size")]
+    ).future_3d_return.mean()
     found = factors.fundamental_factor_backtest(spark, small_market, store.path).where("factor = 'earnings_yield'")
     np.testing.assert_allclose(found.orderBy("date", "quintile").toArrow()["quintile_return"], fifths, atol=1e-12)
 
-    pairs = table[["date", "pm_5d", "future_3d_return"]].dropna().astype({"pm_5d": "float32", "future_3d_return": "float32"})
+    pairs = table[["date", "pm_5d", "future_3d_return"]].dropna().astype(
+        {"pm_5d": "float32", "future_3d_return": "float32"}
+    )
     daily = pairs.groupby("date").corr("spearman").xs("pm_5d", level=1).future_3d_return
     expected = daily.groupby(pd.DatetimeIndex(daily.index).year).agg(["count", "mean", "std"]).reset_index()
     power = factors.feature_predictive_power(spark, deliver(), store.path).where("feature = 'pm_5d'")

@@ -157,7 +157,9 @@ def test_broken_quote_records_are_quarantined_and_cost_no_other(spark, deliver,
     # The damage is made up for the test.
     data_dir = Path(deliver(constituents=[("A", None), ("B", None)]))
     (data_dir / "daily_quotes.parquet").unlink()
-    broken_csv = {"A,2021-01-04": "malformed", "A,2021-01-04,9,9,9,9,9,n/a,2021-01-09T00:00:00Z": "bad_value", '"A,': "malformed"}
+    broken_csv = {
+        "A,2021-01-04": "malformed", "A,2021-01-04,9,9,9,9,9,n/a,2021-01-09T00:00:00Z": "bad_value", '"A,': "malformed"
+    }
     good_csv = [f"A,2021-01-0{number},1,1,1,1,{number},,2021-01-08T00:00:00.000001Z" for number in (4, 5)]
     header = "ticker,date,open,high,low,close,adj_close,volume,fetched_at"
     (data_dir / "daily_quotes.csv").write_text("\n".join([header, good_csv[0], *broken_csv, good_csv[1]]))
@@ -165,7 +167,11 @@ def test_broken_quote_records_are_quarantined_and_cost_no_other(spark, deliver,
     assert rows(prices.price_ingest(spark, str(data_dir), store.path, history, 3), "adj_close") == [(4,), (5,)]
     assert dict(rows(store.table(prices.BROKEN_RECORDS).read(), "raw_text", "reason")) == broken_csv
 
-    broken_json = {'{"ticker":"A","date":"2021-01-06"': "malformed", '{"volume":"n/a"}': "bad_value", '{"ticker":"A"}': "missing_key"}
+    broken_json = {
+        '{"ticker":"A","date":"2021-01-06"': "malformed",
+        '{"volume":"n/a"}': "bad_value",
+        '{"ticker":"A"}': "missing_key",
+    }
     good_json = '{"ticker":"A","date":"2021-01-06","adj_close":9,"fetched_at":"2021-01-08T00:00:00Z"}'
     (data_dir / "later.jsonl").write_text("\n".join([*broken_json, good_json]))
     verdicts = prices.ingest_quote_feed(str(data_dir), Inputs(spark, str(data_dir))["constituents"], store, history, 3)

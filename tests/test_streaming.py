@@ -126,8 +126,12 @@ def test_a_batch_leaves_the_files_of_other_years_alone(frame, store):
 @pytest.mark.parametrize(
     ("make_job", "sql", "revised"),
     [
-        pytest.param(indicators.LiveRollingIndicators, final_states_sql.SHORT_WINDOW_INDICATORS, [23 + 22], id="rolling"),
-        pytest.param(indicators.LiveRecursiveIndicators, final_states_sql.LATEST_RECURSIVE_INDICATORS, [1, 3], id="recursive"),
+        pytest.param(
+            indicators.LiveRollingIndicators, final_states_sql.SHORT_WINDOW_INDICATORS, [23 + 22], id="rolling"
+        ),
+        pytest.param(
+            indicators.LiveRecursiveIndicators, final_states_sql.LATEST_RECURSIVE_INDICATORS, [1, 3], id="recursive"
+        ),
     ],
 )
 def test_one_old_correction_revises_one_ticker_and_leaves_other_buckets_alone(
@@ -141,13 +145,17 @@ def test_one_old_correction_revises_one_ticker_and_leaves_other_buckets_alone(
     before = set(job.result().inputFiles())
 
     written, upsert = [], Table.upsert
-    monkeypatch.setattr(Table, "upsert", lambda table, new, key: written.append(rows(new, "ticker")) or upsert(table, new, key))
+    monkeypatch.setattr(
+        Table, "upsert", lambda table, new, key: written.append(rows(new, "ticker")) or upsert(table, new, key)
+    )
     job.update(frame([correction], SCHEMAS[job.source]))
     assert written == [[("A",)] * count for count in revised]
     rewritten = {path.split("part=")[1].split("/")[0] for path in before - set(job.result().inputFiles())}
     assert len({part[-1] for part in rewritten}) == 1
     assert not any(part.startswith(("2020", "2021")) for part in rewritten)
-    assert_same_rows(job.result().toArrow(), connect(deliver(daily_quotes=[*quotes, correction])).sql(sql).to_arrow_table(), 2)
+    assert_same_rows(
+        job.result().toArrow(), connect(deliver(daily_quotes=[*quotes, correction])).sql(sql).to_arrow_table(), 2
+    )
 
 
 @pytest.mark.parametrize("name", ["quote_files", "coverage", "fundamentals"])

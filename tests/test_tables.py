@@ -53,7 +53,9 @@ def test_superseded_parts_are_listed_although_others_of_their_write_are_in_use(f
 def test_a_merge_resolves_only_the_keys_that_change(frame, store):
     table = store.table("t")
     table.replace(frame([(1, "a"), (2, "b")], PAIRS))
-    table.merge(frame([(2, "c")], PAIRS), lambda merged: merged.selectExpr("max(k) AS k", "string(count(*)) AS v"), ["k"])
+    table.merge(
+        frame([(2, "c")], PAIRS), lambda merged: merged.selectExpr("max(k) AS k", "string(count(*)) AS v"), ["k"]
+    )
     assert rows(table.read()) == [(1, "a"), (2, "2")]
 
 
