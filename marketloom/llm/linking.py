@@ -68,9 +68,7 @@ def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], sche
 
 def _followers(entries: DataFrame) -> DataFrame:
     """(item, pivot) for every (item, bucket) whose bucket holds a smaller item."""
-    buckets = entries.groupBy("bucket").agg(F.min("item").alias("pivot"), F.count("*").alias("members"))
-    pivots = Lookup.store(buckets.where("members > 1").drop("members"))
-    return pivots.join_skewed(entries).where("item != pivot").select("item", "pivot")
+    return with_group_range(entries, "bucket", "item").where("item > least").selectExpr("item", "least AS pivot")
 
 
 def _without_loners(followers: DataFrame, texts: Lookup, scheme: MinHash) -> DataFrame:

@@ -21,7 +21,7 @@ from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.spans import excerpts, replace_spans
 from marketloom.llm.text import Words, chunks, ranges
-from marketloom.operators.lookups import Lookup
+from marketloom.operators.lookups import Lookup, with_group_range
 from marketloom.sources.scratch import materialize
 
 _PLACE = "doc_id long, start int, end int"
@@ -77,9 +77,8 @@ def _paragraph_groups(docs: DataFrame, passages: Passages) -> DataFrame:
 
 def _across_documents(spans: DataFrame) -> DataFrame:
     """The spans whose component reaches into two documents, and whether each lies in the first of them."""
-    reach = spans.groupBy("component").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = Lookup.store(reach.where("first < last").drop("last")).join_skewed(spans)
-    return shared.select("doc_id", "start", "end", (F.col("doc_id") == F.col("first")).alias("is_first"))
+    shared = with_group_range(spans, "component", "doc_id").where("least < greatest")
+    return shared.selectExpr("doc_id", "start", "end", "doc_id = least AS is_first")
 
 
 def _merged_spans(shared: DataFrame) -> DataFrame:
