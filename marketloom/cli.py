@@ -149,9 +149,8 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
 def _walk_forward(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every stage from raw quotes to out-of-sample results, skipping what is already done."""
     history = Period(args.start, args.end)
-    results = walk_forward.walk_forward_run(
-        spark, args.data, args.store, _walk(args), _training(args), history, args.missing_day_limit
-    )
+    inputs, store = Inputs(spark, args.data), Store(spark, args.store)
+    results = walk_forward.run_study(inputs, store, _walk(args), _training(args), history, args.missing_day_limit)
     return results.orderBy("fold")
 
 
