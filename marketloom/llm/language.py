@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import texts
 from marketloom.llm.text import BY_PUNCTUATION_LOWER, SPACE, bounds_of, chunks, joined, owners
-from marketloom.llm.tfidf import inverse_frequencies, term_counts, unit_rows, weighted
+from marketloom.llm.tfidf import (
+    SPARSE_COUNTS,
+    as_dense,
+    as_sparse,
+    inverse_frequencies,
+    term_counts,
+    unit_rows,
+    weighted,
+)
 from marketloom.operators.lookups import Lookup
 from marketloom.sources.scratch import materialize
 
@@ -25,7 +33,6 @@ TERMS = 1 << _TERM_BITS
 _LETTERS_ONLY = BY_PUNCTUATION_LOWER.translate(bytes.maketrans(b"0123456789", b" " * 10))
 # 2^32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = 0x9E3779B1
-_SPARSE = "doc_id long, lang string, terms array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -69,7 +76,7 @@ def fit_languages(
     ids = Lookup.store(chosen.orderBy("rank", "lang").limit(max_examples).select("doc_id", "lang"))
     rows = ids.join(texts(examples)).groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
     lettered = rows.where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(lettered.mapInArrow(_sparse_counts, _SPARSE))
+    sample = materialize(lettered.mapInArrow(_sparse_counts, f"doc_id long, lang string, {SPARSE_COUNTS}"))
 
     holding = np.zeros(TERMS)
     for term, count in sample.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
@@ -115,22 +122,13 @@ def _thinned(known: DataFrame, per_language: int) -> DataFrame:
 
 def _sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        counts = count_terms(chunk["text"])
-        rows, terms = np.nonzero(counts)
-        bounds = np.searchsorted(rows, np.arange(len(chunk) + 1)).astype(np.int32)
-        lists = {
-            name: pa.ListArray.from_arrays(bounds, values.astype(np.int32))
-            for name, values in (("terms", terms), ("counts", counts[rows, terms]))
-        }
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "lang": chunk["lang"]} | lists)
+        counts = as_sparse(count_terms(chunk["text"]))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "lang": chunk["lang"]} | counts)
 
 
 def _cluster(language: pa.Table, idf: np.ndarray, most: int, reject_share: float) -> pa.Table:
     """Spherical k-means on one language's examples, until no example finds a nearer centroid."""
-    terms, values = (language.sort_by("doc_id")[name].combine_chunks() for name in ("terms", "counts"))
-    counts = np.zeros((len(language), TERMS), np.float32)
-    counts[terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()] = values.flatten().to_numpy()
-    vectors = weighted(counts, idf)
+    vectors = weighted(as_dense(language.sort_by("doc_id"), TERMS), idf)
     centroids, fit = vectors[np.random.default_rng(0).permutation(len(vectors))[:most]], -1.0
     while True:
         cosines = vectors @ centroids.T

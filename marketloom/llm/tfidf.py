@@ -1,6 +1,10 @@
 """TF-IDF vectors over a fixed number of hashed terms."""
 
 import numpy as np
+import pyarrow as pa
+
+# A text's counts as a row: the terms that it has, and how often.
+SPARSE_COUNTS = "terms array<int>, counts array<int>"
 
 
 def term_counts(rows: np.ndarray, terms: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -8,6 +12,22 @@ def term_counts(rows: np.ndarray, terms: np.ndarray, shape: tuple[int, int]) ->
     return np.bincount(rows * shape[1] + terms, minlength=shape[0] * shape[1]).reshape(shape)
 
 
+def as_sparse(counts: np.ndarray) -> dict[str, pa.Array]:
+    """A matrix of counts as the columns of `SPARSE_COUNTS`."""
+    rows, terms = np.nonzero(counts)
+    bounds = np.searchsorted(rows, np.arange(len(counts) + 1)).astype(np.int32)
+    columns = {"terms": terms, "counts": counts[rows, terms]}
+    return {name: pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for name, values in columns.items()}
+
+
+def as_dense(rows: pa.Table, width: int) -> np.ndarray:
+    """The columns of `SPARSE_COUNTS` as a matrix."""
+    terms, values = rows["terms"].combine_chunks(), rows["counts"].combine_chunks()
+    counts = np.zeros((len(rows), width), np.float32)
+    counts[terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()] = values.flatten().to_numpy()
+    return counts
+
+
 def inverse_frequencies(holding: np.ndarray, documents: int) -> np.ndarray:
     """The smoothed IDF of terms that `holding` of so many documents have."""
     return (1 + np.log((1 + documents) / (1 + holding))).astype(np.float32)
