@@ -48,7 +48,7 @@ class Notice:
         cuts = np.linspace(0, len(self.phrase), self.max_edits + 2).round().astype(int).tolist()
         return ((self.phrase[low:high], high) for low, high in pairwise(cuts))
 
-    def patterns(self) -> list[regex.Pattern]:
+    def patterns(self) -> "list[regex.Pattern]":
         """The phrase between spaces with at most 0, 1, ... edits; the first that matches has the fewest."""
         return [
             regex.compile(f" (?:{regex.escape(self.phrase)}){{e<={edits}}} ") for edits in range(self.max_edits + 1)
