@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 from marketloom.llm.text import chunks
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# A task remembers the ids of so many distinct words. Beyond that it keeps the half that it met first.
-REMEMBERED_WORDS = 1_500_000
-_CHUNK_BYTES = 8 << 20
+# From chunk to chunk, a task remembers the ids of the first so many distinct words, which include the
+# frequent ones. With a chunk's own they should stay under 2^20, where Arrow's hash table grows fourfold.
+REMEMBERED_WORDS = 850_000
+_CHUNK_BYTES = 6 << 20
 _TASK_INPUT_BYTES = 128 << 20
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " It's  a\ttest,\r\n\x0b\x0cÄ 12 ́x ΟΔΟΣ 's (end) "
@@ -49,6 +50,7 @@ class Vocabulary:
         for chunk in chunks(batches, _CHUNK_BYTES):
             texts = chunk["text"].cast(pa.string()).fill_null("")
             yield chunk, by_word.encode(texts) if ignores_spacing else _encode_whole(tokenizer, texts)
+            pa.default_memory_pool().release_unused()
 
 
 def in_long_tasks(docs: DataFrame) -> DataFrame:
@@ -79,8 +81,7 @@ class _WordMemory:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
+        self._words, self._ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
         words, known = pc.ascii_split_whitespace(texts), len(self._words)
         numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         self._words = numbered.dictionary
