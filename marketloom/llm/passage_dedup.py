@@ -4,7 +4,8 @@ Paragraphs are clustered by MinHash banding and exact Jaccard similarity, so edi
 too. A passage pasted into the middle of a paragraph, or spread over short lines, makes no paragraph
 similar to another. For those, every window of words gets a one-sample MinHash as well: its least
 long shingle. Neighbouring windows mostly share that sample (winnowing; Schleimer, Wilkerson and
-Aiken 2003), so about one word in ten gives a row.
+Aiken 2003) and form a stretch, so about one word in ten gives a row. Stretches whose samples collide
+are verified: first as wholes, and where those differ, window by window.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,8 @@ class Passages:
     """What counts as a shared passage.
 
     Lines of at least `min_words` words are paragraphs, compared as `similarity` says. A verbatim run
-    of `min_words` words is found wherever it stands, short of at most `min_words - sample_words`
-    words at either end. A run of fewer than `sample_words` words never counts.
+    of `min_words` words or more is found wherever it stands, from its first word to its last; a shorter
+    one never counts. `sample_words` sets only the cost: shorter samples give fewer rows, but collide more.
     """
 
     min_words: int = 50
@@ -54,8 +55,7 @@ def remove_shared_passages(docs: DataFrame, passages: Passages = Passages()) ->
     repeated ids are settled by `one_row_per_id`. An empty table gives an empty result.
     """
     docs = one_row_per_id(texts(docs))
-    samples = materialize(docs.mapInArrow(partial(_sample_windows, passages), f"component long, {_PLACE}"))
-    shared = _across_documents(_paragraph_groups(docs, passages)).union(_across_documents(samples))
+    shared = _across_documents(_paragraph_groups(docs, passages)).union(_verbatim_runs(docs, passages))
     marked = Lookup.store(_merged_spans(shared)).join(docs, "left")
     removed, retained = (F.coalesce(name, F.array()).alias(name) for name in ("removed", "retained"))
     rest = replace_spans(F.col("text"), F.col("removed"), lambda span: F.lit(""))
@@ -75,10 +75,29 @@ def _paragraph_groups(docs: DataFrame, passages: Passages) -> DataFrame:
     return link_similar(paragraphs, texts_of, passages.similarity).select("component", "doc_id", "start", "end")
 
 
+def _verbatim_runs(docs: DataFrame, passages: Passages) -> DataFrame:
+    """Spans, as of `_across_documents`, that cover exactly the windows that two documents share.
+
+    Inside a copied passage whole stretches are equal. Only at its ends does one sample stand in different
+    wordings, and only the earliest copy of each of those is split into windows.
+    """
+    stretches = materialize(docs.mapInArrow(partial(_list_stretches, passages), f"sample long, wording long, {_PLACE}"))
+    colliding = with_group_range(stretches, "sample", "doc_id").where("least < greatest").select(stretches.columns)
+    wordings = materialize(with_group_range(materialize(colliding), "wording", "doc_id"))
+    earliest = wordings.where("doc_id = least").select(stretches.columns)
+    diverging = with_group_range(earliest, "sample", "wording").where("least < greatest")
+    holders = Lookup.store(diverging.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))).join(docs)
+    windows = materialize(holders.mapInArrow(partial(_list_windows, passages), f"component long, {_PLACE}"))
+    return _shared(wordings).union(_across_documents(windows))
+
+
 def _across_documents(spans: DataFrame) -> DataFrame:
     """The spans whose component reaches into two documents, and whether each lies in the first of them."""
-    shared = with_group_range(spans, "component", "doc_id").where("least < greatest")
-    return shared.selectExpr("doc_id", "start", "end", "doc_id = least AS is_first")
+    return _shared(with_group_range(spans, "component", "doc_id"))
+
+
+def _shared(ranged: DataFrame) -> DataFrame:
+    return ranged.where("least < greatest").selectExpr("doc_id", "start", "end", "doc_id = least AS is_first")
 
 
 def _merged_spans(shared: DataFrame) -> DataFrame:
@@ -108,21 +127,40 @@ def _sign_paragraphs(passages: Passages, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch(_places(chunk, words, first, stop) | passages.similarity.sign(words, first, stop))
 
 
-def _sample_windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least shingle of every window that lies within a text, once for each place where it is least."""
+def _stretches(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each series of windows with the same least shingle: that sample, its first word and its number of windows."""
     choices = passages.min_words - passages.sample_words + 1
+    windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - passages.min_words + 1, 0))
+    shingles = words.grams(passages.sample_words)
+    # The low half of a rank is its position, so the least rank also says where it stands.
+    least = shingles << 32 | np.arange(len(shingles), dtype=np.uint64)
+    covered = 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    chosen = least[windows].astype(np.uint32).astype(np.int64)
+    opening = np.flatnonzero(np.diff(chosen, prepend=-1))
+    return shingles[chosen[opening]], windows[opening], np.diff(opening, append=len(windows))
+
+
+def _list_stretches(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - passages.min_words + 1, 0))
-        shingles = words.grams(passages.sample_words)
-        # The low half of a rank is its position, so the least rank also says where it stands.
-        least = shingles << 32 | np.arange(len(shingles), dtype=np.uint64)
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least = np.minimum(least[:-step], least[step:])
-            covered += step
-        chosen = least[windows].astype(np.uint32).astype(np.int64)
-        first = chosen[np.diff(chosen, prepend=-1) != 0]
-        places = _places(chunk, words, first, first + passages.sample_words)
-        yield pa.record_batch({"component": shingles[first].view(np.int64)} | places)
+        samples, first, windows = _stretches(words, passages)
+        stop = first + windows - 1 + passages.min_words
+        hashes = {"sample": samples.view(np.int64), "wording": words.run_hashes(first, stop).view(np.int64)}
+        yield pa.record_batch(hashes | _places(chunk, words, first, stop))
+
+
+def _list_windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the stretches that begin at a text's `starts`."""
+    for chunk in chunks(batches):
+        words, starts = Words(chunk["text"]), chunk["starts"]
+        _, opening, windows = _stretches(words, passages)
+        wanted = owners(bounds_of(starts.value_lengths().to_numpy())) << 32 | starts.flatten().to_numpy()
+        is_wanted = np.isin(words.text_of(opening) << 32 | words.spans(opening, opening + 1)[0], wanted)
+        first = ranges(opening[is_wanted], windows[is_wanted])
+        stop = first + passages.min_words
+        hashes = {"component": words.run_hashes(first, stop).view(np.int64)}
+        yield pa.record_batch(hashes | _places(chunk, words, first, stop))
