@@ -21,7 +21,7 @@ from marketloom.llm.corpus import one_row_per_id, texts
 from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.spans import excerpts, replace_spans
-from marketloom.llm.text import Words, chunks, ranges
+from marketloom.llm.text import Words, bounds_of, chunks, owners, ranges
 from marketloom.operators.lookups import Lookup, with_group_range
 from marketloom.sources.scratch import materialize
 

@@ -1,8 +1,11 @@
 """Shared passages: edited paragraphs, pasted runs of words, and what must be left alone."""
 
+import random
+
 import pytest
 
-from marketloom.llm.passage_dedup import Passages, remove_shared_passages
+from marketloom.llm.passage_dedup import remove_shared_passages
+from marketloom.operators import lookups
 from tests.llm.prose import edited, prose, shingles, words
 
 PARAGRAPH, PASSAGE = prose(62, 1), words(51, 2)
@@ -16,7 +19,7 @@ TEXTS = {
     3: f"{edited(PARAGRAPH, 9, 0)}\n{prose(70, 12)}",
     4: f"{prose(90, 13)} {' '.join(PASSAGE)} {prose(90, 14)}",
     5: f"{LONG} " + "\n".join(" ".join(PASSAGE[start : start + 6]).replace("k", "K") for start in range(0, 51, 6)),
-    6: f"{prose(60, 15)} {' '.join(PASSAGE[:31])} {prose(60, 16)}",
+    6: f"{prose(60, 15)} {' '.join(PASSAGE[:49])} {prose(60, 16)}",
     7: f"{prose(80, 17)}\n{prose(80, 17)}",
     8: PARAGRAPH,
     9: None,
@@ -43,10 +46,9 @@ def test_a_similar_paragraph_stays_in_the_first_document_only(results):
 
 def test_a_passage_is_found_inside_a_paragraph_and_across_lines_at_the_end_of_a_long_text(results):
     assert results[4].text == TEXTS[4]
-    assert len(results[4].retained) == 1
+    assert [TEXTS[4][start:end].split() for start, end in results[4].retained] == [PASSAGE]
     ((start, end),) = results[5].removed
-    assert start > len(LONG)
-    assert len(TEXTS[5][start:end].split()) >= Passages().sample_words
+    assert (start, end) == (len(LONG) + 1, len(TEXTS[5]))
     assert results[5].text == TEXTS[5][:start] + TEXTS[5][end:]
 
 
@@ -55,5 +57,27 @@ def test_dissimilar_paragraphs_short_runs_own_repeats_and_empty_texts_are_left_a
     assert tuple(results[doc_id]) == (doc_id, TEXTS[doc_id] or "", [], [])
 
 
+def test_exactly_the_words_in_a_window_of_an_earlier_document_are_cut(corpus, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
+    draw, source, common = random.Random(0), words(6000, 20), words(55, 21)
+
+    def patchwork(doc_id: int) -> list[str]:
+        pieces = [source[(start := draw.randrange(5900)) : start + draw.randint(30, 130)] for _ in range(2)]
+        return [*pieces[0], *words(draw.randint(0, 9), 100 + doc_id), *common * (doc_id % 3 > 0), *pieces[1]]
+
+    documents = {doc_id: patchwork(doc_id) for doc_id in range(90)}
+    documents |= {90: documents[5], 91: ["la"] * 70, 92: ["é", *["la"] * 50], 93: ["la"] * 49}
+    expected, seen = {}, set()
+    for doc_id, tokens in documents.items():
+        windows = {start: tuple(tokens[start : start + 50]) for start in range(len(tokens) - 49)}
+        cut = {start + offset for start, window in windows.items() if window in seen for offset in range(50)}
+        expected[doc_id] = [word for place, word in enumerate(tokens) if place not in cut]
+        seen.update(windows.values())
+
+    # With a line for every word there are no paragraphs to compare.
+    found = remove_shared_passages(corpus((doc_id, "\n".join(tokens)) for doc_id, tokens in documents.items()))
+    assert {row.doc_id: row.text.split() for row in found.collect()} == expected
+
+
 def test_an_empty_table_gives_no_rows(corpus):
     assert remove_shared_passages(corpus([])).isEmpty()
