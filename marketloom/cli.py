@@ -173,6 +173,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def _resolver(store: Store, args: Arguments) -> Resolver:
     if args.language_model:
         return answering.model_resolver(pkgutil.resolve_name(args.language_model), store)
+    if args.reply_log:
+        return answering.logged_resolver(Inputs(store.spark, args.data)["model_replies"])
     return line_ranker.ranker_resolver(line_ranker.load_ranker(store)) if args.ranker else resolve_by_rule
 
 
@@ -199,7 +201,7 @@ def _folds(store: Store, args: Arguments) -> list[int]:
 def _saved_weights(store: Store, args: Arguments) -> DataFrame:
     if args.weights_from:
         return Inputs(store.spark, args.weights_from)["model_weights"]
-    return modelling.weights_table(store, args.year).read()
+    return modelling.trained_weights(store, args.year)
 
 
 def _add_period(parser: argparse.ArgumentParser, default: Period) -> None:
@@ -270,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     fundamental.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json, to match lines with")
     chooser = fundamental.add_mutually_exclusive_group()
     chooser.add_argument("--language-model", metavar="MODULE:NAME", help="a LanguageModel that chooses the lines")
+    chooser.add_argument("--reply-log", action="store_true", help="choose the lines by the delivered model_replies")
     chooser.add_argument("--ranker", action="store_true", help="choose the lines with the store's learnt ranker")
 
     follow.add_argument("job", choices=_LIVE_JOBS)

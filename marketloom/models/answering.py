@@ -1,7 +1,8 @@
 """Having a language model that the user supplies answer each filing's shortlist questions.
 
 Calls are slow and cost money, so each distinct prompt is asked once and replies are stored slice by
-slice. A restart asks only what has no reply yet, which includes the calls that failed.
+slice. A restart asks only what has no reply yet, which includes the calls that failed. Where
+another system has made the calls, its log takes the model's place.
 """
 
 import math
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketloom.functions.columns import aggregate
 from marketloom.functions.numbers import parse_integer
 from marketloom.operators.matching import SHARES
 from marketloom.operators.resolution import (
@@ -49,12 +51,34 @@ def model_resolver(model: LanguageModel, store: Store) -> Resolver:
     def resolve(candidates: DataFrame) -> DataFrame:
         candidates = materialize(candidates)
         prompts = materialize(_with_prompts(write_questions(candidates), model).drop("question", "context"))
-        answered = _read_replies(prompts, _ask_unanswered(prompts, model, store.table("model_replies")))
+        replied = prompts.join(_ask_unanswered(prompts, model, store.table("model_replies")), "prompt_id", "left")
+        answered = _read_replies(replied, failure="if(reply IS NULL, 'call_failed', NULL)")
         return answered.unionByName(resolve_by_rule(candidates.where("line_no IS NULL")).select(answered.columns))
 
     return resolve
 
 
+def logged_resolver(calls: DataFrame) -> Resolver:
+    """A resolver that asks nothing, and goes by a log of (filing_id, concept, replied_at, reply, error).
+
+    A question's last call counts, even if it failed after a good one; the fragment that a failed call
+    left is never read. A question without any call is 'not_asked'. Repeated calls collapse before the shuffle.
+    """
+    question = ["filing_id", "concept"]
+    last_calls = aggregate(calls, question, last_call="max_by(struct(reply, error), replied_at)")
+    failure = """CASE WHEN size(offered) = 0 THEN 'no_line'
+                      WHEN last_call IS NULL THEN 'not_asked'
+                      WHEN last_call.error IS NOT NULL THEN 'call_failed' END"""
+
+    def resolve(candidates: DataFrame) -> DataFrame:
+        offered = "collect_list(struct(line_no, value_text)) FILTER (WHERE line_no IS NOT NULL)"
+        # The log grows with the filings, but compresses so well that Spark would take it for small.
+        replied = aggregate(candidates, LOOKUP, offered=offered).join(last_calls.hint("merge"), question, "left")
+        return _read_replies(replied.selectExpr("*", "last_call.reply"), failure)
+
+    return resolve
+
+
 def _with_prompts(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the `prompt`, and the `prompt_id` under which this model's reply to it is kept."""
     prompts = questions.selectExpr("*", rf"concat_ws('\n', '{_INSTRUCTION}', question, context) AS prompt")
@@ -94,12 +118,15 @@ def _ask_unanswered(prompts: DataFrame, model: LanguageModel, replies: Table) ->
     return answered()
 
 
-def _read_replies(prompts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Lookups from the replies. A reply names an offered line, or for shares is the count itself."""
-    replied = prompts.join(replies, "prompt_id", "left").selectExpr(
-        *LOOKUP, "offered", r"regexp_replace(reply, r'^\s+|\s+$', '') AS reply"
+def _read_replies(replied: DataFrame, failure: str) -> DataFrame:
+    """Lookups from each question's `reply`, which names an `offered` line, or for shares is the count itself.
+
+    `failure` is SQL for the status of a question that has no reply to read, and null for the others.
+    """
+    trimmed = replied.selectExpr("*", f"{failure} AS failure").selectExpr(
+        *LOOKUP, "offered", "failure", r"if(failure IS NULL, regexp_replace(reply, r'^\s+|\s+$', ''), NULL) AS reply"
     )
-    numbered = replied.selectExpr("*", f"{parse_integer('reply')} AS number").selectExpr(
+    numbered = trimmed.selectExpr("*", f"{parse_integer('reply')} AS number").selectExpr(
         "*", f"get(filter(offered, entry -> entry.line_no = number AND concept != '{SHARES}'), 0) AS line"
     )
     return read_answers(
@@ -107,7 +134,7 @@ def _read_replies(prompts: DataFrame, replies: DataFrame) -> DataFrame:
             *LOOKUP,
             "line.line_no",
             f"if(concept = '{SHARES}', reply, trim(line.value_text)) AS answer",
-            f"""CASE WHEN reply IS NULL THEN 'call_failed'
+            f"""CASE WHEN failure IS NOT NULL THEN failure
                      WHEN number IS NULL THEN 'bad_reply'
                      WHEN concept != '{SHARES}' AND line IS NULL THEN 'off_list'
                      ELSE 'ok' END AS status""",

@@ -171,6 +171,33 @@ SELECT *, resolved_right / nullif(cases, 0) AS accuracy FROM (
     FROM concepts c)
 """
 
+_LOGGED = rf"""
+SELECT filing_id, concept, line_no, reviewed, coalesce({decimal("cell")}, 0) AS amount,
+       coalesce(if(concept = 'shares_outstanding' AND has_line, number, NULL), 0) AS shares,
+       CASE WHEN has_line IS NULL THEN 'no_line' WHEN replied_at IS NULL THEN 'not_asked'
+            WHEN error IS NOT NULL THEN 'call_failed' WHEN number IS NULL THEN 'bad_reply'
+            WHEN concept = 'shares_outstanding' THEN 'ok' WHEN line_no IS NULL THEN 'off_list'
+            WHEN {decimal("cell")} IS NULL THEN 'bad_value' ELSE 'ok' END AS status
+FROM (SELECT filing_id, concept FROM kept, concepts)
+     LEFT JOIN (SELECT DISTINCT filing_id, concept, true AS has_line FROM shortlist) USING (filing_id, concept)
+     LEFT JOIN (SELECT DISTINCT ON (filing_id, concept) *, if(error IS NULL, {integer("bare")}, NULL) AS number
+                FROM (SELECT *, regexp_replace(reply, '^[\s\v]+|[\s\v]+$', '', 'g') AS bare FROM model_replies)
+                ORDER BY filing_id, concept, replied_at DESC) USING (filing_id, concept)
+     LEFT JOIN (SELECT filing_id, concept, line_no::BIGINT AS number, line_no, reviewed, cell
+                FROM shortlist WHERE concept != 'shares_outstanding') USING (filing_id, concept, number)
+"""
+
+LOGGED_LOOKUPS = f"{_STEPS} SELECT * EXCLUDE (reviewed) FROM ({_LOGGED})"
+
+LOGGED_ACCURACY = f"""
+SELECT concept, cases, first_right, shortlist_right, coalesce(hits, 0) AS resolved_right,
+       coalesce(hits, 0) / nullif(cases, 0) AS accuracy
+FROM ({RESOLVER_ACCURACY})
+     LEFT JOIN ({_STEPS} SELECT concept, count(*) AS hits FROM ({_LOGGED}) WHERE reviewed = concept GROUP BY concept)
+     USING (concept)
+WHERE concept != 'shares_outstanding'
+"""
+
 
 def _newest(measure: str, condition: str = "true") -> str:
     return f"first({measure} ORDER BY filing_date DESC, filing_id DESC) FILTER ({measure} != 0 AND {condition})"

@@ -9,7 +9,7 @@ from marketloom.functions.columns import aggregate
 from marketloom.models import answering, line_ranker, sentences
 from marketloom.operators import resolution
 from marketloom.operators.embeddings import Encoder, stored_vector_encoder
-from marketloom.operators.matching import DESCRIPTION_PHRASE, LineMatcher, shortlisted
+from marketloom.operators.matching import DESCRIPTION_PHRASE, SHARES, LineMatcher, shortlisted
 from marketloom.operators.statements import STATEMENTS, split_statements
 from marketloom.plans.fundamentals import candidates, line_matcher, look_up, store_filing_measures
 from marketloom.sources.inputs import Inputs
@@ -87,9 +87,36 @@ def language_model_resolve(
     """
     store = Store(spark, out_dir)
     resolve = answering.model_resolver(model, store)
-    lookups = store.table("model_lookups").replace(resolve(candidates(Inputs(spark, data_dir))))
-    store.report("model_lookups", aggregate(lookups, ["status"], lookups="count(*)"))
-    return lookups.selectExpr("filing_id", "concept", "line_no", "amount", "shares", "status")
+    return _store_lookups(store, "model_lookups", resolve(candidates(Inputs(spark, data_dir))))
+
+
+def logged_reply_resolve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read each filing's amounts and share count off a language model's call log, without asking it again.
+
+    Replies are checked as in `language_model_resolve`. Calls about filings that weren't kept are ignored.
+    """
+    inputs = Inputs(spark, data_dir)
+    resolve = answering.logged_resolver(inputs["model_replies"])
+    return _store_lookups(Store(spark, out_dir), "logged_lookups", resolve(candidates(inputs)))
+
+
+def logged_reply_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on hand-marked filings how often the logged model's line is right, to set against the rule's.
+
+    The columns are those of `resolver_accuracy`. The share count has no row, as its reply names no line.
+    """
+    inputs = Inputs(spark, data_dir)
+    filings, amounts = _marked_filings(inputs), inputs["concepts"].where(f"concept != '{SHARES}'")
+    shortlist = materialize(line_matcher(inputs).candidates(filings).drop("line_text", "phrase"))
+    lookups = answering.logged_resolver(inputs["model_replies"])(shortlist)
+    chosen = shortlist.join(lookups, ["filing_id", "concept", "line_no"], "left_semi")
+    return resolution.measure_accuracy(resolution.marked_cases(split_statements(filings)), shortlist, chosen, amounts)
+
+
+def _store_lookups(store: Store, name: str, lookups: DataFrame) -> DataFrame:
+    stored = store.table(name).replace(lookups)
+    store.report(name, aggregate(stored, ["status"], lookups="count(*)"))
+    return stored.selectExpr("filing_id", "concept", "line_no", "amount", "shares", "status")
 
 
 def sentence_model_embeddings(

@@ -34,6 +34,7 @@ SCHEMAS = {
     ),
     "concepts": "concept string, statement string, phrase string",
     "word_vectors": "token string, vector array<float>",
+    "model_replies": "filing_id bigint, concept string, replied_at timestamp, reply string, error string",
     "model_scores": "model_name string, ticker string, date date, pred_prob double, scored_at timestamp",
     "model_weights": "fold bigint, tensor string, shape array<int>, weights array<float>",
 }
@@ -50,7 +51,7 @@ REQUIRED_KEYS = {
 # Accepted file formats, in order of preference.
 _FORMATS = ("parquet", "json", "csv")
 # Besides its key, what a record must have for it to be told from other deliveries.
-_REQUIRED_TIMES = ("fetched_at", "scored_at")
+_REQUIRED_TIMES = ("fetched_at", "scored_at", "replied_at")
 
 log = logging.getLogger(__name__)
 

@@ -176,6 +176,19 @@ def odd_scores() -> list[tuple]:
     return [*scores, *scores[:50], *lone]
 
 
+def odd_replies() -> list[tuple]:
+    """A call log whose replies and errors are made up for the tests; no model gave them."""
+    random = np.random.default_rng(2)
+    replies = [None, "", "0", "1", "1", " 3\n", "+4", "05", "-1", "3.0", "1,234", "٣", "Line 1.", str(2**32), "9" * 20]
+    calls = [
+        (filing_id, concept, at(day(0), hours), replies[random.integers(len(replies))], error)
+        for filing_id in range(1, 16)
+        for concept, *_ in [*CONCEPTS, ("unknown",)]
+        for hours, error in enumerate(random.choice([None] * 5 + ["timeout"], random.integers(4)).tolist())
+    ]
+    return [*calls, *calls[::3]]
+
+
 def odd_market() -> dict[str, list[tuple]]:
     """A whole set of deliveries with every kind of damage, and a ticker that holds a third of the quotes."""
     history = weekdays("2004-12-27", "2025-01-01")
@@ -206,5 +219,6 @@ def odd_market() -> dict[str, list[tuple]]:
         "filings": odd_filings(),
         "concepts": CONCEPTS,
         "word_vectors": word_vectors(),
+        "model_replies": odd_replies(),
         "model_scores": odd_scores(),
     }

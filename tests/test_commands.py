@@ -10,6 +10,7 @@ from marketloom.models.lstm import Network
 from marketloom.models.training import Training
 from marketloom.operators.folds import WalkForward
 from marketloom.plans import modelling, walk_forward
+from marketloom.plans.datasets import StaleScalers
 from tests.comparing import rows
 
 
@@ -35,6 +36,12 @@ def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, s
     assert sorted(total["k"] for total in store.last_report("2023/portfolios")) == [1, 2]
     assert rows(store.table("latest_signals").read(), "place", "fold") == [(1, 2), (2, 2)]
 
+    cli.main(["datasets", *where, "--train-dates", "60", "--test-dates", "130"])
+    with pytest.raises(StaleScalers, match="train again"):
+        cli.main(["signals", *where])
+    cli.main(["train", *where, "--folds", "1", "--units", "4", "--dense-units", "3", "--epochs", "1"])
+    assert rows(modelling.trained_weights(store, 2023).select("fold").distinct()) == [(1,)]
+
 
 def test_the_study_trains_the_full_network_by_default():
     assert cli._training(cli._parser().parse_args(["walk-forward", "--data", "in", "--store", "out"])) == Training()
