@@ -1,7 +1,8 @@
 """Document lengths in flat token files, which have no index, only a separator id after every document.
 
 Files are cut into blocks that tasks search independently. A document that starts in one block and
-ends in a later one is stitched together by a prefix scan over one summary row per block.
+ends in a later one is stitched together by a prefix scan over one summary row per block. The
+separators stay with their blocks, so even a corpus that is one file keeps all tasks busy.
 """
 
 from collections.abc import Iterator
@@ -11,9 +12,13 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.lookups import Lookup
+from marketloom.sources.scratch import materialize
+
+BLOCKS_PER_SECTION = 4096
 _BLOCKS_PER_TASK = 32
 
 
@@ -41,7 +46,12 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
         partial(_find_separators, separator, dtype, block_tokens),
         "path string, file_tokens long, first long, separators array<long>",
     )
-    return _stitch(scanned, block_tokens)
+    summary = {
+        "block": F.monotonically_increasing_id(),
+        "documents": F.array_size("separators"),
+        "next_start": F.try_element_at("separators", F.lit(-1)) + 1,
+    }
+    return _stitch(materialize(scanned.withColumns(summary)), block_tokens)
 
 
 def token_totals(counts: DataFrame) -> DataFrame:
@@ -69,18 +79,36 @@ def _find_separators(
             yield batch[row : row + 1].append_column("separators", pa.array([found], pa.list_(pa.int64())))
 
 
+def _prefix_scan(scanned: DataFrame, block_tokens: int) -> DataFrame:
+    """Per block: how many documents of its file end before it, and where the one that is then open began.
+
+    Blocks are scanned within their section, and the sections' totals within their file.
+    """
+
+    def before(order: str, *group: str) -> tuple[Column, Column]:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("documents").over(earlier)), F.zeroifnull(F.max("next_start").over(earlier))
+
+    section = F.expr(f"first div {block_tokens * BLOCKS_PER_SECTION}").alias("section")
+    summaries = scanned.select("block", "path", section, "first", "documents", "next_start")
+    totals = summaries.groupBy("path", "section").agg(
+        F.sum("documents").alias("documents"), F.max("next_start").alias("next_start")
+    )
+    documents, start = before("section", "path")
+    sections = totals.select("path", "section", documents.alias("section_documents"), start.alias("section_start"))
+    documents, start = before("first", "path", "section")
+    return summaries.join(sections, ["path", "section"]).select(
+        "block",
+        (F.col("section_documents") + documents).alias("documents_before"),
+        F.greatest("section_start", start).alias("open_since"),
+    )
+
+
 def _stitch(scanned: DataFrame, block_tokens: int) -> DataFrame:
     """Each block reports the documents that end in it; the blocks before it say where the first one began."""
-    before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    last_separator = F.try_element_at("separators", F.lit(-1))
     closes_file = f"first + {block_tokens} >= file_tokens"
-    carried = scanned.select(
-        "path",
-        "file_tokens",
-        F.zeroifnull(F.sum(F.array_size("separators")).over(before)).alias("documents_before"),
-        F.zeroifnull(F.max(last_separator).over(before) + 1).alias("open_since"),
-        F.expr(f"if({closes_file}, array_append(separators, file_tokens), separators) AS ends"),
-    )
+    ends = F.expr(f"if({closes_file}, array_append(separators, file_tokens), separators)")
+    carried = Lookup.store(_prefix_scan(scanned, block_tokens)).join(scanned).withColumn("ends", ends)
     documents = F.expr(
         "transform(ends, (e, i) -> struct("
         "documents_before + i AS ordinal, if(i = 0, open_since, ends[i - 1] + 1) AS start, e AS end))"

@@ -8,9 +8,10 @@ from os import environ
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketloom.llm import tokens
+from marketloom.llm import token_counts, tokens
 from marketloom.llm.packing import assemble_sequences, pack_documents, sum_of_squares
 from marketloom.llm.token_counts import count_tokens, list_token_files, token_totals
 from marketloom.llm.tokens import Vocabulary
@@ -94,6 +95,19 @@ def test_documents_are_counted_across_blocks(spark, tmp_path, dtype, block_token
     assert rows(token_totals(counted))[0][1:] == (8, 325, 3, 300)
 
 
+def test_one_large_file_is_stitched_across_sections_and_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "BLOCKS_PER_SECTION", 4)
+    lengths = random.Random(0).choices([0, 3, 15, 16, 64, 300], k=2000)
+    starts = np.cumsum([0, *lengths]) + np.arange(len(lengths) + 1)
+    stream = np.ones(starts[-1], "<u2")
+    stream[starts[1:] - 1] = 9
+    stream.tofile(tmp_path / "tokens.bin")
+    counted = count_tokens(list_token_files(spark, str(tmp_path)), 9, block_tokens=16)
+    found = rows(counted.withColumn("task", F.spark_partition_id()), "ordinal", "start", "n_tokens", "task")
+    assert [row[:3] for row in found] == list(zip(range(len(lengths)), starts.tolist(), lengths))
+    assert max(Counter(task for *_, task in found).values()) < 0.6 * len(lengths)
+
+
 def test_odd_listings_count_each_file_once(frame, tmp_path):
     path = tmp_path / "tokens.bin"
     np.array([4, 4, 9], "<u2").tofile(path)
