@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.lookups import Lookup
 from marketloom.sources.files import Location
+from marketloom.sources.scratch import materialize
 
 # A table of at most this size may be one Parquet row group, which only a single task can read.
 _ONE_TASK_BYTES = 64 << 20
+# The bitmap that stands in for a long list of ids takes 32 MB, in pages of the size that Spark builds.
+BITMAP_BITS = 1 << 28
+_PAGE_BITS = 1 << 15
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,15 +42,39 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not repeated.count:
         return named
     order = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
-    ranked = repeated.join(named, "semi").select(F.struct("*").alias("row"))
+    ranked = join_by_id(named, repeated, "semi").select(F.struct("*").alias("row"))
     chosen = ranked.withColumn("rank", F.row_number().over(order)).where("rank = 1").select("row.*")
-    return repeated.join(named, "anti").unionByName(chosen).select(_columns(docs))
+    return join_by_id(named, repeated, "anti").unionByName(chosen).select(_columns(docs))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, that have an id and whose id is no `doc_id` of `unwanted`."""
     ids = Lookup.store(unwanted.select("doc_id"))
-    return ids.join(docs.where(F.col("doc_id").isNotNull()), "anti").select(_columns(docs))
+    return join_by_id(docs.where(F.col("doc_id").isNotNull()), ids, "anti").select(_columns(docs))
+
+
+def join_by_id(docs: DataFrame, ids: Lookup, how: str = "inner") -> DataFrame:
+    """An inner, semi, left or anti join of texts with a table keyed by integer id, which moves few of the texts.
+
+    A small table is broadcast. Of a larger one a bitmap of fixed size is, and only the rows whose bit is
+    set are shuffled to be joined. All rows are, once the ids would fill the bitmap. The result is the same.
+    """
+    if ids.is_small or ids.count > BITMAP_BITS // 2:
+        return ids.join(docs, how)
+    page, position = _bit_of(ids.table[ids.key])
+    pages = materialize(ids.table.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(position).alias("bits")))
+    page, position = _bit_of(docs[ids.key])
+    byte = F.conv(F.hex(F.substring(pages["bits"], F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = (page == pages["page"]) & (F.getbit(byte, position % 8) == 1)
+    marked, unmarked = (docs.join(F.broadcast(pages), is_set, side) for side in ("semi", "anti"))
+    joined = ids.join(marked, how)
+    return joined if how in ("inner", "semi") else joined.unionByName(unmarked, allowMissingColumns=True)
+
+
+def _bit_of(doc_id: Column) -> tuple[Column, Column]:
+    """The page of the bitmap that holds an id's bit, and the position there."""
+    bit = F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(BITMAP_BITS))
+    return F.floor(bit / _PAGE_BITS), (bit % _PAGE_BITS).cast("int")
 
 
 def _columns(docs: DataFrame) -> list[Column]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.components import connected_components, relabel
+from marketloom.llm.corpus import join_by_id
 from marketloom.llm.minhash import MinHash
 from marketloom.llm.text import bounds_of, chunks
 from marketloom.operators.lookups import Lookup, with_group_range
@@ -42,14 +43,14 @@ def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], sche
     """
     filled = items.where("size > 0")
     copies = Lookup.store(_followers(filled.select("item", F.col("fingerprint").alias("bucket"))))
-    entries = copies.join(filled, "anti").select("item", F.explode("bands").alias("bucket"))
+    entries = join_by_id(filled, copies, "anti").select("item", F.explode("bands").alias("bucket"))
     followers = materialize(_followers(entries).distinct())
     stars = followers.union(followers.select("pivot", "pivot").distinct())
 
     candidates = Lookup.store(stars.select("item").distinct())
     sketches, texts = concurrently(
         items.sparkSession,
-        lambda: Lookup.store(candidates.join(items, "semi").select("item", "size", "sketch")),
+        lambda: Lookup.store(join_by_id(items, candidates, "semi").select("item", "size", "sketch")),
         lambda: Lookup.store(texts_of(candidates)),
     )
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import one_row_per_id, texts, without
+from marketloom.llm.corpus import join_by_id, one_row_per_id, texts, without
 from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.text import Words, chunks
@@ -34,7 +34,7 @@ def drop_near_copies(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
     items = docs.withColumnRenamed("doc_id", "item")
     signatures = materialize(items.mapInArrow(partial(_sign, scheme), f"item long, {SIGNATURE}"))
-    return link_similar(signatures, lambda wanted: wanted.join(items, "semi"), scheme).select(
+    return link_similar(signatures, lambda wanted: join_by_id(items, wanted, "semi"), scheme).select(
         F.col("item").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import one_row_per_id, texts
+from marketloom.llm.corpus import join_by_id, one_row_per_id, texts
 from marketloom.llm.linking import link_similar
 from marketloom.llm.minhash import SIGNATURE, MinHash
 from marketloom.llm.spans import excerpts, replace_spans
@@ -56,7 +56,7 @@ def remove_shared_passages(docs: DataFrame, passages: Passages = Passages()) ->
     """
     docs = one_row_per_id(texts(docs))
     shared = _across_documents(_paragraph_groups(docs, passages)).union(_verbatim_runs(docs, passages))
-    marked = Lookup.store(_merged_spans(shared)).join(docs, "left")
+    marked = join_by_id(docs, Lookup.store(_merged_spans(shared)), "left")
     removed, retained = (F.coalesce(name, F.array()).alias(name) for name in ("removed", "retained"))
     rest = replace_spans(F.col("text"), F.col("removed"), lambda span: F.lit(""))
     return marked.select("doc_id", rest.alias("text"), removed, retained)
@@ -68,7 +68,7 @@ def _paragraph_groups(docs: DataFrame, passages: Passages) -> DataFrame:
 
     def texts_of(wanted: Lookup) -> DataFrame:
         spans = F.collect_list(F.struct("item", "start", "end")).alias("spans")
-        holders = Lookup.store(wanted.join(paragraphs, "semi").groupBy("doc_id").agg(spans)).join(docs)
+        holders = join_by_id(docs, Lookup.store(wanted.join(paragraphs, "semi").groupBy("doc_id").agg(spans)))
         cut = holders.select("spans.item", excerpts(F.col("text"), F.col("spans")).alias("text"))
         return cut.selectExpr("inline(arrays_zip(item, text))")
 
@@ -86,7 +86,7 @@ def _verbatim_runs(docs: DataFrame, passages: Passages) -> DataFrame:
     wordings = materialize(with_group_range(materialize(colliding), "wording", "doc_id"))
     earliest = wordings.where("doc_id = least").select(stretches.columns)
     diverging = with_group_range(earliest, "sample", "wording").where("least < greatest")
-    holders = Lookup.store(diverging.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))).join(docs)
+    holders = join_by_id(docs, Lookup.store(diverging.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))))
     windows = materialize(holders.mapInArrow(partial(_list_windows, passages), f"component long, {_PLACE}"))
     return _shared(wordings).union(_across_documents(windows))
 

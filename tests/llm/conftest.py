@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 CLASHING = (
     *("count", "row", "rank", "salt", "size", "item", "component", "content", "range", "start", "end", "spans"),
     *("score", "kept", "label", "labels", "piece", "length", "offset", "shard", "quality", "item_id", "a.b"),
+    *("page", "bits"),
 )
 
 
