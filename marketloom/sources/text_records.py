@@ -5,11 +5,13 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketloom.operators.lookups import Lookup
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import materialize
 
-_READER_OPTIONS = {"json": {}, "csv": {"header": "true", "enforceSchema": "false"}}
+_FORMATS = ("json", "csv")
 
 
 class Records(NamedTuple):
@@ -21,7 +23,7 @@ class Records(NamedTuple):
 
 def find_text_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """Per format, a pattern for the folder's files and subfolders that are named for it, such as `a.csv.gz`."""
-    patterns = {file_format: f"*.{file_format}*" for file_format in _READER_OPTIONS}
+    patterns = {file_format: f"*.{file_format}*" for file_format in _FORMATS}
     found = {
         name: f"{folder}/{pattern}" for name, pattern in patterns.items() if Location(spark, folder).count(pattern)
     }
@@ -35,27 +37,51 @@ def read_records(spark: SparkSession, paths: Mapping[str, str], schema: str, req
 
     A record is one line, so a broken one never costs another. It is 'malformed' if it isn't a whole
     record, has a 'bad_value' if a field doesn't fit its type, and a 'missing_key' if a `required` field
-    is null; the last kind is quoted as JSON. The verdicts are stored at once, because Spark would
-    otherwise judge a record by just those of its fields that a query happens to read.
+    is null; the last kind is quoted as JSON. If no line of a CSV file names the schema's columns in
+    order, its fields could mean anything, so all its lines are set aside for a 'bad_header'. The verdicts
+    are stored at once, because Spark would otherwise judge a record by just the fields that a query reads.
     """
     parts = (_judged(spark, file_format, path, schema, required) for file_format, path in paths.items())
     parsed = materialize(reduce(DataFrame.union, parts))
+    rows = (_under_headers(parsed) if "csv" in paths else parsed).drop("is_header")
     verdict = ["file", "raw_text", "reason"]
-    return Records(parsed.where("reason IS NULL").drop(*verdict), parsed.where("reason IS NOT NULL").select(*verdict))
+    return Records(rows.where("reason IS NULL").drop(*verdict), rows.where("reason IS NOT NULL").select(*verdict))
+
+
+def _under_headers(parsed: DataFrame) -> DataFrame:
+    """The lines but for headers, with those of CSV files that lack the header marked as broken."""
+    files = parsed.groupBy("file").agg(F.bool_or("is_header").alias("has_header"))
+    headless, records = Lookup.store(files.where("NOT has_header")), parsed.where("is_header IS NOT TRUE")
+    if not headless.count:
+        return records
+    fields = F.struct(parsed.columns[: parsed.columns.index("file")])
+    marks = {
+        "raw_text": F.coalesce("raw_text", F.when(~F.col("has_header"), F.to_csv(fields))),
+        "reason": F.when(~F.col("has_header"), "bad_header").otherwise(F.col("reason")),
+    }
+    return headless.join_skewed(records, "left").withColumns(marks).select(parsed.columns)
 
 
 def _judged(spark: SparkSession, file_format: str, path: str, schema: str, required: Sequence[str]) -> DataFrame:
-    reader = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text", **_READER_OPTIONS[file_format])
+    reader = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
     rows = reader.load(path, file_format, f"{schema}, raw_text string")
     fields = rows.columns[:-1]
     is_whole = {
         "json": "try_parse_json(raw_text) IS NOT NULL",
         "csv": f"""size(split(regexp_replace(raw_text, '"[^"]*"', ''), ',')) = {len(fields)}""",
     }
+    # A header fails to parse like any broken line, unless all columns are text.
+    all_text = all(kind == "string" for _, kind in rows.dtypes)
+    line = f"coalesce(raw_text, concat_ws(',', {', '.join(fields) if all_text else 'NULL'}))"
+    is_header = {
+        "json": "boolean(NULL)",
+        "csv": f"""lower(translate({line}, '" ', '')) = '{",".join(fields).lower()}'""",
+    }
     lacks_key = " OR ".join(["false", *(f"{name} IS NULL" for name in required)])
     return rows.selectExpr(
         *fields,
         "_metadata.file_path AS file",
+        f"{is_header[file_format]} AS is_header",
         f"coalesce(raw_text, if({lacks_key}, to_json(struct({', '.join(fields)})), NULL)) AS raw_text",
         f"""CASE WHEN raw_text IS NOT NULL THEN if({is_whole[file_format]}, 'bad_value', 'malformed')
                  WHEN {lacks_key} THEN 'missing_key' END AS reason""",

@@ -15,6 +15,7 @@ from marketloom.settings import Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.tables import SchemaMismatch
+from marketloom.sources.text_records import read_records
 from marketloom.sources.ticker_list import read_ticker_file, read_ticker_list, write_ticker_list
 from tests.comparing import rows
 from tests.made_up import day
@@ -179,6 +180,24 @@ def test_broken_quote_records_are_quarantined_and_cost_no_other(spark, deliver,
     assert dict(rows(store.table(prices.BROKEN_RECORDS).read(), "raw_text", "reason")) == broken_csv | broken_json
 
 
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_a_csv_file_with_a_wrong_header_is_set_aside_whole(spark, tmp_path, kind):
+    files = {
+        "good.csv": '\ufeff"Ticker",Low,High\r\nA,1,2\r\nticker,low,high\r\nB,3,4',
+        "swapped.csv": "ticker,high,low\nC,6,5",
+        "page.csv": "<html>Not found</html>",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    records = read_records(spark, {"csv": str(tmp_path)}, f"ticker string, low {kind}, high {kind}", ["ticker"])
+    assert records.good.columns == ["ticker", "low", "high"]
+    assert rows(records.good.selectExpr("ticker", "int(low)", "int(high)")) == [("A", 1, 2), ("B", 3, 4)]
+    assert rows(records.broken, "raw_text", "reason") == [
+        (line, "bad_header") for line in ("<html>Not found</html>", "C,6,5", "ticker,high,low")
+    ]
+
+
 def test_scratch_paths_lie_in_the_checkpoint_folder(spark):
     path = scratch_path(spark)
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
