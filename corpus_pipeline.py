@@ -4,6 +4,9 @@
 
 The data folder holds the Parquet tables `documents`, `labels` and `benchmark`. Every stage reads what
 the one before it wrote, and all but the last return rows of `documents`.
+
+Every stage reads only `doc_id` and `text`, so other columns may have any name and hold nulls. It takes
+texts of any length whole, and gives no rows for an empty table.
 """
 
 import sys
@@ -23,27 +26,45 @@ from marketloom.sources.scratch import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the nearest labelled examples vote down."""
+    """Drop the documents that the nearest labelled examples vote down.
+
+    A null text scores as an empty one, and a score just at the threshold stays. Each row is judged by
+    its text alone, so ids may be null or repeat.
+    """
     return drop_low_quality(docs, queries.quality_model(spark, docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each set of equal texts."""
+    """Keep one document of each set of equal texts: the one with the largest id.
+
+    Null texts equal empty ones. Rows without an id go, and a repeated id counts with its greatest text.
+    """
     return drop_exact_copies(docs, queries.COPY_TO_KEEP)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
+    """Keep one document of each group of similar texts: the one with the smallest id.
+
+    Null and wordless texts are like no other, and stay. Rows without an id go, and a repeated id counts
+    with its greatest text.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows without an id go, and the rows of a repeated id stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all documents in training sequences."""
+    """Place the pieces of all documents in training sequences.
+
+    A null or empty text is just the end token. Of equally long pieces the smaller id is placed first.
+    Rows without an id go, and a repeated id counts with its greatest text.
+    """
     return pack_documents(docs, Vocabulary.load(), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
 
 
