@@ -9,8 +9,9 @@ import pytest
 from marketloom.llm import linking
 from marketloom.llm.components import connected_components
 from marketloom.llm.minhash import MinHash
-from marketloom.llm.near_dedup import find_near_copies
+from marketloom.llm.near_dedup import drop_near_copies, find_near_copies
 from marketloom.llm.text import Words
+from marketloom.operators import lookups
 from tests.comparing import rows
 from tests.llm.prose import edited, groups_by_all_pairs, prose, shingles, smallest_reachable, words
 
@@ -38,6 +39,14 @@ def test_groups_are_those_of_all_pairs_even_if_buckets_are_crowded_and_span_many
     ]
 
 
+def test_the_right_rows_stay_if_no_list_of_ids_can_be_broadcast(corpus, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    texts = dict(enumerate([prose(200, 1), edited(prose(200, 1), 2, 0), prose(200, 2), prose(200, 2), None, "alone"]))
+    kept = [(doc_id, texts[doc_id]) for doc_id, group in groups_by_all_pairs(texts).items() if doc_id == group]
+    assert len(kept) == 4
+    assert rows(drop_near_copies(corpus(texts.items())), "doc_id", "text") == sorted(kept)
+
+
 def test_an_empty_table_gives_no_rows(corpus):
     assert find_near_copies(corpus([])).isEmpty()
 

@@ -79,5 +79,11 @@ def test_exactly_the_words_in_a_window_of_an_earlier_document_are_cut(corpus, mo
     assert {row.doc_id: row.text.split() for row in found.collect()} == expected
 
 
+def test_the_result_is_the_same_if_no_list_of_ids_can_be_broadcast(corpus, results, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    found = remove_shared_passages(corpus([*TEXTS.items(), (7, TEXTS[7]), (None, TEXTS[6])]))
+    assert sorted(found.collect()) == sorted(results.values())
+
+
 def test_an_empty_table_gives_no_rows(corpus):
     assert remove_shared_passages(corpus([])).isEmpty()

@@ -1,5 +1,7 @@
 """Every stage's decisions take effect, on a small corpus with one planted case for each."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -46,5 +48,26 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, write_corpu
     assert rows(pieces.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id in sorted(left)]
 
 
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [
+        ("quality", [None, 1, 2, 3, 3, 4, 5, 5, 6]),
+        ("exact_dedup", [2, 4, 5, 6]),
+        ("near_dedup", [1, 2, 3, 5, 6]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("packing", [1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_settles_odd_rows_without_help_from_those_before_it(spark, write_corpus, name, left):
+    twin = prose(60, 3)
+    odd = [(None, prose(60, 0)), (1, None), (2, ""), (3, twin), (3, twin), (4, twin), (5, ITEM), (5, prose(60, 5))]
+    data_dir = write_corpus([*odd, (6, f"{prose(60_000, 6)} {ITEM}")], dict.fromkeys(range(7), 1), [ITEM, None, ""])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    kept = (result.where("piece = 0") if name == "packing" else result).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(left)
+    assert name == "packing" or Counter(kept) <= Counter(docs.collect())
+
+
 def test_empty_tables_pass_through_all_stages(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], {}, [])).isEmpty()
