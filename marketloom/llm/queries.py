@@ -1,6 +1,7 @@
 """Each operator with its production settings over a data folder, reported in flat columns.
 
-The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality) and `benchmark` (item_id, text).
+The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (item_id, text)
+and `pages` (page_id, url).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from marketloom.llm.corpus import read_documents, read_table
 from marketloom.llm.decontamination import find_leaks
 from marketloom.llm.exact_dedup import find_exact_copies
 from marketloom.llm.language import fit_languages, identify_languages
+from marketloom.llm.lexical_search import rank_documents
 from marketloom.llm.licenses import CORE_NOTICES, scan_licenses
 from marketloom.llm.near_dedup import find_near_copies
 from marketloom.llm.packing import pack_documents
@@ -18,12 +20,21 @@ from marketloom.llm.pii import KINDS, RULED_KINDS, find_personal_data, fit_span_
 from marketloom.llm.pii_examples import invented_examples
 from marketloom.llm.quality import QualityModel, fit_quality, score_quality
 from marketloom.llm.tokens import Vocabulary
+from marketloom.llm.url_filter import ALLOW, BLOCK, UrlRules
+from marketloom.sources.scratch import local_rows
 
 QUALITY_THRESHOLD = 0.3
 # Of exact copies the newest delivery stays, which has the largest id.
 COPY_TO_KEEP = "largest"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+URL_RULES = [
+    {"verdict": BLOCK, "host": "net", "path": "/"},
+    {"verdict": ALLOW, "host": "example.net", "path": "/en/"},
+    {"verdict": BLOCK, "host": "example.com", "path": "/de/"},
+    {"verdict": ALLOW, "host": "org", "path": "/fr/"},
+]
+DOCUMENTS_PER_ITEM = 10
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +155,17 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its host and path, the longest rule that fits them, and the verdict. Unlisted pages are allowed."""
+    rules = UrlRules(local_rows(spark, URL_RULES, "verdict string, host string, path string"))
+    return rules.judge(read_table(spark, data_dir, "pages"))
+
+
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the documents that BM25 ranks highest for it, to see where its wording comes from."""
+    return rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), DOCUMENTS_PER_ITEM)
+
+
 def _held_out_of_quality() -> Column:
     return _remainder(5) == 0
 

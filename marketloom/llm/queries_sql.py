@@ -10,3 +10,43 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM normalised
 WINDOW same AS (PARTITION BY content)
 """
+
+URL_VERDICTS = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+           ('allow', 'org', '/fr/')
+), urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1
+"""
+
+CLOSEST_DOCUMENTS = r"""
+WITH occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences WHERE NOT is_item GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS all_documents, sum(tf) AS all_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * all_documents // all_terms))))::BIGINT AS score
+    FROM occurrences JOIN postings USING (term), totals
+    WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
