@@ -1,17 +1,26 @@
-"""CSV and JSON-lines files read against a declared schema, with the broken records set aside."""
+"""CSV and JSON-lines files read against a declared schema, with the broken records set aside.
+
+Files are read as lines of text, and each line is judged whole. So every line that is neither blank nor
+a header becomes exactly one good record or one broken one, and never affects another.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketloom.functions.columns import aggregate
 from marketloom.operators.lookups import Lookup
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import materialize
 
 _FORMATS = ("json", "csv")
+# A parsed record has its text in the field `misfit` if that doesn't fit the schema.
+_PERMISSIVE = "'mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', 'misfit'"
+# One CSV field and its comma, directly after the one before. Quotes within quotes are doubled.
+_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 class Records(NamedTuple):
@@ -33,56 +42,128 @@ def find_text_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def read_records(spark: SparkSession, paths: Mapping[str, str], schema: str, required: Sequence[str]) -> Records:
-    """Parse the files at one path per format.
+    """Parse the files at one path per format. A broken record's `raw_text` is its line, verbatim.
+
+    A line is 'malformed' unless it is exactly one whole record, has a 'bad_value' if a field doesn't fit
+    its type, and a 'missing_key' if a `required` field is null.
 
-    A record is one line, so a broken one never costs another. It is 'malformed' if it isn't a whole
-    record, has a 'bad_value' if a field doesn't fit its type, and a 'missing_key' if a `required` field
-    is null; the last kind is quoted as JSON. If no line of a CSV file names the schema's columns in
-    order, its fields could mean anything, so all its lines are set aside for a 'bad_header'. The verdicts
-    are stored at once, because Spark would otherwise judge a record by just the fields that a query reads.
+    CSV columns are found by the names in the file's first line, whatever their order, case and spacing,
+    and surplus ones are ignored. Without a header, or with just the start of the declared one, they stand
+    in the declared order. Only if a header lacks a column, or a later one differs from it, could the
+    fields mean anything; all the file's lines are then set aside for a 'bad_header'.
     """
-    parts = (_judged(spark, file_format, path, schema, required) for file_format, path in paths.items())
-    parsed = materialize(reduce(DataFrame.union, parts))
-    rows = (_under_headers(parsed) if "csv" in paths else parsed).drop("is_header")
-    verdict = ["file", "raw_text", "reason"]
-    return Records(rows.where("reason IS NULL").drop(*verdict), rows.where("reason IS NOT NULL").select(*verdict))
-
-
-def _under_headers(parsed: DataFrame) -> DataFrame:
-    """The lines but for headers, with those of CSV files that lack the header marked as broken."""
-    files = parsed.groupBy("file").agg(F.bool_or("is_header").alias("has_header"))
-    headless, records = Lookup.store(files.where("NOT has_header")), parsed.where("is_header IS NOT TRUE")
-    if not headless.count:
-        return records
-    fields = F.struct(parsed.columns[: parsed.columns.index("file")])
-    marks = {
-        "raw_text": F.coalesce("raw_text", F.when(~F.col("has_header"), F.to_csv(fields))),
-        "reason": F.when(~F.col("has_header"), "bad_header").otherwise(F.col("reason")),
-    }
-    return headless.join_skewed(records, "left").withColumns(marks).select(parsed.columns)
+    parsers = {"json": _parse_json, "csv": _parse_csv}
+    names = StructType.fromDDL(schema).names
+    lacks_key = " OR ".join(["false", *(f"record.{name} IS NULL" for name in required)])
 
+    def judged(file_format: str, path: str) -> DataFrame:
+        parsed = parsers[file_format](_lines(spark, path), schema)
+        reason = f"coalesce(fault, if({lacks_key}, 'missing_key', NULL)) AS reason"
+        return parsed.selectExpr("*", reason).selectExpr(
+            *(f"record.{name}" for name in names), "file", "if(reason IS NULL, NULL, line) AS raw_text", "reason"
+        )
 
-def _judged(spark: SparkSession, file_format: str, path: str, schema: str, required: Sequence[str]) -> DataFrame:
-    reader = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
-    rows = reader.load(path, file_format, f"{schema}, raw_text string")
-    fields = rows.columns[:-1]
-    is_whole = {
-        "json": "try_parse_json(raw_text) IS NOT NULL",
-        "csv": f"""size(split(regexp_replace(raw_text, '"[^"]*"', ''), ',')) = {len(fields)}""",
-    }
-    # A header fails to parse like any broken line, unless all columns are text.
-    all_text = all(kind == "string" for _, kind in rows.dtypes)
-    line = f"coalesce(raw_text, concat_ws(',', {', '.join(fields) if all_text else 'NULL'}))"
-    is_header = {
-        "json": "boolean(NULL)",
-        "csv": f"""lower(translate({line}, '" ', '')) = '{",".join(fields).lower()}'""",
-    }
-    lacks_key = " OR ".join(["false", *(f"{name} IS NULL" for name in required)])
-    return rows.selectExpr(
-        *fields,
-        "_metadata.file_path AS file",
-        f"{is_header[file_format]} AS is_header",
-        f"coalesce(raw_text, if({lacks_key}, to_json(struct({', '.join(fields)})), NULL)) AS raw_text",
-        f"""CASE WHEN raw_text IS NOT NULL THEN if({is_whole[file_format]}, 'bad_value', 'malformed')
-                 WHEN {lacks_key} THEN 'missing_key' END AS reason""",
+    rows = materialize(reduce(DataFrame.union, (judged(*source) for source in paths.items())))
+    return Records(rows.where("reason IS NULL").select(names), rows.where("reason IS NOT NULL").drop(*names))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that aren't blank, each with its `file` and a `position` that orders it there."""
+    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+    lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file", position)
+    return lines.where(r"line RLIKE r'\S'")
+
+
+def _parse_json(lines: DataFrame, schema: str) -> DataFrame:
+    """Add `record` and `fault`.
+
+    Spark stops reading at the end of a line's first value. Inside an array, with a key behind it, whatever
+    else the line holds shows as a second element or as a key that is never reached.
+    """
+    wrapped = """concat('{"records":[', line, '],"line_ends":true}')"""
+
+    def parsed(fields: str) -> str:
+        return f"from_json({wrapped}, 'records array<{fields}>, line_ends boolean, misfit string', map({_PERMISSIVE}))"
+
+    def is_one_record(value: str) -> str:
+        whole = f"{value}.misfit IS NULL AND {value}.line_ends AND size({value}.records) = 1"
+        return f"{whole} AND get({value}.records, 0) IS NOT NULL"
+
+    typed = lines.selectExpr("*", f"{parsed(StructType.fromDDL(schema).simpleString())} AS typed")
+    return typed.selectExpr(
+        "*",
+        "get(typed.records, 0) AS record",
+        f"""CASE WHEN {is_one_record("typed")} THEN NULL
+                 WHEN {is_one_record(parsed("map<string, string>"))} THEN 'bad_value' ELSE 'malformed' END AS fault""",
+    )
+
+
+def _parse_csv(lines: DataFrame, schema: str) -> DataFrame:
+    """The lines but for usable headers, with `record` and `fault`."""
+    names = StructType.fromDDL(schema).names
+    headed = Lookup.store(_headers(lines, names)).join_skewed(lines)
+    is_header = f"position = header_position OR {_is_whole_header('line', names)}"
+    split = headed.where(f"is_refused OR ({is_header}) IS NOT TRUE").selectExpr("*", f"{_fields('line')} AS fields")
+    in_order = "if(places IS NULL, line, array_join(transform(places, place -> get(fields, place)), ','))"
+    record = f"""from_csv({in_order}, '{schema}, misfit string', map({_PERMISSIVE}, 'escape', '"')) AS record"""
+    return split.selectExpr("*", record).selectExpr(
+        "*",
+        """CASE WHEN is_refused THEN 'bad_header'
+                WHEN size(fields) != width OR array_join(fields, ',') != line THEN 'malformed'
+                WHEN record.misfit IS NOT NULL THEN 'bad_value' END AS fault""",
+    )
+
+
+def _fields(line: str) -> str:
+    """SQL for a line's fields with their quotes, up to the first whose quotes don't match."""
+    quoted = f"regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}')"
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
+
+
+def _headings(line: str) -> str:
+    return f"""transform({_fields(line)}, field -> lower(translate(field, '"_ ', '')))"""
+
+
+def _declared(names: Sequence[str]) -> list[str]:
+    return [name.lower().replace("_", "") for name in names]
+
+
+def _as_array(texts: Sequence[str]) -> str:
+    return f"array({', '.join(map(repr, texts))})"
+
+
+def _is_whole_header(line: str, names: Sequence[str]) -> str:
+    """SQL condition: the line names every column. Looking for one word first spares splitting the others."""
+    word = max((word for name in names for word in name.lower().split("_")), key=len)
+    unnamed = f"array_except({_as_array(_declared(names))}, {_headings(line)})"
+    return f"(contains(lower({line}), '{word}') AND size({unnamed}) = 0)"
+
+
+def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file: where its header is, its `width`, the columns' `places` unless as declared, and if it `is_refused`."""
+    declared, declared_line = _as_array(_declared(names)), repr(",".join(_declared(names)))
+    whole_header = f"if({_is_whole_header('line', names)}, array_join({_headings('line')}, ','), NULL) AS whole_header"
+    files = aggregate(
+        lines.selectExpr("*", whole_header),
+        ["file"],
+        opening="min(struct(position, line))",
+        one_header="min(whole_header)",
+        other_header="max(whole_header)",
+    )
+    opened = files.selectExpr("*", f"{_headings('opening.line')} AS named").selectExpr(
+        "*",
+        f"size(named) > 1 AND startswith({declared_line}, array_join(named, ',')) AS is_as_declared",
+        f"size(named) > 0 AND 2 * size(array_intersect(named, {declared})) >= size(named) AS is_mostly_names",
+    )
+    has_own_order = f"(is_mostly_names OR {_is_whole_header('opening.line', names)})"
+    headed = opened.selectExpr("*", f"if({has_own_order} AND NOT is_as_declared, named, {declared}) AS headings")
+    return headed.selectExpr(
+        "file",
+        f"if(is_as_declared OR {has_own_order}, opening.position, NULL) AS header_position",
+        "size(headings) AS width",
+        f"""if(headings = {declared}, NULL,
+               transform({declared}, name -> int(array_position(headings, name)) - 1)) AS places""",
+        f"""exists({declared}, name -> size(filter(headings, heading -> heading = name)) != 1)
+            OR exists(array(one_header, other_header), text -> text != array_join(headings, ',')) IS TRUE
+            AS is_refused""",
     )

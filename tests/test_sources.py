@@ -1,6 +1,7 @@
 """Reading deliveries: declared schemas, CSV downloads, saved pages and ticker lists."""
 
 import json
+import random
 from datetime import date
 from html.parser import HTMLParser
 from pathlib import Path
@@ -15,7 +16,7 @@ from marketloom.settings import Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.tables import SchemaMismatch
-from marketloom.sources.text_records import read_records
+from marketloom.sources.text_records import find_text_files, read_records
 from marketloom.sources.ticker_list import read_ticker_file, read_ticker_list, write_ticker_list
 from tests.comparing import rows
 from tests.made_up import day
@@ -181,21 +182,64 @@ def test_broken_quote_records_are_quarantined_and_cost_no_other(spark, deliver,
 
 
 @pytest.mark.parametrize("kind", ["int", "string"])
-def test_a_csv_file_with_a_wrong_header_is_set_aside_whole(spark, tmp_path, kind):
-    files = {
-        "good.csv": '\ufeff"Ticker",Low,High\r\nA,1,2\r\nticker,low,high\r\nB,3,4',
-        "swapped.csv": "ticker,high,low\nC,6,5",
-        "page.csv": "<html>Not found</html>",
+def test_csv_columns_follow_their_names_and_only_a_contradicting_header_costs_a_file(spark, tmp_path, kind):
+    # The damage is made up for the test.
+    usable = {
+        "good.csv": '\ufeff"Ticker",Low,Day High\r\nA,1,2\r\nticker,low,day_high\r\n\r\n"B,""b",1,2',
+        "swapped.csv": 'day_high,note,ticker,low\n2,"x,y",C,1',
+        "cut.csv": "ticker,low,day_h\nD,1,2",
+        "cut_early.csv": "ticker,l\nE,1,2",
+        "headless.csv": "LOW,1,2\nF,1,2",
         "empty.csv": "",
     }
-    for name, content in files.items():
+    refused = {
+        "renamed.csv": "ticker,low,top\nG,1,2",
+        "twice.csv": "ticker,low,low,day_high\nH,1,1,2",
+        "joined.csv": "ticker,low,day_high\nI,1,2\nticker,day_high,low\nJ,2,1",
+    }
+    malformed = ["<html>Not found</html>", "K,1,2L,1,2", 'M,1,"2', "N,1,2,", 'O,1,2,"']
+    for name, content in (usable | refused | {"page.csv": "\n".join([*malformed, ",1,2"])}).items():
         (tmp_path / name).write_text(content, encoding="utf-8")
-    records = read_records(spark, {"csv": str(tmp_path)}, f"ticker string, low {kind}, high {kind}", ["ticker"])
-    assert records.good.columns == ["ticker", "low", "high"]
-    assert rows(records.good.selectExpr("ticker", "int(low)", "int(high)")) == [("A", 1, 2), ("B", 3, 4)]
-    assert rows(records.broken, "raw_text", "reason") == [
-        (line, "bad_header") for line in ("<html>Not found</html>", "C,6,5", "ticker,high,low")
+    records = read_records(spark, {"csv": str(tmp_path)}, f"ticker string, low {kind}, day_high {kind}", ["ticker"])
+    assert records.good.columns == ["ticker", "low", "day_high"]
+    assert rows(records.good.selectExpr("ticker", "int(low)", "int(day_high)")) == [
+        (ticker, 1, 2) for ticker in ("A", 'B,"b', "C", "D", "E", "F", "LOW")
     ]
+    assert sorted((Path(file).name, *rest) for file, *rest in records.broken.collect()) == sorted(
+        [(name, line, "bad_header") for name, content in refused.items() for line in content.split("\n")]
+        + [("page.csv", line, "malformed") for line in malformed]
+        + [("page.csv", ",1,2", "missing_key")]
+    )
+
+
+def test_a_json_line_is_good_only_if_it_is_exactly_one_record(spark, tmp_path):
+    # The damage is made up for the test.
+    whole = '{"ticker":"A","low":1}'
+    tails = [whole, f",{whole}", f" {whole}", '{"ticker":"B","lo', "]", "]}", " x", ",null"]
+    broken = dict.fromkeys([*(whole + tail for tail in tails), f"[{whole}]", "null", "7", "{"], "malformed")
+    broken |= {'{"ticker":"A","low":[1]}': "bad_value", '{ "low" : 1.50 }': "missing_key", "{}": "missing_key"}
+    good = [f" {whole} ", '{"low":NaN,"ticker":"]}","more":{"a":[1]}}']
+    (tmp_path / "a.json").write_text("\n".join([good[0], *broken, " ", good[1]]))
+    records = read_records(spark, {"json": str(tmp_path)}, "ticker string, low double", ["ticker"])
+    assert rows(records.good, "ticker") == [("A",), ("]}",)]
+    assert rows(records.broken, "raw_text", "reason") == sorted(broken.items())
+
+
+def test_every_line_of_randomly_damaged_files_is_loaded_or_quarantined_verbatim(spark, tmp_path, configure):
+    # The damage is made up for the test. Files are read in many splits, of which only the first has the header.
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    draw, whole, damaged = random.Random(0), [], []
+    for name, header, pattern in (("a.csv", ["v,k,z"], "v{0},{0},z"), ("b.json", [], '{{"k":{0},"v":"v{0}"}}')):
+        lines = [pattern.format(number) for number in range(1000)]
+        for number in draw.sample(range(1000), 300):
+            cut = lines[number][: draw.randrange(1, len(lines[number]) - 1)]
+            lines[number] = draw.choice([cut, lines[number] * 2, f"{lines[number]},{cut}"])
+            damaged.append((lines[number],))
+        whole += [(number, f"v{number}") for number, line in enumerate(lines) if line == pattern.format(number)]
+        (tmp_path / name).write_text("\n".join(header + lines))
+    records = read_records(spark, find_text_files(spark, str(tmp_path)), "k int, v string", ["k"])
+    assert rows(records.good) == sorted(whole)
+    assert rows(records.broken, "raw_text") == sorted(damaged)
 
 
 def test_scratch_paths_lie_in_the_checkpoint_folder(spark):
