@@ -14,22 +14,28 @@ from marketloom.models import answering, line_ranker, sentences
 from marketloom.models.lstm import Network
 from marketloom.models.scoring import saved_network
 from marketloom.models.training import Training
+from marketloom.operators.embeddings import word_vector_encoder
 from marketloom.operators.folds import WalkForward
 from marketloom.operators.resolution import Resolver, resolve_by_rule
 from marketloom.plans import (
     backtest,
+    compaction,
     datasets,
     evaluation,
     factors,
     fundamentals,
+    index_history,
     landing,
     modelling,
     prices,
     refresh,
     resolvers,
+    retraining,
     technicals,
     walk_forward,
+    wordings,
 )
+from marketloom.plans.audit import report_audit
 from marketloom.session import get_session
 from marketloom.settings import Period
 from marketloom.sources.inputs import Inputs
@@ -41,18 +47,18 @@ Arguments = argparse.Namespace
 
 _QUERY_MODULES = (
     *(prices, landing, technicals, fundamentals, resolvers, datasets, modelling, backtest, walk_forward, evaluation),
-    *(refresh, factors, bars, indicators, filings, scores),
+    *(refresh, factors, compaction, index_history, retraining, wordings, bars, indicators, filings, scores),
 )
 
 _PERIODS = {"day": BY_DAY, "month": BY_MONTH, "year": BY_YEAR}
 
 # Each is made from the store, the static tables, the period and the number of buckets.
 _LIVE_JOBS: dict[str, Callable[[Store, Inputs, str, int], feed.LiveJob]] = {
-    "bars": lambda store, _, *layout: bars.LiveBars(store, *layout),
-    "quote-files": lambda store, _, *layout: bars.LiveQuoteFiles(store, *layout),
+    "bars": lambda store, *_: bars.LiveBars(store),
+    "quote-files": lambda store, _, __, buckets: bars.LiveQuoteFiles(store, buckets),
     "coverage": lambda store, inputs, _, buckets: bars.LiveCoverage(store, inputs["constituents"], buckets=buckets),
-    "rolling-indicators": lambda store, _, *layout: indicators.LiveRollingIndicators(store, *layout),
-    "recursive-indicators": lambda store, _, *layout: indicators.LiveRecursiveIndicators(store, *layout),
+    "rolling-indicators": lambda store, *_: indicators.LiveRollingIndicators(store),
+    "recursive-indicators": lambda store, _, __, buckets: indicators.LiveRecursiveIndicators(store, buckets),
     "fundamentals": lambda store, inputs, _, n: filings.LiveFundamentals(store, fundamentals.line_matcher(inputs), n),
     "top-picks": lambda store, _, period, __: scores.LiveTopPicks(store, period),
     "accuracy": lambda store, inputs, *_: scores.LiveAccuracy(store, evaluation.labelled_bars(inputs)),
@@ -87,10 +93,14 @@ def _fundamentals(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.store)
     tickers = read_ticker_file(spark, args.tickers) if args.tickers else read_ticker_list(store)
     days = Period(args.start, args.end)
-    encoder = sentences.sentence_encoder(sentences.onnx_model(args.sentence_model)) if args.sentence_model else None
-    fundamentals.daily_fundamentals(
-        spark, args.data, args.store, tickers, days, args.since, not args.point_in_time, encoder, _resolver(store, args)
-    )
+    models = {"resolver": _resolver(store, args)}
+    if args.sentence_model:
+        models["encoder"] = sentences.sentence_encoder(sentences.onnx_model(args.sentence_model))
+    elif args.learnt_encoder:
+        models["encoder"] = wordings.learnt_encoder(store)
+        models["heading_encoder"] = word_vector_encoder(Inputs(spark, args.data)["word_vectors"])
+    backfill = not args.point_in_time
+    fundamentals.daily_fundamentals(spark, args.data, args.store, tickers, days, args.since, backfill, **models)
 
 
 def _indicators(spark: SparkSession, args: Arguments) -> None:
@@ -110,6 +120,15 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     return history.orderBy("fold", "epoch", "split")
 
 
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train a network on the newest stored indicators, or go on with one that was stopped."""
+    store = Store(spark, args.store)
+    study = retraining.retrain(store, _training(args))
+    history = modelling.history_table(store, study).read().orderBy("epoch", "split")
+    print(f"To score with this network, pass: --retrained {study}")
+    return history
+
+
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the stored test rows with saved networks, and judge the daily top picks."""
     store = Store(spark, args.store)
@@ -128,8 +147,33 @@ def _portfolios(spark: SparkSession, args: Arguments) -> DataFrame:
 def _signals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank the current tickers for the next trading day with the newest saved network."""
     store = Store(spark, args.store)
-    saved = _saved_weights(store, args)
-    return backtest.rank_tickers(store, args.year, saved, saved_network(saved)).orderBy("place")
+    saved = modelling.trained_weights(store, args.retrained) if args.retrained else _saved_weights(store, args)
+    return backtest.rank_tickers(store, args.retrained or args.year, saved, saved_network(saved)).orderBy("place")
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge the quote files that have landed since the last run into the stored bars, and report the rejects."""
+    store = Store(spark, args.store)
+    landing.merge_landed(Inputs(spark, args.data), store)
+    report_audit(store)
+
+
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Append a folder's daily quotes to the bar store as one batch."""
+    compaction.DeliveredBars(Store(spark, args.store)).append(Inputs(spark, args.data)["daily_quotes"], args.batch)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Compact the bar store, and list the folders of earlier runs that a retention job may now clear."""
+    stored = compaction.DeliveredBars(Store(spark, args.store))
+    stored.compact()
+    print(*stored.unused_folders(), sep="\n")
+
+
+def _ticker(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one ticker's latest bars from the bar store."""
+    history = compaction.DeliveredBars(Store(spark, args.store)).read_ticker(args.symbol)
+    return history.orderBy(history.date.desc())
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -142,7 +186,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take in landed quote files, refresh the indicators, and rank the tickers of each new day."""
-    signals = refresh.daily_signal_run(spark, args.data, args.store, Period(args.start, args.end), args.year)
+    days = Period(args.start, args.end)
+    signals = refresh.daily_signal_run(spark, args.data, args.store, days, args.year, retrained=args.retrained)
     return signals.orderBy(signals.as_of.desc(), "place")
 
 
@@ -236,8 +281,11 @@ def _parser() -> argparse.ArgumentParser:
     study, follow, query = command("walk-forward", _walk_forward), command("follow", _follow), command("query", _query)
     text_feed, portfolios = command("feed", _feed), command("portfolios", _portfolios)
     update, daily = command("refresh", _refresh), command("daily", _daily)
+    merge, retrain = command("merge", _merge), command("retrain", _retrain)
+    append, ticker = command("append", _append), command("ticker", _ticker)
+    command("compact", _compact)
 
-    for options in (price, fundamental, study, query, text_feed, update, daily):
+    for options in (price, fundamental, study, query, text_feed, update, daily, merge, append):
         options.add_argument("--data", required=True, help="folder of delivered tables")
     for options in set(commands.choices.values()) - {query}:
         options.add_argument("--store", required=True, help="folder in which the jobs keep their tables")
@@ -255,8 +303,12 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--folds", type=int, nargs="+", help="fold numbers, if not all")
     for options in (evaluate, signals, portfolios):
         options.add_argument("--weights-from", help="folder with a model_weights table, if not the trained ones")
-    for options in (train, study):
+    for options in (train, study, retrain):
         _add_training(options)
+    for options in (signals, daily):
+        options.add_argument("--retrained", metavar="STUDY", help="use the network that `retrain` stored by this name")
+    append.add_argument("--batch", type=int, help="the batch's number from 1, so that a repeated call adds nothing")
+    ticker.add_argument("symbol", help="the ticker, exactly as it is quoted")
     evaluate.add_argument("--top", type=int, default=1, help="tickers picked each day")
     portfolios.add_argument("--sizes", type=int, nargs="+", default=[1, 3, 10], help="tickers in each portfolio")
     text_feed.add_argument("--files", required=True, help="folder of files or folders named *.csv or *.json")
@@ -269,7 +321,9 @@ def _parser() -> argparse.ArgumentParser:
     fundamental.add_argument("--since", type=date.fromisoformat, default=settings.FILINGS_SINCE, help="oldest filing")
     fundamental.add_argument("--tickers", help="file with a JSON list of tickers, if not the accepted ones")
     fundamental.add_argument("--point-in-time", action="store_true", help="never fill a day from a later filing")
-    fundamental.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json, to match lines with")
+    matcher = fundamental.add_mutually_exclusive_group()
+    matcher.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json, to match lines with")
+    matcher.add_argument("--learnt-encoder", action="store_true", help="match lines with the store's learnt encoder")
     chooser = fundamental.add_mutually_exclusive_group()
     chooser.add_argument("--language-model", metavar="MODULE:NAME", help="a LanguageModel that chooses the lines")
     chooser.add_argument("--reply-log", action="store_true", help="choose the lines by the delivered model_replies")
@@ -278,7 +332,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=_LIVE_JOBS)
     follow.add_argument("--landing", required=True, help="folder in which the files land")
     follow.add_argument("--data", default=".", help="folder of the static tables that some jobs need")
-    follow.add_argument("--period", choices=_PERIODS, default="month", help="unit in which a new table is rewritten")
+    follow.add_argument("--period", choices=_PERIODS, default="month", help="unit in which a new table of picks is kept")
     follow.add_argument("--buckets", type=int, default=64, help="hash buckets of a new table's tickers")
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")

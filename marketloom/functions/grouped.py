@@ -13,6 +13,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketloom.functions.rolling import Family, Rolling
 from marketloom.functions.vectors import as_lists
@@ -41,19 +42,28 @@ def per_ticker(
     the whole history.
     """
 
-    def compute(history: History) -> pa.Table:
-        columns = {name: history.bars[name] for name in keep}
-        with np.errstate(all="ignore"):
-            for family in families:
-                columns |= {name: _as_column(values) for name, values in family(history).items()}
-        result = pa.table(columns)
+    def compute(group: pa.Table) -> pa.Table:
+        history = History(group.sort_by("date"))
+        result = evaluate(history, families, keep)
         return result.filter(only.holds(history.bars["date"].to_numpy())) if only else result
 
-    # A run over no bars shows which columns the formulas give, and which need to be sent to them.
+    needed, schema = prepare(bars, families, keep)
+    return needed.groupBy("ticker").applyInArrow(compute, schema)
+
+
+def prepare(bars: DataFrame, families: Sequence[Family], keep: Sequence[str]) -> tuple[DataFrame, StructType]:
+    """The columns that have to be sent to the formulas, and those that come back; a run over no bars shows both."""
     trial = History(to_arrow_schema(bars.schema).empty_table())
-    schema = from_arrow_schema(compute(trial).schema)
-    needed = bars.selectExpr(*dict.fromkeys(["ticker", "date", *keep, *sorted(trial.columns_read)]))
-    return needed.groupBy("ticker").applyInArrow(lambda group: compute(History(group.sort_by("date"))), schema)
+    schema = from_arrow_schema(evaluate(trial, families, keep).schema)
+    return bars.selectExpr(*dict.fromkeys(["ticker", "date", *keep, *sorted(trial.columns_read)])), schema
+
+
+def evaluate(history: "History", families: Sequence[Family], keep: Sequence[str]) -> pa.Table:
+    columns = {name: history.bars[name] for name in keep}
+    with np.errstate(all="ignore"):
+        for family in families:
+            columns |= {name: _as_column(values) for name, values in family(history).items()}
+    return pa.table(columns)
 
 
 def _as_column(values: np.ndarray) -> pa.Array:
@@ -87,13 +97,13 @@ class History(Rolling):
         return np.nancumsum(x)
 
     def sum(self, x: np.ndarray, n: int) -> np.ndarray:
-        return _sliding(np.add, x, n)
+        return self._window(np.add, x, n)
 
     def min(self, x: np.ndarray, n: int) -> np.ndarray:
-        return _sliding(np.minimum, x, n)
+        return self._window(np.minimum, x, n)
 
     def max(self, x: np.ndarray, n: int) -> np.ndarray:
-        return _sliding(np.maximum, x, n)
+        return self._window(np.maximum, x, n)
 
     def level_deviation(self, x: np.ndarray, n: int, sample: bool = True) -> np.ndarray:
         windows = sliding_window_view(np.concatenate([np.full(n, np.nan), x]), n)[1:]
@@ -133,23 +143,35 @@ class History(Rolling):
             result[known[n - 1 :]] = self.smoothed(np.append(x[known[:n]].mean(), x[known[n:]]), 1 / n)
         return result
 
+    def _window(self, operation: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
+        return _sliding(operation, x, n)
+
 
 class ResumedHistory(History):
-    """Bars that continue earlier ones, for formulas made of lags, fills, running sums and averages.
+    """Bars that continue the `seen` earlier ones.
 
-    Each such step leaves in `memory` a few values that, put before the next bars, bring it back to
-    where it stopped. The same formulas must be evaluated in the same order each time.
+    Each step leaves in `memory` the values that, put before the next bars, bring it back to where it
+    stopped. The same formulas must be evaluated in the same order each time. Looking ahead ends with
+    these bars.
     """
 
-    def __init__(self, bars: pa.Table, memory: Sequence[Sequence[float]]) -> None:
+    def __init__(self, bars: pa.Table, memory: Sequence[Sequence[float]], seen: int = 0) -> None:
         super().__init__(bars)
-        self._plain = History(bars)
+        self._plain, self._seen = History(bars), seen
         self._recalled = iter(memory)
         self.memory: list[np.ndarray] = []
 
+    def position(self) -> np.ndarray:
+        return self._seen + self._plain.position()
+
     def back(self, x: np.ndarray, n: int) -> np.ndarray:
+        if n <= 0:
+            return self._plain.back(x, n)
         return self._resume(x, lambda x: self._plain.back(x, n), lambda x, _: x[-n:])
 
+    def level_deviation(self, x: np.ndarray, n: int, sample: bool = True) -> np.ndarray:
+        return self._resume(x, lambda x: self._plain.level_deviation(x, n, sample), lambda x, _: x[-n:])
+
     def filled(self, x: np.ndarray, back: int = 0) -> np.ndarray:
         filled = self._resume(x, self._plain.filled, lambda _, result: result[-1:])
         return self.back(filled, back) if back else filled
@@ -163,6 +185,14 @@ class ResumedHistory(History):
     def wilder_average(self, x: np.ndarray, n: int) -> np.ndarray:
         return self._resume_average(x, lambda x: self._plain.wilder_average(x, n), n)
 
+    def _window(self, operation: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
+        def aligned(extended: np.ndarray) -> np.ndarray:
+            # With the blocks where an unbroken pass has them, every sum is rounded as it is there.
+            offset = (self._seen + len(x) - len(extended)) % n
+            return _sliding(operation, np.concatenate([np.full(offset, np.nan), extended]), n)[offset:]
+
+        return self._resume(x, aligned, lambda x, _: x[-n:])
+
     def _resume_average(self, x: np.ndarray, average: Callable, warm_up: int) -> np.ndarray:
         def remember(x: np.ndarray, result: np.ndarray) -> np.ndarray:
             known = np.flatnonzero(~np.isnan(x))

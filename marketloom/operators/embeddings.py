@@ -38,11 +38,16 @@ def _vocabulary(word_vectors: DataFrame, size: int) -> DataFrame:
     return word_vectors.where(f"size(vector) = {size} AND forall(vector, x -> {finite('x')} IS NOT NULL)")
 
 
-def average_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
-    """Add `known_tokens` and their mean `vector` to rows with distinct `text`, for any size of vocabulary."""
+def with_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
+    """One row for each `word` of a row's `text`, with its `vector` if it is known; a wordless text keeps one row."""
     exploded = texts.selectExpr("*", f"explode_outer({words('text')}) AS word")
     tokens = exploded.selectExpr("*", f"{ascii_lower('word')} AS token")
-    known = Lookup.measure(_vocabulary(word_vectors, size)).join_skewed(tokens, "left")
+    return Lookup.measure(_vocabulary(word_vectors, size)).join_skewed(tokens, "left")
+
+
+def average_word_vectors(texts: DataFrame, word_vectors: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
+    """Add `known_tokens` and their mean `vector` to rows with distinct `text`, for any size of vocabulary."""
+    known = with_word_vectors(texts, word_vectors, size)
     mean = f"array({', '.join(f'avg(vector[{i}])' for i in range(size))})"
     return aggregate(
         known, texts.columns, known_tokens="int(count(vector))", vector=f"if(count(vector) > 0, {mean}, NULL)"
@@ -124,7 +129,8 @@ def _as_sums(means: DataFrame, key: str) -> DataFrame:
 
 def encode_phrases(spark: SparkSession, phrases: Sequence[str], encoder: Encoder) -> np.ndarray:
     """The vectors of a few search phrases, one per row; zero for a phrase that can't be encoded."""
-    rows = spark.createDataFrame(pa.table({"phrase_no": range(len(phrases)), "phrase": list(phrases)}))
+    numbered = {"phrase_no": np.arange(len(phrases)), "phrase": pa.array(phrases, pa.string())}
+    rows = spark.createDataFrame(pa.table(numbered))
     encoded = encoder(rows.coalesce(1), "phrase").select("phrase_no", "vector").toArrow()
     return as_matrix(encoded.sort_by("phrase_no")["vector"])
 

@@ -10,30 +10,32 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import Excerpt, History, per_ticker
-from marketloom.functions.rolling import Formulas
+from marketloom.functions.rolling import Family, Formulas
 from marketloom.operators import indicators
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, PRICES
 
 # The model's inputs, in the order that saved networks expect them.
-FEATURES = tuple(
-    """
-    vol_adj_rtn_12m d130_min_rtn stochastic_k stochastic_d stochastic_k_20 stochastic_d_20
-    adj_sto_6m_k adj_sto_6m_d std_dev_20 stderr_180d ann_vol_1m ann_vol_12m vol_signal_5d
-    vol_signal_50d m24_res_rtn_var d90_cv d60_cv vol_style pm_1m pm_5d pm_6m pm_9m pm_12m pm_12m1m
-    prc_to_260dl prc_to_52wh pratio_15_36w ratio_50_to_200 pm_style pa52wl20dlag w39_rtn_lag4w
-    osc_4to52w_prc hl_1m hl_52w log_unadj_price rsi_14 rsi_26w d10_macd d10_macd_signal slope_52w
-    pslope_serr_26w sma_10 sma_50 sma_200 bollinger_upper bollinger_middle bollinger_lower adx
-    d5_money_flow d5_money_flow_vol amihud chg_1y_amihud obv beta_60m alpha_60m alpha_18m_6mchg
-    alpha_12m_6mchg alpha_36m_6mchg rel_pr_str_12m sharpe_60d
-    """.split()
+FEATURES = (
+    "vol_adj_rtn_12m", "d130_min_rtn", "stochastic_k", "stochastic_d", "stochastic_k_20", "stochastic_d_20",
+    "adj_sto_6m_k", "adj_sto_6m_d", "std_dev_20", "stderr_180d", "ann_vol_1m", "ann_vol_12m", "vol_signal_5d",
+    "vol_signal_50d", "m24_res_rtn_var", "d90_cv", "d60_cv", "vol_style", "pm_1m", "pm_5d", "pm_6m", "pm_9m", "pm_12m",
+    "pm_12m1m", "prc_to_260dl", "prc_to_52wh", "pratio_15_36w", "ratio_50_to_200", "pm_style", "pa52wl20dlag",
+    "w39_rtn_lag4w", "osc_4to52w_prc", "hl_1m", "hl_52w", "log_unadj_price", "rsi_14", "rsi_26w", "d10_macd",
+    "d10_macd_signal", "slope_52w", "pslope_serr_26w", "sma_10", "sma_50", "sma_200", "bollinger_upper",
+    "bollinger_middle", "bollinger_lower", "adx", "d5_money_flow", "d5_money_flow_vol", "amihud", "chg_1y_amihud",
+    "obv", "beta_60m", "alpha_60m", "alpha_18m_6mchg", "alpha_12m_6mchg", "alpha_36m_6mchg", "rel_pr_str_12m",
+    "sharpe_60d",
 )
 FEATURE_ARRAY = f"array({', '.join(FEATURES)})"
 FEATURE_NAMES = f"array({', '.join(map(repr, FEATURES))})"
 
 # What a test row carries, unscaled, so that a trade on it can be judged.
-TRADE_COLUMNS = tuple(
-    "open high low close return adj_close sp500_close sp500_return risk_free_rate return3d future_3d_return".split()
+TRADE_COLUMNS = (
+    "open", "high", "low", "close", "return", "adj_close", "sp500_close", "sp500_return", "risk_free_rate", "return3d",
+    "future_3d_return",
 )
+# The panel's columns that the indicator table keeps as they are.
+TABLE_INPUTS = (*BAR_COLUMNS, "sector", "sector_close", "sp500_close", "sp500_return")
 
 
 def _finite(w: History, formulas: Formulas) -> Formulas:
@@ -70,15 +72,27 @@ def _returns_and_rate(w: History) -> Formulas:
     return _finite(w, indicators.carried_rate(w) | indicators.own_returns(w) | indicators.other_targets(w))
 
 
-def build_indicator_table(panel: DataFrame, rate_periods: int = 1) -> DataFrame:
-    """A panel that also has `sector` and `sector_close`, with every return and indicator as a column."""
-    return per_ticker(
-        panel,
+def table_families(rate_periods: int = 1) -> list[Family]:
+    """The formulas of the indicator table."""
+    return [
         _returns_and_rate,
         lambda w: model_features(w, rate_periods),
         lambda w: _finite(w, indicators.sector_relative(w)),
-        keep=[*BAR_COLUMNS, "sector", "sector_close", "sp500_close", "sp500_return"],
-    )
+    ]
+
+
+def build_indicator_table(panel: DataFrame, rate_periods: int = 1) -> DataFrame:
+    """A panel that also has `sector` and `sector_close`, with every return and indicator as a column."""
+    return with_rate_periods(per_ticker(panel, *table_families(rate_periods), keep=TABLE_INPUTS), rate_periods)
+
+
+def with_rate_periods(indicator_table: DataFrame, rate_periods: int) -> DataFrame:
+    """Note in the schema, which is stored with the rows, how the rate was taken off their returns."""
+    return indicator_table.withMetadata("risk_free_rate", {"rate_periods": rate_periods})
+
+
+def rate_periods_of(indicator_table: DataFrame) -> int:
+    return indicator_table.schema["risk_free_rate"].metadata.get("rate_periods", 1)
 
 
 def build_model_rows(panel: DataFrame, only: Excerpt) -> DataFrame:

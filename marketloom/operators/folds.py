@@ -60,6 +60,11 @@ def cut_folds(dates: DataFrame, walk: WalkForward) -> DataFrame:
     starts = calendar.where("first_start < size(dates)").selectExpr(
         "dates", f"posexplode(sequence(first_start, greatest(first_start, last_start), {walk.test})) AS (i, start)"
     )
+    return _ranges_around(starts, walk)
+
+
+def _ranges_around(starts: DataFrame, walk: WalkForward) -> DataFrame:
+    """From the calendar's `dates`, and for each fold `i` (from 0) the index of its first test date as `start`."""
     ranges = ", ".join(
         f"struct('{split}' AS split, greatest(start + {first}, 0) AS first, "
         f"least(start + {last}, size(dates) - 1) AS last)"
@@ -90,6 +95,12 @@ class Folds:
     def cut(cls, dates: DataFrame, walk: WalkForward) -> "Folds":
         return cls(dates.sparkSession, cut_folds(dates, walk).toArrow())
 
+    @classmethod
+    def newest(cls, dates: DataFrame, walk: WalkForward) -> "Folds":
+        """The train and validation ranges of a single fold whose test dates are still to come."""
+        start = dates.selectExpr("sort_array(collect_list(date)) AS dates", "0 AS i", "int(count(*)) AS start")
+        return cls(dates.sparkSession, _ranges_around(start, walk).toArrow()).only(splits=(TRAIN, VALIDATION))
+
     def only(self, folds: Collection[int] | None = None, splits: Collection[str] = SPLITS) -> "Folds":
         """Some folds and splits. The look-back belongs to the test split."""
         wanted = [

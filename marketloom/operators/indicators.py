@@ -13,6 +13,8 @@ from marketloom.functions.rolling import Formulas, Rolling, Series
 from marketloom.settings import LABEL_HORIZON
 
 WEEK, MONTH, HALF_YEAR, YEAR = 5, 21, 126, 252
+# The furthest that any formula looks ahead, in bars.
+LOOK_AHEAD = 1 + WEEK
 _MOMENTUM_SPANS = {"5d": WEEK, "1m": MONTH, "6m": HALF_YEAR, "9m": 9 * MONTH, "12m": YEAR}
 
 
@@ -42,7 +44,7 @@ def other_targets(w: Rolling) -> Formulas:
     market, opening = w["sp500_close"], w["open"]
     return {
         "future_3d_market_return": gain(market, w.back(market, -LABEL_HORIZON)),
-        "return_other_strategy": gain(w.back(opening, -1), w.back(opening, -1 - WEEK)),
+        "return_other_strategy": gain(w.back(opening, -1), w.back(opening, -LOOK_AHEAD)),
     }
 
 

@@ -28,24 +28,34 @@ _MOST_SIMILAR_FIRST = "rint(similarity * 1e9) DESC"
 
 
 class LineMatcher:
-    """Matches statement lines to the concepts of a (concept, statement, phrase) table, block by block."""
+    """Matches statement lines to the concepts of a (concept, statement, phrase) table, block by block.
 
-    def __init__(self, concepts: DataFrame, encoder: Encoder, since: date = FILINGS_SINCE) -> None:
+    An `encoder` that knows only lines and phrases needs a `heading_encoder` for finding description columns.
+    """
+
+    def __init__(
+        self, concepts: DataFrame, encoder: Encoder, since: date = FILINGS_SINCE, heading_encoder: Encoder | None = None
+    ) -> None:
         spark = concepts.sparkSession
-        self._encoder = encoder
+        self._encoder, self._heading_encoder = encoder, heading_encoder or encoder
         self._since = since
         self._statements = list(STATEMENTS)
         self._blocks: list[tuple[DataFrame, np.ndarray]] = []
         for block in _in_blocks(concepts.select("concept", "statement", "phrase")):
-            vectors = encode_phrases(spark, [DESCRIPTION_PHRASE, *block["phrase"].to_pylist()], encoder)
+            phrases = block["phrase"].to_pylist()
+            if heading_encoder:
+                self._description_vector = encode_phrases(spark, [DESCRIPTION_PHRASE], heading_encoder)
+                vectors = encode_phrases(spark, phrases, encoder)
+            else:
+                together = encode_phrases(spark, [DESCRIPTION_PHRASE, *phrases], encoder)
+                self._description_vector, vectors = together[:1], together[1:]
             numbers = pa.array(range(len(block)), pa.int32())
-            self._description_vector = vectors[:1]
             self._statements = list(dict.fromkeys([*self._statements, *block["statement"].to_pylist()]))
-            self._blocks.append((spark.createDataFrame(block.append_column("concept_no", numbers)), vectors[1:]))
+            self._blocks.append((spark.createDataFrame(block.append_column("concept_no", numbers)), vectors))
 
     def description_columns(self, filings: DataFrame) -> DataFrame:
         """Per statement with headings, the one most like a description; the earliest of equals."""
-        headings = self._encoder(explode_headings(filings, self._since), "heading")
+        headings = self._heading_encoder(explode_headings(filings, self._since), "heading")
         scored = headings.withColumn("similarity", similarities(self._description_vector)[0])
         place = f"row_number() OVER (PARTITION BY filing_id, statement ORDER BY {_MOST_SIMILAR_FIRST}, column_no)"
         placed = scored.selectExpr(*STATEMENT_KEY, "column_no", "heading", "similarity", f"{place} AS place")
@@ -75,7 +85,11 @@ class LineMatcher:
 
         A pair without any line keeps one row whose `line_no` is null.
         """
-        encoded = self._encoder(self.described_lines(filings), "line_text")
+        return self.rank(self.described_lines(filings), size)
+
+    def rank(self, described_lines: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
+        """The same from lines that have been described already."""
+        encoded = self._encoder(described_lines, "line_text")
         if len(self._blocks) > 1:
             encoded = materialize(encoded)
         return reduce(DataFrame.union, (_best_lines(encoded, *block, size) for block in self._blocks))

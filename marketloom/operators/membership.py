@@ -1,5 +1,6 @@
 """Index membership as it was, to set against the members of today."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,3 +23,55 @@ def members_as_of(parsed_pages: DataFrame, constituents: DataFrame, cutoff: date
     return members.join(today, "ticker", "left").selectExpr(
         "list_name", "ticker", "saved_on", "sector_then", "listed IS NOT NULL AS listed_now", "sector_now"
     )
+
+
+def membership_history(parsed_pages: DataFrame) -> DataFrame:
+    """(list_name, page_id, ticker, saved_on, replaced_on): a page counts after its own day, up to that of the next.
+
+    Pages without members are passed over, and of one day's pages the highest id counts. A list has one
+    page per date then, so the calendar bounds its window.
+    """
+    usable = parsed_pages.where("reason IS NULL")
+    next_day = f"lead(saved_on, 1, DATE '{date.max}') OVER (PARTITION BY list_name ORDER BY saved_on) AS replaced_on"
+    terms = aggregate(usable, ["list_name", "saved_on"], page_id="max(page_id)").selectExpr("*", next_day)
+    return terms.join(usable.selectExpr("page_id", "array_distinct(members.ticker) AS tickers"), "page_id").selectExpr(
+        "list_name", "page_id", "explode(tickers) AS ticker", "saved_on", "replaced_on"
+    )
+
+
+def members_on(history: DataFrame, day: date) -> DataFrame:
+    """Every list's members on a day, from its `membership_history`."""
+    return history.where(_counts_on(f"DATE '{day}'")).select("list_name", "ticker")
+
+
+def _counts_on(day: str) -> str:
+    return f"saved_on < {day} AND {day} <= replaced_on"
+
+
+def equal_weight_returns(
+    history: DataFrame, returns: DataFrame, constituents: DataFrame, years: Collection[int]
+) -> DataFrame:
+    """Per list and date: the mean `return` of its members then, that of those still listed, and the summed gap.
+
+    `years` are those of the returns. With the year in the join key, a bar meets only the pages that count
+    in its year, and a ticker that is on every list is spread over tasks.
+    """
+    spanned = f"filter(CAST(array({', '.join(map(str, years))}) AS ARRAY<INT>), year -> year BETWEEN first AND last)"
+    terms = history.selectExpr("*", "year(saved_on) AS first", "year(replaced_on) AS last")
+    known = returns.join(constituents.selectExpr("ticker", "true AS survives"), "ticker", "left")
+    held = known.selectExpr("*", "year(date) AS year").join(
+        terms.selectExpr("*", f"explode({spanned}) AS year"), ["ticker", "year"]
+    )
+    days = aggregate(
+        held.where(_counts_on("date")),
+        ["list_name", "date", "page_id"],
+        priced_count="count(return)",
+        survivor_count="count(if(survives, return, NULL))",
+        index_return="avg(return)",
+        survivor_return="avg(if(survives, return, NULL))",
+    )
+    bias = "if(survivor_count IN (0, priced_count), 0D, survivor_return - index_return)"
+    return days.join(aggregate(history, ["page_id"], member_count="count(*)"), "page_id").selectExpr(
+        *("list_name", "date", "page_id", "member_count", *days.columns[3:]),
+        f"100 * sum({bias}) OVER (PARTITION BY list_name ORDER BY date) AS cumulative_bias_pct",
+    )

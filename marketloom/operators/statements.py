@@ -30,6 +30,11 @@ def unreadable_filings(filings: DataFrame, since: date = FILINGS_SINCE) -> DataF
     return list_filings(filings, since).where("NOT is_readable").drop("is_readable")
 
 
+def marked_filings(filings: DataFrame) -> DataFrame:
+    """The filings in which some line has been marked by hand."""
+    return filings.where(" OR ".join(f"size(array_compact({name}.lines.reviewed)) > 0" for name in STATEMENTS))
+
+
 def _by_statement(filings: DataFrame, since: date, names: Iterable[str], *fields: str) -> DataFrame:
     def statement(name: str) -> Column:
         content = named({field: f"{name}.{field}" if name in STATEMENTS else "NULL" for field in fields})

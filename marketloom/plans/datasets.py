@@ -28,11 +28,14 @@ from marketloom.operators.lookups import Lookup
 from marketloom.operators.scaling import apply_scalers, fit_scalers
 from marketloom.operators.sequences import SAMPLE_KEY
 from marketloom.plans import prices, technicals
-from marketloom.settings import TEST_YEAR
+from marketloom.settings import TEST_YEAR, Period
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import Store, Table
 
+# What a set of folds is stored under: their year, or the name of a retraining.
+Study = int | str
+
 # The fewest trading dates that a whole year is expected to have.
 _DATES_PER_YEAR = 240
 
@@ -88,21 +91,31 @@ def cut_stored_folds(store: Store, walk: WalkForward) -> Folds:
     """The folds on the calendar of the stored indicator table, from no more of its years than they reach into."""
     table, offsets = technicals.indicators_table(store), walk.offsets()
     before, after = -min(first for first, _ in offsets.values()), walk.test + 1
-    near = range(walk.year - math.ceil(before / _DATES_PER_YEAR), walk.year + math.ceil(after / _DATES_PER_YEAR) + 1)
-    dates = table.read(near).select("date").distinct().toArrow()
+    first, last = walk.year - math.ceil(before / _DATES_PER_YEAR), walk.year + math.ceil(after / _DATES_PER_YEAR)
+    near = technicals.read_indicators(store, Period(date(first, 1, 1), date(last, 12, 31)))
+    dates = near.select("date").distinct().toArrow()
     years = [day.year for day in dates["date"].to_pylist()]
     if sum(year < walk.year for year in years) < before or sum(year > walk.year for year in years) < after:
         dates = table.read().select("date").distinct().toArrow()
     return Folds.cut(store.spark.createDataFrame(dates), walk)
 
 
-def scalers_table(store: Store, year: int) -> Table:
-    return store.table(f"{year}/scalers")
+def ranges_table(store: Store, study: Study) -> Table:
+    return store.table(f"{study}/fold_ranges")
+
+
+def stored_ranges(store: Store, study: Study) -> Folds:
+    """All the study's folds, whether or not their rows have been built yet."""
+    return Folds(store.spark, ranges_table(store, study).read().toArrow())
+
 
+def scalers_table(store: Store, study: Study) -> Table:
+    return store.table(f"{study}/scalers")
 
-def rows_table(store: Store, year: int) -> Table:
+
+def rows_table(store: Store, study: Study) -> Table:
     # A row is in a dozen folds, so each task writes its own copies rather than shuffling them.
-    return store.table(f"{year}/fold_rows", part_by="concat(fold, '-', split)", rebalance=False)
+    return store.table(f"{study}/fold_rows", part_by="concat(fold, '-', split)", rebalance=False)
 
 
 def scaled_rows(model_rows: DataFrame, folds: Folds, scalers: DataFrame) -> DataFrame:
@@ -123,18 +136,18 @@ def fitting_rows(universe: Universe, year: int, fold: int) -> DataFrame:
     return derive_scaled_rows(universe, universe.folds(year).only([fold], (TRAIN, VALIDATION))).drop(*TRADE_COLUMNS)
 
 
-def load_scalers(store: Store, year: int) -> DataFrame:
-    """The year's stored scalers, which are those of its stored folds."""
-    _check_stamps(store, year)
-    return scalers_table(store, year).read()
+def load_scalers(store: Store, study: Study) -> DataFrame:
+    """The study's stored scalers, which are those of its stored folds."""
+    _check_stamps(store, study)
+    return scalers_table(store, study).read()
 
 
-def _check_stamps(store: Store, year: int) -> None:
+def _check_stamps(store: Store, study: Study) -> None:
     """Scalers and rows are written one after the other, with the same stamp; a stop in between shows here."""
-    scalers, rows = scalers_table(store, year), rows_table(store, year)
+    scalers, rows = scalers_table(store, study), rows_table(store, study)
     if scalers.exists() and rows.exists() and scalers.stamp() != rows.stamp():
         raise StaleScalers(
-            f"the scalers and folds of {year} in {store.path} come from different runs; build the datasets again"
+            f"the scalers and folds of {study} in {store.path} come from different runs; build the datasets again"
         )
 
 
@@ -153,15 +166,18 @@ def ensure_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int)
 def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, splits: Collection[str]) -> list[int]:
     """Those of the folds whose splits are stored, after building the ones that aren't. Stored rows never change.
 
-    Without `folds`, it is all that are stored, or if none is, all of the year.
+    Without `folds`, it is all of the year. Their date ranges are stored with the first, and hold for the rest.
     """
     store, table = universe.store, rows_table(universe.store, year)
-    parts = set(table.parts())
-    present = {fold for fold in stored_folds(store, year) if parts.intersection(_parts([fold], splits))}
-    if present and (folds is None or present.issuperset(folds)):
-        return sorted(present if folds is None else folds)
-    wanted = universe.folds(year).only(folds)
-    missing = wanted.only(set(wanted.numbers) - present)
+    if ranges_table(store, year).exists():
+        whole_year = stored_ranges(store, year)
+    else:
+        whole_year = universe.folds(year)
+        ranges_table(store, year).replace(whole_year.ranges())
+    wanted, parts = whole_year.only(folds, splits), set(table.parts())
+    missing = whole_year.only([fold for fold in wanted.numbers if parts.isdisjoint(_parts([fold], splits))])
+    if table.exists() and not missing.numbers:
+        return wanted.numbers
     model_rows = materialize(universe.model_rows(missing))
     rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, model_rows, missing, year))
     table.replace_parts(rows, [], scalers_table(store, year).stamp())
@@ -170,10 +186,16 @@ def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, s
 
 def build_datasets(store: Store, walk: WalkForward, stamp: str | None = None) -> None:
     """The dataset stage: cut the stored indicator table into folds that replace all those of the year."""
-    folds, stamp = cut_stored_folds(store, walk), stamp or uuid4().hex
+    store_folds(store, walk.year, cut_stored_folds(store, walk), stamp)
+
+
+def store_folds(store: Store, study: Study, folds: Folds, stamp: str | None = None) -> None:
+    """Replace the study's date ranges, scalers and rows by those of some folds of the stored indicator table."""
+    stamp = stamp or uuid4().hex
     model_rows = materialize(as_model_rows(technicals.read_indicators(store, folds.span)))
-    scalers = scalers_table(store, walk.year).replace(fit_scalers(model_rows, folds), stamp)
-    rows_table(store, walk.year).replace(scaled_rows(model_rows, folds, scalers), stamp)
+    scalers = scalers_table(store, study).replace(fit_scalers(model_rows, folds), stamp)
+    ranges_table(store, study).replace(folds.ranges())
+    rows_table(store, study).replace(scaled_rows(model_rows, folds, scalers), stamp)
 
 
 def _parts(folds: Collection[int], splits: Collection[str]) -> list[str]:
@@ -184,10 +206,10 @@ def stored_folds(store: Store, year: int) -> list[int]:
     return sorted({int(part.partition("-")[0]) for part in rows_table(store, year).parts()})
 
 
-def load_rows(store: Store, year: int, folds: Collection[int], splits: Collection[str]) -> DataFrame:
+def load_rows(store: Store, study: Study, folds: Collection[int], splits: Collection[str]) -> DataFrame:
     """The stored rows of some folds and splits; the files of the others aren't opened."""
-    _check_stamps(store, year)
-    return rows_table(store, year).read(_parts(folds, splits))
+    _check_stamps(store, study)
+    return rows_table(store, study).read(_parts(folds, splits))
 
 
 def load_samples(store: Store, year: int, fold: int, split: str) -> DataFrame:

@@ -14,6 +14,7 @@ from marketloom.operators.matching import SHARES, LineMatcher, shortlisted
 from marketloom.operators.resolution import Resolver
 from marketloom.operators.statements import STATEMENT_KEY
 from marketloom.plans import prices
+from marketloom.plans.audit import AUDIT, report_audit
 from marketloom.session import concurrently
 from marketloom.settings import FILINGS_SINCE, FUNDAMENTAL_DAYS, Period
 from marketloom.sources.inputs import Inputs
@@ -26,9 +27,11 @@ UNREADABLE_FILINGS = "unreadable_filings"
 LABEL_EMBEDDINGS = "label_embeddings"
 
 
-def line_matcher(inputs: Inputs, since: date = FILINGS_SINCE, encoder: Encoder | None = None) -> LineMatcher:
+def line_matcher(
+    inputs: Inputs, since: date = FILINGS_SINCE, encoder: Encoder | None = None, heading_encoder: Encoder | None = None
+) -> LineMatcher:
     """A matcher for the delivered concepts; without an `encoder` it uses the delivered word vectors."""
-    return LineMatcher(inputs["concepts"], encoder or word_vector_encoder(inputs["word_vectors"]), since)
+    return LineMatcher(inputs["concepts"], encoder or word_vector_encoder(inputs["word_vectors"]), since, heading_encoder)
 
 
 def candidates(inputs: Inputs, encoder: Encoder | None = None) -> DataFrame:
@@ -166,6 +169,7 @@ def daily_fundamentals(
     backfill: bool = True,
     encoder: Encoder | None = None,
     resolver: Resolver = resolution.resolve_by_rule,
+    heading_encoder: Encoder | None = None,
 ) -> DataFrame:
     """Store the measures of `tickers`, by default those with enough price history, for every day.
 
@@ -173,12 +177,13 @@ def daily_fundamentals(
     values that were known at the time. Unreadable filings, failed lookups and measures without a
     value are stored beside the result. Lines are matched with the delivered word vectors and chosen
     by rule, unless a sentence model is given as `encoder` or a language model as `resolver`.
+    Description columns are found with that encoder too, unless there is a `heading_encoder`.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     if tickers is None:
         tickers = materialize(coverage.accepted_tickers(prices.screened_tickers(inputs)))
     filings = _filings_of(inputs, tickers)
-    lookups = look_up(line_matcher(inputs, since, encoder), filings, resolver)
+    lookups = look_up(line_matcher(inputs, since, encoder, heading_encoder), filings, resolver)
     stretches = measures.measure_stretches(store_filing_measures(store, filings, lookups, since), days, backfill)
     store.table("measures_without_value").replace(measures.measures_without_value(stretches))
     return store.table("daily_fundamentals").replace(measures.spread_over_days(stretches))
@@ -192,7 +197,10 @@ def bars_with_fundamentals(spark: SparkSession, data_dir: str, days: Period = FU
 
 
 def run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one table of rejected tickers, filings seen, failed lookups and measures without a value."""
+    """Store one table of rejected tickers, filings seen, failed lookups and measures without a value.
+
+    Its report also counts the files, lines and records that the store's jobs have quarantined.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     screened = materialize(prices.screened_tickers(inputs))
     filings = _filings_of(inputs, coverage.accepted_tickers(screened))
@@ -211,6 +219,8 @@ def run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         ),
     ]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
-    audit = store.table("audit").replace(together.selectExpr("stage", "ticker", "filing_id", "date", "item", "reason"))
-    store.report("audit", aggregate(audit, ["stage", "reason"], events="count(*)"))
+    audit = store.table(AUDIT).replace(together.selectExpr("stage", "ticker", "filing_id", "date", "item", "reason"))
+    if (broken := inputs.broken_records()) is not None:
+        store.table(prices.BROKEN_RECORDS).append_new(broken, ["file"])
+    report_audit(store)
     return audit

@@ -12,12 +12,14 @@ from marketloom.operators import benchmarks, coverage, keys
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, latest_bars
 from marketloom.operators.lookups import Lookup
 from marketloom.operators.membership import members_as_of
+from marketloom.plans.compaction import DeliveredBars
 from marketloom.session import concurrently
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, WATCHED_TICKER, Period
+from marketloom.sources.bar_store import count_buckets
 from marketloom.sources.inputs import REQUIRED_KEYS, SCHEMAS, Inputs, required_columns
 from marketloom.sources.member_pages import parse_member_pages
-from marketloom.sources.scratch import materialize
-from marketloom.sources.tables import Store
+from marketloom.sources.scratch import local_rows, materialize
+from marketloom.sources.tables import Store, by_bucket
 from marketloom.sources.text_records import find_text_files, read_records
 from marketloom.sources.ticker_list import write_ticker_list
 
@@ -124,8 +126,18 @@ def _store_universe(quotes: DataFrame, constituents: DataFrame, store: Store, hi
 def _store_bars(
     quotes: DataFrame, accepted: Lookup, store: Store, history: Period, stamp: str | None = None
 ) -> DataFrame:
-    bars = bars_of(quotes.where(history.holds_quote()), accepted)
-    return store.table(DAILY_BARS).replace(bars.sortWithinPartitions(*BAR_KEY), stamp)
+    """One file for each hash bucket of tickers, so that a ticker can be read without opening the others."""
+    buckets = count_buckets(accepted.count * history.weekdays)
+    bucket = by_bucket(buckets)
+    bars = bars_of(quotes.where(history.holds_quote()), accepted).repartitionById(buckets, F.expr(f"int({bucket})"))
+    clustered = bars.sortWithinPartitions(F.expr(bucket), *BAR_KEY)
+    return store.table(DAILY_BARS, bucket, rebalance=False).replace(clustered, stamp)
+
+
+def read_ticker_bars(store: Store, ticker: str) -> DataFrame:
+    """One accepted ticker's stored bars in date order, from the one file that can hold them."""
+    table, wanted = store.table(DAILY_BARS), local_rows(store.spark, [{"ticker": ticker}], "ticker string")
+    return table.read(table.parts_of(wanted)).where(F.col("ticker") == ticker).orderBy("date")
 
 
 def coverage_screen(
@@ -199,18 +211,30 @@ def _store_risk_free_rates(inputs: Inputs, store: Store, history: Period) -> Dat
     return store.table(RISK_FREE_RATE).replace(benchmarks.risk_free_rates(inputs["treasury_yields"], history))
 
 
-def ticker_history(spark: SparkSession, data_dir: str, ticker: str = WATCHED_TICKER) -> DataFrame:
-    """Fetch one ticker's bars in date order, numbered from 0. The filter reaches the scan."""
-    quotes = Inputs(spark, data_dir)["daily_quotes"].where(F.col("ticker") == ticker)
-    bar_no = "row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS bar_no"
-    return latest_bars(quotes).selectExpr(*BAR_KEY, bar_no, *BAR_VALUES)
+def ticker_history(
+    spark: SparkSession, data_dir: str, ticker: str = WATCHED_TICKER, out_dir: str | None = None
+) -> DataFrame:
+    """Fetch one ticker's bars in date order, numbered from 0.
+
+    They come from the bar store if `out_dir` holds one, and else from the deliveries, filtered at the scan.
+    """
+    if out_dir and (stored := DeliveredBars(Store(spark, out_dir))).batches:
+        bars = stored.read_ticker(ticker)
+    else:
+        bars = latest_bars(Inputs(spark, data_dir)["daily_quotes"].where(F.col("ticker") == ticker))
+    return bars.selectExpr(*BAR_KEY, "row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS bar_no", *BAR_VALUES)
 
 
 def constituents_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull tickers and sectors out of saved member lists, and record the pages that give none."""
-    pages = materialize(parse_member_pages(Inputs(spark, data_dir).spread("constituent_pages")))
-    Store(spark, out_dir).table("unusable_pages").replace(pages.where("reason IS NOT NULL").drop("members"))
-    return pages.selectExpr("page_id", "inline(members)")
+    return parsed_pages(Inputs(spark, data_dir), Store(spark, out_dir)).selectExpr("page_id", "inline(members)")
+
+
+def parsed_pages(inputs: Inputs, store: Store) -> DataFrame:
+    """All saved member lists, parsed once. Those that give no member are recorded with the reason."""
+    pages = materialize(parse_member_pages(inputs.spread("constituent_pages")))
+    store.table("unusable_pages").replace(pages.where("reason IS NOT NULL").drop("members"))
+    return pages
 
 
 def universe_as_of(spark: SparkSession, data_dir: str, cutoff: date = date(TEST_YEAR, 1, 1)) -> DataFrame:

@@ -121,6 +121,33 @@ SELECT ticker, date, {_VALUES}, outcome FROM winners
 UNION ALL SELECT ticker, date, {_VALUES}, 'kept' FROM stored ANTI JOIN winners USING (ticker, date)
 """
 
+COUNTED_BARS = f"""
+SELECT * FROM ({LATEST_BARS})
+JOIN (SELECT ticker, date, count(*) AS deliveries FROM daily_quotes GROUP BY ALL) USING (ticker, date)
+"""
+
+LINE_OUTCOMES = rf"""
+WITH files AS (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM quote_files),
+numbered AS (
+    SELECT file_id, ticker, lines[1] = 'Date,Open,High,Low,Close,Adj Close,Volume' AS has_header,
+           generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS raw_text
+    FROM files),
+lines AS (SELECT *, trim(split_part(raw_text, ',', 1), ' ') AS day FROM numbered WHERE raw_text != ''),
+good AS (
+    SELECT file_id, line_no,
+           CASE WHEN row_number() OVER newest_first > 1 THEN 'superseded' WHEN fetched_at IS NULL THEN 'inserted'
+                WHEN landed_at > fetched_at THEN 'replaced' ELSE 'stale' END AS fate
+    FROM ({_GOOD_LINES}) LEFT JOIN ({LATEST_BARS}) USING (ticker, date)
+    WINDOW newest_first AS (PARTITION BY ticker, date ORDER BY landed_at DESC, file_id DESC, line_no DESC))
+SELECT file_id, line_no, ticker, raw_text,
+       CASE WHEN NOT has_header THEN 'bad_header' WHEN line_no = 1 THEN 'header'
+            WHEN len(string_split(raw_text, ',')) != 7 THEN 'bad_field_count'
+            WHEN (regexp_full_match(day, '\d\d\d\d-\d\d-\d\d') AND year(TRY_CAST(day AS DATE)) > 0) IS NOT TRUE
+            THEN 'bad_date' ELSE coalesce(fate, 'bad_number') END AS outcome
+FROM lines LEFT JOIN good USING (file_id, line_no)
+UNION ALL SELECT file_id, 0, ticker, NULL, 'empty_file' FROM quote_files ANTI JOIN lines USING (file_id)
+"""
+
 
 def _key_check(table: str, *key: str) -> str:
     return f"""

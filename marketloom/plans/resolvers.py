@@ -10,7 +10,7 @@ from marketloom.models import answering, line_ranker, sentences
 from marketloom.operators import resolution
 from marketloom.operators.embeddings import Encoder, stored_vector_encoder
 from marketloom.operators.matching import DESCRIPTION_PHRASE, SHARES, LineMatcher, shortlisted
-from marketloom.operators.statements import STATEMENTS, split_statements
+from marketloom.operators.statements import marked_filings, split_statements
 from marketloom.plans.fundamentals import candidates, line_matcher, look_up, store_filing_measures
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
@@ -19,11 +19,6 @@ from marketloom.sources.tables import Store
 HELD_OUT_SINCE = date(2023, 1, 1)
 
 
-def _marked_filings(inputs: Inputs) -> DataFrame:
-    marked = (f"size(array_compact({statement}.lines.reviewed)) > 0" for statement in STATEMENTS)
-    return inputs["filings"].where(" OR ".join(marked))
-
-
 def concept_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the label wordings that were taken for each concept, so that wrong matches stand out."""
     lookups = resolution.resolve_by_rule(candidates(Inputs(spark, data_dir)))
@@ -40,7 +35,7 @@ def shortlist_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolver_accuracy(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Measure on hand-marked filings how often the top match, the shortlist and the rule are right."""
     inputs = Inputs(spark, data_dir)
-    filings = _marked_filings(inputs)
+    filings = marked_filings(inputs["filings"])
     shortlist = materialize(line_matcher(inputs, encoder=encoder).candidates(filings).drop("line_text", "phrase"))
     cases = resolution.marked_cases(split_statements(filings))
     return resolution.measure_accuracy(cases, shortlist, resolution.resolve_by_rule(shortlist), inputs["concepts"])
@@ -60,7 +55,7 @@ def concept_resolver_fit(
     line_ranker.save_ranker(store, ranker)
 
     chosen = store.table("ranked_lines").replace(line_ranker.choose_lines(shortlist, ranker))
-    cases = resolution.marked_cases(split_statements(_marked_filings(inputs).where(held_out)))
+    cases = resolution.marked_cases(split_statements(marked_filings(inputs["filings"]).where(held_out)))
     store.report("line_ranker_accuracy", line_ranker.measure_choices(chosen, cases))
     return chosen.selectExpr("filing_id", "concept", "line_no", "confidence", f"{held_out} AS held_out")
 
@@ -72,7 +67,7 @@ def learnt_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     matcher, filings = line_matcher(inputs), inputs["filings"]
-    ranker = line_ranker.fit_ranker(matcher.candidates(_marked_filings(inputs)))
+    ranker = line_ranker.fit_ranker(matcher.candidates(marked_filings(filings)))
     line_ranker.save_ranker(store, ranker)
     return store_filing_measures(store, filings, look_up(matcher, filings, line_ranker.ranker_resolver(ranker)))
 
@@ -106,7 +101,7 @@ def logged_reply_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     The columns are those of `resolver_accuracy`. The share count has no row, as its reply names no line.
     """
     inputs = Inputs(spark, data_dir)
-    filings, amounts = _marked_filings(inputs), inputs["concepts"].where(f"concept != '{SHARES}'")
+    filings, amounts = marked_filings(inputs["filings"]), inputs["concepts"].where(f"concept != '{SHARES}'")
     shortlist = materialize(line_matcher(inputs).candidates(filings).drop("line_text", "phrase"))
     lookups = answering.logged_resolver(inputs["model_replies"])(shortlist)
     chosen = shortlist.join(lookups, ["filing_id", "concept", "line_no"], "left_semi")

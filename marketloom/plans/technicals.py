@@ -9,22 +9,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.chunked import per_chunk
 from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import per_ticker
+from marketloom.functions.numbers import finite
 from marketloom.functions.windows import over_windows
 from marketloom.operators import benchmarks, features, indicators
-from marketloom.operators.bars import BAR_KEY, latest_bars
+from marketloom.operators.bars import BAR_KEY, PRICES, latest_bars
 from marketloom.operators.benchmarks import join_daily_series, join_sector_index
 from marketloom.operators.lookups import Lookup
 from marketloom.plans import prices
-from marketloom.settings import SEQUENCE_LENGTH, Period
+from marketloom.settings import PRICE_HISTORY, SEQUENCE_LENGTH, Period
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import BY_YEAR, Store, Table
+from marketloom.sources.tables import BY_MONTH, BY_YEAR, Store, Table
 from marketloom.sources.ticker_list import read_ticker_list
 
 INDICATORS = "indicators"
-# The stamp of an indicator table that has been revised since it was built.
-REFRESHED = "refreshed"
+# The years of the delivered history seldom change. Later days come one by one, and each rewrites only its month.
+_BY_YEAR_THEN_MONTH = f"if(year(date) <= {PRICE_HISTORY.end.year}, {BY_YEAR}, {BY_MONTH})"
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,18 @@ def adx_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker(_bars(spark, data_dir), indicators.directional_index)
 
 
+def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute RSI, MACD and ADX from poll to poll, taking every distinct delivery as a step of its ticker.
+
+    No calendar bounds such a history, so it is spread over as many tasks as its share of the rows asks for.
+    """
+    order = ["date", "fetched_at"]
+    polls = aggregate(
+        Inputs(spark, data_dir)["daily_quotes"], ["ticker", *order], **{name: finite(f"max({name})") for name in PRICES}
+    )
+    return per_chunk(polls, *indicators.RECURSIVE, order=order)
+
+
 def sector_relative_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each ticker's momentum, volatility and best day with those of its sector."""
     return per_ticker(_sector_panel(Inputs(spark, data_dir)), indicators.sector_relative)
@@ -147,7 +161,7 @@ def accepted_panel(inputs: Inputs, accepted: Lookup | None = None) -> DataFrame:
 
 def indicators_table(store: Store) -> Table:
     # Every task holds all years of its tickers, so it writes their files itself rather than shuffling 87 columns.
-    return store.table(INDICATORS, BY_YEAR, rebalance=False)
+    return store.table(INDICATORS, _BY_YEAR_THEN_MONTH, rebalance=False)
 
 
 def indicator_table(
@@ -171,10 +185,10 @@ def ensure_indicators(inputs: Inputs, store: Store) -> Table:
 
 
 def read_indicators(store: Store, period: Period) -> DataFrame:
-    """The stored rows of a period; the files of other years aren't opened."""
-    table = indicators_table(store)
-    years = [year for year in table.parts() if period.start.year <= int(year) <= period.end.year]
-    return table.read(years).where(period.holds())
+    """The stored rows of a period; the files of other years and months aren't opened."""
+    table, first, last = indicators_table(store), period.start.isoformat(), period.end.isoformat()
+    parts = [part for part in table.parts() if first[: len(part)] <= part <= last]
+    return table.read(parts).where(period.holds())
 
 
 def read_model_rows_from(store: Store, first_day: date, earlier: int = SEQUENCE_LENGTH - 1) -> DataFrame:

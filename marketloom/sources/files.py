@@ -25,6 +25,10 @@ class Location:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def folders_with(self, name: str) -> list[str]:
+        """The names of the subfolders that hold an entry of that name."""
+        return [status.getPath().getParent().getName() for status in self._matches(f"*/{name}")]
+
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
@@ -60,11 +64,21 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named subfolder that goes away when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._system.mkdirs(folder._hadoop_path)
+        folder = OwnFolder(self, prefix)
         self._system.deleteOnExit(folder._hadoop_path)
         return folder
 
     def _matches(self, pattern: str) -> list:
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
         return self._system.globStatus(Location(self.spark, f"{literal}/{pattern}")._hadoop_path) or []
+
+
+class OwnFolder(Location):
+    """A new, uniquely named subfolder. Only such a folder can be removed, and only by whoever made it."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self._system.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path, True)

@@ -5,26 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators import coverage
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, latest_bars, latest_landed_bars
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, Period
-from marketloom.sources.inputs import Inputs
-from marketloom.sources.quote_files import good_lines, parse_quote_files, rejected_lines
+from marketloom.sources.bar_store import BarStore
+from marketloom.sources.inputs import SCHEMAS, Inputs
+from marketloom.sources.quote_files import LANDED_BAR, good_lines, parse_quote_files, rejected_lines
 from marketloom.sources.scratch import cached
-from marketloom.sources.tables import BY_YEAR, Store, by_bucket, by_period_and_bucket
+from marketloom.sources.tables import Store, by_bucket, by_period_and_bucket
 from marketloom.streaming.feed import BUCKETS, replay
 
 
+def live_bars(store: Store, name: str) -> BarStore:
+    return BarStore(store.folder / name, SCHEMAS["daily_quotes"], latest_bars)
+
+
 class LiveBars:
-    """The latest delivery per ticker and date. A batch rewrites only the periods and buckets that it touches."""
+    """The latest delivery per ticker and date. A batch writes its own rows and no others."""
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
-        self._bars = store.table("live_bars", by_period_and_bucket(period, buckets))
+    def __init__(self, store: Store) -> None:
+        self.bars = live_bars(store, "live_deliveries")
 
     def update(self, quotes: DataFrame) -> None:
-        self._bars.merge(quotes, latest_bars, BAR_KEY)
+        self.bars.append(quotes)
+        self.bars.tidy()
 
     def result(self) -> DataFrame:
-        return self._bars.read()
+        return self.bars.read()
 
 
 class LiveQuoteFiles:
@@ -32,18 +38,19 @@ class LiveQuoteFiles:
 
     source = "quote_files"
 
-    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
-        self._bars = store.table("live_quote_files/bars", by_period_and_bucket(period, buckets))
+    def __init__(self, store: Store, buckets: int = BUCKETS) -> None:
+        self.bars = BarStore(store.folder / "live_quote_files/lines", LANDED_BAR, latest_landed_bars)
         self._quarantine = store.table("live_quote_files/quarantine", by_bucket(buckets, "file_id"))
 
     def update(self, files: DataFrame) -> None:
         with cached(parse_quote_files(files)) as parsed:
             rejected = rejected_lines(parsed)
             self._quarantine.append_new(rejected, ["file_id", "line_no"], self._quarantine.parts_of(rejected))
-            self._bars.merge(good_lines(parsed), latest_landed_bars, BAR_KEY)
+            self.bars.append(good_lines(parsed))
+        self.bars.tidy()
 
     def result(self) -> DataFrame:
-        return self._bars.read().selectExpr(*BAR_COLUMNS, "file_id")
+        return self.bars.read().selectExpr(*BAR_COLUMNS, "file_id")
 
 
 class LiveCoverage:

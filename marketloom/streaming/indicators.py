@@ -1,12 +1,9 @@
 """Keeping indicators current as bars arrive, late or corrected ones included.
 
-A batch costs what it changes. Each job keeps what it takes to start afresh partway, and recomputes
-only the batch's tickers, each from its own earliest changed bar.
+A batch costs what it changes. Each job appends the batch to its bars, and recomputes only the batch's
+tickers, each from near its own earliest changed bar.
 """
 
-from collections.abc import Iterable
-from datetime import date
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,18 +14,23 @@ from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import ResumedHistory
 from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators
-from marketloom.operators.bars import BAR_KEY, BAR_VALUES, latest_bars, latest_rows
+from marketloom.operators.bars import BAR_KEY, latest_rows
+from marketloom.operators.lookups import Lookup
+from marketloom.sources.bar_store import BarStore
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import cached
-from marketloom.sources.tables import BY_YEAR, Store, Table, by_bucket, by_period_and_bucket
+from marketloom.sources.tables import Store, by_bucket, by_period_and_bucket
+from marketloom.streaming.bars import live_bars
 from marketloom.streaming.feed import BUCKETS, replay
 
 # How many bars back the longest short-window indicator looks.
 _REACH = indicators.MONTH
 # Without gaps, that many bars lie well within this many days.
 _LOOKBACK_DAYS = 60
-_CONTEXT = "context"
 
+_ROLLING = (
+    "return", "pm_1m", "std_dev_20", "stochastic_k", "stochastic_d", "sma_10", "bollinger_upper", "bollinger_lower"
+)
 _RECURSIVE = ("rsi_14", "rsi_26w", "d10_macd", "d10_macd_signal", "adx", "obv")
 _YEAR_END = pa.schema(
     {"ticker": pa.string(), "bar_count": pa.int64(), "last_date": pa.date32()}
@@ -37,59 +39,48 @@ _YEAR_END = pa.schema(
 )
 
 
-def _first_days(touched_parts: Iterable[str]) -> dict[str, date]:
-    """For each bucket that a batch touches, the first day of the earliest period that it touches there."""
-    periods = (part.split("_") for part in sorted(touched_parts, reverse=True))
-    return {bucket: date.fromisoformat(f"{period}-01-01"[:10]) for period, bucket in periods}
-
-
-def _parts_from(table: Table, first_days: dict[str, date]) -> list[str]:
-    """The parts of some buckets, each from a day on. The context sorts after every period."""
-    parts = ((part, *part.split("_")) for part in table.parts())
-    return [
-        part
-        for part, period, bucket in parts
-        if bucket in first_days and period >= first_days[bucket].isoformat()[: len(period)]
-    ]
-
-
 class LiveRollingIndicators:
     """Every bar with its short-window indicators.
 
-    A batch reads its tickers' bars from two months before it, and rewrites the rows that can see one
-    of its bars. The few bars that are seen from further away, across a gap or because none follow
-    yet, have copies in a context part.
+    A batch reads its tickers' bars from two months before it, and appends a new `revision` of just the
+    rows that can see one of its bars. Only a ticker with too few prices in those months is read whole.
     """
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
-        layout = by_period_and_bucket(f"if(is_context, '{_CONTEXT}', {period})", buckets)
-        self._table = store.table("live_rolling_indicators", layout)
+    def __init__(self, store: Store) -> None:
+        schema = f"ticker string, date date, {', '.join(f'{name} double' for name in _ROLLING)}, revision int"
+        self.bars = live_bars(store, "live_rolling_indicators/deliveries")
+        self.rows = BarStore(store.folder / "live_rolling_indicators/rows", schema, _last_revisions)
 
     def update(self, quotes: DataFrame) -> None:
-        changes = aggregate(quotes, ["ticker"], first_change="min(date)", last_change="max(date)")
-        if self._table.exists():
-            touched = _first_days(self._table.parts_of(quotes.selectExpr(*BAR_KEY, "false AS is_context")))
-            since = {
-                bucket: date.fromordinal(max(day.toordinal() - _LOOKBACK_DAYS, 1)) for bucket, day in touched.items()
-            }
-            stored = self._table.read(_parts_from(self._table, since)).join(changes, "ticker", "semi")
-            quotes = quotes.unionByName(stored.selectExpr(*quotes.columns))
-
-        bars = _with_reach(over_windows(latest_bars(quotes), indicators.short_windows, keep=quotes.columns))
-        revised_until = "max(if(date = last_change, matters_until, NULL)) OVER (PARTITION BY ticker)"
-        marked = bars.join(changes, "ticker").selectExpr(
-            "*", f"date BETWEEN first_change AND {revised_until} AS is_revised"
-        )
-        roles = "explode(array(if(is_revised, false, NULL), if(reaches_far, true, NULL))) AS is_context"
-        copies = marked.selectExpr(
-            "* EXCEPT (reaches_far, matters_until, first_change, last_change, is_revised)", roles
-        )
-        self._table.upsert(copies.where("is_context IS NOT NULL"), ["ticker", "if(is_context, '', string(date))"])
+        self.bars.append(quotes)
+        since = f"date_sub(min(date), {_LOOKBACK_DAYS})"
+        changed = aggregate(quotes, ["ticker"], since=since, first_change="min(date)", last_change="max(date)")
+        with cached(changed), cached(self._far_enough_back(Lookup.measure(changed))) as widened:
+            changes = Lookup.measure(widened)
+            rows = over_windows(self.bars.read_since(changes), indicators.short_windows, keep=[*BAR_KEY, "adj_close"])
+            revised_until = "max(if(date = last_change, matters_until, NULL)) OVER (PARTITION BY ticker)"
+            marked = changes.join(_with_reach(rows)).selectExpr("*", f"{revised_until} AS revised_until")
+            revised = marked.where("date BETWEEN first_change AND revised_until")
+            self.rows.append(revised.selectExpr(*BAR_KEY, *_ROLLING, f"{self.bars.batches} AS revision"))
+        self.bars.tidy()
+        self.rows.tidy()
 
     def result(self) -> DataFrame:
-        return self._table.read().where("NOT is_context").drop(*BAR_VALUES, "fetched_at", "is_context")
+        return self.rows.read().drop("revision")
+
+    def _far_enough_back(self, changes: Lookup) -> DataFrame:
+        """The changes, with `since` moved to the start of time where it leaves too few earlier prices."""
+        earlier = changes.join(self.bars.read_since(changes)).where("date < first_change")
+        counted = changes.table.join(aggregate(earlier, ["ticker"], prices="count(adj_close)"), "ticker", "left")
+        since = f"if(prices >= {_REACH}, since, DATE '0001-01-01') AS since"
+        return counted.selectExpr("ticker", since, "first_change", "last_change")
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    latest = {name: f"max_by({name}, revision)" for name in _ROLLING}
+    return aggregate(rows, BAR_KEY, **latest, revision="max(revision)")
 
 
 def _with_reach(bars: DataFrame) -> DataFrame:
@@ -97,13 +88,10 @@ def _with_reach(bars: DataFrame) -> DataFrame:
 
     `matters_until` is the last date that a change to the bar can affect, whether or not it has a price.
     """
-    in_order, forever = "OVER (PARTITION BY ticker ORDER BY date)", f"DATE '{date.max}'"
+    in_order, forever = "OVER (PARTITION BY ticker ORDER BY date)", "DATE '9999-12-31'"
     seen = bars.selectExpr("*", f"lead(date, {_REACH}, {forever}) {in_order} AS seen_until")
     next_price_until = f"coalesce(lead(if(adj_close IS NULL, NULL, seen_until)) IGNORE NULLS {in_order}, {forever})"
-    return seen.selectExpr("*", f"{next_price_until} AS matters_until").selectExpr(
-        "* EXCEPT (seen_until)",
-        f"datediff(if(adj_close IS NULL, seen_until, matters_until), date) > {_LOOKBACK_DAYS} AS reaches_far",
-    )
+    return seen.selectExpr("* EXCEPT (seen_until)", f"{next_price_until} AS matters_until")
 
 
 class LiveRecursiveIndicators:
@@ -111,31 +99,31 @@ class LiveRecursiveIndicators:
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, period: str = BY_YEAR, buckets: int = BUCKETS) -> None:
+    def __init__(self, store: Store, buckets: int = BUCKETS) -> None:
         by_year = by_period_and_bucket("left(string(last_date), 4)", buckets)
-        self._bars = store.table("live_recursive_indicators/bars", by_period_and_bucket(period, buckets))
+        self.bars = live_bars(store, "live_recursive_indicators/deliveries")
         self._year_ends = store.table("live_recursive_indicators/year_ends", by_year)
         self._latest = store.table("live_recursive_indicators/latest", by_bucket(buckets))
 
     def update(self, quotes: DataFrame) -> None:
-        touched = _first_days(self._bars.merge(quotes, latest_bars, BAR_KEY))
-        changes = aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")
-        year_starts = {bucket: date(day.year, 1, 1) for bucket, day in touched.items()}
-        stored = self._bars.read(_parts_from(self._bars, year_starts))
-        bars = stored.join(changes, "ticker").where("date >= since").drop("open", "fetched_at", "since")
-        histories = bars.groupBy("ticker").cogroup(self._states_before(changes, touched).groupBy("ticker"))
-        with cached(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))) as year_ends:
-            self._latest.upsert(_latest_per_ticker(year_ends.drop("memory")), ["ticker"])
-            self._year_ends.upsert(year_ends, ["ticker", "year(last_date)"])
+        self.bars.append(quotes)
+        with cached(aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")) as changes:
+            bars = self.bars.read_since(Lookup.measure(changes)).drop("open", "fetched_at")
+            histories = bars.groupBy("ticker").cogroup(self._states_before(changes).groupBy("ticker"))
+            with cached(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))) as year_ends:
+                self._latest.upsert(_latest_per_ticker(year_ends.drop("memory")), ["ticker"])
+                self._year_ends.upsert(year_ends, ["ticker", "year(last_date)"])
+        self.bars.tidy()
 
     def result(self) -> DataFrame:
         return self._latest.read()
 
-    def _states_before(self, changes: DataFrame, buckets: Iterable[str]) -> DataFrame:
+    def _states_before(self, changes: DataFrame) -> DataFrame:
         """Each changed ticker's last state that the changes leave as it is."""
         if not self._year_ends.exists():
             return changes.sparkSession.createDataFrame(_YEAR_END.empty_table())
-        states = self._year_ends.read(_parts_from(self._year_ends, dict.fromkeys(buckets, date.min)))
+        buckets = set(self._latest.parts_of(changes))
+        states = self._year_ends.read(part for part in self._year_ends.parts() if part.partition("_")[2] in buckets)
         return _latest_per_ticker(states.join(changes, "ticker").where("last_date < since").drop("since"))
 
 

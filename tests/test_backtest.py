@@ -1,7 +1,5 @@
 """Scoring with saved networks, against the network's equations applied sample by sample."""
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +9,7 @@ from marketloom.models.scoring import BadNetwork, load_weights, saved_network, w
 from marketloom.operators.features import FEATURES, TRADE_COLUMNS
 from marketloom.plans import backtest, datasets, datasets_sql, technicals, technicals_sql
 from tests.comparing import connect, rows
+from tests.equations import by_the_equations, tensors_by_fold
 from tests.made_up import day
 
 SCALED = "fold int, split string, ticker string, date date, features array<float>, label int"
@@ -20,24 +19,7 @@ SMALL_WEIGHTS = np.linspace(-1, 1, SMALL.size, dtype=np.float32)
 
 @pytest.fixture(scope="module")
 def networks(small_market) -> dict[int, dict[str, np.ndarray]]:
-    tensors = defaultdict(dict)
-    for row in pq.read_table(f"{small_market}/model_weights.parquet").to_pandas().itertuples():
-        tensors[row.fold][row.tensor] = row.weights.astype(float).reshape(row.shape)
-    return tensors
-
-
-def by_the_equations(tensors: dict[str, np.ndarray], steps) -> float:
-    def sigmoid(z):
-        return np.exp(-np.logaddexp(0, -z))
-
-    hidden = cell = np.zeros(200)
-    for step in steps:
-        z = step @ tensors["lstm_kernel"] + hidden @ tensors["lstm_recurrent"] + tensors["lstm_bias"]
-        admit, keep, candidate, emit = z.reshape(4, 200)
-        cell = sigmoid(keep) * cell + sigmoid(admit) * np.tanh(candidate)
-        hidden = sigmoid(emit) * np.tanh(cell)
-    dense = np.maximum(hidden @ tensors["dense_kernel"] + tensors["dense_bias"], 0)
-    return sigmoid(dense @ tensors["output_kernel"] + tensors["output_bias"]).item()
+    return tensors_by_fold(pq.read_table(f"{small_market}/model_weights.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +51,14 @@ def test_fold_figures_follow_from_the_scores(spark, small_market, expected, stor
     assert max(rows(store.table("2022/roc_points").read(), "fpr", "tpr")) == (1, 1)
 
 
+def test_asking_for_all_folds_gives_all_whatever_was_stored_before(spark, tiny_market, store):
+    datasets.ensure_folds(datasets.Universe(spark, tiny_market, store.path), 2022, [2], ["test"])
+    (of_fold_two,) = datasets.rows_table(store, 2022).folders()
+    predictions = backtest.batch_predict(spark, tiny_market, store.path)
+    assert rows(predictions.select("fold").distinct()) == [(fold,) for fold in range(1, 14)]
+    assert of_fold_two in datasets.rows_table(store, 2022).folders()
+
+
 def test_signals_rank_each_tickers_last_bars_with_the_newest_fold(spark, small_market, networks):
     duck = connect(small_market)
     scalers = duck.sql(f"FROM ({datasets_sql.SCALERS}) WHERE fold = 13").df().set_index("feature").loc[list(FEATURES)]

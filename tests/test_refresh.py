@@ -4,14 +4,17 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from marketloom.operators import ranking
 from marketloom.operators.features import build_indicator_table
-from marketloom.plans import datasets, factors, fundamentals_sql, refresh, technicals, technicals_sql
+from marketloom.plans import datasets, datasets_sql, factors, fundamentals_sql, refresh, technicals, technicals_sql
+from marketloom.settings import Period
 from marketloom.sources.quote_files import HEADER
 from tests import made_up
 from tests.comparing import assert_same_rows, connect, rows
+from tests.equations import by_the_equations, tensors_by_fold, whole_sequences
 from tests.made_up import at, day, weekdays
 
 LANDED = at(date(2025, 2, 1))
@@ -44,11 +47,22 @@ def test_new_tickers_bars_and_corrections_revise_only_the_years_that_depend_on_t
 
 
 def test_the_daily_run_ranks_every_new_day_with_the_statistics_from_before_the_refresh(spark, tiny_market, store):
+    refresh.daily_signal_run(spark, tiny_market, store.path, Period(date(2024, 12, 31), date(2025, 2, 14)))
     signals = refresh.daily_signal_run(spark, tiny_market, store.path).toArrow().to_pandas()
-    assert date(2024, 12, 30) < signals.as_of.min() < signals.as_of.max() <= date(2025, 3, 31)
+    assert not store.last_report("indicator_refresh")[0]["compared_all_rows"]
     assert signals.place.equals(signals.groupby("as_of").pred_prob.rank(ascending=False).astype("int32"))
-    original = datasets.scaler_fit(spark, tiny_market).where("fold = 13")
-    assert_same_rows(datasets.load_scalers(store, 2022).toArrow(), original.toArrow(), 2)
+    original = connect(tiny_market).sql(f"FROM ({datasets_sql.SCALERS}) WHERE fold = 13").to_arrow_table()
+    assert_same_rows(datasets.load_scalers(store, 2022).toArrow(), original, 2)
+
+    table = technicals.indicators_table(store).read().toArrow().to_pandas()
+    network = tensors_by_fold(pq.read_table(f"{tiny_market}/model_weights.parquet"))[13]
+    expected = {
+        (ticker, last): by_the_equations(network, steps)
+        for ticker, last, _, steps in whole_sequences(table, original.to_pandas())
+        if last > date(2024, 12, 30)
+    }
+    assert len(signals) == len(expected) > 100
+    assert dict(zip(zip(signals.ticker, signals.as_of), signals.pred_prob)) == pytest.approx(expected)
 
 
 def test_fifths_and_rank_correlations_of_a_worked_example(frame):

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketloom.plans import evaluation, fundamentals
+from marketloom.sources.bar_store import BarStore
 from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.tables import BY_MONTH, Table
+from marketloom.sources.tables import Table
 from marketloom.streaming import bars, filings, final_states_sql, indicators, scores
 from marketloom.streaming.feed import follow
 from tests import made_up
@@ -61,14 +62,14 @@ def test_a_shuffled_feed_that_is_stopped_after_a_write_ends_in_the_batch_result(
     for number in range(2):
         pq.write_table(made_up.arrow_table(job.source, shuffled[number::2]), landing / f"{number}.parquet")
 
-    publish = Table._publish
+    publish = Location.publish_text
 
     def publish_and_stop(*arguments):
         publish(*arguments)
         raise InterruptedError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "_publish", publish_and_stop)
+        patch.setattr(Location, "publish_text", publish_and_stop)
         follow(spark, job, str(landing), progress, files_per_batch=1)
     follow(spark, job, str(landing), progress, files_per_batch=1)
 
@@ -96,66 +97,68 @@ def test_indicators_resume_across_long_gaps_and_take_very_old_corrections(frame,
         [quote("A", date(2018, 9, 28), None, hours=9999), quote("A", date(2018, 12, 29), None)],
         [quote("A", date(2020, 2, 3), 99.0)],
     ]
-    job = make_job(store, BY_MONTH)
+    job = make_job(store)
     for count, batch in enumerate(batches, 1):
         job.update(frame(batch, SCHEMAS[job.source]))
         so_far = deliver(daily_quotes=sum(batches[:count], []))
         assert_same_rows(job.result().toArrow(), connect(so_far).sql(sql).to_arrow_table(), 2)
 
 
-def test_a_new_bar_reads_only_the_last_months_of_a_long_history(frame, store, monkeypatch):
-    job = indicators.LiveRollingIndicators(store, BY_MONTH, buckets=1)
-    job.update(frame(made_up.random_walk("A", made_up.weekdays("2020-01-01", "2021-01-01"), 0), SCHEMAS[job.source]))
-    assert store.table("live_rolling_indicators").read(["context_0"]).count() == 22
+def test_a_new_bar_reads_only_the_last_months_of_a_long_history_and_writes_one_row(frame, store, monkeypatch):
+    job, days = indicators.LiveRollingIndicators(store), made_up.weekdays("2020-01-01", "2021-01-01")
+    job.update(frame(made_up.random_walk("A", days, 0), SCHEMAS[job.source]))
+    job.bars.compact()
 
-    opened, read = [], Table.read
-    monkeypatch.setattr(Table, "read", lambda table, parts: opened.extend(parts) or read(table, parts))
+    read, read_since = [], BarStore.read_since
+    monkeypatch.setattr(BarStore, "read_since", lambda *arguments: read.append(read_since(*arguments)) or read[-1])
     job.update(frame([quote("A", day(0), 1.0)], SCHEMAS[job.source]))
-    assert opened == ["2020-11_0", "2020-12_0", "context_0"]
+    assert {rows(bars, "date")[0] for bars in read} == {(day(-60),)}
+    assert job.bars.deliveries().count() == job.rows.deliveries().count() == len(days) + 1
 
 
-def test_a_batch_leaves_the_files_of_other_years_alone(frame, store):
+def test_a_batch_writes_its_own_rows_and_leaves_all_stored_files_alone(spark, frame, store):
     job = bars.LiveBars(store)
-    job.update(frame([quote("A", day(0), 1.0), quote("A", day(400), 1.0)], SCHEMAS[job.source]))
+    job.update(frame([quote("A", day(number), 1.0) for number in range(401)], SCHEMAS[job.source]))
     before = set(job.result().inputFiles())
     job.update(frame([quote("A", day(400), 2.0, hours=23)], SCHEMAS[job.source]))
-    (untouched,) = before & set(job.result().inputFiles())
-    assert "part=2021" in untouched
+    assert before < set(job.result().inputFiles())
+    assert spark.read.parquet(*set(job.result().inputFiles()) - before).count() == 1
+    assert rows(job.result(), "date", "close")[-2:] == [(day(399), 1.0), (day(400), 2.0)]
 
 
-@pytest.mark.parametrize(
-    ("make_job", "sql", "revised"),
-    [
-        pytest.param(
-            indicators.LiveRollingIndicators, final_states_sql.SHORT_WINDOW_INDICATORS, [23 + 22], id="rolling"
-        ),
-        pytest.param(
-            indicators.LiveRecursiveIndicators, final_states_sql.LATEST_RECURSIVE_INDICATORS, [1, 3], id="recursive"
-        ),
-    ],
-)
-def test_one_old_correction_revises_one_ticker_and_leaves_other_buckets_alone(
-    frame, deliver, store, monkeypatch, make_job, sql, revised
-):
+@pytest.fixture(scope="module")
+def corrected() -> tuple[list[tuple], list[tuple]]:
+    """Quotes of six tickers, and one correction of an early bar."""
     days = made_up.weekdays("2019-01-01", "2021-06-01")
     quotes = [row for seed, ticker in enumerate("ABCDEF") for row in made_up.random_walk(ticker, days, seed)]
-    correction = quote("A", days[30], 1.0, hours=9999)
-    job = make_job(store, buckets=3)
-    job.update(frame(quotes, SCHEMAS[job.source]))
+    return quotes, [quote("A", days[30], 1.0, hours=9999)]
+
+
+def test_one_old_correction_appends_only_the_rolling_rows_that_see_it(frame, deliver, store, corrected):
+    job = indicators.LiveRollingIndicators(store)
+    for batch in corrected:
+        job.update(frame(batch, SCHEMAS[job.source]))
+    assert rows(job.rows.deliveries().where("revision = 2"), "ticker") == [("A",)] * 23
+    expected = connect(deliver(daily_quotes=sum(corrected, []))).sql(final_states_sql.SHORT_WINDOW_INDICATORS)
+    assert_same_rows(job.result().toArrow(), expected.to_arrow_table(), 2)
+
+
+def test_one_old_correction_resumes_one_ticker_and_leaves_other_buckets_alone(
+    frame, deliver, store, monkeypatch, corrected
+):
+    job = indicators.LiveRecursiveIndicators(store, buckets=3)
+    job.update(frame(corrected[0], SCHEMAS[job.source]))
     before = set(job.result().inputFiles())
 
     written, upsert = [], Table.upsert
     monkeypatch.setattr(
         Table, "upsert", lambda table, new, key: written.append(rows(new, "ticker")) or upsert(table, new, key)
     )
-    job.update(frame([correction], SCHEMAS[job.source]))
-    assert written == [[("A",)] * count for count in revised]
-    rewritten = {path.split("part=")[1].split("/")[0] for path in before - set(job.result().inputFiles())}
-    assert len({part[-1] for part in rewritten}) == 1
-    assert not any(part.startswith(("2020", "2021")) for part in rewritten)
-    assert_same_rows(
-        job.result().toArrow(), connect(deliver(daily_quotes=[*quotes, correction])).sql(sql).to_arrow_table(), 2
-    )
+    job.update(frame(corrected[1], SCHEMAS[job.source]))
+    assert written == [[("A",)], [("A",)] * 3]
+    assert len({path.split("part=")[1].split("/")[0] for path in before - set(job.result().inputFiles())}) == 1
+    expected = connect(deliver(daily_quotes=sum(corrected, []))).sql(final_states_sql.LATEST_RECURSIVE_INDICATORS)
+    assert_same_rows(job.result().toArrow(), expected.to_arrow_table(), 2)
 
 
 @pytest.mark.parametrize("name", ["quote_files", "coverage", "fundamentals"])
