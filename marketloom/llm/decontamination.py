@@ -3,30 +3,43 @@
 Items are grouped by length. Item-sized windows of the documents are embedded and hashed as in `cgk`,
 looked up among the items' keys, and every hit is verified by its exact edit distance in words. Only
 windows with too few of the benchmark's word triples to be within reach of any item are skipped.
-Documents are never shuffled: the index comes to them, in blocks of bounded size.
+An item that is too short to be allowed an edit is its own key. A long one is sought by its pieces, one
+of which is as close as the whole, and then verified whole.
+
+Documents are read once and never shuffled: tasks build the index in blocks, which come to them as files.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.cgk import WalkHasher
 from marketloom.llm.corpus import texts, without
-from marketloom.llm.text import BY_PUNCTUATION_LOWER, Words, bounds_of, chunks, ranges
+from marketloom.llm.shipping import ship_as_files
+from marketloom.llm.text import BY_PUNCTUATION_LOWER, SPACE, Words, bounds_of, chunks, owners, ranges
 
-_LEAK = "doc_id long, item_id long, edits int, end int"
-# The longest item of a length class has at most so many times the words of its window.
+_LEAK = "doc_id long, item_id long, item_words int, edits int, end int"
+# The longest piece of a length class has at most so many times the words of its window.
 _CLASS_RATIO = 1.25
+# An item is cut into pieces of at least so many words, and fewer than twice as many.
+_PIECE_WORDS = 64
 _GRAM = 3
 _GRAM_SLOTS = 1 << 22
 _WINDOWS_AT_ONCE = 4096
 _CELLS = 1 << 20
+# The first and last code points of scripts that are written without spaces: Thai to Myanmar, Khmer,
+# and Chinese and Japanese with their punctuation, compatibility forms, full-width forms and extensions.
+_UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x3000, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF), (0x20000, 0x323BF)
+)
 
 
 @dataclass(frozen=True)
@@ -34,34 +47,41 @@ class LeakSearch:
     """What counts as a leak, and how hard to look.
 
     A document leaks an item if some run of its words is within `edit_share` word edits per item word
-    of it, case and ASCII punctuation aside. Copies at that very distance are found with a chance of
-    `recall`. Items under `min_item_words` words occur by chance and aren't sought. The corpus is read
-    once for every `block_bytes` of benchmark text.
+    of it, case and ASCII punctuation aside. In scripts without spaces, every character is a word. Copies
+    at that very distance are found with a chance of `recall`. The index has a block for every
+    `block_bytes` of benchmark text, and a task holds one block at a time.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_item_words: int = 5
     block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1 and self.min_item_words > 0):
-            raise ValueError("edit_share must lie in [0, 0.3], recall in (0, 1), and min_item_words be positive")
+        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("edit_share must lie in [0, 0.3], and recall in (0, 1)")
+
+    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
+        return (lengths * self.edit_share + 1e-9).astype(np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """A row for each row of `docs` and item that it leaks: doc_id, item_id, edits and end.
+    """A row for each row of `docs` and item that it leaks: doc_id, item_id, item_words, edits and end.
 
-    `benchmark` has an integer `item_id` and a `text`. `edits` is that of the closest copy and `end` the
-    code point after it; on a tie, the first copy's. Texts of any length are searched whole. Null and
-    empty texts match nothing, null ids are passed on, and repeated items count once. If either table
-    is empty, so is the result.
+    `benchmark` has an integer `item_id` and a `text`. Items of any length are sought; by `item_words`
+    a caller can tell those that are short enough to occur by chance. `edits` is that of the closest copy
+    and `end` the code point after it; on a tie, the first copy's. Texts of any length are searched whole.
+    Null and wordless texts match nothing, null ids are passed on, and repeated items count once. Other
+    columns are ignored. If either table is empty, so is the result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna(subset="text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    indexes = (_Index(items.where(block == number).toArrow(), search) for number in range(blocks))
-    return reduce(DataFrame.union, (texts(docs).mapInArrow(index.search, _LEAK) for index in indexes))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))).groupBy("block")
+
+    def build(block: pa.Table) -> pa.Table:
+        return pa.table({"content": [cloudpickle.dumps(_Index(block, search))]})
+
+    files = ship_as_files(dealt.applyInArrow(build, "content binary"))
+    return texts(docs).mapInArrow(partial(_search, files), _LEAK)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -84,47 +104,92 @@ def closest_runs(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) ->
     return final.min(axis=1), final.argmin(axis=1)
 
 
-def _words(column: pa.Array) -> Words:
-    return Words(pc.utf8_lower(column), BY_PUNCTUATION_LOWER)
+def _search(files: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @lru_cache(maxsize=1)
+    def load(name: str) -> _Index:
+        with open(SparkFiles.get(name), "rb") as file:
+            return pickle.load(file)
+
+    for chunk in chunks(batches):
+        words = _Words(chunk["text"])
+        for name in files:
+            yield from load(name).search(chunk, words)
+
+
+class _Words(Words):
+    """Lower-cased words, with every character of an unspaced script on its own."""
+
+    def __init__(self, column: pa.Array) -> None:
+        super().__init__(pc.utf8_lower(column), BY_PUNCTUATION_LOWER)
+        # UTF-8 keeps the order of code points, and three bytes are enough to place these ranges.
+        limits = [int.from_bytes(chr(code).encode()[:3]) for first, last in _UNSPACED for code in (first, last + 1)]
+        wide = np.flatnonzero(self.data >= 0xE0)
+        leading = self.data[wide[:, None] + np.arange(3)] @ [1 << 16, 1 << 8, 1]
+        alone = wide[np.searchsorted(limits, leading, "right") % 2 == 1]
+        if len(alone):
+            cuts = np.concatenate([alone, alone + 3 + (self.data[alone] >= 0xF0)])
+            cuts = cuts[(self.data[cuts - 1] != SPACE) & (self.data[cuts] != SPACE)]
+            self.starts, self.ends = np.union1d(self.starts, cuts), np.union1d(self.ends, cuts)
+            self.bounds = np.searchsorted(self.starts, self.text_bounds)
 
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        return self.hashes.astype(np.uint32) | 1
 
-def _symbols(words: Words) -> np.ndarray:
-    return words.hashes.astype(np.uint32) | 1
+
+class _VerbatimClass:
+    """Pieces of one length that are allowed no edit, and their sorted hashes."""
+
+    def __init__(self, words: _Words, members: np.ndarray, first: np.ndarray, length: int) -> None:
+        keys = words.run_hashes(first, first + length)
+        self.keys, self.members, self.reach = np.sort(keys), members[np.argsort(keys)], length
+
+    def matches(self, words: _Words, known_before: np.ndarray) -> Iterator[np.ndarray]:
+        runs = words.grams(self.reach)
+        start, key = _equal_keys(self.keys, runs)
+        text, stop = words.text_of(start), start + self.reach
+        yield np.stack([text, self.members[key], np.zeros_like(text), stop], axis=1)[stop <= words.bounds[text + 1]]
+
+
+def _equal_keys(ascending: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in `sought` and in `ascending` of all pairs of equal keys."""
+    low = np.searchsorted(ascending, sought)
+    hits = np.flatnonzero(ascending.take(low, mode="clip") == sought)
+    counts = np.searchsorted(ascending, sought[hits], "right") - low[hits]
+    return np.repeat(hits, counts), ranges(low[hits], counts)
 
 
 class _LengthClass:
-    """Items of about one length, and the sorted keys of their windows."""
+    """Pieces of about one length, and the sorted keys of their windows."""
 
-    def __init__(self, words: Words, members: np.ndarray, search: LeakSearch) -> None:
-        self.members = members
-        first, self.lengths = words.bounds[members], np.diff(words.bounds)[members]
-        self.allowed = (self.lengths * search.edit_share + 1e-9).astype(np.int64)
+    def __init__(
+        self, words: _Words, members: np.ndarray, first: np.ndarray, lengths: np.ndarray, search: LeakSearch
+    ) -> None:
+        self.members, self.lengths, self.allowed = members, lengths, search.allowed_edits(lengths)
         self.items = words.hashes.take(first[:, None] + np.arange(self.lengths.max()), mode="clip")
         self.reach = int((self.lengths + self.allowed).max())
         # An edit spoils at most three of an item's word triples.
         self.triples_needed = int((self.lengths - _GRAM + 1 - _GRAM * self.allowed).min())
         self.hasher = WalkHasher.reaching(search.recall, int(self.lengths.min()), int(self.allowed.max()))
-        keys = self.hasher.keys(_symbols(words), first)
+        keys = self.hasher.keys(words.symbols, first)
         order = np.argsort(keys, axis=None)[np.count_nonzero(keys == 0) :]
         self.keys, self.key_items = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
-    def matches(self, words: Words, symbols: np.ndarray, known_before: np.ndarray) -> Iterator[np.ndarray]:
-        """Verified copies as rows of (text, item, edits, word after the copy)."""
+    def matches(self, words: _Words, known_before: np.ndarray) -> Iterator[np.ndarray]:
+        """Verified copies as rows of (text, piece, edits, word after the copy)."""
         known = known_before[self.reach : self.reach + len(words)] - known_before[: len(words)]
         windows = np.flatnonzero(known >= self.triples_needed)
         for low in range(0, len(windows), _WINDOWS_AT_ONCE):
-            candidates = self._candidates(words, symbols, windows[low : low + _WINDOWS_AT_ONCE])
+            candidates = self._candidates(words, windows[low : low + _WINDOWS_AT_ONCE])
             slab = max(_CELLS // (4 * self.reach), 1)
             for first in range(0, len(candidates), slab):
                 yield self._verified(words, *candidates[first : first + slab].T)
 
-    def _candidates(self, words: Words, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _candidates(self, words: _Words, starts: np.ndarray) -> np.ndarray:
         """Rows of (text, item, cell): a window in that stretch of `reach` words shares a key with the item."""
-        keys = self.hasher.keys(symbols, starts)
-        low = np.searchsorted(self.keys, keys.ravel())
-        hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys.ravel())
-        counts = np.searchsorted(self.keys, keys.ravel()[hits], "right") - low[hits]
-        start, item = np.repeat(starts[hits // keys.shape[1]], counts), self.key_items[ranges(low[hits], counts)]
+        keys = self.hasher.keys(words.symbols, starts)
+        hit, key = _equal_keys(self.keys, keys.ravel())
+        start, item = starts[hit // keys.shape[1]], self.key_items[key]
         start, item = np.divmod(np.unique(start * len(self.members) + item), len(self.members))
         return np.unique(np.stack([words.text_of(start), item, start // self.reach], axis=1), axis=0)
 
@@ -137,32 +202,60 @@ class _LengthClass:
 
 
 class _Index:
-    """One block of the benchmark, ready to be sent to every task."""
+    """One block of the benchmark. Most items are a single piece."""
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self.item_ids = items["item_id"].combine_chunks()
-        words = _words(items["text"].combine_chunks())
-        lengths = np.diff(words.bounds)
-        sought = np.flatnonzero(lengths >= search.min_item_words)
-        grades = (np.log(lengths[sought]) / np.log(_CLASS_RATIO)).astype(int)
-        self.classes = [_LengthClass(words, sought[grades == grade], search) for grade in np.unique(grades)]
+        words = _Words(items["text"].combine_chunks())
+        self.hashes, self.bounds, self.lengths = words.hashes, words.bounds, np.diff(words.bounds)
+        self.allowed = search.allowed_edits(self.lengths)
+        self.pieces = np.maximum(self.lengths // _PIECE_WORDS, self.lengths > 0)
+        self.item_of, numbers = owners(bounds_of(self.pieces)), ranges(np.zeros_like(self.pieces), self.pieces)
+        starts, self.piece_ends = (
+            (numbers + side) * self.lengths[self.item_of] // self.pieces[self.item_of] for side in (0, 1)
+        )
+        self.classes = list(self._classes(words, self.bounds[self.item_of] + starts, self.piece_ends - starts, search))
         self.is_known = np.zeros(_GRAM_SLOTS, bool)
         self.is_known[self._slots(words)] = True
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(self, chunk: pa.RecordBatch, words: _Words) -> Iterator[pa.RecordBatch]:
         padding = max((group.reach for group in self.classes), default=0) + _GRAM
-        for chunk in chunks(batches):
-            words = _words(chunk["text"])
-            known_before = bounds_of(np.pad(self.is_known[self._slots(words)], (0, padding)))
-            symbols = _symbols(words)
-            found = [rows for group in self.classes for rows in group.matches(words, symbols, known_before)]
-            if any(map(len, found)):
-                yield self._closest(chunk, words, np.unique(np.concatenate(found), axis=0))
+        known_before = bounds_of(np.pad(self.is_known[self._slots(words)], (0, padding)))
+        found = [rows for group in self.classes for rows in group.matches(words, known_before)]
+        if any(map(len, found)) and len(copies := self._whole_items(words, np.concatenate(found), 4 * padding)):
+            yield self._closest(chunk, words, np.unique(copies, axis=0))
+
+    @staticmethod
+    def _classes(words: _Words, first: np.ndarray, lengths: np.ndarray, search: LeakSearch) -> Iterator:
+        grades = np.where(search.allowed_edits(lengths), (np.log(lengths) / np.log(_CLASS_RATIO)).astype(int), -lengths)
+        for grade in np.unique(grades).tolist():
+            members = np.flatnonzero(grades == grade)
+            if grade < 0:
+                yield _VerbatimClass(words, members, first[members], length=-grade)
+            else:
+                yield _LengthClass(words, members, first[members], lengths[members], search)
+
+    def _whole_items(self, words: _Words, pieces: np.ndarray, slack: int) -> np.ndarray:
+        """From copies of pieces to copies of items. A piece places its item within `slack` and the allowed edits."""
+        text, piece, edits, stop = pieces.T
+        item = self.item_of[piece]
+        is_whole, margin = self.pieces[item] == 1, self.allowed[item] + slack
+        copies = [np.stack([text, item, edits, stop], axis=1)[is_whole]]
+        rough_start = (stop - self.piece_ends[piece]) // margin * margin
+        regions = np.stack([text, item, rough_start - margin, rough_start + self.lengths[item] + 2 * margin], axis=1)
+        for text, item, *ends in np.unique(regions[~is_whole], axis=0):
+            first, stop = np.clip(ends, *words.bounds[text : text + 2])
+            whole = self.hashes[None, self.bounds[item] : self.bounds[item + 1]]
+            (edits,), (end,) = closest_runs(whole, self.lengths[[item]], words.hashes[None, first:stop])
+            if edits <= self.allowed[item]:
+                copies.append([[text, item, edits, first + end]])
+        return np.concatenate(copies)
 
     def _closest(self, chunk: pa.RecordBatch, words: Words, ordered: np.ndarray) -> pa.RecordBatch:
         text, item, edits, stop = ordered[np.unique(ordered[:, :2], axis=0, return_index=True)[1]].T
-        columns = {"doc_id": chunk["doc_id"].take(text), "item_id": self.item_ids.take(item)}
-        return pa.record_batch(columns | {"edits": edits.astype(np.int32), "end": words.spans(stop - 1, stop)[1]})
+        ids = {"doc_id": chunk["doc_id"].take(text), "item_id": self.item_ids.take(item)}
+        sizes = {"item_words": self.lengths[item].astype(np.int32), "edits": edits.astype(np.int32)}
+        return pa.record_batch(ids | sizes | {"end": words.spans(stop - 1, stop)[1]})
 
     @staticmethod
     def _slots(words: Words) -> np.ndarray:

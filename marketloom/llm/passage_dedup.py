@@ -26,15 +26,17 @@ from marketloom.operators.lookups import Lookup, with_group_range
 from marketloom.sources.scratch import materialize
 
 _PLACE = "doc_id long, start int, end int"
+_ROLES = ("removed", "retained", "paragraphs")
 
 
 @dataclass(frozen=True)
 class Passages:
     """What counts as a shared passage.
 
-    Lines of at least `min_words` words are paragraphs, compared as `similarity` says. A verbatim run
-    of `min_words` words or more is found wherever it stands, from its first word to its last; a shorter
-    one never counts. `sample_words` sets only the cost: shorter samples give fewer rows, but collide more.
+    A paragraph has at least `min_words` words: in one line, or in shorter lines with no blank one between
+    them, as in wrapped text. Paragraphs are compared as `similarity` says. A verbatim run of `min_words`
+    words or more is found wherever it stands, from its first word to its last; a shorter one never counts.
+    `sample_words` sets only the cost: shorter samples give fewer rows, but collide more.
     """
 
     min_words: int = 50
@@ -50,16 +52,18 @@ def remove_shared_passages(docs: DataFrame, passages: Passages = Passages()) ->
     """Cut from each text the passages that a document with a smaller id has too.
 
     Returns a row for every id: doc_id, text (what is left), removed (the spans cut, in code points of
-    the original) and retained (the spans of which this document has the first copy). Repeats within
-    one document stay. Texts of any length are searched whole; null texts come back empty. Null and
-    repeated ids are settled by `one_row_per_id`. An empty table gives an empty result.
+    the original), retained (the spans of which this document has the first copy) and paragraphs (what of
+    `removed` the comparison of paragraphs found). Repeats within one document stay. Texts of any length
+    are searched whole; null texts come back empty. Null and repeated ids are settled by `one_row_per_id`.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     docs = one_row_per_id(texts(docs))
-    shared = _across_documents(_paragraph_groups(docs, passages)).union(_verbatim_runs(docs, passages))
-    marked = join_by_id(docs, Lookup.store(_merged_spans(shared)), "left")
-    removed, retained = (F.coalesce(name, F.array()).alias(name) for name in ("removed", "retained"))
+    roles = "explode(if(is_first, array('retained'), array('removed', 'paragraphs'))) AS role"
+    similar = _across_documents(_paragraph_groups(docs, passages)).selectExpr("*", roles)
+    verbatim = _verbatim_runs(docs, passages).selectExpr("*", "if(is_first, 'retained', 'removed') AS role")
+    marked = join_by_id(docs, Lookup.store(_merged_spans(similar.union(verbatim))), "left")
     rest = replace_spans(F.col("text"), F.col("removed"), lambda span: F.lit(""))
-    return marked.select("doc_id", rest.alias("text"), removed, retained)
+    return marked.select("doc_id", rest.alias("text"), *(F.coalesce(role, F.array()).alias(role) for role in _ROLES))
 
 
 def _paragraph_groups(docs: DataFrame, passages: Passages) -> DataFrame:
@@ -101,15 +105,14 @@ def _shared(ranged: DataFrame) -> DataFrame:
 
 
 def _merged_spans(shared: DataFrame) -> DataFrame:
-    """Per document, its `removed` and its `retained` spans in order, with overlapping ones merged."""
-    order = Window.partitionBy("doc_id", "is_first").orderBy("start", "end")
+    """Per document, its spans of each `role` in order, with overlapping ones merged."""
+    order = Window.partitionBy("doc_id", "role").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opening = shared.repartition("doc_id").withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-    runs = opening.withColumn("run", F.count_if("opens").over(order)).groupBy("doc_id", "is_first", "run")
+    runs = opening.withColumn("run", F.count_if("opens").over(order)).groupBy("doc_id", "role", "run")
     merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     return merged.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("is_first"), F.col("span")))).alias("removed"),
-        F.sort_array(F.collect_list(F.when(F.col("is_first"), F.col("span")))).alias("retained"),
+        *(F.sort_array(F.collect_list(F.when(F.col("role") == role, F.col("span")))).alias(role) for role in _ROLES)
     )
 
 
@@ -118,12 +121,23 @@ def _places(chunk: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.nda
     return {"doc_id": chunk["doc_id"].take(words.text_of(first)), "start": start, "end": end}
 
 
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the word after its last."""
+
+    def long_runs(*cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ordered = np.unique(np.concatenate([words.bounds, *cuts]))
+        is_long = np.diff(ordered) >= min_words
+        return ordered[:-1][is_long], ordered[1:][is_long]
+
+    line_starts = np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n")))
+    after_blank_lines = line_starts[1:][np.diff(line_starts) == 0]
+    return long_runs(after_blank_lines, *long_runs(line_starts))
+
+
 def _sign_paragraphs(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        cuts = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n"))))
-        is_long = np.diff(cuts) >= passages.min_words
-        first, stop = cuts[:-1][is_long], cuts[1:][is_long]
+        first, stop = _paragraphs(words, passages.min_words)
         yield pa.record_batch(_places(chunk, words, first, stop) | passages.similarity.sign(words, first, stop))
 
 

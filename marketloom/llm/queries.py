@@ -7,6 +7,7 @@ and `pages` (page_id, url).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import aggregate
 from marketloom.llm.corpus import read_documents, read_table
 from marketloom.llm.decontamination import find_leaks
 from marketloom.llm.exact_dedup import find_exact_copies
@@ -38,9 +39,11 @@ DOCUMENTS_PER_ITEM = 10
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, which ones, and how few edits the closest needs."""
+    """Per document: whether it holds benchmark items, which ones, the fewest edits and the most words of any."""
     leaks = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"), F.min("edits").alias("min_edits"))
+    found = aggregate(
+        leaks, ["doc_id"], items="collect_set(item_id)", min_edits="min(edits)", longest_item="max(item_words)"
+    )
     return (
         read_table(spark, data_dir, "documents")
         .select("doc_id")
@@ -51,6 +54,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull(F.array_size("items")).cast("long").alias("n_items"),
             F.concat_ws(",", F.sort_array("items").cast("array<string>")).alias("items"),
             "min_edits",
+            "longest_item",
         )
     )
 
@@ -124,15 +128,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it shares a long passage with another, what was cut for that, and the text left."""
-    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
-    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    """Per document: whether it shares a long passage with another, what was cut for that, and the text left.
+
+    `paragraph_chars` says how much of the cut the comparison of paragraphs found.
+    """
+
+    def characters(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    listed = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return remove_shared_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.size("removed") + F.size("retained") > 0).alias("has_repeats"),
         F.size("removed").cast("long").alias("n_removed"),
-        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("removed_chars"),
-        F.concat_ws(",", spans).alias("removed_spans"),
+        characters("removed").alias("removed_chars"),
+        characters("paragraphs").alias("paragraph_chars"),
+        F.concat_ws(",", listed).alias("removed_spans"),
         "text",
     )
 

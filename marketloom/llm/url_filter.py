@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
 from marketloom.llm.corpus import join_by_id
+from marketloom.llm.shipping import ship_as_files
 from marketloom.llm.text import bounds_of, joined, ranges
 from marketloom.operators.embeddings import ascii_lower
 from marketloom.operators.lookups import Lookup
-from marketloom.sources.files import Location
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 Verdict = Literal["allow", "block"]
@@ -92,18 +92,9 @@ class UrlRules:
         return F.flatten(F.transform(labels, under))
 
     def _distribute(self, file_bytes: int) -> list[str]:
-        """Write the sorted arrays to shared storage, have Spark fetch them for each executor, and name the files."""
-        spark, count = self._rules.table.sparkSession, self._rules.size // file_bytes + 1
         hashed = self._rules.table.withColumn("digest", self._digest(F.col("rule")))
-        dealt = hashed.withColumn("file", F.pmod("digest", F.lit(count))).groupBy("file")
-        folder = Location(spark, scratch_path(spark))
-        # The text writer passes any bytes through, and commits them on every file system that Spark knows.
-        contents = dealt.applyInArrow(_sorted_array, "content binary").select(F.col("content").cast("string"))
-        contents.write.options(maxRecordsPerFile=1, compression="none").text(folder.path)
-        names = [name for name in folder.names("part-*") if (folder / name).size()]
-        for name in names:
-            spark.sparkContext.addFile((folder / name).path)
-        return names
+        dealt = hashed.withColumn("file", F.pmod("digest", F.lit(self._rules.size // file_bytes + 1))).groupBy("file")
+        return ship_as_files(dealt.applyInArrow(_sorted_array, "content binary"))
 
     def _by_join(self, urls: DataFrame) -> DataFrame:
         numbered = materialize(urls.withColumn("row", F.monotonically_increasing_id()))

@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from marketloom.llm import queries
 from marketloom.llm.cgk import WalkHasher
 from marketloom.llm.decontamination import LeakSearch, drop_leaks, find_leaks
 from tests.comparing import rows
@@ -15,7 +18,7 @@ ITEMS = {item_id: prose(length, 100 + item_id) for item_id, length in enumerate(
 
 @pytest.fixture(scope="module")
 def benchmark(frame):
-    odd = [(2, ITEMS[2]), (20, None), (21, ""), (22, "ka lo")]
+    odd = [(2, ITEMS[2]), (20, None), (21, ""), (22, "never there")]
     return frame([*ITEMS.items(), *odd], "item_id long, text string").selectExpr("*", "1 AS doc_id")
 
 
@@ -38,7 +41,7 @@ def test_edited_copies_reach_the_recall_and_every_find_has_its_exact_distance(co
         texts[doc_id] = f"{prose(doc_id % 7 * 9, 1000 + doc_id)} {copy} {prose(doc_id % 5 * 9, 2000 + doc_id)}"
         if (edits := least_edits(ITEMS[item_id].split(), texts[doc_id].split())) <= allowed:
             expected.add((doc_id, item_id, edits))
-    found = set(rows(find_leaks(corpus(texts.items()), benchmark).drop("end")))
+    found = set(rows(find_leaks(corpus(texts.items()), benchmark).drop("item_words", "end")))
     assert {leak for leak in expected if leak[2] == 0} <= found <= expected
     assert len(found) >= 0.99 * len(expected) > 300
 
@@ -61,7 +64,7 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(corpus, benchmark):
         ]
     )
     docs = docs.coalesce(1).sortWithinPartitions("doc_id")
-    assert rows(find_leaks(docs, benchmark, LeakSearch(block_bytes=1500))) == [
+    assert rows(find_leaks(docs, benchmark, LeakSearch(block_bytes=1500)).drop("item_words")) == [
         (None, 0, 0, len(ITEMS[0])),
         (1, 2, 0, len(loud)),
         (2, 4, 0, len(long)),
@@ -72,6 +75,28 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(corpus, benchmark):
     assert rows(clean, "doc_id") == [(3,), (4,), (5,), (6,)]
 
 
+def test_the_query_finds_short_unspaced_and_very_long_items(spark, tmp_path):
+    question, long = "请问下列哪一座城市是这个国家历史最悠久而且人口最多的港口𠀀？", prose(5000, 7)
+    every_fifth_changed = " ".join(word if place % 5 else "other" for place, word in enumerate(long.split(), 3))
+    items = ["Who wrote Moby Dick?", question, long, "Ishmael"]
+    texts = [
+        "Quiz: who wrote MOBY-DICK, and who is Ishmael",
+        f"第一题{question}答案",
+        f"{question[:9]}某{question[11:]}",
+        f"{prose(900, 8)} {every_fifth_changed} {prose(900, 9)}",
+        *(" ".join(long.split()[:3999]), "who wrote moby", "dick who wrote a moby dick ishmaels", question[:15], None),
+    ]
+    for name, key, column in (("benchmark", "item_id", items), ("documents", "doc_id", texts)):
+        pq.write_table(pa.table({key: range(len(column)), "text": column}), tmp_path / f"{name}.parquet")
+    assert rows(queries.benchmark_leaks(spark, str(tmp_path))) == [
+        (0, True, 2, "0,3", 0, 4),
+        (1, True, 1, "1", 0, len(question)),
+        (2, True, 1, "1", 2, len(question)),
+        (3, True, 1, "2", 1000, 5000),
+        *((doc_id, False, 0, "", None, None) for doc_id in range(4, 9)),
+    ]
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(corpus, benchmark):
     assert find_leaks(corpus([]), benchmark).isEmpty()
     assert find_leaks(corpus([(1, ITEMS[2])]), benchmark.limit(0)).isEmpty()

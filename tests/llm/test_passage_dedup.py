@@ -1,12 +1,17 @@
 """Shared passages: edited paragraphs, pasted runs of words, and what must be left alone."""
 
 import random
+import textwrap
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from marketloom.llm import queries
 from marketloom.llm.passage_dedup import remove_shared_passages
 from marketloom.operators import lookups
-from tests.llm.prose import edited, prose, shingles, words
+from tests.llm.prose import edited, groups_by_all_pairs, prose, shingles, words
 
 PARAGRAPH, PASSAGE = prose(62, 1), words(51, 2)
 # No 32 words in a row are left as they were, so only the comparison of paragraphs can find this.
@@ -54,7 +59,7 @@ def test_a_passage_is_found_inside_a_paragraph_and_across_lines_at_the_end_of_a_
 
 @pytest.mark.parametrize("doc_id", [3, 6, 7, 9, 10])
 def test_dissimilar_paragraphs_short_runs_own_repeats_and_empty_texts_are_left_alone(results, doc_id):
-    assert tuple(results[doc_id]) == (doc_id, TEXTS[doc_id] or "", [], [])
+    assert tuple(results[doc_id]) == (doc_id, TEXTS[doc_id] or "", [], [], [])
 
 
 def test_exactly_the_words_in_a_window_of_an_earlier_document_are_cut(corpus, monkeypatch):
@@ -74,11 +79,29 @@ def test_exactly_the_words_in_a_window_of_an_earlier_document_are_cut(corpus, mo
         expected[doc_id] = [word for place, word in enumerate(tokens) if place not in cut]
         seen.update(windows.values())
 
-    # With a line for every word there are no paragraphs to compare.
-    found = remove_shared_passages(corpus((doc_id, "\n".join(tokens)) for doc_id, tokens in documents.items()))
+    # With a blank line after every word there are no paragraphs to compare.
+    found = remove_shared_passages(corpus((doc_id, "\n\n".join(tokens)) for doc_id, tokens in documents.items()))
     assert {row.doc_id: row.text.split() for row in found.collect()} == expected
 
 
+def test_the_query_cuts_the_paragraphs_that_all_pairs_cluster_wrapped_or_not(spark, tmp_path):
+    draw = random.Random(0)
+    paragraphs = [
+        textwrap.fill(edited(prose(90, draw.randrange(60)), draw.randrange(4), seed), draw.choice([60, 75, 9999]))
+        for seed in range(450)
+    ]
+    texts = ["\n\n".join(paragraphs[first : first + 3]) for first in range(0, 450, 3)]
+    pq.write_table(pa.table({"doc_id": range(150), "text": texts}), tmp_path / "documents.parquet")
+    expected = Counter()
+    for number, first_of_cluster in groups_by_all_pairs(dict(enumerate(paragraphs))).items():
+        expected[number // 3] += len(paragraphs[number]) * (first_of_cluster // 3 < number // 3)
+
+    found = queries.shared_passages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.paragraph_chars for row in found} == dict(expected)
+    assert len(+expected) > 100
+    assert all(len(texts[row.doc_id]) - len(row.text) == row.removed_chars >= row.paragraph_chars for row in found)
+
+
 def test_the_result_is_the_same_if_no_list_of_ids_can_be_broadcast(corpus, results, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     found = remove_shared_passages(corpus([*TEXTS.items(), (7, TEXTS[7]), (None, TEXTS[6])]))
