@@ -10,6 +10,7 @@ texts of any length whole, and gives no rows for an empty table.
 """
 
 import sys
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,11 @@ from marketloom.llm.corpus import read_documents, read_table
 from marketloom.llm.decontamination import drop_leaks
 from marketloom.llm.exact_dedup import drop_exact_copies
 from marketloom.llm.near_dedup import drop_near_copies
-from marketloom.llm.packing import pack_documents
+from marketloom.llm.packing import assemble_sequences, pack_documents
 from marketloom.llm.quality import drop_low_quality
 from marketloom.llm.tokens import Vocabulary
 from marketloom.session import get_session
+from marketloom.sources.files import Location
 from marketloom.sources.scratch import scratch_path
 
 
@@ -52,7 +54,7 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item.
+    """Drop the documents that hold a benchmark item, however short.
 
     Null and empty texts stay. Rows without an id go, and the rows of a repeated id stay or go together.
     """
@@ -68,6 +70,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, Vocabulary.load(), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
 
 
+def pack_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """As `pack`, but with a row for each sequence that holds its token ids."""
+    pieces = pack_documents(docs, Vocabulary.load(), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS, with_ids=True)
+    return assemble_sequences(pieces)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("exact_dedup", deduplicate_exactly),
@@ -77,22 +85,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, and return the packed pieces of those that are left.
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Apply the stages to `documents`, and return where the pieces of those that are left are packed.
+
+    `with_ids`, the last stage is `sequences` instead, which holds each sequence's token ids. Each stage is
+    written to a folder of its name in `out_dir`, or else in the application's shared scratch space. A
+    second run with the same `out_dir` skips the stages that have finished there.
 
-    Each stage is written to a new folder of its name in `out_dir`, or else in the application's shared
-    scratch space. Null texts count as empty. From the second stage on, rows without an id are gone
-    and a repeated id has one row. Without labels no document is rejected; an empty table gives no rows.
+    Null texts count as empty. From the second stage on, rows without an id are gone and a repeated id
+    has one row. Without labels no document is rejected; an empty table gives no rows.
     """
-    folder = out_dir or scratch_path(spark)
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    parent, docs = Location(spark, out_dir or scratch_path(spark)), read_documents(spark, sf_dir)
+    for name, stage in [*STAGES[:-1], ("sequences", pack_ids)] if with_ids else STAGES:
+        # What a stopped attempt has left behind stays, and the next one gets a folder of its own.
+        attempts = (parent / (f"{name}-retry{retry}" if retry else name) for retry in count())
+        folder = next(folder for folder in attempts if not folder.exists() or (folder / "_SUCCESS").exists())
+        if not folder.exists():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(get_session(), *sys.argv[1:])
+    run(get_session(), *sys.argv[1:], with_ids=True)
