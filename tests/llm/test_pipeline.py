@@ -71,3 +71,19 @@ def test_each_stage_settles_odd_rows_without_help_from_those_before_it(spark, wr
 
 def test_empty_tables_pass_through_all_stages(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], {}, [])).isEmpty()
+
+
+def test_a_restart_skips_finished_stages_and_ignores_a_stopped_ones_files(spark, write_corpus, tmp_path, monkeypatch):
+    data_dir, out, calls = write_corpus([(1, "one text"), (2, "another")], {}, []), tmp_path / "out", []
+
+    def keep_all(spark, docs, data_dir):
+        calls.append(docs)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_all), corpus_pipeline.STAGES[-1]])
+    (out / "sequences").mkdir(parents=True)
+    # Deliberately not a Parquet file; made up for the test.
+    (out / "sequences" / "part-0.parquet").write_text("cut off")
+    for _ in range(2):
+        (sequence,) = corpus_pipeline.run(spark, data_dir, str(out), with_ids=True).collect()
+    assert (len(calls), sequence.doc_ids, sequence.ids.count(1)) == (1, [1, 2], 2)
