@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.components import connected_components, relabel
@@ -32,7 +32,7 @@ from marketloom.sources.scratch import materialize
 BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
 # Among so many components, counting who shares each shingle is cheaper than copying sketches to tiles.
-CROWD_COMPONENTS = 10_000
+CROWD_COMPONENTS = 1000
 
 
 def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], scheme: MinHash) -> DataFrame:
@@ -62,7 +62,7 @@ def link_similar(items: DataFrame, texts_of: Callable[[Lookup], DataFrame], sche
 
     first = connect(stars.withColumns({"component": F.col("item"), "side": F.col("item") == F.col("pivot")}))
     regrouped = relabel(followers.withColumn("component", F.col("item")), first)
-    second = connect(_without_loners(regrouped, texts, scheme).withColumn("side", F.col("component")))
+    second = connect(_on_sides(regrouped, texts, scheme))
     alone = items.drop("fingerprint", "bands", "sketch").withColumn("component", F.col("item"))
     return relabel(alone, copies, first, second)
 
@@ -72,16 +72,22 @@ def _followers(entries: DataFrame) -> DataFrame:
     return with_group_range(entries, "bucket", "item").where("item > least").selectExpr("item", "least AS pivot")
 
 
-def _without_loners(followers: DataFrame, texts: Lookup, scheme: MinHash) -> DataFrame:
-    """The followers, less those in a crowd who share too few shingles with all its other components together.
+def _on_sides(followers: DataFrame, texts: Lookup, scheme: MinHash) -> DataFrame:
+    """The followers that may have a new link, each with a `side` on which it has none. Mostly that is its component.
 
-    A passage that many texts have fills buckets with texts that are otherwise unrelated. Their own
-    shingles rule them out exactly, for work in proportion to their size.
+    A common passage or template fills buckets with texts that are otherwise unrelated. In such a crowd,
+    each member's share of shingles that any other component has is counted, for linear work. With a
+    threshold of t, both texts of a link need a share of t, and the shorter one of 2t / (1 + t). So those
+    under the first bound are left out, and all under the second form one side. No link is lost.
     """
+
+    def side(is_aloof: Column) -> Column:
+        return F.struct(is_aloof.alias("aloof"), F.when(is_aloof, 0).otherwise(F.col("component")).alias("component"))
+
     components = followers.groupBy("pivot").agg(F.count_distinct("component").alias("components"))
     crowded = Lookup.store(components.where(F.col("components") > CROWD_COMPONENTS).select("pivot"))
     if not crowded.count:
-        return followers
+        return followers.withColumn("side", side(F.lit(False)))
     crowd = materialize(crowded.join_skewed(followers, "semi"))
     members = texts.join(crowd.select("item", "component").distinct())
     shingles = materialize(
@@ -89,8 +95,10 @@ def _without_loners(followers: DataFrame, texts: Lookup, scheme: MinHash) -> Dat
     )
     ranged = with_group_range(shingles, "shingle", "component")
     shares = ranged.groupBy("item").agg(F.expr("count_if(least < greatest) / count(*) AS shared"))
-    sociable = Lookup.store(shares.where(F.col("shared") >= scheme.threshold - 1e-6).select("item"))
-    return crowded.join_skewed(followers, "anti").unionByName(sociable.join(crowd, "semi"))
+    sociable = Lookup.store(shares.where(F.col("shared") >= scheme.threshold - 1e-6))
+    is_aloof = F.col("shared") < 2 * scheme.threshold / (1 + scheme.threshold) - 1e-6
+    in_crowds = sociable.join(crowd).withColumn("side", side(is_aloof)).drop("shared")
+    return crowded.join_skewed(followers, "anti").withColumn("side", side(F.lit(False))).unionByName(in_crowds)
 
 
 def _list_shingles(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

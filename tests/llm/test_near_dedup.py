@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from marketloom.llm import linking
+from marketloom.llm import linking, queries
 from marketloom.llm.components import connected_components
 from marketloom.llm.minhash import MinHash
 from marketloom.llm.near_dedup import drop_near_copies, find_near_copies
@@ -39,6 +40,25 @@ def test_groups_are_those_of_all_pairs_even_if_buckets_are_crowded_and_span_many
     ]
 
 
+def test_texts_from_one_template_cost_linear_work_and_keep_their_few_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 20_000)
+    monkeypatch.setattr(linking, "CROWD_COMPONENTS", 50)
+    made, tiles = [], linking._tiles
+    monkeypatch.setattr(linking, "_tiles", lambda members: made.append(tiles(members)) or made[-1])
+
+    def tile_rows(count: int) -> int:
+        texts = [f"{prose(84, 0)} {prose(20, seed)}" for seed in range(1, count)]
+        texts.append(texts[-1].rpartition(" ")[0])
+        (folder := tmp_path / str(count)).mkdir()
+        pq.write_table(pa.table({"doc_id": range(count), "text": texts}), folder / "documents.parquet")
+        groups = groups_by_all_pairs(dict(enumerate(texts)))
+        assert dict(rows(queries.near_copies(spark, str(folder)), "doc_id", "component_id")) == groups
+        assert len(set(groups.values())) == count - 1
+        return made.pop().count() + made.pop().count()
+
+    assert tile_rows(1200) < 5 * tile_rows(300)
+
+
 def test_the_right_rows_stay_if_no_list_of_ids_can_be_broadcast(corpus, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     texts = dict(enumerate([prose(200, 1), edited(prose(200, 1), 2, 0), prose(200, 2), prose(200, 2), None, "alone"]))
