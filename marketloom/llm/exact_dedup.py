@@ -30,7 +30,8 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 
     Returns a row for every row of `docs`: doc_id, keep_id, group_size, kept and text_sha256, of the
     normalised text. Null texts equal empty ones. Exactly one row of a group is kept, even if rows
-    repeat; one without an id only if the group has no other. An empty table gives an empty result.
+    repeat; one without an id only if the group has no other. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")

@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the language of the centroid nearest to the whole text, on a tie the first by name,
     and `score` the cosine. `rejected` says that even this centroid is too far to be trusted. A text
     that is null or has no letter is 'und' with score 0 and rejected, as is every text if the model
-    knows no language. Ids are only passed on, so they may be null or repeat.
+    knows no language. Ids are only passed on, so they may be null or repeat. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     return texts(docs).mapInArrow(model.predict, "doc_id long, lang_pred string, score double, rejected boolean")
 

@@ -28,10 +28,16 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase, in lower-case words with single spaces, that stands for a licence."""
+    """A phrase, in lower-case words with single spaces, that stands for a licence.
+
+    No edit may touch its `name`, a word so short that one edit makes another word of it. One that
+    `is_generic` isn't reported where a longer notice starts with the same word.
+    """
 
     label: str
     phrase: str
+    name: str = ""
+    is_generic: bool = False
 
     def __post_init__(self) -> None:
         words = self.phrase.encode().translate(BY_PUNCTUATION_LOWER).split()
@@ -59,7 +65,7 @@ CORE_NOTICES = (
     Notice("gpl", "gnu general public license"),
     Notice("apache", "apache license"),
     Notice("cc-by", "cc by"),
-    Notice("mit", "mit license"),
+    Notice("mit", "mit license", name="mit"),
 )
 NOTICES = (
     *CORE_NOTICES,
@@ -70,7 +76,11 @@ NOTICES = (
     Notice("epl", "eclipse public license"),
     Notice("bsd", "redistribution and use in source and binary forms"),
     Notice("mit", "permission is hereby granted free of charge"),
-    Notice("cc-by", "creative commons attribution"),
+    Notice("cc-by", "creative commons attribution", is_generic=True),
+    Notice("cc-by-nc", "creative commons attribution noncommercial"),
+    Notice("cc-by-nd", "creative commons attribution noderivatives"),
+    Notice("cc-by-nd", "creative commons attribution noderivs"),
+    Notice("cc-by-sa", "creative commons attribution sharealike"),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-sa", "cc by sa"),
@@ -123,6 +133,8 @@ class _Scanner:
         spaces = np.flatnonzero(np.frombuffer(spaced.encode("utf-32-le"), "<u4") == SPACE)
         borders = spaces[words.bounds]
         found = {find for place in places for find in self._verify(spaced, spaces, borders, *place)}
+        specific = {find.first for find in found if not self.notices[find.notice].is_generic}
+        found = {find for find in found if not (self.notices[find.notice].is_generic and find.first in specific)}
         return sorted(_without_overlaps(found), key=lambda find: (find.first, find.notice))
 
     def _verify(
@@ -134,7 +146,8 @@ class _Scanner:
         low = max(origin - notice.max_edits - 1, borders[text])
         high = min(origin + len(notice.phrase) + notice.max_edits, borders[text + 1]) + 1
         for edits, pattern in enumerate(self.patterns[number]):
-            if matches := list(pattern.finditer(spaced[low:high], overlapped=True)):
+            close = pattern.finditer(spaced[low:high], overlapped=True)
+            if matches := [match for match in close if f" {notice.name}" in match[0]]:
                 runs = spaces.searchsorted([(low + match.start(), low + match.end() - 1) for match in matches])
                 return [_Find(edits, first, stop, number) for first, stop in runs.tolist()]
         return []

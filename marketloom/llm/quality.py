@@ -100,13 +100,14 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """A row for every row of `docs`: doc_id and the `score` of its whole text. Nothing is shuffled.
 
-    A null text scores as an empty one. Ids are only passed on, so they may be null or repeat.
+    A null text scores as an empty one. Ids are only passed on, so they may be null or repeat. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows of `docs`, with all their columns, that score at least `threshold`."""
+    """The rows of `docs`, with all their columns, that score at least `threshold`. An empty table stays empty."""
     return docs.where(model.score(F.col("text")) >= threshold)
 
 

@@ -1,6 +1,7 @@
 """Exact deduplication against its SQL, and on odd rows."""
 
 import hashlib
+import random
 
 import duckdb
 import pytest
@@ -23,6 +24,17 @@ def test_the_query_equals_its_sql(spark, small_market):
     assert_same_rows(queries.exact_copies(spark, small_market).toArrow(), expected, 1)
 
 
+def test_groups_are_those_of_comparing_all_pairs(corpus):
+    draw = random.Random(0)
+    texts = ["same first bytes " * (i % 2) + "".join(draw.choices("aAéÉ ", k=draw.randrange(5))) for i in range(500)]
+    folded = [text.encode().lower() for text in texts]
+    equals = [[j for j, other in enumerate(folded) if other == text] for text in folded]
+    assert rows(find_exact_copies(corpus(enumerate(texts)), "largest")) == [
+        (i, group[-1], len(group), i == group[-1], hashlib.sha256(folded[i]).hexdigest())
+        for i, group in enumerate(equals)
+    ]
+
+
 def test_odd_rows_are_grouped_and_exactly_one_of_each_group_is_kept(corpus):
     found = rows(find_exact_copies(corpus(ODD)))
     assert [row[:4] for row in found] == [

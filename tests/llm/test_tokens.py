@@ -7,11 +7,12 @@ from os import environ
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketloom.llm import token_counts, tokens
+from marketloom.llm import queries, token_counts, tokens
 from marketloom.llm.packing import assemble_sequences, pack_documents, sum_of_squares
 from marketloom.llm.token_counts import count_tokens, list_token_files, token_totals
 from marketloom.llm.tokens import Vocabulary
@@ -73,6 +74,14 @@ def test_sequences_are_tight_and_give_every_document_back(corpus):
     assert sum(map(len, sequences.values())) == total > 0.98 * capacity * len(sequences)
 
 
+def test_the_query_places_the_smaller_id_of_equally_long_pieces_first(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [9, 2, 5], "text": ["a " * 1999] * 3}), tmp_path / "documents.parquet")
+    placed = queries.packed_pieces(spark, str(tmp_path))
+    assert rows(placed, "doc_id", "length", "sequence_id", "offset") == [
+        (2, 2000, 0, 0), (5, 2000, 0, 2000), (9, 2000, 1, 0)
+    ]
+
+
 def test_no_documents_make_no_pieces(corpus):
     assert pack_documents(corpus([]), Vocabulary.load(), 1).isEmpty()
 
