@@ -1,10 +1,11 @@
 """A text encoder learnt from statement lines, which gives unknown and misspelt words a meaning.
 
-A text is the set of its subwords: words, pairs of words, and runs of three and four letters (after
-Bojanowski and others, 2017), hashed into a fixed number of slots. All lines teach how rare each slot
-is, and the hand-marked ones what it says about each concept. A vector has two parts: the chances that
-the text means each concept or none, and, with less weight, a sketch of its spelling, which tells
-apart the texts that the marks say nothing about.
+A text is the set of its subwords: words, pairs of words, and runs of two and three letters (after
+Bojanowski and others, 2017), hashed into a fixed number of slots. A vector has two parts. The first,
+learnt from hand-marked lines, is the chances that the text means each concept or none. The second has
+less weight and tells apart the texts that the marks say nothing about: a sketch of the spelling, in
+which subwords count by their rarity among all lines. In the first part they count alike, or the rare
+ones that a typing error makes would drown out the rest.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
@@ -30,8 +30,9 @@ _SPELLING_SIZE = 64
 _SPELLING_WEIGHT = 0.3
 # A search phrase counts as so many marked wordings of its concept.
 _PHRASE_WEIGHT = 5
+_MISSPELT_COPIES = 2
 _PENALTY = 1e-5
-_CASES_PER_TASK = 50_000
+_CASES_PER_TASK = 20_000
 # A run of letters in any script, cut wherever a capital follows a small letter.
 _WORD = r"\p{Lu}++[\p{L}&&\P{Lu}]*+|[\p{L}&&\P{Lu}]++"
 _SAVED = "term int, intercept double, weights array<double>"
@@ -46,30 +47,31 @@ class WordingModel:
     intercepts: np.ndarray
 
     @classmethod
-    def fit(cls, lines: DataFrame, concepts: DataFrame, iterations: int = 60) -> "WordingModel":
+    def fit(cls, lines: DataFrame, concepts: DataFrame, iterations: int = 40) -> "WordingModel":
         """Learn from all (line_text, label, reviewed) rows and the concepts' phrases. Either table may be empty.
 
         A mark that is no concept means 'none of them'. A marked line is also shown by its label alone,
-        so that the model doesn't lean on descriptions that other companies lack.
+        so that the model doesn't lean on descriptions that other companies lack, and with letters left
+        out, so that it doesn't lean on whole words.
         """
         names = concepts.selectExpr("sort_array(collect_set(concept))").first()[0]
         texts = lines.selectExpr("explode(array(line_text, if(reviewed IS NULL, NULL, label))) AS text", "reviewed")
         shown = texts.where("text IS NOT NULL").selectExpr(_words("text"), "reviewed")
         # Companies repeat their wordings quarter after quarter, so repeats count for less and less.
         wordings = aggregate(shown, ["words", "reviewed"], weight="1 + ln(count(*))")
-        cases = materialize(wordings.union(concepts.selectExpr(_words("phrase"), "concept", f"{_PHRASE_WEIGHT}D")))
+        phrases = concepts.selectExpr(_words("phrase"), "concept", f"{_PHRASE_WEIGHT}D")
+        cases = materialize(_with_misspellings(wordings.union(phrases)))
         count, marked = cases.selectExpr("count(*)", "count(reviewed)").first()
         if not count:
             return cls(np.ones(SLOTS), np.zeros((1, SLOTS)), np.zeros(1))
 
         with cached(_hashed(before_expanding(cases))) as hashed:
-            scaling = [IDF(inputCol="present", outputCol="rare"), Normalizer(inputCol="rare", outputCol="features")]
-            scaler = Pipeline(stages=scaling).fit(hashed)
-            rarity = scaler.stages[0].idf.toArray()
+            rarity = IDF(inputCol="present").fit(hashed).idf.toArray()
             if not names:
                 return cls(rarity, np.zeros((1, SLOTS)), np.zeros(1))
+            scaled = Normalizer(inputCol="present", outputCol="features").transform(hashed)
             meaning = F.array_position(F.lit(names), F.col("reviewed")).alias("label")
-            examples = scaler.transform(hashed.where("reviewed IS NOT NULL")).select("features", meaning, "weight")
+            examples = scaled.where("reviewed IS NOT NULL").select("features", meaning, "weight")
             regression = LogisticRegression(
                 family="multinomial", weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=iterations
             ).fit(examples.coalesce(marked // _CASES_PER_TASK + 1))
@@ -107,12 +109,11 @@ class WordingModel:
     def _vectors(self, slot_lists: pa.ListArray) -> np.ndarray:
         count = len(slot_lists)
         texts, slots = pc.list_parent_indices(slot_lists).to_numpy(), slot_lists.flatten().to_numpy()
-        lengths = np.sqrt(np.bincount(texts, self.rarity[slots] ** 2, count))
-        strengths = self.rarity[slots] / np.maximum(lengths, 1e-12)[texts]
-        scores = np.column_stack([np.bincount(texts, strengths * row[slots], count) for row in self.weights])
-        odds = scores + self.intercepts
+        lengths = np.sqrt(np.bincount(texts, minlength=count).clip(1))
+        odds = np.column_stack([np.bincount(texts, row[slots], count) / lengths for row in self.weights])
+        odds += self.intercepts
         signs, places = 1 - 2 * (slots // _SPELLING_SIZE % 2), texts * _SPELLING_SIZE + slots % _SPELLING_SIZE
-        spelling = np.bincount(places, strengths * signs, count * _SPELLING_SIZE).reshape(count, _SPELLING_SIZE)
+        spelling = np.bincount(places, self.rarity[slots] * signs, count * _SPELLING_SIZE).reshape(-1, _SPELLING_SIZE)
         return np.hstack([_unit(np.exp(odds - odds.max(axis=1, keepdims=True))), _SPELLING_WEIGHT * _unit(spelling)])
 
 
@@ -124,6 +125,18 @@ def _words(text: str) -> str:
     return f"transform(regexp_extract_all({text}, r'{_WORD}', 0), word -> concat('<', lower(word), '>')) AS words"
 
 
+def _with_misspellings(wordings: DataFrame) -> DataFrame:
+    """Add copies of the marked wordings, together as heavy as the original, in which most long words lose a letter."""
+    lost = "2 + pmod(hash(words, copy, word), length(word) - 2)"
+    misspelt = f"if(length(word) > 6 AND pmod(hash(word, copy, words), 3) > 0, overlay(word, '', {lost}, 1), word)"
+    copies = wordings.selectExpr("*", f"explode(sequence(0, if(reviewed IS NULL, 0, {_MISSPELT_COPIES}))) AS copy")
+    return copies.selectExpr(
+        f"if(copy = 0, words, transform(words, word -> {misspelt})) AS words",
+        "reviewed",
+        f"if(copy = 0, weight, weight / {_MISSPELT_COPIES}) AS weight",
+    )
+
+
 def _hashed(worded: DataFrame) -> DataFrame:
     """Add the sparse vector of the slots that are `present` among the subwords of `words`."""
 
@@ -132,6 +145,6 @@ def _hashed(worded: DataFrame) -> DataFrame:
         return f"flatten(transform(words, word -> transform({starts}, start -> substr(word, start, {letters}))))"
 
     pairs = "transform(words, (word, place) -> concat(word, coalesce(get(words, place + 1), '')))"
-    listed = worded.selectExpr("*", f"concat(words, {pairs}, {runs(3)}, {runs(4)}) AS subwords")
+    listed = worded.selectExpr("*", f"concat(words, {pairs}, {runs(2)}, {runs(3)}) AS subwords")
     slots = HashingTF(inputCol="subwords", outputCol="present", numFeatures=SLOTS, binary=True)
     return slots.transform(listed).drop("words", "subwords")

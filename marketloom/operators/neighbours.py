@@ -59,8 +59,11 @@ def nearest_neighbours(
     # Of texts with one and the same direction, only the first k can ever be chosen.
     copies = _directions(indexed).selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY text) AS copy")
     queries, indexed = materialize(_directions(queries)), materialize(copies.where(f"copy <= {k}").drop("copy"))
-    trials, sample = _sample(queries, search.trial_queries), _sample(indexed, search.fitting_sample)
-    if not (len(trials) and len(sample)):
+    # The second set of trials has each direction once, so that a frequent one can't hide misses of the others.
+    variety = materialize(aggregate(queries, ["vector"], text="min(text)"))
+    trials = [_sample(rows, search.trial_queries) for rows in (queries, variety)]
+    sample = _sample(indexed, search.fitting_sample)
+    if not (len(trials[0]) and len(sample)):
         return Neighbours(_best(queries.sparkSession.createDataFrame([], _PAIRS), k).drop("cell"), {"cells": 0})
 
     centroids = _fit_centroids(as_matrix(sample["vector"]), min(math.isqrt(indexed.count()), len(sample) // 8 + 1))
@@ -68,15 +71,16 @@ def nearest_neighbours(
     sizes = np.zeros(len(centroids), int)
     for cell, size in indexed.groupBy("cell").count().collect():
         sizes[cell] = size
-    needed = _visits_needed(trials, indexed, centroids, k)
+    needed = [_visits_needed(some, indexed, centroids, k) for some in trials]
+    for_recall = max(np.quantile(some, search.recall, method="higher") for some in needed)
     # Even the smallest cells must hold k vectors between them, or a query could come up short.
-    visits = max(np.quantile(needed, search.recall, method="higher"), np.sort(sizes).cumsum().searchsorted(k) + 1)
-    visits = min(int(visits), len(centroids))
+    visits = int(min(max(for_recall, np.sort(sizes).cumsum().searchsorted(k) + 1), len(centroids)))
+    recall = min(float((some <= visits).mean()) for some in needed)
 
     visiting = queries.withColumn("cell", F.explode(_nearest_cells(centroids, visits)))
     sides = (before_expanding(side, *_TILE).groupBy(*_TILE) for side in _tiles(visiting, indexed, search.block_rows))
     pairs = next(sides).cogroup(next(sides)).applyInArrow(lambda some, block: _closest(some, block, k), _PAIRS)
-    figures = {"cells": len(centroids), "cells_visited": visits, "trial_recall": float((needed <= visits).mean())}
+    figures = {"cells": len(centroids), "cells_visited": visits, "trial_recall": recall}
     return Neighbours(_best(pairs, k).drop("cell"), figures)
 
 
@@ -86,10 +90,9 @@ def _directions(encoded: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    """About `size` rows, or all if there are no more, chosen by a hash of their text and in its order."""
-    draws = max(rows.count(), 1)
-    chosen = rows.selectExpr("*", "xxhash64(text) AS draw").where(f"pmod(draw, {draws}) < {size}")
-    return chosen.toArrow().sort_by("draw")
+    """At most `size` rows, chosen by a hash of their text and in its order. Few more than those are ever sorted."""
+    likely = rows.where(f"pmod(xxhash64(text), {max(rows.count(), 1)}) < {2 * size + 30}")
+    return likely.orderBy(F.xxhash64("text")).limit(size).toArrow()
 
 
 def _fit_centroids(vectors: np.ndarray, cells: int) -> np.ndarray:

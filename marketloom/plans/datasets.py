@@ -1,7 +1,9 @@
 """Walk-forward datasets: folds, scaled and labelled rows, and the sequences that models read."""
 
+import json
 import math
 from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date
 from functools import cached_property
 from uuid import uuid4
@@ -70,7 +72,9 @@ class Universe:
         return coverage.quoted_dates(self.quoted_days())
 
     def folds(self, year: int) -> Folds:
-        walk = WalkForward(year)
+        """The year's folds, of the lengths with which the store's datasets were built, if they were."""
+        lengths = ranges_table(self.store, year).stamp()
+        walk = WalkForward(**json.loads(lengths)) if lengths else WalkForward(year)
         return cut_stored_folds(self.store, walk) if self.has_indicators else Folds.cut(self.dates(), walk)
 
     def bar_keys(self) -> DataFrame:
@@ -105,7 +109,6 @@ def ranges_table(store: Store, study: Study) -> Table:
 
 
 def stored_ranges(store: Store, study: Study) -> Folds:
-    """All the study's folds, whether or not their rows have been built yet."""
     return Folds(store.spark, ranges_table(store, study).read().toArrow())
 
 
@@ -166,35 +169,33 @@ def ensure_scalers(store: Store, model_rows: DataFrame, folds: Folds, year: int)
 def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, splits: Collection[str]) -> list[int]:
     """Those of the folds whose splits are stored, after building the ones that aren't. Stored rows never change.
 
-    Without `folds`, it is all of the year. Their date ranges are stored with the first, and hold for the rest.
+    Without `folds`, it is all of the year, whichever of them were stored before.
     """
     store, table = universe.store, rows_table(universe.store, year)
-    if ranges_table(store, year).exists():
-        whole_year = stored_ranges(store, year)
-    else:
-        whole_year = universe.folds(year)
-        ranges_table(store, year).replace(whole_year.ranges())
-    wanted, parts = whole_year.only(folds, splits), set(table.parts())
-    missing = whole_year.only([fold for fold in wanted.numbers if parts.isdisjoint(_parts([fold], splits))])
-    if table.exists() and not missing.numbers:
-        return wanted.numbers
-    model_rows = materialize(universe.model_rows(missing))
-    rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, model_rows, missing, year))
-    table.replace_parts(rows, [], scalers_table(store, year).stamp())
-    return wanted.numbers
+    parts, asked = set(table.parts()), stored_folds(store, year) if folds is None else folds
+    present = {fold for fold in asked if parts.intersection(_parts([fold], splits))}
+    if folds and present.issuperset(folds):
+        return sorted(present)
+    wanted = universe.folds(year).only(folds)
+    missing = wanted.only(set(wanted.numbers) - present)
+    if missing.numbers or not table.exists():
+        model_rows = materialize(universe.model_rows(missing))
+        rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, model_rows, missing, year))
+        table.replace_parts(rows, [], scalers_table(store, year).stamp())
+    return sorted(present.union(missing.numbers))
 
 
 def build_datasets(store: Store, walk: WalkForward, stamp: str | None = None) -> None:
     """The dataset stage: cut the stored indicator table into folds that replace all those of the year."""
-    store_folds(store, walk.year, cut_stored_folds(store, walk), stamp)
+    store_folds(store, walk.year, cut_stored_folds(store, walk), walk, stamp)
 
 
-def store_folds(store: Store, study: Study, folds: Folds, stamp: str | None = None) -> None:
+def store_folds(store: Store, study: Study, folds: Folds, walk: WalkForward, stamp: str | None = None) -> None:
     """Replace the study's date ranges, scalers and rows by those of some folds of the stored indicator table."""
     stamp = stamp or uuid4().hex
     model_rows = materialize(as_model_rows(technicals.read_indicators(store, folds.span)))
     scalers = scalers_table(store, study).replace(fit_scalers(model_rows, folds), stamp)
-    ranges_table(store, study).replace(folds.ranges())
+    ranges_table(store, study).replace(folds.ranges(), json.dumps(asdict(walk)))
     rows_table(store, study).replace(scaled_rows(model_rows, folds, scalers), stamp)
 
 

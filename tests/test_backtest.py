@@ -54,6 +54,7 @@ def test_fold_figures_follow_from_the_scores(spark, small_market, expected, stor
 def test_asking_for_all_folds_gives_all_whatever_was_stored_before(spark, tiny_market, store):
     datasets.ensure_folds(datasets.Universe(spark, tiny_market, store.path), 2022, [2], ["test"])
     (of_fold_two,) = datasets.rows_table(store, 2022).folders()
+    assert set(rows(backtest.latest_signals(spark, tiny_market, store.path), "fold")) == {(13,)}
     predictions = backtest.batch_predict(spark, tiny_market, store.path)
     assert rows(predictions.select("fold").distinct()) == [(fold,) for fold in range(1, 14)]
     assert of_fold_two in datasets.rows_table(store, 2022).folders()

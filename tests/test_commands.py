@@ -12,6 +12,7 @@ from marketloom.operators.folds import WalkForward
 from marketloom.plans import modelling, walk_forward
 from marketloom.plans.datasets import StaleScalers
 from tests.comparing import rows
+from tests.made_up import day, quote
 
 
 def test_each_stage_runs_from_the_tables_of_the_one_before(spark, tiny_market, store, capsys):
@@ -52,6 +53,17 @@ def test_a_named_query_is_written_to_a_new_folder(spark, tiny_market, tmp_path):
     assert pq.read_table(tmp_path / "result").num_rows == 3
 
 
+def test_quotes_are_appended_compacted_and_looked_up_by_separate_commands(spark, deliver, store, capsys):
+    where = ["--store", store.path]
+    for price in (1.25, 7.75):
+        cli.main(["append", *where, "--data", deliver(daily_quotes=[quote("A", day(0), price)]), "--batch", "1"])
+    cli.main(["compact", *where])
+    cli.main(["ticker", "A", *where])
+    superseded_folder, shown = capsys.readouterr().out.split("\n", 1)
+    assert superseded_folder.startswith(store.path)
+    assert "1.25" in shown and "7.75" not in shown
+
+
 def test_a_landing_folder_is_followed(spark, tiny_market, store, tmp_path):
     scores = pq.read_table(f"{tiny_market}/model_scores.parquet")
     pq.write_to_dataset(scores, tmp_path / "landing")

@@ -27,6 +27,14 @@ def test_an_exponential_average_starts_at_the_first_value_and_ages_over_gaps():
     assert_allclose(evaluate(lambda w: w.smoothed(w["x"], 0.2), x=[NAN, 1, NAN, 3]), [NAN, 1, 1, after_gap])
 
 
+def test_market_correlation_is_pearsons_over_the_last_years_returns():
+    market, own = np.random.default_rng(0).normal(0, 0.01, (2, 300))
+    returns = 0.5 * market + own
+    found = evaluate(indicators.correlations, adj_close=np.cumprod(1 + returns), sp500_return=market)
+    expected = [np.corrcoef(returns[stop - 252 : stop], market[stop - 252 : stop])[0, 1] for stop in range(253, 301)]
+    assert_allclose(found["corr_12m"], [NAN] * 252 + expected)
+
+
 def test_relative_strength_is_100_until_the_first_loss():
     index = evaluate(indicators.relative_strength, adj_close=[10] * 13 + [11, 10])["rsi_14"]
     assert_allclose(index[12:], [NAN, 100, 100 * 13 / 27])

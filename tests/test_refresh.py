@@ -93,15 +93,17 @@ def test_factor_fifths_and_predictive_power_follow_from_one_stored_indicator_tab
     duck = connect(small_market)
     table = duck.sql(technicals_sql.INDICATOR_TABLE).df()
     known = table.merge(duck.sql(fundamentals_sql.BARS_WITH_MEASURES).df(), on=["ticker", "date"])
-    known = known.assign(
-        value=(known.eps_diluted / known.close.replace(0, np.nan)).astype("float32")
-    ).dropna(subset="value")
-    by_date = (known := known.sort_values(["value", "ticker"], ascending=[False, True])).groupby("date")
-    fifths = known.groupby(
-        ["date", 1 + 5 * by_date.cumcount() // by_date.value.transform("size")]
-    ).future_3d_return.mean()
-    found = factors.fundamental_factor_backtest(spark, small_market, store.path).where("factor = 'earnings_yield'")
-    np.testing.assert_allclose(found.orderBy("date", "quintile").toArrow()["quintile_return"], fifths, atol=1e-12)
+    found = factors.fundamental_factor_backtest(spark, small_market, store.path).orderBy("date", "quintile").toPandas()
+    for factor, values in {
+        "book_to_market": known.book_value_of_equity / (known.close * known.shares_outstanding).replace(0, np.nan),
+        "earnings_yield": known.eps_diluted / known.close.replace(0, np.nan),
+        "roic": known.roic,
+    }.items():
+        valued = known.assign(value=values.astype("float32")).dropna(subset="value")
+        by_date = (ranked := valued.sort_values(["value", "ticker"], ascending=[False, True])).groupby("date")
+        fifths = ranked.groupby(["date", 5 * by_date.cumcount() // by_date.value.transform("size")])
+        returns = found.quintile_return[found.factor == factor]
+        np.testing.assert_allclose(returns, fifths.future_3d_return.mean(), atol=1e-12, err_msg=factor)
 
     pairs = table[["date", "pm_5d", "future_3d_return"]].dropna().astype(
         {"pm_5d": "float32", "future_3d_return": "float32"}

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.models.wordings import WordingModel
+from marketloom.operators.embeddings import word_vector_encoder
+from marketloom.operators.matching import LineMatcher
 from marketloom.operators.neighbours import NeighbourSearch, nearest_neighbours
 from marketloom.plans import fundamentals_sql, wordings
-from marketloom.sources.inputs import SCHEMAS
+from marketloom.sources.inputs import SCHEMAS, Inputs
 from tests import made_up
 from tests.comparing import connect, rows
 
@@ -49,6 +51,11 @@ def test_the_learnt_encoder_beats_the_others_on_later_filings_and_survives_the_r
 
     encode = wordings.learnt_encoder(store)
     assert rows(encode(vectors.select("text"), "text")) == rows(vectors, "text", "vector")
+    inputs = Inputs(spark, small_market)
+    matcher = LineMatcher(inputs["concepts"], encode, heading_encoder=word_vector_encoder(inputs["word_vectors"]))
+    firsts = matcher.candidates(inputs["filings"].where("year(filing_date) > 2022")).where("place = 1")
+    assert firsts.where("reviewed = concept").count() == round(learnt["cases"] * learnt["first_recall"])
+
     # Misspellings and words that are made up for the test.
     probes = ["Totl liabilites", "Total liabilities", "Total assets", "Qwzx", "Vbnm", "资产", ""]
     encoded = dict(rows(encode(frame([(text,) for text in probes], "text string"), "text")))
@@ -62,7 +69,7 @@ def test_later_filings_never_influence_the_encoder(spark, deliver):
         data_dir = deliver(filings=filings, concepts=made_up.CONCEPTS, word_vectors=made_up.word_vectors())
         return dict(rows(wordings.wording_encoder_fit(spark, data_dir), "text", "vector"))
 
-    misleading = made_up.statement(("Total assets", ["1"], "total_equity"))
+    misleading = made_up.statement(("Total of assets", ["1"], "total_equity"))
     later = [made_up.filing(99, "ABLE", date(2023, 1, 1), misleading, misleading)]
     without, with_later = vectors(made_up.odd_filings()), vectors(made_up.odd_filings() + later)
     assert len(with_later) > len(without)
