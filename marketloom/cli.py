@@ -332,7 +332,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=_LIVE_JOBS)
     follow.add_argument("--landing", required=True, help="folder in which the files land")
     follow.add_argument("--data", default=".", help="folder of the static tables that some jobs need")
-    follow.add_argument("--period", choices=_PERIODS, default="month", help="unit in which a new table of picks is kept")
+    follow.add_argument("--period", choices=_PERIODS, default="month", help="parts of a new table of picks")
     follow.add_argument("--buckets", type=int, default=64, help="hash buckets of a new table's tickers")
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     follow.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch")

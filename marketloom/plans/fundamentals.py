@@ -31,7 +31,8 @@ def line_matcher(
     inputs: Inputs, since: date = FILINGS_SINCE, encoder: Encoder | None = None, heading_encoder: Encoder | None = None
 ) -> LineMatcher:
     """A matcher for the delivered concepts; without an `encoder` it uses the delivered word vectors."""
-    return LineMatcher(inputs["concepts"], encoder or word_vector_encoder(inputs["word_vectors"]), since, heading_encoder)
+    encoder = encoder or word_vector_encoder(inputs["word_vectors"])
+    return LineMatcher(inputs["concepts"], encoder, since, heading_encoder)
 
 
 def candidates(inputs: Inputs, encoder: Encoder | None = None) -> DataFrame:

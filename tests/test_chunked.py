@@ -23,7 +23,8 @@ def test_chunks_shorter_than_any_warm_up_give_the_values_of_whole_histories(fram
     assert_same_rows(per_chunk(bars, *families, chunks=chunks).toArrow(), per_ticker(bars, *families).toArrow(), 2)
 
 
-def test_the_polls_of_a_busy_ticker_are_steps_like_the_days_of_any_other(spark, frame, deliver):
+def test_the_polls_of_a_busy_ticker_are_steps_like_the_days_of_any_other(spark, frame, deliver, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
     daily = random_walk("BUSY", [day(number) for number in range(3000)], 0, damage=0.01)
     polls = [(ticker, day(i // 1000), *values, at(day(9), i)) for i, (ticker, _, *values, _) in enumerate(daily)]
     found = technicals.intraday_indicators(spark, deliver(daily_quotes=polls + polls[::7]))
