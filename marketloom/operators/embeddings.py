@@ -135,19 +135,23 @@ def encode_phrases(spark: SparkSession, phrases: Sequence[str], encoder: Encoder
     return as_matrix(encoded.sort_by("phrase_no")["vector"])
 
 
-def similarities(phrase_vectors: np.ndarray) -> Column:
-    """The cosines between a row's `vector` and each phrase; 0 where either is null or zero."""
+def cosines(vectors: np.ndarray, phrase_vectors: np.ndarray) -> np.ndarray:
+    """The cosine of every vector with every phrase; 0 where either is zero."""
 
     def unit(matrix: np.ndarray) -> np.ndarray:
         lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
         return matrix / np.where(lengths == 0, 1, lengths)
 
-    directions = unit(phrase_vectors)
+    if not (vectors.size and phrase_vectors.size):
+        return np.zeros((len(vectors), len(phrase_vectors)))
+    return unit(vectors) @ unit(phrase_vectors).T
+
+
+def similarities(phrase_vectors: np.ndarray) -> Column:
+    """The cosines between a row's `vector` and each phrase; 0 where either is null or zero."""
 
     @F.arrow_udf("array<double>")
-    def cosines(vectors: pa.Array) -> pa.Array:
-        if not directions.size:
-            return as_lists(np.zeros((len(vectors), len(directions))))
-        return as_lists(unit(as_matrix(vectors, directions.shape[1])) @ directions.T)
+    def phrase_cosines(vectors: pa.Array) -> pa.Array:
+        return as_lists(cosines(as_matrix(vectors), phrase_vectors))
 
-    return cosines("vector")
+    return phrase_cosines("vector")

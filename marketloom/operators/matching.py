@@ -5,30 +5,24 @@ wording or a ticker is.
 """
 
 from datetime import date
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marketloom.operators import shortlists
 from marketloom.operators.embeddings import Encoder, encode_phrases, similarities
-from marketloom.operators.statements import FILING, STATEMENT_KEY, STATEMENTS, explode_headings, split_statements
+from marketloom.operators.shortlists import MOST_SIMILAR_FIRST, BroadcastConcepts, PartitionedConcepts
+from marketloom.operators.statements import FILING, STATEMENT_KEY, explode_headings, split_statements
 from marketloom.settings import FILINGS_SINCE
-from marketloom.sources.scratch import fetch_if_small, materialize
+from marketloom.sources.scratch import fetch_if_small
 
 # What the heading of the column that describes a statement's lines is compared with.
 DESCRIPTION_PHRASE = "concept or details or description"
 SHARES = "shares_outstanding"
 SHORTLIST_SIZE = 3
 
-_CONCEPTS_PER_BLOCK = 1000
-# Similarities that agree to nine decimals tie.
-_MOST_SIMILAR_FIRST = "rint(similarity * 1e9) DESC"
-
 
 class LineMatcher:
-    """Matches statement lines to the concepts of a (concept, statement, phrase) table, block by block.
+    """Matches statement lines to the concepts of a (concept, statement, phrase) table of any size.
 
     An `encoder` that knows only lines and phrases needs a `heading_encoder` for finding description columns.
     """
@@ -39,25 +33,23 @@ class LineMatcher:
         spark = concepts.sparkSession
         self._encoder, self._heading_encoder = encoder, heading_encoder or encoder
         self._since = since
-        self._statements = list(STATEMENTS)
-        self._blocks: list[tuple[DataFrame, np.ndarray]] = []
-        for block in _in_blocks(concepts.select("concept", "statement", "phrase")):
-            phrases = block["phrase"].to_pylist()
-            if heading_encoder:
-                self._description_vector = encode_phrases(spark, [DESCRIPTION_PHRASE], heading_encoder)
-                vectors = encode_phrases(spark, phrases, encoder)
-            else:
-                together = encode_phrases(spark, [DESCRIPTION_PHRASE, *phrases], encoder)
-                self._description_vector, vectors = together[:1], together[1:]
-            numbers = pa.array(range(len(block)), pa.int32())
-            self._statements = list(dict.fromkeys([*self._statements, *block["statement"].to_pylist()]))
-            self._blocks.append((spark.createDataFrame(block.append_column("concept_no", numbers)), vectors))
+        concepts = concepts.select("concept", "statement", "phrase")
+        listed = fetch_if_small(concepts, shortlists.CONCEPTS_PER_BLOCK)
+        if listed is None:
+            self._description_vector = encode_phrases(spark, [DESCRIPTION_PHRASE], self._heading_encoder)
+            self._concepts = PartitionedConcepts(concepts, encoder)
+        elif heading_encoder:
+            self._description_vector = encode_phrases(spark, [DESCRIPTION_PHRASE], heading_encoder)
+            self._concepts = BroadcastConcepts(listed, encode_phrases(spark, listed["phrase"].to_pylist(), encoder))
+        else:
+            together = encode_phrases(spark, [DESCRIPTION_PHRASE, *listed["phrase"].to_pylist()], encoder)
+            self._description_vector, self._concepts = together[:1], BroadcastConcepts(listed, together[1:])
 
     def description_columns(self, filings: DataFrame) -> DataFrame:
         """Per statement with headings, the one most like a description; the earliest of equals."""
         headings = self._heading_encoder(explode_headings(filings, self._since), "heading")
         scored = headings.withColumn("similarity", similarities(self._description_vector)[0])
-        place = f"row_number() OVER (PARTITION BY filing_id, statement ORDER BY {_MOST_SIMILAR_FIRST}, column_no)"
+        place = f"row_number() OVER (PARTITION BY filing_id, statement ORDER BY {MOST_SIMILAR_FIRST}, column_no)"
         placed = scored.selectExpr(*STATEMENT_KEY, "column_no", "heading", "similarity", f"{place} AS place")
         return placed.where("place = 1").drop("place")
 
@@ -67,7 +59,8 @@ class LineMatcher:
         A statement without lines gives one row whose `line_no` is null, so that no filing is lost.
         """
         columns = self.description_columns(filings).select(*STATEMENT_KEY, "column_no").hint("merge")
-        statements = split_statements(filings, self._since, self._statements).join(columns, STATEMENT_KEY, "left")
+        statements = split_statements(filings, self._since, self._concepts.statements)
+        statements = statements.join(columns, STATEMENT_KEY, "left")
         lines = statements.selectExpr(*FILING, "statement", "column_no", "posexplode_outer(lines) AS (line_no, line)")
         return lines.selectExpr(
             *FILING,
@@ -89,29 +82,7 @@ class LineMatcher:
 
     def rank(self, described_lines: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
         """The same from lines that have been described already."""
-        encoded = self._encoder(described_lines, "line_text")
-        if len(self._blocks) > 1:
-            encoded = materialize(encoded)
-        return reduce(DataFrame.union, (_best_lines(encoded, *block, size) for block in self._blocks))
-
-
-def _in_blocks(concepts: DataFrame) -> list[pa.Table]:
-    """The concepts in blocks that are small enough to broadcast, and to compare with a line at once."""
-    if (listed := fetch_if_small(concepts, _CONCEPTS_PER_BLOCK)) is not None:
-        return [listed]
-    blocks = concepts.count() // _CONCEPTS_PER_BLOCK + 1
-    return [concepts.where(f"pmod(xxhash64(concept), {blocks}) = {block}").toArrow() for block in range(blocks)]
-
-
-def _best_lines(encoded: DataFrame, concepts: DataFrame, vectors: np.ndarray, size: int) -> DataFrame:
-    lines = encoded.withColumn("similarities", similarities(vectors)).drop("vector")
-    # Lines are shuffled once each, before they are paired with concepts; all later steps reuse that.
-    pairs = lines.repartition("filing_id").join(F.broadcast(concepts), "statement").selectExpr(
-        "* EXCEPT (similarities, concept_no)", "similarities[concept_no] AS similarity"
-    )
-    group = "PARTITION BY filing_id, statement, concept"
-    placed = pairs.selectExpr("*", f"row_number() OVER ({group} ORDER BY {_MOST_SIMILAR_FIRST}, line_no) AS place")
-    return placed.where(f"place <= {size}")
+        return self._concepts.best_lines(self._encoder(described_lines, "line_text"), size)
 
 
 def shortlisted(candidates: DataFrame) -> DataFrame:
