@@ -4,6 +4,8 @@ A batch costs what it changes. Each job appends the batch to its bars, and recom
 tickers, each from near its own earliest changed bar.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,14 +21,15 @@ from marketloom.operators.lookups import Lookup
 from marketloom.sources.bar_store import BarStore
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import cached
-from marketloom.sources.tables import Store, by_bucket, by_period_and_bucket
+from marketloom.sources.tables import Store
 from marketloom.streaming.bars import live_bars
-from marketloom.streaming.feed import BUCKETS, replay
+from marketloom.streaming.feed import replay
 
 # How many bars back the longest short-window indicator looks.
 _REACH = indicators.MONTH
 # Without gaps, that many bars lie well within this many days.
 _LOOKBACK_DAYS = 60
+_START_OF_TIME = "DATE '0001-01-01'"
 
 _ROLLING = (
     "return", "pm_1m", "std_dev_20", "stochastic_k", "stochastic_d", "sma_10", "bollinger_upper", "bollinger_lower"
@@ -74,7 +77,7 @@ class LiveRollingIndicators:
         """The changes, with `since` moved to the start of time where it leaves too few earlier prices."""
         earlier = changes.join(self.bars.read_since(changes)).where("date < first_change")
         counted = changes.table.join(aggregate(earlier, ["ticker"], prices="count(adj_close)"), "ticker", "left")
-        since = f"if(prices >= {_REACH}, since, DATE '0001-01-01') AS since"
+        since = f"if(prices >= {_REACH}, since, {_START_OF_TIME}) AS since"
         return counted.selectExpr("ticker", since, "first_change", "last_change")
 
 
@@ -95,40 +98,46 @@ def _with_reach(bars: DataFrame) -> DataFrame:
 
 
 class LiveRecursiveIndicators:
-    """Each ticker's latest whole-history indicators, resumed from their state at a year's end."""
+    """Each ticker's latest whole-history indicators, resumed from their state at a year's end.
+
+    A batch appends a new `revision` of the state of each of its tickers, for every year from that of its
+    earliest changed bar. A state's `date` is the first day of its year. Nothing stored is rewritten.
+    """
 
     source = "daily_quotes"
 
-    def __init__(self, store: Store, buckets: int = BUCKETS) -> None:
-        by_year = by_period_and_bucket("left(string(last_date), 4)", buckets)
-        self.bars = live_bars(store, "live_recursive_indicators/deliveries")
-        self._year_ends = store.table("live_recursive_indicators/year_ends", by_year)
-        self._latest = store.table("live_recursive_indicators/latest", by_bucket(buckets))
+    def __init__(self, store: Store) -> None:
+        columns = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(_YEAR_END))
+        schema = f"{', '.join(columns)}, date date, revision int"
+        self.bars = live_bars(store, "live_recursive_indicators/bars")
+        self.states = BarStore(store.folder / "live_recursive_indicators/states", schema, _last_states)
 
     def update(self, quotes: DataFrame) -> None:
         self.bars.append(quotes)
-        with cached(aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")) as changes:
-            bars = self.bars.read_since(Lookup.measure(changes)).drop("open", "fetched_at")
+        with cached(aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")) as changed:
+            changes = Lookup.measure(changed)
+            bars = self.bars.read_since(changes).drop("open", "fetched_at")
             histories = bars.groupBy("ticker").cogroup(self._states_before(changes).groupBy("ticker"))
-            with cached(histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))) as year_ends:
-                self._latest.upsert(_latest_per_ticker(year_ends.drop("memory")), ["ticker"])
-                self._year_ends.upsert(year_ends, ["ticker", "year(last_date)"])
+            year_ends = histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))
+            revision = f"{self.bars.batches} AS revision"
+            self.states.append(year_ends.selectExpr("*", "trunc(last_date, 'year') AS date", revision))
         self.bars.tidy()
+        self.states.tidy()
 
     def result(self) -> DataFrame:
-        return self._latest.read()
+        # Bars are corrected but never withdrawn, so no superseded state ends later than the current one.
+        states = self.states.deliveries().drop("memory", "date")
+        return latest_rows(states, ["ticker"], ["last_date", "revision"]).drop("revision")
 
-    def _states_before(self, changes: DataFrame) -> DataFrame:
+    def _states_before(self, changes: Lookup) -> DataFrame:
         """Each changed ticker's last state that the changes leave as it is."""
-        if not self._year_ends.exists():
-            return changes.sparkSession.createDataFrame(_YEAR_END.empty_table())
-        buckets = set(self._latest.parts_of(changes))
-        states = self._year_ends.read(part for part in self._year_ends.parts() if part.partition("_")[2] in buckets)
-        return _latest_per_ticker(states.join(changes, "ticker").where("last_date < since").drop("since"))
+        all_years = replace(changes, table=changes.table.selectExpr("ticker", f"{_START_OF_TIME} AS since"))
+        earlier = changes.join(self.states.read_since(all_years)).where("last_date < since")
+        return latest_rows(earlier.select(_YEAR_END.names), ["ticker"], ["last_date"])
 
 
-def _latest_per_ticker(year_ends: DataFrame) -> DataFrame:
-    return latest_rows(year_ends, ["ticker"], ["last_date"])
+def _last_states(states: DataFrame) -> DataFrame:
+    return latest_rows(states, BAR_KEY, ["revision"])
 
 
 def _advance(bars: pa.Table, start: pa.Table) -> pa.Table:

@@ -12,7 +12,6 @@ from marketloom.sources.bar_store import BarStore
 from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.tables import Table
 from marketloom.streaming import bars, filings, final_states_sql, indicators, scores
 from marketloom.streaming.feed import follow
 from tests import made_up
@@ -116,6 +115,23 @@ def test_a_new_bar_reads_only_the_last_months_of_a_long_history_and_writes_one_r
     assert job.bars.deliveries().count() == job.rows.deliveries().count() == len(days) + 1
 
 
+def test_a_new_bar_appends_one_recursive_state_and_resumes_from_compacted_ones(frame, deliver, store):
+    job, days = indicators.LiveRecursiveIndicators(store), made_up.weekdays("2018-01-01", "2021-01-01")
+    quotes = [*made_up.random_walk("A", days, 0), *made_up.random_walk("B", days, 1)]
+    job.update(frame(quotes, SCHEMAS[job.source]))
+    job.states.compact()
+    before = set(job.states.deliveries().inputFiles())
+
+    # Two tickers have three years each. A new bar adds one state, a correction of the second year two.
+    for batch, states in [([quote("A", day(0), 90.0)], 7), ([quote("B", date(2019, 12, 30), 5.0, hours=9999)], 9)]:
+        job.update(frame(batch, SCHEMAS[job.source]))
+        quotes += batch
+        assert job.states.deliveries().count() == states
+    assert before < set(job.states.deliveries().inputFiles())
+    expected = connect(deliver(daily_quotes=quotes)).sql(final_states_sql.LATEST_RECURSIVE_INDICATORS)
+    assert_same_rows(job.result().toArrow(), expected.to_arrow_table(), 1)
+
+
 def test_a_batch_writes_its_own_rows_and_leaves_all_stored_files_alone(spark, frame, store):
     job = bars.LiveBars(store)
     job.update(frame([quote("A", day(number), 1.0) for number in range(401)], SCHEMAS[job.source]))
@@ -143,20 +159,14 @@ def test_one_old_correction_appends_only_the_rolling_rows_that_see_it(frame, del
     assert_same_rows(job.result().toArrow(), expected.to_arrow_table(), 2)
 
 
-def test_one_old_correction_resumes_one_ticker_and_leaves_other_buckets_alone(
-    frame, deliver, store, monkeypatch, corrected
-):
-    job = indicators.LiveRecursiveIndicators(store, buckets=3)
+def test_one_old_correction_resumes_one_ticker_and_leaves_all_stored_files_alone(frame, deliver, store, corrected):
+    job = indicators.LiveRecursiveIndicators(store)
     job.update(frame(corrected[0], SCHEMAS[job.source]))
     before = set(job.result().inputFiles())
 
-    written, upsert = [], Table.upsert
-    monkeypatch.setattr(
-        Table, "upsert", lambda table, new, key: written.append(rows(new, "ticker")) or upsert(table, new, key)
-    )
     job.update(frame(corrected[1], SCHEMAS[job.source]))
-    assert written == [[("A",)], [("A",)] * 3]
-    assert len({path.split("part=")[1].split("/")[0] for path in before - set(job.result().inputFiles())}) == 1
+    assert rows(job.states.deliveries().where("revision = 2"), "ticker") == [("A",)] * 3
+    assert before < set(job.result().inputFiles())
     expected = connect(deliver(daily_quotes=sum(corrected, []))).sql(final_states_sql.LATEST_RECURSIVE_INDICATORS)
     assert_same_rows(job.result().toArrow(), expected.to_arrow_table(), 2)
 
