@@ -3,6 +3,9 @@
 Files are cut into blocks that tasks search independently. A document that starts in one block and
 ends in a later one is stitched together by a prefix scan over one summary row per block. The
 separators stay with their blocks, so even a corpus that is one file keeps all tasks busy.
+
+Blocks are read by PyArrow, which can start anywhere in a file. Where only Spark can open the files,
+they are read whole by Spark and cut into the same blocks.
 """
 
 from collections.abc import Iterator
@@ -20,11 +23,37 @@ from marketloom.sources.scratch import materialize
 
 BLOCKS_PER_SECTION = 4096
 _BLOCKS_PER_TASK = 32
+_SCANNED = "path string, file_tokens long, first long, separators array<long>"
+# URI schemes that Hadoop and PyArrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(path: str) -> str:
+    """A path or URI of Spark's as PyArrow wants it."""
+    if path.startswith("/"):
+        return path
+    scheme, colon, rest = path.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + quote(rest, safe="%/:@")
 
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The `path`, as a URI, and `length` of the files that a folder or pattern names, without reading them."""
-    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"), "length")
+    return _whole_files(spark, path).drop("content")
+
+
+def count_tokens_at(
+    spark: SparkSession, path: str, separator: int, dtype: str = "<u2", block_tokens: int = 1 << 22
+) -> DataFrame:
+    """`count_tokens` for the files that a folder or pattern names, on any file system that Spark can read.
+
+    If the executors can't open them with PyArrow, for want of a connector or credentials, Spark reads
+    them. A task then holds a whole file, and Spark refuses one of more than 2 GB with an error.
+    """
+    files = list_token_files(spark, path)
+    if all(row.opens for row in files.limit(1).mapInArrow(_try_opening, "opens boolean").collect()):
+        return count_tokens(files, separator, dtype, block_tokens)
+    scanned = _whole_files(spark, path).mapInArrow(partial(_scan_whole_files, separator, dtype, block_tokens), _SCANNED)
+    return _stitch(_summarised(scanned), block_tokens)
 
 
 def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
@@ -42,16 +71,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
     blocks = sized.where("file_tokens > 0").withColumn("first", F.explode(firsts))
     tasks = max(blocks.count() // _BLOCKS_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
-    scanned = blocks.repartition(tasks).mapInArrow(
-        partial(_find_separators, separator, dtype, block_tokens),
-        "path string, file_tokens long, first long, separators array<long>",
-    )
-    summary = {
-        "block": F.monotonically_increasing_id(),
-        "documents": F.array_size("separators"),
-        "next_start": F.try_element_at("separators", F.lit(-1)) + 1,
-    }
-    return _stitch(materialize(scanned.withColumns(summary)), block_tokens)
+    scanned = blocks.repartition(tasks).mapInArrow(partial(_find_separators, separator, dtype, block_tokens), _SCANNED)
+    return _stitch(_summarised(scanned), block_tokens)
 
 
 def token_totals(counts: DataFrame) -> DataFrame:
@@ -64,14 +85,43 @@ def token_totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path", "length", "content")
+
+
+def _try_opening(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opens(uri: str) -> bool:
+        try:
+            system, path = FileSystem.from_uri(arrow_uri(uri))
+            system.open_input_file(path).close()
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    for batch in batches:
+        yield pa.record_batch({"opens": pa.array(map(opens, batch["path"].to_pylist()), pa.bool_())})
+
+
+def _scan_whole_files(
+    separator: int, dtype: str, block_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            data = content.as_buffer()
+            tokens = np.frombuffer(data, dtype, data.size // np.dtype(dtype).itemsize)
+            for first in range(0, len(tokens), block_tokens):
+                found = first + np.flatnonzero(tokens[first : first + block_tokens] == separator)
+                block = {"path": [path], "file_tokens": [len(tokens)], "first": [first]}
+                yield pa.record_batch(block | {"separators": pa.array([found], pa.list_(pa.int64()))})
+
+
 def _find_separators(
     separator: int, dtype: str, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     width = np.dtype(dtype).itemsize
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
-            is_uri = not block["path"].startswith("/")
-            system, path = FileSystem.from_uri(quote(block["path"], safe="%/:@") if is_uri else block["path"])
+            system, path = FileSystem.from_uri(arrow_uri(block["path"]))
             count = min(block_tokens, block["file_tokens"] - block["first"])
             with system.open_input_file(path) as file:
                 tokens = np.frombuffer(file.read_at(count * width, block["first"] * width), dtype, count)
@@ -79,6 +129,16 @@ def _find_separators(
             yield batch[row : row + 1].append_column("separators", pa.array([found], pa.list_(pa.int64())))
 
 
+def _summarised(scanned: DataFrame) -> DataFrame:
+    """The blocks, stored with a number each, how many documents end in them, and where the next one starts."""
+    summary = {
+        "block": F.monotonically_increasing_id(),
+        "documents": F.array_size("separators"),
+        "next_start": F.try_element_at("separators", F.lit(-1)) + 1,
+    }
+    return materialize(scanned.withColumns(summary))
+
+
 def _prefix_scan(scanned: DataFrame, block_tokens: int) -> DataFrame:
     """Per block: how many documents of its file end before it, and where the one that is then open began.
 

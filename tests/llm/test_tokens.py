@@ -4,17 +4,20 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from os import environ
+from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketloom.llm import queries, token_counts, tokens
 from marketloom.llm.packing import assemble_sequences, pack_documents, sum_of_squares
-from marketloom.llm.token_counts import count_tokens, list_token_files, token_totals
+from marketloom.llm.token_counts import arrow_uri, count_tokens, count_tokens_at, list_token_files, token_totals
 from marketloom.llm.tokens import Vocabulary
 from tests.comparing import rows
 from tests.llm.prose import prose
@@ -86,6 +89,18 @@ def test_no_documents_make_no_pieces(corpus):
     assert pack_documents(corpus([]), Vocabulary.load(), 1).isEmpty()
 
 
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """The folder under a name that only Spark's file systems know."""
+    table = uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./tokens", folder.as_uri())
+    return f"viewfs://{table}/tokens"
+
+
+def test_hadoop_schemes_are_given_their_arrow_names():
+    assert arrow_uri("s3a://bucket/a b/c%20d") == arrow_uri("s3n://bucket/a b/c d") == "s3://bucket/a%20b/c%20d"
+    assert [arrow_uri(path) for path in ("hdfs://host:9000/a", "/a b")] == ["hdfs://host:9000/a", "/a b"]
+
+
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 7), (">u4", 1 << 20)])
 def test_documents_are_counted_across_blocks(spark, tmp_path, dtype, block_tokens):
     lengths = {"a b.bin": [0, 5, 0, 0, 6, 300, 1, 13], "open.bin": [6, 20], "none.bin": [30], "empty.bin": []}
@@ -102,6 +117,9 @@ def test_documents_are_counted_across_blocks(spark, tmp_path, dtype, block_token
     counted = count_tokens(list_token_files(spark, str(tmp_path)), 9, dtype, block_tokens)
     assert [(path.rpartition("/")[2], *rest) for path, *rest in rows(counted)] == expected
     assert rows(token_totals(counted))[0][1:] == (8, 325, 3, 300)
+    for folder in (str(tmp_path), mounted(spark, tmp_path)):
+        counted = count_tokens_at(spark, folder, 9, dtype, block_tokens)
+        assert [(path.rpartition("/")[2], *rest) for path, *rest in rows(counted)] == expected
 
 
 def test_one_large_file_is_stitched_across_sections_and_shared_among_tasks(spark, tmp_path, monkeypatch):
