@@ -48,9 +48,9 @@ class Ensemble:
             margins += grown[-1].apply(features)
         return cls(tuple(grown))
 
-    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Ensemble":
-        """The ensemble with its slope and intercept fitted to other examples (Platt 1999)."""
-        design = np.stack([self._margins(features), np.ones(len(labels))], axis=1)
+    def calibrated(self, margins: np.ndarray, labels: np.ndarray) -> "Ensemble":
+        """The ensemble with its slope and intercept fitted to the margins of held-out examples (Platt 1999)."""
+        design = np.stack([margins, np.ones(len(labels))], axis=1)
         positives, negatives = labels.sum(), len(labels) - labels.sum()
         targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
         line = np.zeros(2)
@@ -60,17 +60,17 @@ class Ensemble:
             line += np.linalg.solve(curvature, design.T @ (targets - chances))
         return Ensemble(self.trees, *line.tolist())
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.slope * self._margins(features) + self.intercept)
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        return sum(tree.apply(features) for tree in self.trees)
+
+    def probabilities(self, margins: np.ndarray) -> np.ndarray:
+        return _sigmoid(self.slope * margins + self.intercept)
 
     def sql(self, features: str) -> str:
         """The probability, given the SQL of an array of features."""
         margin = " + ".join(tree.sql(features) for tree in self.trees)
         return f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D)))"
 
-    def _margins(self, features: np.ndarray) -> np.ndarray:
-        return sum(tree.apply(features) for tree in self.trees)
-
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

@@ -1,7 +1,7 @@
 """Finding and redacting personal data, in Spark SQL functions only.
 
 Generous patterns propose spans, which may overlap. Boosted trees judge each by its format and its
-context, and a threshold per kind, set on held-out examples, selects the redactions. Spans that pass
+context, and a threshold per kind, set on held-out formats, selects the redactions. Spans that pass
 a strict rule, such as a card's check digit, are redacted whatever the trees say. The trees are
 compiled into an expression, so a text is scanned in place and nothing is shuffled.
 """
@@ -17,6 +17,9 @@ from marketloom.llm.corpus import texts
 from marketloom.llm.spans import let, reach_before, replace_spans, running
 
 _CONTEXT = 32
+_FOLDS = 5
+# A threshold that no probability reaches.
+_NEVER = 2.0
 _MARK = "\x01"
 # Every pattern needs one of these characters, so most prose is settled by a single search.
 _TELLTALE = r"[0-9@:(\[]"
@@ -58,6 +61,16 @@ _PERSONAL_CUES = "call|phone|tel|fax|mobile|cell|ssn|social|card|account|iban|co
 _SECRET_CUES = "key|token|secret|passw|bearer|auth|credential"
 _HARMLESS_CUES = "order|invoice|isbn|serial|version|build|commit|sha|md5|checksum|total|page|ref|ticket"
 
+# The usual shapes of dates, runs of years, decimals, grouped thousands and ISBNs.
+_DATES_AND_FIGURES = (
+    "(19|20)[0-9]{2}[.-][01]?[0-9][.-][0-3]?[0-9]( [0-9]{1,2})?",
+    "[0-3]?[0-9][.-][0-3]?[0-9][.-](19|20)[0-9]{2}",
+    "(1[5-9]|20)[0-9]{2}([ -](1[5-9]|20)[0-9]{2})++",
+    "[0-9]++[.][0-9]++",
+    "[0-9]{1,3}([ .][0-9]{3})++",
+    "97[89](-[0-9]++){4}",
+)
+
 _COUNTED = {
     "digits": "[0-9]", "upper": "[A-Z]", "lower": "[a-z]", "dashes": "-", "dots": "[.]", "spaces": " ", "colons": ":"
 }
@@ -69,6 +82,16 @@ FEATURES = {
     "first_group": "length(regexp_extract(c.value, '[0-9A-Za-z]+', 0))",
     "last_group": "length(regexp_extract(reverse(c.value), '[0-9A-Za-z]+', 0))",
     "switches": "regexp_count(c.value, '[0-9][A-Za-z]|[a-z][A-Z]')",
+    # Random strings have long unbroken groups, change between kinds of character often, and spell no words.
+    "longest_group": "array_max(transform(split(c.value, '[^0-9A-Za-z]'), part -> length(part)))",
+    "switch_share": "regexp_count(c.value, '[0-9][A-Za-z]|[a-z][A-Z]') / length(c.value)",
+    "word_share": "1 - length(regexp_replace(c.value, '[A-Z]?[a-z]{3,}+', '')) / length(c.value)",
+    "vowel_share": "regexp_count(c.value, '(?i)[aeiou]') / greatest(regexp_count(c.value, '[A-Za-z]'), 1)",
+    "shortest_group": "array_min(transform(regexp_extract_all(c.value, '[0-9A-Za-z]+', 0), part -> length(part)))",
+    "group_widths": "size(array_distinct(transform(split(c.value, '[^0-9A-Za-z]+'), part -> length(part))))",
+    "like_date_or_figure": f"c.value RLIKE '^({'|'.join(_DATES_AND_FIGURES)})$'",
+    "like_hardware_address": "contains(c.value, '::') OR regexp_count(c.value, ':') IN (5, 7)",
+    "leading_zero": "startswith(c.value, '0')",
     "bracketed": "startswith(c.value, '(')",
     "hexadecimal": "c.value RLIKE '^[0-9a-fA-F-]++$'",
     "has_year": "c.value RLIKE '(?<![0-9])(19|20)[0-9]{2}(?![0-9])'",
@@ -76,6 +99,8 @@ FEATURES = {
     "secret_cue": f"c.before RLIKE '(?i){_SECRET_CUES}'",
     "harmless_cue": f"c.before RLIKE '(?i)(?<![a-z])({_HARMLESS_CUES})(?![a-z])'",
     "assigned": "c.before RLIKE '[=:] ?.?$'",
+    "after_dotted_name": "c.before RLIKE '[A-Za-z0-9][.]$'",
+    "before_extension_or_call": "c.after RLIKE '^([.][a-z]|[(])'",
     "has_unit": "c.after RLIKE '(?i)^ ?(%|usd|eur|km|kg|bytes|people)'",
 }
 
@@ -89,17 +114,21 @@ class SpanModel:
 
 
 def fit_span_model(
-    examples: DataFrame, precision: float = 0.98, max_candidates: int = 50_000, trees: int = 30, depth: int = 4
+    examples: DataFrame, miss_cost: float = 1.0, max_candidates: int = 50_000, trees: int = 30, depth: int = 4
 ) -> SpanModel:
     """Learn from rows with a `text` and the `spans` (start, end) of all personal data in it.
 
-    At most `max_candidates` proposed spans are used, chosen by hash. Two thirds of them grow the trees.
-    The others calibrate the probabilities, and set each kind's threshold as low as `precision` allows,
-    but not below even odds. A kind without such examples is never redacted.
+    At most `max_candidates` proposed spans are used, chosen by hash. Real text holds formats that no
+    example has, so each span is also scored by trees that never saw its row's `format`, or its text if
+    there is no such column. Those scores calibrate the probabilities, and set each kind's threshold, from
+    even odds upwards, where its errors cost least; a miss costs as much as `miss_cost` needless
+    redactions. A kind without personal examples is never redacted.
     """
-    proposed = examples.select("text", "spans", F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("c"))
+    group = F.col("format" if "format" in examples.columns else "text").alias("format")
+    proposed = examples.select("text", "spans", group, F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("c"))
     rows = proposed.where(~F.col("c.kind").isin(*RULED_KINDS)).selectExpr(
         "xxhash64(text, c) AS draw",
+        f"pmod(xxhash64(format), {_FOLDS}) AS fold",
         "c.kind",
         f"{_features()} AS features",
         "coalesce(exists(spans, s -> s.start = c.start AND s.end = c.end), false) AS label",
@@ -107,11 +136,13 @@ def fit_span_model(
     sample = rows.orderBy("draw").limit(max_candidates).collect()
     features = np.array([row.features for row in sample], float).reshape(-1, len(FEATURES))
     kinds, labels = np.array([row.kind for row in sample], str), np.array([row.label for row in sample], bool)
-    held = np.array([row.draw % 3 == 0 for row in sample], bool)
-    ensemble = Ensemble.fit(features[~held], labels[~held], trees, depth).calibrated(features[held], labels[held])
-    chances = ensemble.probabilities(features)
-    judged = {kind: held & (kinds == kind) for kind in KINDS if kind not in RULED_KINDS}
-    return SpanModel(ensemble, {kind: _threshold(chances[own], labels[own], precision) for kind, own in judged.items()})
+    folds, margins = np.array([row.fold for row in sample], int), np.zeros(len(sample))
+    for held in (folds == fold for fold in range(_FOLDS)):
+        margins[held] = Ensemble.fit(features[~held], labels[~held], trees, depth).margins(features[held])
+    ensemble = Ensemble.fit(features, labels, trees, depth).calibrated(margins, labels)
+    chances = ensemble.probabilities(margins)
+    judged = {kind: kinds == kind for kind in KINDS if kind not in RULED_KINDS}
+    return SpanModel(ensemble, {kind: _threshold(chances[own], labels[own], miss_cost) for kind, own in judged.items()})
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -184,9 +215,11 @@ def _outermost(spans: Column) -> Column:
     return let(F.sort_array(keyed)["span"], uncovered)
 
 
-def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    for limit in (0.5, *np.unique(chances[chances > 0.5]).tolist()):
-        accepted = labels[chances >= limit]
-        if len(accepted) and accepted.mean() >= precision:
-            return limit
-    return 2.0
+def _threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
+    """The lowest of the cheapest limits. Only one just above a harmless span's chance can beat even odds."""
+    if not labels.any():
+        return _NEVER
+    personal, harmless = np.sort(chances[labels]), np.sort(chances[~labels])
+    limits = np.append(0.5, np.nextafter(harmless[harmless >= 0.5], _NEVER))
+    costs = miss_cost * personal.searchsorted(limits) + len(harmless) - harmless.searchsorted(limits)
+    return float(limits[costs.argmin()])

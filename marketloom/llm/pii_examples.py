@@ -1,17 +1,32 @@
 """Invented, annotated sentences to train the personal-data trees on when no real annotations are at hand."""
 
+from collections.abc import Iterable
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# In a format, each of these characters stands for a random one of its alphabet.
+# Words of which names in code, paths and addresses are made.
+_WORDS = (
+    "account", "adapter", "api", "archive", "assets", "backup", "bin", "blog", "buffer", "cache", "client", "cluster",
+    "config", "content", "core", "data", "debug", "default", "dev", "docs", "download", "engine", "event", "export",
+    "filter", "final", "get", "guide", "handler", "home", "http", "image", "index", "lib", "list", "local", "log",
+    "manager", "max", "model", "module", "network", "news", "node", "object", "output", "parser", "plugin", "product",
+    "reader", "release", "report", "request", "script", "server", "service", "shared", "source", "src", "static",
+    "stream", "string", "system", "test", "thread", "to", "update", "user", "util", "value", "window", "writer",
+)
+# In a format, each of these characters stands for a random entry of its alphabet.
 _ALPHABETS = {
     "#": digits,
     "%": "0123456789abcdef",
     "^": ascii_uppercase + digits,
     "*": ascii_letters + digits,
+    "$": ascii_letters + digits + "+/",
+    "!": ascii_letters + digits + "-_",
     "~": ascii_lowercase,
+    "<": _WORDS,
+    ">": tuple(word.capitalize() for word in _WORDS),
+    "|": tuple(word.upper() for word in _WORDS),
 }
 
 _ANYWHERE = ("~~~~ ~~ ~~~~~~ {} ~~~ ~~~~", "~~~~~ ~~~~, {}. ~~~~", "{} ~~ ~~~~~", "~~~ ~~~~~~~: {}", '~~~~ = "{}" ~~')
@@ -21,25 +36,58 @@ _BY_SECRET = ('token = "{}" ~~', "API_KEY={}", "password: {}", "Authorization: B
 _BY_TRADE = ("order {} ~~~~", "Invoice no. {}", "serial: {}", "ticket {}.", "ref {} ~~", "build {}", "ISBN {}")
 _BY_CHECKSUM = ("commit {} ~~~", "sha256: {}", 'checksum = "{}"', "md5 {}", "version {}")
 _BY_UNIT = ("~~~ {} USD", "{} people", "total {}", "~~~~~ {} bytes")
-
-_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "(0###) ######")
-_ACCOUNTS = ("###-##-####", "#### ###### #####", "#### #### #### ####", "####-####-####-####")
+_IN_CODE = ("new {}(<)", "import <.<.{};", "class {} extends >", "< = {}()", "install {} ~~~", "the key class is {}")
+_IN_ADDRESS = ("https://www.<.{} ~~", "see http://<.<.{}.html", "<.{}?<=#", "(https://auth.<.{})", "key: www.<.{}")
+_IN_QUERY = ("https://<.com/<?token={}", "<.org/?api_key={}&<=#")
+_AS_FILE = ("open {}.~~~ ~~", "{}.tar.gz", "cd {}", "the key is in {}.pem", "password file: {}")
+
+_PHONES = (
+    "(###) ###-####", "(###)###-####", "(0#) #### ####", "###-###-####", "###.###.####", "### ### ####",
+    "1-###-###-####", "0## #### ####", "0### ### ####", "0##-####-####", "0# ## ## ## ##", "0#.##.##.##.##",
+    "0## ### ## ##", "(0###) ######",
+)
+_ACCOUNTS = (
+    "###-##-####", "### ## ####", "#### ###### #####", "####-######-#####", "#### #### #### ####", "####-####-####-####"
+)
 _BARE_NUMBERS = ("#" * 7, "#" * 9, "#" * 10, "#" * 11, "#" * 13, "#" * 15, "#" * 16, "###-####", "#### ######")
 _DATES = ("20##-0#-1#", "1#.0#.20##", "19##-20##", "19## 19## 20##", "0#-2#-19##", "20##-1#-0# 1#")
 _FIGURES = (
     "#.######", "##.#####", "# ### ###", "##.###.###", "978-#-###-#####-#", "#.##.####", "## ## ### #", "######.##"
 )
 _TABLES = tuple(" ".join(["#" * width] * cells) for width, cells in ((1, 7), (1, 10), (1, 19), (2, 6), (2, 9), (3, 6)))
-_KEYS = ("AKIA" + "^" * 16, "^" * 24, "~~~_" + "*" * 36, "~~-" + "*" * 48, "*" * 24, "*" * 40)
+_KEYS = (
+    "AKIA" + "^" * 16, "^" * 20, "^" * 24, "^" * 32, "~~~_" + "*" * 36, "~~-" + "*" * 48, "~~_<_" + "*" * 24, "*" * 16,
+    "*" * 20, "*" * 24, "*" * 32, "*" * 40, "$" * 28, "$" * 40, "$" * 64, "!" * 22, "!" * 39, "!" * 60,
+    "~~~~-############-" + "*" * 24, "~~~~~-" + "!" * 20,
+)
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
 _NAMES = (
     "~~~~~~-~~~~-~~~~~-20##", "~~~/~~~~~~/~~~~~#", "~~~~~~~_~~~~~~_v#", "~~~~~~~~~~~~~~~~##", "IMG_20######_######"
 )
+_IDENTIFIERS = (
+    ">##>>>", ">>#>>", "<>>>##", "<#<>>>", ">>>V#", "|#>>>", "<|###>>", ">>>>>#", "|_|_|_##", "|_|###_|_|",
+    "<_<##_<_<", "<_<_<_v#", "__<_<##_<__", "|_~~~_###_|_|###",
+)
+_PACKAGES = (
+    "~##_##-<-<-~~~", "~~~~##-<-<-~~~-##", "<#-<-<-dev", "lib<#-<-~~~##", "<-<-##~-<-v#", "<-cp###-cp###-<_#_##",
+    "~~-<-#-<-<-0#", "<-20##-0#-1#-<", "<-<_20######_<", ">-#-##B->", "<-<-<-<-<-<-20##",
+)
+_PATHS = (
+    "/</</<#/<-<", "</</v#/</######", "/</</20##/0#/1#/<-<", "</>/>>#/<_<", "/</</~##_##-<-~~~/<", "</<-#/</|",
+    "/</>/>/IMG_####", "</</</</>##>",
+)
+_ADDRESSES = (
+    "com/</20##/0#/<-<-<", "org/</>_>_19##", "net/</v#/</#####", "io/</<#/</</|", "com/<-<-</########", "org/#/</<_<",
+    "edu/</~~###/<0#", "com/>/>>/</####",
+)
 _MAILBOXES = (
     "~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~", "~~~~~~##[at]~~~~[dot]~~~", "~~~~ (AT) ~~~~~ (DOT) ~~"
 )
-_DEVICES = ("%%:%%:%%:%%:%%:%%", "2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%%:%%%")
-_TIMES = ("1#:##:##", "#:##:##", "#:#:#", "0#:##:##:###")
+_DEVICES = (
+    "%%:%%:%%:%%:%%:%%", "0#:#A:C#:##:#F:E#", "2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%",
+    "fe80::%%%%:%%%%:%%%", "fd%%:%%%%:%%%%:#::#", "2a0%:%%%:%:%%%%::%%%%", "00:%%:%%:%%:%%:%%",
+)
+_TIMES = ("1#:##:##", "#:##:##", "#:#:#", "0#:##:##:###", "##:#:#:#", "20##:0#:1#", "###:##:##", "20##:1#:##:##")
 
 # Formats, the sentences they stand in, and whether they are personal there.
 _CASES = (
@@ -50,17 +98,22 @@ _CASES = (
     (_PHONES + _ACCOUNTS, _BY_TRADE, False),
     (_DATES, _BY_TRADE + _BY_PHONE + _ANYWHERE, False),
     (_FIGURES + _TABLES, _BY_UNIT + _ANYWHERE, False),
-    (_KEYS, _BY_SECRET + _ANYWHERE, True),
-    (_DIGESTS, _BY_SECRET, True),
+    (_KEYS, _BY_SECRET + _IN_QUERY, True),
+    (_KEYS, _ANYWHERE, True),
+    (_DIGESTS, _BY_SECRET + _IN_QUERY, True),
     (_DIGESTS, _BY_CHECKSUM + _ANYWHERE, False),
     (_NAMES, _BY_CHECKSUM + _ANYWHERE, False),
+    (_IDENTIFIERS, _IN_CODE + _ANYWHERE, False),
+    (_PACKAGES, _IN_CODE + _AS_FILE + _ANYWHERE, False),
+    (_PATHS, _AS_FILE + _ANYWHERE, False),
+    (_ADDRESSES, _IN_ADDRESS, False),
     (_MAILBOXES + _DEVICES, _ANYWHERE, True),
     (_TIMES, _BY_PHONE + _ANYWHERE, False),
 )
 
 
-def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """`count` rows of a `text` with one random value in it, and its `spans`: that value's if it is personal."""
+def invented_examples(spark: SparkSession, count: int = 9000, seed: int = 0) -> DataFrame:
+    """`count` rows of a `text` with a random value of some `format`, and its `spans`: the value's, if personal."""
 
     def case(formats: tuple[str, ...], sentences: tuple[str, ...], personal: bool) -> Column:
         fields = {"format": _pick(formats, seed, 1), "sentence": _pick(sentences, seed, 2), "personal": F.lit(personal)}
@@ -69,18 +122,24 @@ def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
     cases = F.array(*(case(*options) for options in _CASES))
     drawn = spark.range(count).select("id", F.inline(F.slice(cases, _draw(len(_CASES), F.lit(seed)) + 1, 1)))
 
-    def filled(character: Column, position: Column) -> Column:
-        alphabets = F.create_map(*(F.lit(part) for entry in _ALPHABETS.items() for part in entry))
-        alphabet = F.coalesce(F.try_element_at(alphabets, character), character)
-        return alphabet.substr(_draw(F.length(alphabet), F.lit(seed), F.lit(3), position) + 1, F.lit(1))
-
-    template = F.replace("sentence", F.lit("{}"), "format")
-    start = F.instr("sentence", "{}") - 1
-    span = F.struct(start.alias("start"), (start + F.length("format")).alias("end"))
-    return drawn.select(
-        F.array_join(F.transform(F.split(template, ""), filled), "").alias("text"),
-        F.when(F.col("personal"), F.array(span)).otherwise(F.array()).alias("spans"),
+    alphabets = F.create_map(*(part for key, entries in _ALPHABETS.items() for part in (F.lit(key), _array(entries))))
+
+    def filled(template: Column, salt: int) -> Column:
+        def entry(character: Column, position: Column) -> Column:
+            alphabet = F.coalesce(F.try_element_at(alphabets, character), F.array(character))
+            return alphabet[_draw(F.size(alphabet), F.lit(seed), F.lit(salt), position)]
+
+        return F.array_join(F.transform(F.split(template, ""), entry), "")
+
+    parts = drawn.select(
+        "format",
+        "personal",
+        filled(F.substring_index("sentence", "{}", 1), 3).alias("before"),
+        filled(F.col("format"), 4).alias("value"),
+        filled(F.substring_index("sentence", "{}", -1), 5).alias("after"),
     )
+    spans = "if(personal, array(struct(length(before) AS start, length(before) + length(value) AS end)), array())"
+    return parts.selectExpr("concat(before, value, after) AS text", f"{spans} AS spans", "format")
 
 
 def _draw(choices: Column | int, *salts: Column) -> Column:
@@ -89,4 +148,8 @@ def _draw(choices: Column | int, *salts: Column) -> Column:
 
 
 def _pick(options: tuple[str, ...], *salts: int) -> Column:
-    return F.split(F.lit("\n".join(options)), "\n")[_draw(len(options), *map(F.lit, salts))]
+    return _array(options)[_draw(len(options), *map(F.lit, salts))]
+
+
+def _array(entries: Iterable[str]) -> Column:
+    return F.split(F.lit("\n".join(entries)), "\n")

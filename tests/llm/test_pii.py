@@ -11,6 +11,7 @@ import pytest
 from marketloom.llm import queries
 from marketloom.llm.pii import find_personal_data, fit_span_model
 from marketloom.llm.pii_examples import invented_examples
+from marketloom.sources.scratch import materialize
 from tests.comparing import rows
 from tests.llm.prose import prose
 
@@ -82,6 +83,42 @@ def test_the_trees_are_right_on_examples_they_have_not_seen(spark, model):
     assert hits > 0.97 * (hits + outcomes.count((False, True)))
 
 
+def test_the_trees_are_mostly_right_on_formats_they_have_not_seen(spark):
+    taught, asked = materialize(invented_examples(spark)), materialize(invented_examples(spark, 4000, seed=1))
+    outcomes = []
+    for quarter in range(4):
+        held_out = f"crc32(format) % 4 = {quarter}"
+        unseen = asked.where(held_out).selectExpr("size(spans) AS doc_id", "text")
+        found = find_personal_data(unseen, fit_span_model(taught.where(f"NOT {held_out}")))
+        outcomes += rows(found.selectExpr("doc_id = 1", "size(spans) > 0"))
+    hits = outcomes.count((True, True))
+    assert hits > 0.8 * (hits + outcomes.count((True, False))) > 1000
+    assert hits > 0.9 * (hits + outcomes.count((False, True)))
+
+
+def test_addresses_paths_and_identifiers_stay_while_keys_and_numbers_go(corpus, model):
+    harmless = [
+        "see https://example.org/questions/11227809/why-is-sorting-faster",
+        "built with x86_64-linux-gnu-gcc-12",
+        "uses Base64EncoderFactoryImpl here",
+        "cipher TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 was chosen",
+        "copy it to /opt/python3/site-packages/numpy",
+        "call convertUtf8ToUtf16String first",
+        "the ISO-8859-1-encoded-files are old",
+        "photo DSC_20190704_183022_HDR.jpg",
+        "pi is 3.14159265 and the population 12 345 678",
+    ]
+    redactions = {
+        "my key is q7Xp2LmZ9vRt4KbW8nYc3HdF6s": "my key is [secret]",
+        "pasted R8tK2mQx7LpZ4vNc9WbY3hFd6JsG1aEu5o by mistake": "pasted [secret] by mistake",
+        "https://example.org/a?token=Qm4Tx7Lp2Vb8Nc5Rd1Kf6Hg3": "https://example.org/a?token=[secret]",
+        "mobile 0151 2345678": "mobile [number]",
+        "adapter 3C:5A:B4:01:9E:7F": "adapter [device]",
+    } | {text: text for text in harmless}
+    found = find_personal_data(corpus(list(enumerate(redactions))), model)
+    assert rows(found, "doc_id", "redacted") == list(enumerate(redactions.values()))
+
+
 def test_context_decides_what_is_redacted_and_odd_rows_come_through(corpus, model):
     digest, long = "9f2c4e6a8b0d1f3e5a7c9b1d2f4a6c8e0b2d4f61", prose(200_000, 1)
     untouched = [
