@@ -4,6 +4,9 @@ Texts are never shuffled: a turn travels as 128 bits of its SHA-256 and its size
 range-sorted by those and cut into shards of bounded size, so a frequent opening spans many shards.
 Each shard numbers its distinct turns and builds a ternary search tree. Only the nodes on a shard's
 first and last conversation can occur in another, and only those are merged afterwards.
+
+Long conversations enter as several `stretches`, each below a node for its stem. Those small tries are
+measured first, so that every stretch can bring along the leaves and savings that lie beyond its end.
 """
 
 import hashlib
@@ -19,18 +22,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
+from marketloom.llm.stretches import TURN, cut_into_stretches, with_later_sums
 from marketloom.llm.ternary_tree import ROOT, TernaryTree
 from marketloom.llm.text import bounds_of, slices
 from marketloom.operators.lookups import Lookup, with_group_range
 from marketloom.sources.scratch import materialize
 
-_TURN = np.dtype([("digest", "S16"), ("tokens", ">u4")])
 _TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 # A node as one shard sees it. Boundary nodes have a `prefix` that names them, and their children have it as `anchor`.
 _PIECE = (
-    "shard long, prefix binary, anchor binary, conv_id long, depth long, parent_conv_id long, tokens long, "
-    f"{', '.join(f'{name} long' for name in _TOTALS)}, ends array<long>"
+    "shard long, prefix binary, anchor binary, conv_id long, stretch long, level long, parent_conv_id long, "
+    f"tokens long, {', '.join(f'{name} long' for name in _TOTALS)}, ends array<long>"
 )
+# The `level` of the stems. Turns lie below it, and above it is one node that only holds the stems together.
+_STEM = 1
 
 
 class PrefixTrie(NamedTuple):
@@ -46,7 +51,11 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, roster: DataFrame | None = None, tokens: Column | None = None, shard_bytes: int = 4 << 20
+    turns: DataFrame,
+    roster: DataFrame | None = None,
+    tokens: Column | None = None,
+    shard_bytes: int = 4 << 20,
+    stretch_turns: int = 512,
 ) -> PrefixTrie:
     """The trie of `turns`, which has an integer `conv_id`, a `turn` to order by, a `role` and a `text`.
 
@@ -56,10 +65,51 @@ def build_prefix_trie(
     Null roles and texts are empty, texts of any length count whole, and rows without an id are ignored.
     A null `turn` comes first. Repeated rows are repeated turns, and turns that tie are ordered by their
     digest, alike in all conversations. Other columns are ignored. An empty table has no node, not even
-    a root. One conversation is one record, of 20 bytes a turn.
+    a root. Conversations of any length count whole; no record holds more than `stretch_turns` of one.
     """
-    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _paths(turns, roster, tokens).repartitionByRange(tasks, "path", "conv_id")
+    if stretch_turns < 1:
+        raise ValueError("a stretch must hold at least one turn")
+    whole, parts = cut_into_stretches(turns, roster, tokens, stretch_turns)
+    stretches = _with_nothing_beyond(whole)
+    if parts is not None:
+        stretches = stretches.unionByName(_with_totals_beyond(parts, shard_bytes))
+    depth = F.col("stretch") * stretch_turns + F.col("level") - _STEM
+    nodes, endings = (rows.withColumn("depth", depth) for rows in _grow(stretches, shard_bytes))
+
+    # The last node of a full stretch is also the next stem. One knows its parent, the other what follows.
+    last = _STEM + stretch_turns
+    joints = aggregate(
+        nodes.where(F.col("level").isin(_STEM, last)),
+        ["conv_id", "depth"],
+        parent_conv_id=f"max(if(level = {last}, parent_conv_id, NULL))",
+        **{name: f"max({name})" for name in _TOTALS},
+        ends_sha256="min_by(ends_sha256, level)",
+    )
+    return PrefixTrie(
+        nodes.where(f"level > {_STEM} AND level < {last}").select(joints.columns).union(joints),
+        endings.where(f"level < {last}").select(F.explode("ends").alias("member"), "conv_id", "depth"),
+    )
+
+
+def _with_nothing_beyond(stretches: DataFrame) -> DataFrame:
+    return stretches.selectExpr("*", "0L AS leaves_beyond", "0L AS saved_beyond")
+
+
+def _with_totals_beyond(parts: DataFrame, shard_bytes: int) -> DataFrame:
+    """What the trie below a stem adds to all nodes above it is brought to them by the stem's smallest member."""
+    nodes, _ = _grow(_with_nothing_beyond(parts.where("stretch > 0")), shard_bytes)
+    stems = nodes.where(F.col("level") == _STEM).select("conv_id", "stretch", "n_leaves", "saved_tokens")
+    return with_later_sums(
+        parts.join(stems, ["conv_id", "stretch"], "left"),
+        leaves_beyond="coalesce(n_leaves - 1, 0)",
+        saved_beyond="coalesce(saved_tokens, 0)",
+    )
+
+
+def _grow(stretches: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the paths' trie by conv_id, stretch and level, and lists of the ids whose paths end at them."""
+    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stretches.repartitionByRange(tasks, "path", "conv_id")
     ordered = ranged.sortWithinPartitions("path", "conv_id").withColumn("range", F.spark_partition_id())
     pieces = materialize(ordered.mapInArrow(partial(_build_shards, shard_bytes), _PIECE))
     inner, boundary = pieces.where("prefix IS NULL"), pieces.where("prefix IS NOT NULL")
@@ -69,43 +119,40 @@ def build_prefix_trie(
     nodes = inner.withColumn("ends_sha256", F.sha2(_listed("ends"), 256)).select(merged.columns).union(merged)
     anchored = nodes.where("anchor IS NOT NULL").drop("parent_conv_id")
     linked = nodes.where("anchor IS NULL").unionByName(names.named("anchor", "parent_conv_id").join_skewed(anchored))
-    renamed = names.join_skewed(boundary.where("size(ends) > 0").drop("conv_id"))
-    return PrefixTrie(
-        linked.select("conv_id", "depth", "parent_conv_id", *_TOTALS, "ends_sha256"),
-        inner.unionByName(renamed).select(F.explode("ends").alias("member"), "conv_id", "depth"),
-    )
-
-
-def _paths(turns: DataFrame, roster: DataFrame | None, tokens: Column | None) -> DataFrame:
-    """Per conversation its turns as `_TURN` records in one `path`; paths sort as their sequences of turns do."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256).substr(1, 32)
-    size = F.lpad(F.hex(F.octet_length(text) if tokens is None else F.zeroifnull(tokens)), 8, "0")
-    steps = turns.select(conv_id, F.struct("turn", F.unhex(F.concat(digest, size)).alias("record")).alias("step"))
-    if roster is not None:
-        steps = steps.unionByName(roster.select(conv_id), allowMissingColumns=True)
-    path = "unhex(array_join(transform(sort_array(collect_list(step)), step -> hex(step.record)), ''))"
-    return aggregate(steps.where("conv_id IS NOT NULL"), ["conv_id"], path=path)
+    return linked, inner.unionByName(names.join_skewed(boundary.where("size(ends) > 0").drop("conv_id")))
 
 
 def _build_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shards = (batch[rows] for batch in batches for rows in slices(batch["path"], shard_bytes))
     for number, shard in enumerate(shards):
-        columns = _shard_nodes(shard["path"].to_pylist(), shard["conv_id"].to_numpy())
-        place = np.full(len(columns["depth"]), shard["range"][0].as_py() << 32 | number)
+        columns = _shard_nodes(shard)
+        place = np.full(len(columns["level"]), shard["range"][0].as_py() << 32 | number)
         yield pa.record_batch({"shard": place} | columns)
 
 
-def _shard_nodes(paths: list[bytes], conv_ids: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """The columns of `_PIECE`, but the first, for some consecutive conversations."""
-    dictionary, turn_ids = np.unique(np.frombuffer(b"".join(paths), f"S{_TURN.itemsize}"), return_inverse=True)
-    bounds, turn_ids = bounds_of([len(path) // _TURN.itemsize for path in paths]).tolist(), turn_ids.tolist()
+def _shard_nodes(shard: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+    """The columns of `_PIECE`, but the first, for some consecutive stretches."""
+    paths, conv_ids = shard["path"].to_pylist(), shard["conv_id"].to_numpy()
+    dictionary, turn_ids = np.unique(np.frombuffer(b"".join(paths), f"S{TURN.itemsize}"), return_inverse=True)
+    bounds, turn_ids = bounds_of([len(path) // TURN.itemsize for path in paths]).tolist(), turn_ids.tolist()
     tree = TernaryTree([turn_ids[low:high] for low, high in pairwise(bounds)])
-    tokens = np.append(dictionary.view(_TURN)["tokens"], 0)[tree.symbol]
-    end_counts, smallest = np.bincount(tree.ends, minlength=len(tree)), np.full(len(tree), conv_ids.max())
-    np.minimum.at(smallest, tree.ends, conv_ids)
-    parents, depths, smallest, *totals = _accumulate(tree, tokens.tolist(), end_counts.tolist(), smallest.tolist())
+    tokens = np.append(dictionary.view(TURN)["tokens"], 0)[tree.symbol]
+
+    def at_ends(combine: np.ufunc, column: str, start: int = 0) -> list[int]:
+        values = np.full(len(tree), start)
+        combine.at(values, tree.ends, shard[column].to_numpy())
+        return values.tolist()
+
+    end_counts = np.bincount(tree.ends, minlength=len(tree))
+    parents, levels, stretches, smallest, *totals = _accumulate(
+        tree,
+        tokens.tolist(),
+        stretches=at_ends(np.maximum, "stretch"),
+        smallest=at_ends(np.minimum, "conv_id", conv_ids.max()),
+        members=end_counts.tolist(),
+        leaves=at_ends(np.add, "leaves_beyond"),
+        saved=at_ends(np.add, "saved_beyond"),
+    )
 
     prefixes = [None] * len(tree)
     for path, node in ((paths[0], tree.ends[0]), (paths[-1], tree.ends[-1])):
@@ -115,39 +162,47 @@ def _shard_nodes(paths: list[bytes], conv_ids: np.ndarray) -> dict[str, np.ndarr
     ending = conv_ids[np.argsort(tree.ends, kind="stable")]
     return {
         "prefix": prefixes,
-        "anchor": prefixes.take(pa.array(parents, mask=depths == 0)),
+        "anchor": prefixes.take(pa.array(parents, mask=levels == 0)),
         "conv_id": smallest,
-        "depth": depths,
-        "parent_conv_id": pa.array(smallest[parents], mask=depths == 0),
+        "stretch": stretches,
+        "level": levels,
+        "parent_conv_id": pa.array(smallest[parents], mask=levels == 0),
         "tokens": tokens,
         **dict(zip(_TOTALS, totals)),
         "ends": pa.ListArray.from_arrays(bounds_of(end_counts).astype(np.int32), ending),
     }
 
 
-def _accumulate(tree: TernaryTree, tokens: list[int], members: list[int], smallest: list[int]) -> np.ndarray:
-    """From what ends at each node to rows of its parent, depth, smallest member and `_TOTALS`, without recursion."""
-    parents, depths, children, leaves, saved = ([0] * len(tree) for _ in range(5))
+def _accumulate(
+    tree: TernaryTree,
+    tokens: list[int],
+    stretches: list[int],
+    smallest: list[int],
+    members: list[int],
+    leaves: list[int],
+    saved: list[int],
+) -> np.ndarray:
+    """From what ends at each node to rows of its parent, level, stretch, smallest member and `_TOTALS`, iteratively."""
+    parents, levels, children = ([0] * len(tree) for _ in range(3))
     downwards = list(tree.walk())
     for node, parent in downwards:
-        parents[node], depths[node] = parent, depths[parent] + 1
+        parents[node], levels[node] = parent, levels[parent] + 1
     for node, parent in reversed(downwards):
-        leaves[node] = leaves[node] or 1
+        leaves[node] += not children[node]
         saved[node] += (members[node] - 1) * tokens[node]
         members[parent] += members[node]
         children[parent] += 1
         leaves[parent] += leaves[node]
         saved[parent] += saved[node]
-        smallest[parent] = min(smallest[parent], smallest[node])
-    leaves[ROOT] = leaves[ROOT] or 1
-    return np.array([parents, depths, smallest, members, children, leaves, saved], np.int64)
+        stretches[parent], smallest[parent] = stretches[node], min(smallest[parent], smallest[node])
+    return np.array([parents, levels, stretches, smallest, members, children, leaves, saved], np.int64)
 
 
 def _prefix_digests(path: bytes) -> list[bytes]:
     """A digest of each prefix of the path, from the empty one on."""
     digests = [bytes(16)]
-    for start in range(0, len(path), _TURN.itemsize):
-        digests.append(hashlib.sha256(digests[-1] + path[start : start + _TURN.itemsize]).digest()[:16])
+    for start in range(0, len(path), TURN.itemsize):
+        digests.append(hashlib.sha256(digests[-1] + path[start : start + TURN.itemsize]).digest()[:16])
     return digests
 
 
@@ -159,7 +214,7 @@ def _merge(boundary: DataFrame) -> DataFrame:
     """
     spanned = with_group_range(boundary.drop("ends"), "prefix", "shard")
     resumes, continues = F.col("least") < F.col("shard"), F.col("shard") < F.col("greatest")
-    below = Window.partitionBy("shard").orderBy(F.desc("depth"))
+    below = Window.partitionBy("shard").orderBy(F.desc("level"))
 
     def along(path: Column, amount: Column | int) -> Column:
         return F.when(path, F.sum(F.when(path, amount)).over(below)).otherwise(0)
@@ -169,9 +224,9 @@ def _merge(boundary: DataFrame) -> DataFrame:
         "n_children": F.col("n_children") - (along(resumes, 1) > 1).cast("long"),
         "n_leaves": F.col("n_leaves") - along(continues, (F.col("n_children") == 0).cast("long")),
     }
-    least = {name: f"min({name})" for name in ("conv_id", "parent_conv_id")}
+    least = {name: f"min({name})" for name in ("conv_id", "stretch", "parent_conv_id")}
     sums = {name: f"sum({name})" for name in _TOTALS}
-    merged = aggregate(spanned.withColumns(corrections), ["prefix", "anchor", "depth"], **least, **sums)
+    merged = aggregate(spanned.withColumns(corrections), ["prefix", "anchor", "level"], **least, **sums)
 
     lists = boundary.where("size(ends) > 0").select("prefix", "shard", _listed("ends").cast("binary").alias("ids"))
     in_order = lists.repartition("prefix").sortWithinPartitions("prefix", "shard")
