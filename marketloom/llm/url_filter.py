@@ -92,8 +92,10 @@ class UrlRules:
         return F.flatten(F.transform(labels, under))
 
     def _distribute(self, file_bytes: int) -> list[str]:
+        """Each file holds one range of the digests, so a probe has to search only one."""
         hashed = self._rules.table.withColumn("digest", self._digest(F.col("rule")))
-        dealt = hashed.withColumn("file", F.pmod("digest", F.lit(self._rules.size // file_bytes + 1))).groupBy("file")
+        share = F.col("digest") / 2.0**self._digest_bits + 0.5
+        dealt = hashed.withColumn("file", F.floor(share * (self._rules.size // file_bytes + 1))).groupBy("file")
         return ship_as_files(dealt.applyInArrow(_sorted_array, "content binary"))
 
     def _by_join(self, urls: DataFrame) -> DataFrame:
@@ -152,8 +154,11 @@ def _hits(arrays: list[pa.RecordBatch], digests: pa.ListArray) -> pa.RecordBatch
     order = np.argsort(sought)
     sought, urls, found = sought[order], urls[order], []
     for rules in arrays:
-        first, stop = (np.searchsorted(rules["digest"].to_numpy(), sought, side) for side in ("left", "right"))
-        found.append(rules.take(ranges(first, stop - first)).append_column("url", pa.array(urls.repeat(stop - first))))
+        stored = rules["digest"].to_numpy()
+        own = slice(sought.searchsorted(stored[0]), sought.searchsorted(stored[-1], "right"))
+        first, stop = (stored.searchsorted(sought[own], side) for side in ("left", "right"))
+        hits = rules.take(ranges(first, stop - first))
+        found.append(hits.append_column("url", pa.array(urls[own].repeat(stop - first))))
     return pa.concat_batches(found)
 
 
