@@ -142,13 +142,13 @@ def measure_accuracy(marked: DataFrame, candidates: DataFrame, lookups: DataFram
 
 
 def measure_recall(cases: DataFrame, candidates: DataFrame) -> DataFrame:
-    """How often a right line comes first, and is shortlisted, in all (filing_id, concept, is_unknown) cases.
+    """How often a right line comes first, and is shortlisted, in all (filing_id, concept, is_unknown, is_new) cases.
 
-    The same figures follow for the cases that are marked as having an unknown word.
+    The same figures follow for the cases that are marked as having an unknown word, and a new wording.
     """
     best_places = aggregate(candidates.where("reviewed = concept"), ["filing_id", "concept"], place="min(place)")
     figures = {}
-    for prefix, chosen in (("", "true"), ("unknown_word_", "is_unknown")):
+    for prefix, chosen in (("", "true"), ("unknown_word_", "is_unknown"), ("new_wording_", "is_new")):
         figures[f"{prefix}cases"] = count = f"count_if({chosen})"
         figures[f"{prefix}first_recall"] = ratio(f"count_if({chosen} AND place = 1)", count)
         figures[f"{prefix}shortlist_recall"] = ratio(f"count_if({chosen} AND place > 0)", count)

@@ -31,12 +31,14 @@ def wording_encoder_fit(
     """Learn a text encoder from the earlier filings' lines, and store a vector for every line text and phrase.
 
     The encoder is saved, and `learnt_encoder` loads it. Its recall on the later hand-marked filings is
-    reported beside that of the word vectors and of letter trigrams.
+    reported beside that of the word vectors and of letter trigrams. Companies mostly repeat themselves,
+    so it is also given for just the wordings that no earlier filing has.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     concepts, held_out = inputs["concepts"], f"filing_date >= DATE '{held_out_since}'"
     lines = materialize(line_matcher(inputs).described_lines(inputs["filings"]).where("line_no IS NOT NULL"))
-    model = WordingModel.fit(lines.where(f"NOT {held_out}"), concepts)
+    taught = lines.where(f"NOT {held_out}")
+    model = WordingModel.fit(taught, concepts)
     model.save(store.table(WORDING_MODEL))
 
     texts = lines.selectExpr("line_text AS text", "line_no").union(concepts.selectExpr("phrase", "NULL"))
@@ -47,7 +49,7 @@ def wording_encoder_fit(
         "letter_trigrams": sentences.sentence_encoder(sentences.letter_trigrams),
     }
     tested = lines.where(held_out).join(marked_filings(inputs["filings"].where(held_out)), "filing_id", "semi")
-    store.report(WORDING_MODEL, _recall_of(encoders, materialize(tested), inputs))
+    store.report(WORDING_MODEL, _recall_of(encoders, materialize(tested), taught, inputs))
     return vectors
 
 
@@ -56,13 +58,21 @@ def learnt_encoder(store: Store) -> Encoder:
     return WordingModel.load(store.table(WORDING_MODEL)).encoder
 
 
-def _recall_of(encoders: dict[str, Encoder], lines: DataFrame, inputs: Inputs) -> list[dict]:
-    """Per encoder its recall on all marked cases, and on those in which a right label has an unknown word."""
-    concepts = inputs["concepts"]
+def _recall_of(encoders: dict[str, Encoder], lines: DataFrame, taught: DataFrame, inputs: Inputs) -> list[dict]:
+    """Per encoder its recall on all marked cases, and on those in which a right label has an unknown word.
+
+    A case is new if no `taught` line has the letters of any of its right labels, whatever their case.
+    """
+    concepts, letters = inputs["concepts"], r"lower(regexp_replace(label, r'\P{L}', '')) AS letters"
+    seen = Lookup.store(taught.selectExpr(letters, "true AS is_seen").distinct())
     right = lines.withColumnRenamed("reviewed", "concept").join(concepts, ["concept", "statement"], "semi")
-    worded = embeddings.with_word_vectors(right.withColumnRenamed("label", "text"), inputs["word_vectors"])
-    cases = aggregate(worded, ["filing_id", "concept"], is_unknown="bool_or(word IS NOT NULL AND vector IS NULL)")
-    cases = materialize(cases)
+    labels = seen.join_skewed(right.selectExpr("filing_id", "concept", "label AS text", letters), "left")
+    worded = embeddings.with_word_vectors(labels, inputs["word_vectors"])
+    kinds = {
+        "is_unknown": "bool_or(word IS NOT NULL AND vector IS NULL)",
+        "is_new": "count(letters) > 0 AND count(is_seen) = 0",
+    }
+    cases = materialize(aggregate(worded, ["filing_id", "concept"], **kinds))
 
     def measure(name: str) -> dict:
         shortlist = LineMatcher(concepts, encoders[name], heading_encoder=encoders["word_vectors"]).rank(lines)

@@ -48,6 +48,7 @@ def test_the_learnt_encoder_beats_the_others_on_later_filings_and_survives_the_r
     assert learnt["cases"] >= 300
     assert learnt["first_recall"] >= max(0.95, *(other["first_recall"] for other in others))
     assert learnt["unknown_word_shortlist_recall"] >= 0.97
+    assert learnt["new_wording_cases"] < learnt["cases"] / 10
 
     encode = wordings.learnt_encoder(store)
     assert rows(encode(vectors.select("text"), "text")) == rows(vectors, "text", "vector")
@@ -76,6 +77,17 @@ def test_later_filings_never_influence_the_encoder(spark, deliver):
     np.testing.assert_allclose([with_later[text] for text in without], list(without.values()), atol=1e-3)
 
 
+def test_only_labels_with_letters_of_their_own_count_as_new_wordings(spark, deliver, store):
+    # The misspelling is made up for the test.
+    years = {"Total assets": 2022, "TOTAL  ASSETS (1)": 2023, "Totl asets": 2024}
+    sheets = [made_up.statement(("Rent", ["1"], "other"), (label, ["2"], "total_assets")) for label in years]
+    filings = [made_up.filing(year, "A", date(year, 1, 1), sheet, sheet) for year, sheet in zip(years.values(), sheets)]
+    data_dir = deliver(filings=filings, concepts=made_up.CONCEPTS, word_vectors=made_up.word_vectors())
+    wordings.wording_encoder_fit(spark, data_dir, store.path)
+    learnt = store.last_report(wordings.WORDING_MODEL)[0]
+    assert (learnt["cases"], learnt["new_wording_cases"], learnt["new_wording_first_recall"]) == (2, 1, 1.0)
+
+
 @pytest.mark.parametrize("concepts", [0, 1, 3])
 def test_without_lines_to_learn_from_every_text_still_gets_a_finite_vector(frame, concepts):
     lines = frame([], "line_text string, label string, reviewed string")
