@@ -13,6 +13,7 @@ from marketloom.functions.chunked import per_chunk
 from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import per_ticker
 from marketloom.functions.numbers import finite
+from marketloom.functions.rolling import Family
 from marketloom.functions.windows import over_windows
 from marketloom.operators import benchmarks, features, indicators
 from marketloom.operators.bars import BAR_KEY, PRICES, latest_bars
@@ -123,11 +124,19 @@ def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No calendar bounds such a history, so it is spread over as many tasks as its share of the rows asks for.
     """
+    return _per_poll(Inputs(spark, data_dir), *indicators.RECURSIVE)
+
+
+def intraday_window_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute volatility, stochastics, momentum and moving averages over a ticker's polls, however many it has."""
+    families = (indicators.volatility, indicators.stochastics, indicators.momentum, indicators.moving_averages)
+    return _per_poll(Inputs(spark, data_dir), *families)
+
+
+def _per_poll(inputs: Inputs, *families: Family) -> DataFrame:
     order = ["date", "fetched_at"]
-    polls = aggregate(
-        Inputs(spark, data_dir)["daily_quotes"], ["ticker", *order], **{name: finite(f"max({name})") for name in PRICES}
-    )
-    return per_chunk(polls, *indicators.RECURSIVE, order=order)
+    polls = aggregate(inputs["daily_quotes"], ["ticker", *order], **{name: finite(f"max({name})") for name in PRICES})
+    return per_chunk(polls, *families, order=order)
 
 
 def sector_relative_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

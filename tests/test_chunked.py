@@ -1,4 +1,4 @@
-"""Recursions that are scanned chunk by chunk equal those of one pass over each ticker."""
+"""Formulas that are scanned chunk by chunk equal those of one pass over each ticker."""
 
 import pytest
 
@@ -9,9 +9,11 @@ from marketloom.operators.bars import latest_bars
 from marketloom.plans import technicals
 from marketloom.sources.inputs import SCHEMAS
 from marketloom.sources.scratch import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows
 from tests.made_up import at, day, quote, random_walk
 
+WINDOWED = (indicators.volatility, indicators.stochastics, indicators.momentum, indicators.moving_averages)
+
 
 @pytest.mark.parametrize("chunks", [1, 45])
 def test_chunks_shorter_than_any_warm_up_give_the_values_of_whole_histories(frame, chunks):
@@ -23,13 +25,31 @@ def test_chunks_shorter_than_any_warm_up_give_the_values_of_whole_histories(fram
     assert_same_rows(per_chunk(bars, *families, chunks=chunks).toArrow(), per_ticker(bars, *families).toArrow(), 2)
 
 
-def test_the_polls_of_a_busy_ticker_are_steps_like_the_days_of_any_other(spark, frame, deliver, configure):
+def test_windows_that_reach_across_many_chunks_equal_those_of_one_pass_bit_for_bit(frame):
+    days = [day(number) for number in range(2300)]
+    quotes = random_walk("A", days, 0) + random_walk("B", days[:300], 1, damage=0.03) + [quote("C", day(0), None)]
+    market = "sin(unix_date(date)) / 100 AS sp500_return"
+    rate = "if(dayofyear(date) = 9, year(date) / 1e5, NULL) AS risk_free_rate"
+    bars = materialize(latest_bars(frame(quotes, SCHEMAS["daily_quotes"])).selectExpr("*", market, rate))
+    families = (*WINDOWED, indicators.price_levels, indicators.trend_fit, indicators.beta_alpha)
+    found, expected = per_chunk(bars, *families, chunks=12), per_ticker(bars, *families)
+    assert rows(found) == rows(expected)
+    assert not found.dropna().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query, families",
+    [(technicals.intraday_indicators, indicators.RECURSIVE), (technicals.intraday_window_indicators, WINDOWED)],
+)
+def test_the_polls_of_a_busy_ticker_are_steps_like_the_days_of_any_other(
+    spark, frame, deliver, configure, query, families
+):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     daily = random_walk("BUSY", [day(number) for number in range(3000)], 0, damage=0.01)
     polls = [(ticker, day(i // 1000), *values, at(day(9), i)) for i, (ticker, _, *values, _) in enumerate(daily)]
-    found = technicals.intraday_indicators(spark, deliver(daily_quotes=polls + polls[::7]))
-    expected = per_ticker(latest_bars(frame(daily, SCHEMAS["daily_quotes"])), *indicators.RECURSIVE)
+    found = query(spark, deliver(daily_quotes=polls + polls[::7]))
+    expected = per_ticker(latest_bars(frame(daily, SCHEMAS["daily_quotes"])), *families)
     hours = f"int(timestampdiff(HOUR, TIMESTAMP '{at(day(9), 0)}', fetched_at))"
     as_days = found.selectExpr("ticker", f"DATE '{day(0)}' + {hours} AS date", "* EXCEPT (ticker, date, fetched_at)")
     assert_same_rows(as_days.toArrow(), expected.toArrow(), 2)
-    assert technicals.intraday_indicators(spark, deliver()).isEmpty()
+    assert query(spark, deliver()).isEmpty()
