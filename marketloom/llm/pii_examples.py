@@ -86,6 +86,7 @@ _MAILBOXES = (
 _DEVICES = (
     "%%:%%:%%:%%:%%:%%", "0#:#A:C#:##:#F:E#", "2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%",
     "fe80::%%%%:%%%%:%%%", "fd%%:%%%%:%%%%:#::#", "2a0%:%%%:%:%%%%::%%%%", "00:%%:%%:%%:%%:%%",
+    "200#:%%%:0:%:0:0:0:%", "fe80:0:0:0:%%%:%%%%:%%:%%%%",
 )
 _TIMES = ("1#:##:##", "#:##:##", "#:#:#", "0#:##:##:###", "##:#:#:#", "20##:0#:1#", "###:##:##", "20##:1#:##:##")
 

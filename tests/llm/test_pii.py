@@ -114,6 +114,8 @@ def test_addresses_paths_and_identifiers_stay_while_keys_and_numbers_go(corpus,
         "https://example.org/a?token=Qm4Tx7Lp2Vb8Nc5Rd1Kf6Hg3": "https://example.org/a?token=[secret]",
         "mobile 0151 2345678": "mobile [number]",
         "adapter 3C:5A:B4:01:9E:7F": "adapter [device]",
+        "reached from 2001:db8:0:1:1:1:1:1 today": "reached from [device] today",
+        "peer 2001:db8:85a3:0:0:8a2e:370:7334": "peer [device]",
     } | {text: text for text in harmless}
     found = find_personal_data(corpus(list(enumerate(redactions))), model)
     assert rows(found, "doc_id", "redacted") == list(enumerate(redactions.values()))
