@@ -111,6 +111,11 @@ class Table:
     def parts(self) -> list[str]:
         return sorted(self._versions.latest().get("parts", {}))
 
+    def scattered_parts(self) -> list[str]:
+        """The parts that have been appended to so often that they are worth writing afresh."""
+        parts = self._versions.latest().get("parts", {})
+        return [part for part, paths in parts.items() if len(paths) >= _MOST_FOLDERS_PER_PART]
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts into which `rows` fall."""
         return [_WHOLE] if self._layout() is None else sorted(self._rows_per_part(rows))
@@ -136,8 +141,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str], parts: Iterable[object] | None = None) -> None:
         """Append the rows whose key isn't yet in the table, or in the `parts` that could hold it."""
-        base = self._versions.latest()
-        scattered = [part for part, paths in base.get("parts", {}).items() if len(paths) >= _MOST_FOLDERS_PER_PART]
+        base, scattered = self._versions.latest(), self.scattered_parts()
         if base:
             rows = rows.join(self._read(base, parts), list(key), "left_anti")
         self._publish(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered)

@@ -1,21 +1,33 @@
 """Keeping picks and accuracy current as scores and re-scores arrive.
 
-A re-score can lower or void what came before, so the latest score per model, ticker and date is
-kept, and the figures of the periods that a batch touches are derived from those again.
+A re-score can lower or void what came before, so the scores are kept, and the figures of the days or
+months that a batch touches are derived from the latest ones again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
 from marketloom.operators.metrics import monthly_accuracy
-from marketloom.operators.scores import IS_VALID, SCORE_KEY, latest_scores
+from marketloom.operators.scores import latest_scores, valid_scores
 from marketloom.operators.strategy import of_pick
 from marketloom.plans.evaluation import labelled_bars
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import BY_MONTH, BY_YEAR, Store
+from marketloom.sources.tables import BY_MONTH, BY_YEAR, Store, Table
 from marketloom.streaming.feed import replay
 
 
+def _append_scores(stored: Table, deliveries: DataFrame) -> list[str]:
+    """Write just the batch's own rows, and return their periods. Readers apply `latest_scores`.
+
+    A period that has grown by many batches is written afresh without its superseded scores.
+    """
+    stored.append(latest_scores(deliveries))
+    if scattered := stored.scattered_parts():
+        stored.replace_parts(latest_scores(stored.read(scattered)), scattered)
+    return stored.parts_of(deliveries)
+
+
 class LiveTopPicks:
     """Each model's best-scored ticker of every date."""
 
@@ -26,11 +38,15 @@ class LiveTopPicks:
         self._picks = store.table("live_top_picks/picks", period)
 
     def update(self, deliveries: DataFrame) -> None:
-        periods = self._scores.merge(deliveries, latest_scores, SCORE_KEY)
-        scores = self._scores.read(periods).where(IS_VALID)
+        periods = _append_scores(self._scores, deliveries)
+        # The calendar bounds the broadcast.
+        days = F.broadcast(deliveries.select("date").distinct())
+        scores = valid_scores(self._scores.read(periods).join(days, "date", "semi"))
         picks = aggregate(
             scores, ["model_name", "date"], candidates="count(*)", ticker=of_pick("ticker"), pred_prob="max(pred_prob)"
         )
+        if self._picks.exists():
+            picks = picks.unionByName(self._picks.read(periods).join(days, "date", "anti"))
         self._picks.replace_parts(picks, periods)
 
     def result(self) -> DataFrame:
@@ -49,9 +65,9 @@ class LiveAccuracy:
         self._labels.replace(labels.where("future_3d_return IS NOT NULL").select("ticker", "date", "label"))
 
     def update(self, deliveries: DataFrame) -> None:
-        months = self._scores.merge(deliveries, latest_scores, SCORE_KEY)
+        months = _append_scores(self._scores, deliveries)
         labels = self._labels.read(month[:4] for month in months)
-        self._months.replace_parts(monthly_accuracy(self._scores.read(months).where(IS_VALID), labels), months)
+        self._months.replace_parts(monthly_accuracy(valid_scores(self._scores.read(months)), labels), months)
 
     def result(self) -> DataFrame:
         return self._months.read()

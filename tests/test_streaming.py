@@ -191,3 +191,20 @@ def test_a_re_score_hands_the_pick_on_and_a_fully_voided_date_disappears(frame,
     assert picks_after(("A", 0.9, 2), ("B", 0.6, 2)) == [(2, "A", 0.9)]
     assert picks_after(("A", 0.1, 3), ("B", 1.0, 1)) == [(2, "B", 0.6)]
     assert picks_after(("A", NAN, 4), ("B", None, 4)) == []
+
+
+def test_a_batch_of_scores_writes_its_own_rows_until_its_month_is_gathered(frame, store, monkeypatch):
+    monkeypatch.setattr("marketloom.sources.tables._MOST_FOLDERS_PER_PART", 3)
+    job, stored = scores.LiveTopPicks(store), store.table("live_top_picks/scores")
+    first = [("m", f"T{number}", day(number % 2), number / 100, at(day(2), 0)) for number in range(100)]
+    job.update(frame(first, SCHEMAS[job.source]))
+    files = set(stored.read().inputFiles())
+
+    lowered = frame([("m", "T99", day(1), 0.0, at(day(2), 1))], SCHEMAS[job.source])
+    job.update(lowered)
+    assert files < set(stored.read().inputFiles()) and stored.read().count() == 101
+    assert rows(job.result(), "candidates", "ticker") == [(50, "T97"), (50, "T98")]
+
+    job.update(lowered)
+    assert stored.read().count() == 100
+    assert rows(job.result(), "candidates", "ticker") == [(50, "T97"), (50, "T98")]
