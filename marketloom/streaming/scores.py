@@ -66,7 +66,7 @@ class LiveAccuracy:
 
     def update(self, deliveries: DataFrame) -> None:
         months = _append_scores(self._scores, deliveries)
-        labels = self._labels.read(month[:4] for month in months)
+        labels = self._labels.read(month[:4] for month in months).where(F.expr(BY_MONTH).isin(months))
         self._months.replace_parts(monthly_accuracy(valid_scores(self._scores.read(months)), labels), months)
 
     def result(self) -> DataFrame:
