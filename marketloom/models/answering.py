@@ -25,7 +25,7 @@ from marketloom.operators.resolution import (
     resolve_by_rule,
     write_questions,
 )
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import DENSE, materialize
 from marketloom.sources.tables import Store, Table
 
 _INSTRUCTION = "Reply with a single integer and nothing else."
@@ -50,8 +50,9 @@ def model_resolver(model: LanguageModel, store: Store) -> Resolver:
 
     def resolve(candidates: DataFrame) -> DataFrame:
         candidates = materialize(candidates)
-        prompts = materialize(_with_prompts(write_questions(candidates), model).drop("question", "context"))
-        replied = prompts.join(_ask_unanswered(prompts, model, store.table("model_replies")), "prompt_id", "left")
+        prompts = materialize(_with_prompts(write_questions(candidates), model).drop("question", "context"), **DENSE)
+        replies = _ask_unanswered(prompts, model, store.table("model_replies", **DENSE))
+        replied = prompts.join(replies, "prompt_id", "left")
         answered = _read_replies(replied, failure="if(reply IS NULL, 'call_failed', NULL)")
         return answered.unionByName(resolve_by_rule(candidates.where("line_no IS NULL")).select(answered.columns))
 
@@ -111,7 +112,7 @@ def _ask_unanswered(prompts: DataFrame, model: LanguageModel, replies: Table) ->
     if replies.exists():
         pending = pending.join(answered(), "prompt_id", "left_anti")
     slices = max(math.ceil(prompts.count() / model.prompts_per_slice), 1)
-    queue = Store(spark).table("pending", part_by=f"pmod(xxhash64(prompt_id), {slices})")
+    queue = Store(spark).table("pending", part_by=f"pmod(xxhash64(prompt_id), {slices})", **DENSE)
     queue.replace(pending)
     for part in queue.parts() or [None]:
         replies.append(queue.read([part]).repartition(model.tasks, "prompt_id").mapInArrow(ask, _REPLIES))

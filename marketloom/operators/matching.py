@@ -4,6 +4,7 @@ Every step is keyed by filing, so no group is larger than a single delivered row
 wording or a ticker is.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from marketloom.sources.scratch import fetch_if_small
 DESCRIPTION_PHRASE = "concept or details or description"
 SHARES = "shares_outstanding"
 SHORTLIST_SIZE = 3
+# Paired with a dozen concepts, the lines of so many filings are still sorted in memory.
+FILINGS_PER_TASK = 4000
 
 
 class LineMatcher:
@@ -76,13 +79,13 @@ class LineMatcher:
     def candidates(self, filings: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
         """Per filing and concept, the `size` most similar lines of the concept's statement, by `place`.
 
-        A pair without any line keeps one row whose `line_no` is null.
+        A pair without any line keeps one row whose `line_no` is null. Counts `filings` to size the tasks.
         """
-        return self.rank(self.described_lines(filings), size)
+        return self.rank(self.described_lines(filings), size, math.ceil(filings.count() / FILINGS_PER_TASK))
 
-    def rank(self, described_lines: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
+    def rank(self, described_lines: DataFrame, size: int = SHORTLIST_SIZE, tasks: int = 1) -> DataFrame:
         """The same from lines that have been described already."""
-        return self._concepts.best_lines(self._encoder(described_lines, "line_text"), size)
+        return self._concepts.best_lines(self._encoder(described_lines, "line_text"), size, tasks)
 
 
 def shortlisted(candidates: DataFrame) -> DataFrame:

@@ -39,12 +39,16 @@ class BroadcastConcepts:
         self._concepts = concepts.append_column("concept_no", pa.array(range(len(concepts)), pa.int32()))
         self._vectors = vectors
 
-    def best_lines(self, encoded: DataFrame, size: int) -> DataFrame:
-        """The lines, without their `vector`, once for each concept on whose shortlist they have a `place`."""
+    def best_lines(self, encoded: DataFrame, size: int, tasks: int = 1) -> DataFrame:
+        """The lines, without their `vector`, once for each concept on whose shortlist they have a `place`.
+
+        They are ranked by at least so many `tasks`.
+        """
         concepts = F.broadcast(encoded.sparkSession.createDataFrame(self._concepts))
         lines = encoded.withColumn("similarities", similarities(self._vectors)).drop("vector")
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
         # Lines are shuffled once each, before they are paired with concepts; all later steps reuse that.
-        pairs = lines.repartition("filing_id").join(concepts, "statement").selectExpr(
+        pairs = lines.repartition(max(tasks, cores), "filing_id").join(concepts, "statement").selectExpr(
             "* EXCEPT (similarities, concept_no)", "similarities[concept_no] AS similarity"
         )
         group = "PARTITION BY filing_id, statement, concept"
@@ -62,7 +66,7 @@ class PartitionedConcepts:
         self._concepts = materialize(encoder(concepts, "phrase").selectExpr("*", sought_in))
         self._blocks = self._concepts.count() // CONCEPTS_PER_BLOCK + 1
 
-    def best_lines(self, encoded: DataFrame, size: int) -> DataFrame:
+    def best_lines(self, encoded: DataFrame, size: int, tasks: int = 1) -> DataFrame:
         """The same rows as from `BroadcastConcepts`. Pairs that miss the shortlist never leave their task."""
         stored = materialize(encoded.withColumnRenamed("statement", "sought_in"))
         blocks = {"line_block": stored.count() // LINES_PER_BLOCK + 1, "concept_block": self._blocks}
@@ -73,7 +77,7 @@ class PartitionedConcepts:
                 f"pmod(xxhash64({key}), {blocks[own]}) AS {own}",
                 f"explode(sequence(0L, {blocks[other] - 1})) AS {other}",
             )
-            return before_expanding(tiled, *_TILE)
+            return before_expanding(tiled, *_TILE, at_least=tasks)
 
         lines = dealt(stored, "filing_id", "line_block", "concept_block").groupBy(*_TILE)
         concepts = dealt(before_expanding(self._concepts, "concept"), "concept", "concept_block", "line_block")
