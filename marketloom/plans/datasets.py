@@ -63,6 +63,14 @@ class Universe:
     def tickers(self) -> DataFrame:
         return coverage.accepted_tickers(coverage.screen_coverage(self._masks, self.inputs["constituents"]))
 
+    @cached_property
+    def _accepted(self) -> Lookup:
+        return Lookup.store(self.tickers())
+
+    @cached_property
+    def _panel(self) -> DataFrame:
+        return technicals.accepted_panel(self.inputs, self._accepted)
+
     def quoted_days(self) -> DataFrame:
         return self._masks.join(self.tickers(), "ticker", "left_semi")
 
@@ -81,14 +89,13 @@ class Universe:
         return coverage.bar_keys(self._masks, self.tickers())
 
     def bars(self) -> DataFrame:
-        return prices.daily_bars(self.inputs, Lookup.store(self.tickers()))
+        return prices.daily_bars(self.inputs, self._accepted)
 
     def model_rows(self, folds: Folds, and_last: int = 0) -> DataFrame:
         """The model rows of the folds' dates. Where they are computed, each ticker's last few can come along."""
         if self.has_indicators:
             return as_model_rows(technicals.read_indicators(self.store, folds.span))
-        panel = technicals.accepted_panel(self.inputs, Lookup.store(self.tickers()))
-        return build_model_rows(panel, Excerpt(folds.span, and_last))
+        return build_model_rows(self._panel, Excerpt(folds.span, and_last))
 
 
 def cut_stored_folds(store: Store, walk: WalkForward) -> Folds:
@@ -136,10 +143,20 @@ def _keep_model_rows(universe: Universe, folds: Folds) -> DataFrame:
     return materialize(needed, **DENSE)
 
 
+def _rows_to_scale(universe: Universe, folds: Folds, splits: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored model rows of some splits, and the rows to fit their scalers on.
+
+    Train rows that serve only the scalers are read once, so they go straight into the statistics.
+    """
+    kept = _keep_model_rows(universe, folds.only(splits=splits))
+    return kept, kept if TRAIN in splits else universe.model_rows(folds.only(splits=[TRAIN]))
+
+
 def derive_scaled_rows(universe: Universe, folds: Folds, splits: Collection[str] = SPLITS) -> DataFrame:
     """The scaled rows of some splits, straight from the deliveries."""
-    model_rows = _keep_model_rows(universe, folds)
-    return scaled_rows(model_rows, folds.only(splits=splits), fit_scalers(model_rows, folds))
+    model_rows, train_rows = _rows_to_scale(universe, folds, splits)
+    # Stored, as a broadcast that had to wait for the whole fit could time out.
+    return scaled_rows(model_rows, folds.only(splits=splits), materialize(fit_scalers(train_rows, folds)))
 
 
 def fitting_rows(universe: Universe, year: int, fold: int) -> DataFrame:
@@ -187,8 +204,8 @@ def ensure_folds(universe: Universe, year: int, folds: Collection[int] | None, s
     wanted = universe.folds(year).only(folds)
     missing = wanted.only(set(wanted.numbers) - present)
     if missing.numbers or not table.exists():
-        model_rows = _keep_model_rows(universe, missing)
-        rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, model_rows, missing, year))
+        model_rows, train_rows = _rows_to_scale(universe, missing, splits)
+        rows = scaled_rows(model_rows, missing.only(splits=splits), ensure_scalers(store, train_rows, missing, year))
         table.replace_parts(rows, [], scalers_table(store, year).stamp())
     return sorted(present.union(missing.numbers))
 
