@@ -4,9 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
-from marketloom.sources.scratch import parquet_writer, scratch_path
+from marketloom.sources.scratch import scratch_path
 
 # Hash buckets of a live table's tickers. A few thousand tickers to a bucket keep its parts cheap to rewrite.
 BUCKETS = 8
@@ -46,22 +45,24 @@ def follow(
     the stored tables, so a delivery counts however late it comes.
     """
     batches = spark.readStream.schema(SCHEMAS[job.source]).option("maxFilesPerTrigger", files_per_batch)
+    _apply(job, batches.parquet(landing_dir), progress_dir, interval)
+
+
+def _apply(job: LiveJob, stream: DataFrame, progress_dir: str, interval: str | None = None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = batches.parquet(landing_dir).writeStream.foreachBatch(lambda batch, _: job.update(batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: job.update(batch))
     writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
 
 
 def replay(job: LiveJob, inputs: Inputs, batches: int = 3) -> DataFrame:
     """Backfill a job by streaming all of its delivered table through it, in slices by time of arrival."""
-    spark, rows = inputs.spark, inputs[job.source]
-    landing, arrival = Location(spark, scratch_path(spark)), f"unix_micros({_ARRIVAL[job.source]})"
+    rows, arrival = inputs[job.source], f"unix_micros({_ARRIVAL[job.source]})"
     levels = [step / batches for step in range(1, batches)]
     cuts = rows.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", levels, 0.01)
     cuts_passed = " + ".join(["0", *(f"int({arrival} > {cut!r}D)" for cut in cuts)])
-    parquet_writer(rows.selectExpr("*", f"{cuts_passed} AS slice")).partitionBy("slice").save(landing.path)
-    slices = [folder for number in range(batches) if (folder := landing / f"slice={number}").exists()]
-    for folder in slices:
-        follow(spark, job, folder.path, scratch_path(spark), folder.count("*.parquet"))
+    slices, stream = rows.selectExpr(f"collect_set({cuts_passed})").first()[0], inputs.stream(job.source)
+    for number in sorted(slices):
+        _apply(job, stream.where(f"{cuts_passed} = {number}"), scratch_path(inputs.spark))
     if not slices:
         job.update(rows)
     return job.result()

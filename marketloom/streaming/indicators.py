@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.functions.columns import aggregate
@@ -62,7 +63,8 @@ class LiveRollingIndicators:
         changed = aggregate(quotes, ["ticker"], since=since, first_change="min(date)", last_change="max(date)")
         with cached(changed), cached(self._far_enough_back(Lookup.measure(changed))) as widened:
             changes = Lookup.measure(widened)
-            rows = over_windows(self.bars.read_since(changes), indicators.short_windows, keep=[*BAR_KEY, "adj_close"])
+            bars = self.bars.read_since(changes, self.bars.count_tasks_since(changes))
+            rows = over_windows(bars, indicators.short_windows, keep=[*BAR_KEY, "adj_close"])
             revised_until = "max(if(date = last_change, matters_until, NULL)) OVER (PARTITION BY ticker)"
             marked = changes.join(_with_reach(rows)).selectExpr("*", f"{revised_until} AS revised_until")
             revised = marked.where("date BETWEEN first_change AND revised_until")
@@ -71,11 +73,17 @@ class LiveRollingIndicators:
         self.rows.tidy()
 
     def result(self) -> DataFrame:
-        return self.rows.read().drop("revision")
+        """A revision holds all of a ticker's rows between two dates, so those dates tell which rows it supersedes."""
+        rows = self.rows.deliveries()
+        spans = Lookup.store(_rewritten_spans(rows))
+        if not spans.is_small:
+            return self.rows.read().drop("revision")
+        is_superseded = F.expr("ticker = revised AND revision < latest AND date BETWEEN first_day AND last_day")
+        return rows.join(F.broadcast(spans.table), is_superseded, "anti").drop("revision")
 
     def _far_enough_back(self, changes: Lookup) -> DataFrame:
         """The changes, with `since` moved to the start of time where it leaves too few earlier prices."""
-        earlier = changes.join(self.bars.read_since(changes)).where("date < first_change")
+        earlier = self.bars.read_since(replace(changes, table=changes.table.withColumnRenamed("first_change", "until")))
         counted = changes.table.join(aggregate(earlier, ["ticker"], prices="count(adj_close)"), "ticker", "left")
         since = f"if(prices >= {_REACH}, since, {_START_OF_TIME}) AS since"
         return counted.selectExpr("ticker", since, "first_change", "last_change")
@@ -86,6 +94,14 @@ def _last_revisions(rows: DataFrame) -> DataFrame:
     return aggregate(rows, BAR_KEY, **latest, revision="max(revision)")
 
 
+def _rewritten_spans(rows: DataFrame) -> DataFrame:
+    """(revised, first_day, last_day, latest): a ticker's revisions that start before its earlier ones have ended."""
+    spans = aggregate(rows, ["ticker", "revision"], first_day="min(date)", last_day="max(date)")
+    earlier = "OVER (PARTITION BY ticker ORDER BY revision ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = spans.selectExpr("*", "ticker AS revised", f"first_day <= max(last_day) {earlier} AS goes_back")
+    return aggregate(marked.where("goes_back"), ["revised", "first_day", "last_day"], latest="max(revision)")
+
+
 def _with_reach(bars: DataFrame) -> DataFrame:
     """A bar is seen by the next `_REACH` bars; its price, which fills gaps, for as long as the next price.
 

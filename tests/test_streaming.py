@@ -13,7 +13,7 @@ from marketloom.sources.files import Location
 from marketloom.sources.inputs import SCHEMAS, Inputs
 from marketloom.sources.scratch import scratch_path
 from marketloom.streaming import bars, filings, final_states_sql, indicators, scores
-from marketloom.streaming.feed import follow
+from marketloom.streaming.feed import follow, replay
 from tests import made_up
 from tests.comparing import assert_same_rows, connect, rows
 from tests.made_up import NAN, at, day, quote
@@ -208,3 +208,31 @@ def test_a_batch_of_scores_writes_its_own_rows_until_its_month_is_gathered(frame
     job.update(lowered)
     assert stored.read().count() == 100
     assert rows(job.result(), "candidates", "ticker") == [(50, "T97"), (50, "T98")]
+
+
+def test_rolling_rows_are_made_with_one_shuffle_and_read_with_none(frame, store, corrected, monkeypatch):
+    def shuffles(table) -> int:
+        text = table._jdf.queryExecution().executedPlan().toString()
+        return text[: text.index("FileScan")].count("Exchange hashpartitioning")
+
+    job, made = indicators.LiveRollingIndicators(store), []
+    append = job.rows.append
+    monkeypatch.setattr(job.rows, "append", lambda revised: made.append(shuffles(revised)) or append(revised))
+    for batch in (*corrected, corrected[1]):
+        job.update(frame(batch, SCHEMAS[job.source]))
+    assert (made, shuffles(job.result())) == ([1, 1, 1], 0)
+    expected = rows(job.rows.read().drop("revision"))
+    assert rows(job.result()) == expected
+
+    monkeypatch.setattr("marketloom.operators.lookups.BROADCAST_BYTES", 0)
+    job.update(frame(corrected[1], SCHEMAS[job.source]))
+    assert rows(job.result()) == expected
+
+
+def test_a_replay_streams_every_delivery_once_without_copying_the_table(spark, deliver, store, corrected):
+    job, inputs = bars.LiveBars(store), Inputs(spark, deliver(daily_quotes=corrected[0]))
+    scratch = Location(spark, scratch_path(spark).rpartition("/")[0])
+    before = scratch.count("{*,*/*}/*.parquet")
+    replay(job, inputs)
+    assert (job.bars.batches, scratch.count("{*,*/*}/*.parquet")) == (3, before)
+    assert rows(job.bars.deliveries(), "ticker", "date") == rows(inputs["daily_quotes"], "ticker", "date")
