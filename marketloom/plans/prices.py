@@ -16,10 +16,10 @@ from marketloom.operators.membership import members_as_of
 from marketloom.plans.compaction import DeliveredBars
 from marketloom.session import concurrently
 from marketloom.settings import MISSING_DAY_LIMIT, PRICE_HISTORY, TEST_YEAR, WATCHED_TICKER, Period
-from marketloom.sources.bar_store import count_buckets
+from marketloom.sources.bar_store import bucketed_bars, count_buckets
 from marketloom.sources.inputs import REQUIRED_KEYS, SCHEMAS, Inputs, required_columns
 from marketloom.sources.member_pages import parse_member_pages
-from marketloom.sources.scratch import local_rows, materialize
+from marketloom.sources.scratch import DENSE, local_rows, materialize
 from marketloom.sources.tables import Store, by_bucket
 from marketloom.sources.text_records import find_text_files, read_records
 from marketloom.sources.ticker_list import write_ticker_list
@@ -143,10 +143,13 @@ def _store_bars(
 ) -> DataFrame:
     """One file for each hash bucket of tickers, so that a ticker can be read without opening the others."""
     buckets = count_buckets(accepted.count * history.weekdays)
-    bucket = by_bucket(buckets)
-    bars = bars_of(quotes.where(history.holds_quote()), accepted).repartitionById(buckets, F.expr(f"int({bucket})"))
+    bucket, quotes = by_bucket(buckets), quotes.where(history.holds_quote())
+    if accepted.is_small:
+        bars = accepted.join(bucketed_bars(accepted.join(quotes, "semi"), buckets)).selectExpr(*BAR_COLUMNS, "sector")
+    else:
+        bars = bars_of(quotes, accepted).repartitionById(buckets, F.expr(f"int({bucket})"))
     clustered = bars.sortWithinPartitions(F.expr(bucket), *BAR_KEY)
-    return store.table(DAILY_BARS, bucket, rebalance=False).replace(clustered, stamp)
+    return store.table(DAILY_BARS, bucket, rebalance=False, **DENSE).replace(clustered, stamp)
 
 
 def read_ticker_bars(store: Store, ticker: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from marketloom.functions.columns import aggregate
 from marketloom.operators.lookups import Lookup
 from marketloom.sources.files import Location
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import DENSE, materialize
 
 _FORMATS = ("json", "csv")
 # A parsed record has its text in the field `misfit` if that doesn't fit the schema.
@@ -63,7 +63,7 @@ def read_records(spark: SparkSession, paths: Mapping[str, str], schema: str, req
             *(f"record.{name}" for name in names), "file", "if(reason IS NULL, NULL, line) AS raw_text", "reason"
         )
 
-    rows = materialize(reduce(DataFrame.union, (judged(*source) for source in paths.items())))
+    rows = materialize(reduce(DataFrame.union, (judged(*source) for source in paths.items())), **DENSE)
     return Records(rows.where("reason IS NULL").select(names), rows.where("reason IS NOT NULL").drop(*names))
 
 
