@@ -41,6 +41,11 @@ def thin_busy_tickers(quotes: DataFrame, **totals: str) -> DataFrame:
     return quotes.where(~is_busy.eqNullSafe(True)).unionByName(latest_bars(quotes.where(is_busy), **totals))
 
 
+def bars_by_ticker(quotes: DataFrame, tasks: int) -> DataFrame:
+    """The `latest_bars`, found in so many `tasks` that each hold whole tickers."""
+    return latest_bars(thin_busy_tickers(quotes).repartition(tasks, "ticker"))
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes last in `order`, reduced before the shuffle."""
     others = [name for name in rows.columns if name not in key]

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.columns import aggregate
+from marketloom.functions.columns import aggregate, before_expanding
 
 
 def members_as_of(parsed_pages: DataFrame, constituents: DataFrame, cutoff: date) -> DataFrame:
@@ -49,19 +49,20 @@ def _counts_on(day: str) -> str:
 
 
 def equal_weight_returns(
-    history: DataFrame, returns: DataFrame, constituents: DataFrame, years: Collection[int]
+    history: DataFrame, returns: DataFrame, constituents: DataFrame, years: Collection[int], tasks: int = 1
 ) -> DataFrame:
     """Per list and date: the mean `return` of its members then, that of those still listed, and the summed gap.
 
     `years` are those of the returns. With the year in the join key, a bar meets only the pages that count
-    in its year, and a ticker that is on every list is spread over tasks.
+    in its year, and a ticker that is on every list is spread over the `tasks`, of which there are at least so many.
     """
     spanned = f"filter(CAST(array({', '.join(map(str, years))}) AS ARRAY<INT>), year -> year BETWEEN first AND last)"
     terms = history.selectExpr("*", "year(saved_on) AS first", "year(replaced_on) AS last")
     known = returns.join(constituents.selectExpr("ticker", "true AS survives"), "ticker", "left")
-    held = known.selectExpr("*", "year(date) AS year").join(
-        terms.selectExpr("*", f"explode({spanned}) AS year"), ["ticker", "year"]
-    )
+    sides = known.selectExpr("*", "year(date) AS year"), terms.selectExpr("*", f"explode({spanned}) AS year")
+    bars, members = (before_expanding(side, "ticker", "year", at_least=tasks) for side in sides)
+    # The history's files are small enough to be broadcast long after its rows have outgrown a task.
+    held = bars.join(members.hint("merge"), ["ticker", "year"])
     days = aggregate(
         held.where(_counts_on("date")),
         ["list_name", "date", "page_id"],

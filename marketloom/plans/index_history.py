@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.grouped import count_tasks
 from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators
-from marketloom.operators.bars import BAR_KEY, latest_bars
+from marketloom.operators.bars import BAR_KEY, bars_by_ticker
 from marketloom.operators.lookups import Lookup
 from marketloom.operators.membership import equal_weight_returns, membership_history
 from marketloom.plans import prices
@@ -24,7 +25,8 @@ def point_in_time_index(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     history = store.table(MEMBERSHIP).replace(membership_history(prices.parsed_pages(inputs, store)))
     quotes = inputs["daily_quotes"]
-    bars = Lookup.store(history.select("ticker").distinct()).join(latest_bars(quotes), "semi")
+    tasks = count_tasks(spark, quotes.count())
+    bars = Lookup.store(history.select("ticker").distinct()).join(bars_by_ticker(quotes, tasks), "semi")
     returns = over_windows(bars, indicators.own_returns).select(*BAR_KEY, "return")
     years = quotes.selectExpr("collect_set(year(date))").first()[0]
-    return store.table(BENCHMARKS).replace(equal_weight_returns(history, returns, inputs["constituents"], years))
+    return store.table(BENCHMARKS).replace(equal_weight_returns(history, returns, inputs["constituents"], years, tasks))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import aggregate
 from marketloom.functions.grouped import count_tasks
 from marketloom.operators import benchmarks, coverage, keys
-from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, latest_bars, thin_busy_tickers
+from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES, bars_by_ticker, latest_bars
 from marketloom.operators.lookups import Lookup
 from marketloom.operators.membership import members_as_of
 from marketloom.plans.compaction import DeliveredBars
@@ -66,9 +66,8 @@ def bars_of(quotes: DataFrame, tickers: Lookup, tasks: int = 0) -> DataFrame:
     """
     if tickers.is_small:
         quotes = tickers.join(quotes, "semi")
-    if tasks:
-        quotes = thin_busy_tickers(quotes).repartition(tasks, "ticker")
-    return tickers.join(latest_bars(quotes)).selectExpr(*BAR_COLUMNS, "sector")
+    bars = bars_by_ticker(quotes, tasks) if tasks else latest_bars(quotes)
+    return tickers.join(bars).selectExpr(*BAR_COLUMNS, "sector")
 
 
 def price_ingest(
