@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
+from marketloom.functions.grouped import count_tasks
 from marketloom.functions.rolling import Formulas, Rolling
 from marketloom.functions.windows import over_windows
 from marketloom.operators import indicators, metrics, strategy
-from marketloom.operators.bars import BAR_KEY, latest_bars
+from marketloom.operators.bars import BAR_KEY, bars_by_ticker
 from marketloom.operators.labels import estimate_medians, label_by_median
 from marketloom.operators.scores import IS_VALID, PREDICTED_CLASS, latest_scores, valid_scores
 from marketloom.plans.technicals import with_rate
@@ -20,8 +21,14 @@ from marketloom.sources.tables import Store
 _MODEL = ["model_name"]
 
 
+def _bars(inputs: Inputs) -> DataFrame:
+    """All bars, ready for windows per ticker, in tasks whose size doesn't grow with the table."""
+    quotes = inputs["daily_quotes"]
+    return bars_by_ticker(quotes, count_tasks(inputs.spark, quotes.count()))
+
+
 def _returns(inputs: Inputs) -> DataFrame:
-    return over_windows(latest_bars(inputs["daily_quotes"]), indicators.own_returns).drop("return")
+    return over_windows(_bars(inputs), indicators.own_returns).drop("return")
 
 
 def _on_scored_dates(bars: DataFrame, inputs: Inputs) -> DataFrame:
@@ -59,7 +66,7 @@ def approx_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put each valid score beside its bar's rate, returns and label; report the scores left out."""
     inputs = Inputs(spark, data_dir)
-    panel = with_rate(latest_bars(inputs["daily_quotes"]), inputs)
+    panel = with_rate(_bars(inputs), inputs)
     bars = over_windows(panel, indicators.carried_rate, indicators.own_returns).drop("return")
     scores = latest_scores(inputs["model_scores"]).join(_label_scored_dates(bars, inputs), BAR_KEY, "left")
     frame = materialize(
@@ -123,6 +130,6 @@ def _monthly_momentum(w: Rolling) -> Formulas:
 
 def momentum_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yardstick for models: hold each date's strongest one-month momentum for the next three bars."""
-    bars = latest_bars(Inputs(spark, data_dir)["daily_quotes"])
+    bars = _bars(Inputs(spark, data_dir))
     candidates = over_windows(bars, _monthly_momentum, indicators.own_returns).where("pm_1m IS NOT NULL")
     return strategy.compare_daily(candidates, [], score="pm_1m", outcome="future_3d_return")
