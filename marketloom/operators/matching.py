@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from marketloom.operators import shortlists
 from marketloom.operators.embeddings import Encoder, encode_phrases, similarities
 from marketloom.operators.shortlists import MOST_SIMILAR_FIRST, BroadcastConcepts, PartitionedConcepts
-from marketloom.operators.statements import FILING, STATEMENT_KEY, explode_headings, split_statements
+from marketloom.operators.statements import (
+    FILING,
+    STATEMENT_KEY,
+    count_statement_tasks,
+    explode_headings,
+    split_statements,
+)
 from marketloom.settings import FILINGS_SINCE
 from marketloom.sources.scratch import fetch_if_small
 
@@ -52,6 +58,7 @@ class LineMatcher:
         """Per statement with headings, the one most like a description; the earliest of equals."""
         headings = self._heading_encoder(explode_headings(filings, self._since), "heading")
         scored = headings.withColumn("similarity", similarities(self._description_vector)[0])
+        scored = scored.repartition(count_statement_tasks(filings), *STATEMENT_KEY)
         place = f"row_number() OVER (PARTITION BY filing_id, statement ORDER BY {MOST_SIMILAR_FIRST}, column_no)"
         placed = scored.selectExpr(*STATEMENT_KEY, "column_no", "heading", "similarity", f"{place} AS place")
         return placed.where("place = 1").drop("place")

@@ -1,5 +1,6 @@
 """Quarterly filings, flattened into statements and numbered lines."""
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -7,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate, named
+from marketloom.operators.lookups import thin_frequent_keys
 from marketloom.settings import FILINGS_SINCE, QUARTERLY_FORM
 
 STATEMENTS = ("balance_sheet", "income_statement")
 STATEMENT_KEY = ["filing_id", "statement"]
 FILING = ["filing_id", "ticker", "filing_date"]
+# The statements of so many filings are sorted in memory with room to spare.
+STATEMENT_FILINGS_PER_TASK = 8000
 
 # Mentioning the headings lets the scan tell a null statement from them alone, without reading its lines.
 _IS_READABLE = " AND ".join(f"({name}.headings IS NOT NULL OR {name} IS NOT NULL)" for name in STATEMENTS)
@@ -35,20 +39,29 @@ def marked_filings(filings: DataFrame) -> DataFrame:
     return filings.where(" OR ".join(f"size(array_compact({name}.lines.reviewed)) > 0" for name in STATEMENTS))
 
 
+def count_statement_tasks(filings: DataFrame) -> int:
+    """Filings take so little room in files and shuffles that their number, not their bytes, has to size the tasks."""
+    cores = filings.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(filings.count() / STATEMENT_FILINGS_PER_TASK), cores, 2)
+
+
 def _by_statement(filings: DataFrame, since: date, names: Iterable[str], *fields: str) -> DataFrame:
     def statement(name: str) -> Column:
         content = named({field: f"{name}.{field}" if name in STATEMENTS else "NULL" for field in fields})
         return F.struct(F.lit(name).alias("statement"), *map(F.expr, content))
 
-    return _quarterly(filings, since).where(_IS_READABLE).select(*FILING, F.inline(F.array(*map(statement, names))))
+    readable = _quarterly(filings, since).where(_IS_READABLE)
+    thinned = thin_frequent_keys(readable, ["filing_id"], lambda copies: copies.dropDuplicates(["filing_id"]))
+    return thinned.select(*FILING, F.inline(F.array(*map(statement, names))))
 
 
 def split_statements(filings: DataFrame, since: date = FILINGS_SINCE, names: Iterable[str] = STATEMENTS) -> DataFrame:
     """One row per readable quarterly filing and statement, with its `headings` and `lines`.
 
-    Copies of a filing collapse before the shuffle. A statement that filings don't have is null.
+    Very many copies of a filing collapse before the shuffle. A statement that filings don't have is null.
     """
-    return _by_statement(filings, since, names, "headings", "lines").dropDuplicates(STATEMENT_KEY)
+    statements = _by_statement(filings, since, names, "headings", "lines")
+    return statements.repartition(count_statement_tasks(filings), *STATEMENT_KEY).dropDuplicates(STATEMENT_KEY)
 
 
 def explode_headings(filings: DataFrame, since: date = FILINGS_SINCE) -> DataFrame:
