@@ -174,6 +174,12 @@ class ResumedHistory(History):
         self._plain, self._seen = History(bars), seen
         self._recalled = iter(memory)
         self.memory: list[np.ndarray] = []
+        self._traces: list[tuple[np.ndarray, np.ndarray, Callable]] = []
+
+    def memory_after(self, count: int) -> list[np.ndarray]:
+        """The `memory` as it would be if there had been only the first `count` bars."""
+        later = self.bars.num_rows - count
+        return [remember(x[: len(x) - later], result[: len(x) - later]) for x, result, remember in self._traces]
 
     def position(self) -> np.ndarray:
         return self._seen + self._plain.position()
@@ -221,6 +227,7 @@ class ResumedHistory(History):
         extended = np.concatenate([lead_in, x])
         result = step(extended)
         self.memory.append(remember(extended, result))
+        self._traces.append((extended, result, remember))
         return result[len(lead_in) :]
 
 

@@ -132,8 +132,10 @@ class LiveRecursiveIndicators:
         self.bars.append(quotes)
         with cached(aggregate(quotes, ["ticker"], since="trunc(min(date), 'year')")) as changed:
             changes = Lookup.measure(changed)
-            bars = self.bars.read_since(changes).drop("open", "fetched_at")
-            histories = bars.groupBy("ticker").cogroup(self._states_before(changes).groupBy("ticker"))
+            tasks = self.bars.count_tasks_since(changes)
+            bars = self.bars.read_since(changes, tasks).drop("open", "fetched_at")
+            starts = self._states_before(changes).repartition(tasks, "ticker")
+            histories = bars.groupBy("ticker").cogroup(starts.groupBy("ticker"))
             year_ends = histories.applyInArrow(_advance, from_arrow_schema(_YEAR_END))
             revision = f"{self.bars.batches} AS revision"
             self.states.append(year_ends.selectExpr("*", "trunc(last_date, 'year') AS date", revision))
@@ -158,18 +160,17 @@ def _last_states(states: DataFrame) -> DataFrame:
 
 def _advance(bars: pa.Table, start: pa.Table) -> pa.Table:
     """Carry one ticker's state through its bars, and give it as of the last bar of each year."""
-    states = start.to_pylist() or [{"bar_count": 0, "memory": []}]
+    if not len(bars):
+        return _YEAR_END.empty_table()
+    (before,) = start.to_pylist() or [{"bar_count": 0, "memory": []}]
     bars = bars.sort_by("date")
-    years = pc.year(bars["date"]).to_numpy()
-    for first, count in zip(*np.unique(years, return_index=True, return_counts=True)[1:]):
-        year, before = bars.slice(first, count), states[-1]
-        history = ResumedHistory(year, before["memory"])
-        state = {"ticker": year["ticker"][0], "bar_count": before["bar_count"] + count, "last_date": year["date"][-1]}
-        with np.errstate(all="ignore"):
-            for family in (*indicators.RECURSIVE, indicators.on_balance_volume):
-                state |= {name: None if np.isnan(x[-1]) else x[-1] for name, x in family(history).items()}
-        states.append(state | {"memory": history.memory})
-    return pa.Table.from_pylist(states[1:], _YEAR_END)
+    counts = np.unique(pc.year(bars["date"]).to_numpy(), return_counts=True)[1].cumsum()
+    history, last = ResumedHistory(bars, before["memory"]), bars.take(counts - 1)
+    states = {"ticker": last["ticker"], "bar_count": before["bar_count"] + counts, "last_date": last["date"]}
+    with np.errstate(all="ignore"):
+        for family in (*indicators.RECURSIVE, indicators.on_balance_volume):
+            states |= {name: pa.array(x[counts - 1], from_pandas=True) for name, x in family(history).items()}
+    return pa.table(states | {"memory": [history.memory_after(count) for count in counts]}, _YEAR_END)
 
 
 def stream_rolling_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

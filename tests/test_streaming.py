@@ -236,3 +236,23 @@ def test_a_replay_streams_every_delivery_once_without_copying_the_table(spark, d
     replay(job, inputs)
     assert (job.bars.batches, scratch.count("{*,*/*}/*.parquet")) == (3, before)
     assert rows(job.bars.deliveries(), "ticker", "date") == rows(inputs["daily_quotes"], "ticker", "date")
+
+
+def test_one_pass_over_many_years_gives_the_states_of_a_pass_for_each_year(spark, monkeypatch):
+    years = [made_up.weekdays(f"{year}-08-01", f"{year + 1}-01-01") for year in range(2017, 2021)]
+    walks = [made_up.random_walk("A", days, seed, damage=0.02) for seed, days in enumerate(years)]
+    # One bar for each date, without the infinite prices that never reach the formulas.
+    walks = [{row[1]: row for row in walk if not {made_up.INF, -made_up.INF} & set(row)}.values() for walk in walks]
+    states = [indicators._YEAR_END.empty_table()]
+    for walk in walks:
+        states.append(indicators._advance(made_up.arrow_table("daily_quotes", list(walk)), states[-1]))
+
+    passes, history = [], indicators.ResumedHistory
+    monkeypatch.setattr(indicators, "ResumedHistory", lambda *start: passes.append(start) or history(*start))
+    whole = made_up.arrow_table("daily_quotes", [row for walk in walks for row in walk])
+    for found, state in zip(indicators._advance(whole, states[0]).to_pylist(), states[1:], strict=True):
+        (expected,) = state.to_pylist()
+        assert found.pop("memory") == [pytest.approx(tail, rel=1e-9, nan_ok=True) for tail in expected.pop("memory")]
+        close = {name: pytest.approx(value, rel=1e-9) for name, value in expected.items() if isinstance(value, float)}
+        assert found == expected | close
+    assert len(passes) == 1
