@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from marketloom.operators import ranking
+from marketloom.operators import coverage, ranking
 from marketloom.operators.features import build_indicator_table
 from marketloom.plans import datasets, datasets_sql, factors, fundamentals_sql, refresh, technicals, technicals_sql
 from marketloom.settings import Period
@@ -46,6 +46,18 @@ def test_new_tickers_bars_and_corrections_revise_only_the_years_that_depend_on_t
     assert rows(store.table("quote_quarantine").read(), "file_id", "reason") == [(2, "bad_header")]
 
 
+@pytest.mark.parametrize("broadcast_bytes, shuffled_joins", [(1 << 20, 0), (0, 1)])
+def test_rows_learn_their_origin_in_one_shuffle_at_most(frame, configure, monkeypatch, broadcast_bytes, shuffled_joins):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("marketloom.operators.lookups.BROADCAST_BYTES", broadcast_bytes)
+    known, schema = [("A", day(i)) for i in (0, 1, 62, 63, 400)] + [("B", day(5))], "ticker string, date date"
+    bars = [(ticker, day(i)) for ticker in "ABC" for i in range(-130, 530)]
+    masks = coverage.quoted_days(frame(known, schema), Period(date.min, date.max))
+    marked = coverage.mark_known(frame(bars, schema), masks)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == shuffled_joins
+    assert rows(marked) == [(*bar, bar[0] != "C", bar in known) for bar in bars]
+
+
 def test_the_daily_run_ranks_every_new_day_with_the_statistics_from_before_the_refresh(spark, tiny_market, store):
     refresh.daily_signal_run(spark, tiny_market, store.path, Period(date(2024, 12, 31), date(2025, 2, 14)))
     signals = refresh.daily_signal_run(spark, tiny_market, store.path).toArrow().to_pandas()
