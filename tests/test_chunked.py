@@ -53,3 +53,16 @@ def test_the_polls_of_a_busy_ticker_are_steps_like_the_days_of_any_other(
     as_days = found.selectExpr("ticker", f"DATE '{day(0)}' + {hours} AS date", "* EXCEPT (ticker, date, fetched_at)")
     assert_same_rows(as_days.toArrow(), expected.toArrow(), 2)
     assert query(spark, deliver()).isEmpty()
+
+
+@pytest.mark.parametrize("tickers", [1, 6])
+def test_polls_go_from_their_files_to_the_formulas_in_one_shuffle(spark, deliver, configure, monkeypatch, tickers):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr("marketloom.operators.lookups.ROWS_PER_SALT", 50)
+    polls = [quote(f"T{number}", day(0), 1.0 + i, hours=i) for number in range(tickers) for i in range(200)]
+    found = technicals.intraday_window_indicators(spark, deliver(daily_quotes=polls + polls[::9] + polls[:1] * 120))
+    text = found._jdf.queryExecution().executedPlan().toString()
+    assert any("daily_quotes" in path for path in found.inputFiles())
+    assert text[: text.index("FileScan")].count("Exchange") == 1
+    averages = [average for *_, average in rows(found, "ticker", "fetched_at", "sma_10")]
+    assert averages == ([None] * 9 + [i - 3.5 for i in range(9, 200)]) * tickers
