Compute a backtest's features once instead of twice

Symptom: portfolio_backtest scanned and shuffled the quotes and computed all 60 features twice, once for the test rows and once for the scalers' train rows.
Evidence: On 0.11 GB, two per-ticker stages of 69 and 86 task seconds each read their own 67 MB shuffle of the same quotes, and daily_quotes was scanned six times.
Fix: The pass that makes the test rows also sums up each ticker's train dates, and fit_scalers pools those moments; train rows are still neither stored nor shuffled.
Effect: at 1 GB of input CPU 3814 -> 2728 s, shuffle 2.42 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.36 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 387 -> 387 MB; at 6 GB of input CPU 20828 -> 14050 s, shuffle 14.60 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 32.26 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 380 -> 380 MB; with hot keys, at 1 GB of input CPU 4904 -> 2635 s, shuffle 2.42 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.36 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 387 -> 387 MB.

@@ -24,6 +24,9 @@ from marketloom.settings import Period
 BARS_PER_TASK = 250_000
 _FEWEST_BARS_PER_TASK = 25_000
 
+# From all of a ticker's rows, in date order, to a few that sum them up.
+Summarize = Callable[[pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Excerpt:
@@ -38,24 +41,40 @@ class Excerpt:
 
 
 def per_ticker(
-    bars: DataFrame, *families: Family, keep: Sequence[str] = ("ticker", "date"), only: Excerpt | None = None
+    bars: DataFrame,
+    *families: Family,
+    keep: Sequence[str] = ("ticker", "date"),
+    only: Excerpt | None = None,
+    summarize: Summarize | None = None,
 ) -> DataFrame:
     """The `keep` columns of every bar and the columns of the families.
 
     The bars must hold one row per ticker and date, so that the calendar bounds a group. Spark can't
     push a filter through this step; pass `only` to get fewer rows, which are still computed from
-    the whole history.
+    the whole history. What `summarize` makes of that history comes along as the column `summary`.
     """
 
     def compute(group: pa.Table) -> pa.Table:
         history = History(group.sort_by("date"))
         result = evaluate(history, families, keep)
-        return result.filter(only.holds(history.bars["date"].to_numpy())) if only else result
+        wanted = result.filter(only.holds(history.bars["date"].to_numpy())) if only else result
+        return _with_summary(wanted, summarize(result)) if summarize else wanted
 
     needed, schema = prepare(bars, families, keep)
+    if summarize:
+        schema = from_arrow_schema(compute(to_arrow_schema(needed.schema).empty_table()).schema)
     return needed.groupBy("ticker").applyInArrow(compute, schema)
 
 
+def _with_summary(rows: pa.Table, summary: pa.Table) -> pa.Table:
+    """The first of the rows lists the whole `summary`. If there are none, a row of nulls does."""
+    if not len(rows):
+        rows = pa.Table.from_pylist([{}], rows.schema)
+    offsets = [0] + [len(summary)] * len(rows)
+    records = pa.StructArray.from_arrays([column.combine_chunks() for column in summary.columns], summary.column_names)
+    return rows.append_column("summary", pa.ListArray.from_arrays(offsets, records))
+
+
 def count_tasks(spark: SparkSession, bars: int) -> int:
     """One task per core that so many bars keep busy, two at least, or as many as it takes to bound their mean size.
 

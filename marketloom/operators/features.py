@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from marketloom.functions.columns import aggregate
-from marketloom.functions.grouped import Excerpt, History, per_ticker
+from marketloom.functions.grouped import Excerpt, History, Summarize, per_ticker
 from marketloom.functions.rolling import Family, Formulas
 from marketloom.operators import indicators
 from marketloom.operators.bars import BAR_COLUMNS, BAR_KEY, PRICES
@@ -95,11 +95,11 @@ def rate_periods_of(indicator_table: DataFrame) -> int:
     return indicator_table.schema["risk_free_rate"].metadata.get("rate_periods", 1)
 
 
-def build_model_rows(panel: DataFrame, only: Excerpt) -> DataFrame:
-    """Per bar what datasets are made of: the trade columns and `features`."""
+def build_model_rows(panel: DataFrame, only: Excerpt, summarize: Summarize | None = None) -> DataFrame:
+    """Per bar what datasets are made of: the trade columns and `features`; if asked, each ticker's `summary` too."""
     keep = [*BAR_KEY, *PRICES, "sp500_close", "sp500_return"]
-    rows = per_ticker(panel, _returns_and_rate, feature_vector, keep=keep, only=only)
-    return rows.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "features")
+    rows = per_ticker(panel, _returns_and_rate, feature_vector, keep=keep, only=only, summarize=summarize)
+    return rows.selectExpr(*BAR_KEY, *TRADE_COLUMNS, "features", *(["summary"] if summarize else []))
 
 
 def as_model_rows(indicator_table: DataFrame) -> DataFrame:

@@ -1,29 +1,74 @@
 """Standardising features with statistics that are learnt from a fold's train rows alone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import aggregate
+from marketloom.functions.grouped import Summarize
 from marketloom.operators.features import FEATURE_NAMES, FEATURES
 from marketloom.operators.folds import TRAIN, Folds
 
 
+def _cuts(train: Folds) -> list[date]:
+    """The days on which a train range starts or has just ended, in order."""
+    return sorted({day for period in train.periods for day in (period.start, period.end + timedelta(days=1))})
+
+
+def train_moments(folds: Folds) -> Summarize:
+    """Sums up one ticker's model rows for `fit_scalers`: each feature's moments in each stretch of train dates."""
+    cuts = np.array(_cuts(folds.only(splits=[TRAIN])), "datetime64[D]")
+    measures = {"n": "count", "mean": "mean", "variance": "variance", "low": "min", "high": "max"}
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        passed = np.searchsorted(cuts, rows["date"].to_numpy(), side="right")
+        is_train = (passed > 0) & (passed < len(cuts))
+        values = {
+            "date": cuts[passed[is_train] - 1].repeat(len(FEATURES)),
+            "feature_no": np.tile(np.arange(len(FEATURES), dtype=np.int32), is_train.sum()),
+            "x": pc.list_flatten(rows["features"].filter(is_train)),
+        }
+        stretches = pa.table(values).group_by(["date", "feature_no"], use_threads=False)
+        moments = stretches.aggregate([("x", function) for function in measures.values()])
+        return moments.rename_columns({f"x_{function}": name for name, function in measures.items()})
+
+    return summarize
+
+
+def _stretch_moments(rows: DataFrame, train: Folds) -> DataFrame:
+    """Moments by stretch and feature, in as many rows as the calendar allows, however many tickers there are."""
+    if "summary" in rows.columns:
+        # Tickers with equally many values weigh the same, so plain averages merge them before the shuffle.
+        return aggregate(
+            rows.selectExpr("inline(summary)").withColumnRenamed("n", "each"),
+            ["date", "feature_no", "each"],
+            n="sum(each)",
+            mean="avg(mean)",
+            variance="avg(variance) + var_pop(mean)",
+            low="min(low)",
+            high="max(high)",
+        )
+    stretch = "".join(f", if(date >= DATE '{cut}', DATE '{cut}', NULL)" for cut in reversed(_cuts(train)))
+    placed = rows.where(train.span.holds()).selectExpr(f"coalesce(date(NULL){stretch}) AS date", "features")
+    values = placed.selectExpr("date", "posexplode(features) AS (feature_no, x)")
+    return aggregate(
+        values, ["date", "feature_no"], n="count(x)", mean="avg(x)", variance="var_pop(x)", low="min(x)", high="max(x)"
+    )
+
+
 def fit_scalers(rows: DataFrame, folds: Folds) -> DataFrame:
     """Per fold and feature: the count, mean and population deviation, or 1 if the values are equal.
 
     Train ranges overlap almost entirely. So each row is aggregated once, into the stretch between
-    two range ends that it lies in, and the folds pool the moments of their stretches.
+    two range ends that it lies in, and the folds pool the moments of their stretches. If the rows
+    bring the folds' `train_moments` as their `summary`, the train rows themselves needn't be among them.
     """
     train = folds.only(splits=[TRAIN])
-    cuts = {day for period in train.periods for day in (period.start, period.end + timedelta(days=1))}
-    stretch = "".join(f", if(date >= DATE '{cut}', DATE '{cut}', NULL)" for cut in sorted(cuts, reverse=True))
-    placed = rows.where(train.span.holds()).selectExpr(f"coalesce(date(NULL){stretch}) AS date", "features")
-    values = placed.selectExpr("date", "posexplode(features) AS (feature_no, x)")
-    stretches = aggregate(
-        values, ["date", "feature_no"], n="count(x)", mean="avg(x)", variance="var_pop(x)", low="min(x)", high="max(x)"
-    )
+    stretches = _stretch_moments(rows, train)
     whole_fold = "OVER (PARTITION BY fold, feature_no)"
     centred = train.assign(stretches.where("n > 0")).selectExpr(
         "*", f"sum(n * mean) {whole_fold} / sum(n) {whole_fold} AS pooled_mean"

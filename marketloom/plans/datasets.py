@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions.grouped import Excerpt
+from marketloom.functions.grouped import Excerpt, Summarize
 from marketloom.operators import coverage, sequences
 from marketloom.operators.features import TRADE_COLUMNS, as_model_rows, build_model_rows, build_targets
 from marketloom.operators.folds import (
@@ -27,7 +27,7 @@ from marketloom.operators.folds import (
 )
 from marketloom.operators.labels import label_by_median
 from marketloom.operators.lookups import Lookup
-from marketloom.operators.scaling import apply_scalers, fit_scalers
+from marketloom.operators.scaling import apply_scalers, fit_scalers, train_moments
 from marketloom.operators.sequences import SAMPLE_KEY
 from marketloom.plans import prices, technicals
 from marketloom.settings import TEST_YEAR, Period
@@ -91,11 +91,14 @@ class Universe:
     def bars(self) -> DataFrame:
         return prices.daily_bars(self.inputs, self._accepted)
 
-    def model_rows(self, folds: Folds, and_last: int = 0) -> DataFrame:
-        """The model rows of the folds' dates. Where they are computed, each ticker's last few can come along."""
+    def model_rows(self, folds: Folds, and_last: int = 0, summarize: Summarize | None = None) -> DataFrame:
+        """The model rows of the folds' dates.
+
+        Where they are computed, each ticker's last few can come along, and so can a `summary` of all its rows.
+        """
         if self.has_indicators:
             return as_model_rows(technicals.read_indicators(self.store, folds.span))
-        return build_model_rows(self._panel, Excerpt(folds.span, and_last))
+        return build_model_rows(self._panel, Excerpt(folds.span, and_last), summarize)
 
     def targets(self, folds: Folds) -> DataFrame:
         """Just the (date, future_3d_return) of the folds' model rows."""
@@ -141,21 +144,27 @@ def scaled_rows(model_rows: DataFrame, folds: Folds, scalers: DataFrame, targets
     return apply_scalers(folds.assign(labelled), scalers).selectExpr(*SAMPLE_KEY, "features", "label", *trade)
 
 
-def _keep_model_rows(universe: Universe, folds: Folds) -> DataFrame:
+def _keep_model_rows(universe: Universe, folds: Folds, summarize: Summarize | None = None) -> DataFrame:
     """The folds' model rows, computed once. Outside the test dates, only the label's return is kept of a trade."""
     is_tested = folds.only(splits=[TEST]).span.holds()
     trade = (f"if({is_tested}, `{name}`, NULL) AS `{name}`" for name in TRADE_COLUMNS if name != "future_3d_return")
-    needed = universe.model_rows(folds).selectExpr("ticker", "date", *trade, "future_3d_return", "features")
+    whole = ["future_3d_return", "features", *(["summary"] if summarize else [])]
+    needed = universe.model_rows(folds, summarize=summarize).selectExpr("ticker", "date", *trade, *whole)
     return materialize(needed, **DENSE)
 
 
 def _rows_to_scale(universe: Universe, folds: Folds, splits: Collection[str]) -> tuple[DataFrame, DataFrame]:
     """The stored model rows of some splits, and the rows to fit their scalers on.
 
-    Train rows that serve only the scalers are read once, so they go straight into the statistics.
+    Train rows that serve only the scalers aren't stored. They are read from the indicator table, or else
+    summed up by the pass that computes the other splits, which goes through whole histories anyway.
     """
-    kept = _keep_model_rows(universe, folds.only(splits=splits))
-    return kept, kept if TRAIN in splits else universe.model_rows(folds.only(splits=[TRAIN]))
+    wanted = folds.only(splits=splits)
+    if TRAIN in splits or universe.has_indicators:
+        kept = _keep_model_rows(universe, wanted)
+        return kept, kept if TRAIN in splits else universe.model_rows(folds.only(splits=[TRAIN]))
+    kept = _keep_model_rows(universe, wanted, train_moments(folds))
+    return kept.drop("summary"), kept
 
 
 def derive_scaled_rows(
