@@ -9,7 +9,7 @@ from marketloom.functions.grouped import Excerpt
 from marketloom.operators.features import build_model_rows
 from marketloom.operators.folds import Folds, WalkForward
 from marketloom.operators.scaling import fit_scalers, train_moments
-from marketloom.plans import backtest
+from marketloom.plans import backtest, datasets
 from marketloom.sources import scratch, tables
 from marketloom.sources.inputs import SCHEMAS
 from tests import made_up
@@ -58,6 +58,16 @@ def test_a_backtest_computes_the_features_once(spark, tiny_market, written):
     assert sum(plan.count("FlatMapGroupsInArrow") for plan in written) == 1
 
 
+def test_test_sequences_compute_the_features_once(spark, tiny_market, written):
+    samples = datasets.test_sequences(spark, tiny_market)
+    assert sum(plan.count("FlatMapGroupsInArrow") for plan in written) == 1
+    assert not any("daily_quotes" in path for path in samples.inputFiles())
+
+
+def test_no_quotes_give_no_test_sequences(spark, deliver):
+    assert datasets.test_sequences(spark, deliver(constituents=[("A", "Energy")])).isEmpty()
+
+
 def test_summaries_give_the_scalers_of_the_train_rows_and_leave_the_test_rows_alone(odd_panel, folds):
     tested = Excerpt(folds.only(splits=["test"]).span)
     summarized = scratch.materialize(build_model_rows(odd_panel, tested, train_moments(folds)))
