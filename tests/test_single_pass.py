@@ -9,11 +9,11 @@ from marketloom.functions.grouped import Excerpt
 from marketloom.operators.features import build_model_rows
 from marketloom.operators.folds import Folds, WalkForward
 from marketloom.operators.scaling import fit_scalers, train_moments
-from marketloom.plans import backtest, datasets
+from marketloom.plans import backtest, datasets, datasets_sql
 from marketloom.sources import scratch, tables
 from marketloom.sources.inputs import SCHEMAS
 from tests import made_up
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, connect, rows
 
 DAYS = made_up.weekdays("2021-01-01", "2022-03-01")
 
@@ -58,6 +58,13 @@ def test_a_backtest_computes_the_features_once(spark, tiny_market, written):
     assert sum(plan.count("FlatMapGroupsInArrow") for plan in written) == 1
 
 
+def test_an_evaluation_computes_the_features_once_and_stores_the_folds_scalers(spark, tiny_market, store, written):
+    assert rows(backtest.strategy_evaluation(spark, tiny_market, store.path, folds=[1, 7]), "fold") == [(1,), (7,)]
+    assert sum(plan.count("FlatMapGroupsInArrow") for plan in written) == 1
+    expected = connect(tiny_market).sql(f"FROM ({datasets_sql.SCALERS}) WHERE fold IN (1, 7)").to_arrow_table()
+    assert_same_rows(datasets.load_scalers(store, 2022).toArrow(), expected, 2)
+
+
 def test_test_sequences_compute_the_features_once(spark, tiny_market, written):
     samples = datasets.test_sequences(spark, tiny_market)
     assert sum(plan.count("FlatMapGroupsInArrow") for plan in written) == 1
